@@ -30,8 +30,8 @@ class Bands:
         return f"CASE WHEN {value} <= {lowest} THEN NULL {cases} END"
 
     def label_of(self, number: str) -> str:
-        """The label of a band number."""
-        return f"element_at({array_of(self.labels)}, {number})"
+        """The label of a band number, or null for a null number."""
+        return f"try_element_at({array_of(self.labels)}, {number})"
 
     def label(self, value: str) -> str:
         """The label of the value's band."""

@@ -79,13 +79,18 @@ class Stratification:
         """The same table without the named measures."""
         return replace(self, measures=[m for m in self.measures if m.name not in names])
 
+    @property
+    def required_columns(self) -> set[str]:
+        """The input columns without which the table cannot be made."""
+        essential = [measure for measure in self.measures if measure.is_wanted(available=set())]
+        measured = {name for measure in essential for name in measure.columns}
+        return {*self.cohort.columns, *(key.column for key in self.keys), *measured}
+
     def fitted_to(self, accounts: DataFrame) -> Stratification:
         """Leave out optional measures that the input cannot give, and require all else."""
+        require_columns(accounts, self.required_columns)
         available = set(accounts.columns)
-        measures = [measure for measure in self.measures if measure.is_wanted(available)]
-        needed = [*self.cohort.columns, *(key.column for key in self.keys)]
-        require_columns(accounts, needed + [name for m in measures for name in m.columns])
-        return replace(self, measures=measures)
+        return replace(self, measures=[m for m in self.measures if m.is_wanted(available)])
 
 
 def stratify(
@@ -94,16 +99,18 @@ def stratify(
     scope: Sequence[str] = PER_CLIENT,
     *,
     mark_totals: bool = False,
+    skip_empty: bool = False,
 ) -> DataFrame:
     """Build one table for each scope value that occurs in the accounts.
 
     Returns the scope, ``row_no``, the keys and the measures. ``row_no`` counts from 1 within a
-    scope, and the total row comes last, even if the cohort is empty. ``mark_totals`` adds an
-    ``is_total`` column, because a code in the data can look like the total's label.
+    scope, and the total row comes last. A scope whose cohort is empty gets just that row, unless
+    ``skip_empty`` is set. ``mark_totals`` adds an ``is_total`` column, because a code in the data
+    can look like the total's label.
     """
     report = report.fitted_to(accounts)
     strata = _Strata([report], scope)
-    return strata.table(strata.compute(accounts), report, mark_totals)
+    return strata.table(strata.compute(accounts, skip_empty), report, mark_totals)
 
 
 def stratify_all(
@@ -160,7 +167,7 @@ class _Strata:
         self._keys = list(self._key_columns.values())
         self._row = [*self._scope, "_grouping", "is_total", *self._keys]
 
-    def compute(self, accounts: DataFrame) -> DataFrame:
+    def compute(self, accounts: DataFrame, skip_empty: bool = False) -> DataFrame:
         require_columns(accounts, self._scope)
         if self._reports[0].cohort.zero_fill:
             accounts = accounts.fillna(
@@ -169,7 +176,7 @@ class _Strata:
         members = self._members(accounts)
         partials = self._spread(
             aggregate(
-                self._with_roll_call(members, accounts),
+                members if skip_empty else self._with_roll_call(members, accounts),
                 [*self._scope, "_tag", *self._keys],
                 {"_rows": "count(*)", **_union(m.partials() for m in self._measures)},
             )

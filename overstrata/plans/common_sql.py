@@ -37,3 +37,8 @@ def zero_filled(table: str) -> str:
     numbers = "od_limit total_items paid_items returned_items deposit_count deposit_amount swipes"
     filled = ", ".join(f"coalesce({name}, 0) AS {name}" for name in numbers.split())
     return f"(SELECT * REPLACE ({filled}) FROM {table})"
+
+
+def shown(value: str, spec: str) -> str:
+    """The value under a Python format specification, without the minus sign of a zero."""
+    return rf"regexp_replace(format('{{:{spec}}}', {value}), '^-([0.]+)$', '\1')"

@@ -33,6 +33,8 @@ REQUIRED_COLUMNS = ("acct_no", "account_status", "business_flag", "total_items",
 
 # A scope names the columns whose values each get a result of their own.
 PER_CLIENT = ("client_id",)
+PER_EXTRACT = ("source_file",)
+PER_FILE = ("file_id",)
 
 # The 16 headers of a standard extract, and the account column each one holds.
 STANDARD_HEADERS = {

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_CONCURRENT_ACTIONS = 8
 
 
 def build_session(
@@ -46,3 +49,14 @@ def stage(table: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark actions side by side, so that one's last tasks leave no cores idle.
+
+    All of them finish before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

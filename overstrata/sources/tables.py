@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from overstrata.schema import ACCOUNT_TYPES, STANDARD_ALIASES
+from overstrata.sources.deliveries import Delivery
+from overstrata.sources.headers import aliases_from
 
 _ACCOUNT = ", ".join(f"{column} {data_type}" for column, data_type in ACCOUNT_TYPES.items())
 _CELLS = ", ".join(f"{header} string" for header in STANDARD_ALIASES)
@@ -49,3 +51,17 @@ def read_table(
 def read_accounts(spark: SparkSession, data_dir: str, *, stored_columns: bool = False) -> DataFrame:
     """Open ``deposit_accounts``, the table that most analyses read."""
     return read_table(spark, data_dir, "deposit_accounts", stored_columns=stored_columns)
+
+
+def read_aliases(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The accepted header spellings in ``header_aliases``."""
+    return aliases_from(read_table(spark, data_dir, "header_aliases"))
+
+
+def read_stored_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    """The files that are stored as ``extract_files`` and ``extract_lines``."""
+    return Delivery.parse(
+        read_table(spark, data_dir, "extract_files"),
+        read_table(spark, data_dir, "extract_lines"),
+        read_aliases(spark, data_dir),
+    )
