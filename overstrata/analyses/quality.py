@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame
 from overstrata.cohorts import Cohort
 from overstrata.functions.cells import is_integer, is_missing, is_number
 from overstrata.functions.numeric import percent, round_even, total
-from overstrata.functions.sql import column_list, literal, named, over, quoted, stacked
+from overstrata.functions.sql import (
+    column_list,
+    compiled_apart,
+    literal,
+    named,
+    over,
+    quoted,
+    stacked,
+)
 from overstrata.operators.aggregation import aggregate, value_counts
 from overstrata.operators.ranking import numbered, top_k
 from overstrata.schema import ACCOUNT_COLUMNS, ACCOUNT_TYPES, PER_CLIENT, renamings
@@ -28,11 +36,7 @@ def cell_profile(cells: DataFrame, columns: Sequence[str], scope: Sequence[str])
 
     A column of integers with a missing cell is a ``double``, as in a spreadsheet or pandas.
     """
-    kinds = {
-        column: f"CASE WHEN {is_missing(cell)} THEN 0 WHEN {is_integer(cell)} THEN 1"
-        f" WHEN {is_number(cell)} THEN 2 END"
-        for column, cell in zip(columns, map(quoted, columns))
-    }
+    kinds = {column: compiled_apart(_cell_kind(quoted(column))) for column in columns}
     counts = {
         column: f"array({', '.join(f'count_if({quoted(column)} = {kind})' for kind in range(3))})"
         for column in columns
@@ -61,6 +65,14 @@ def cell_profile(cells: DataFrame, columns: Sequence[str], scope: Sequence[str])
     )
 
 
+def _cell_kind(cell: str) -> str:
+    """The cell's place in ``_CELL_KINDS``, or null for any other text."""
+    return (
+        f"CASE WHEN {is_missing(cell)} THEN 0 WHEN {is_integer(cell)} THEN 1"
+        f" WHEN {is_number(cell)} THEN 2 END"
+    )
+
+
 def null_profile(accounts: DataFrame, scope: Sequence[str] = PER_CLIENT) -> DataFrame:
     """The account columns that have nulls in each scope, with their count and percentage."""
     columns = [column for column in ACCOUNT_COLUMNS if column in accounts.columns]
@@ -130,7 +142,7 @@ def coercion_losses(cells: DataFrame, scope: Sequence[str], row_id: str = "row_i
         if ACCOUNT_TYPES[column] != "string":
             cell = quoted(header)
             unreadable = f"{typed_value(column, cell)} IS NULL AND NOT {is_missing(cell)}"
-            lost[header] = f"IF({unreadable}, {cell}, NULL)"
+            lost[header] = compiled_apart(f"IF({unreadable}, {cell}, NULL)")
     pairs = [(literal(header), quoted(header)) for header in lost]
     losses = (
         cells.selectExpr(*map(quoted, [*scope, row_id]), *named(lost))

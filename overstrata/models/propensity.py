@@ -1,21 +1,24 @@
-"""Propensity models: logistic regressions over account columns, judged on held-out accounts."""
+"""Propensity models: logistic regressions over account columns, judged on held-out accounts.
+
+MLlib fits the coefficients. The saved model is one SQL formula from the account columns to the
+probability, so scoring is a plain projection and its features cannot drift from those of training.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from overstrata.analyses.features import NET_ITEMS, RiskLimits
 from overstrata.analyses.reports import ELIGIBLE_STATUSES
 from overstrata.cohorts import ANY_CODES, Cohort
 from overstrata.functions.numeric import ratio
-from overstrata.functions.sql import literal, named, one_of
+from overstrata.functions.sql import literal, one_of
 from overstrata.functions.text import parse_opt_in
 from overstrata.operators.aggregation import aggregate
 from overstrata.session import run_together
@@ -38,47 +41,41 @@ class Target:
         cohort: The rows that are learned from and scored.
         label: A SQL condition, null where the outcome is unknown.
         amounts: The numeric input columns.
-        traits: Named SQL conditions that are further inputs.
+        traits: SQL conditions that are further inputs.
     """
 
     cohort: Cohort
     label: str
     amounts: Sequence[str]
-    traits: Mapping[str, str]
+    traits: Sequence[str]
 
-    def features(self) -> dict[str, str]:
-        """The model's inputs, none of them ever null.
+    def features(self) -> list[str]:
+        """The SQL for the model's inputs, none of them ever null.
 
         Amounts have long tails, so they enter as logarithms, with flags for what those hide.
         """
-        features = {name: f"({trait}) IS TRUE" for name, trait in self.traits.items()}
-        for amount in self.amounts:
-            features[f"{amount}_log"] = f"log1p(greatest({amount}, 0))"
-            features[f"{amount}_none"] = f"({amount} <= 0) IS TRUE"
-            features[f"{amount}_missing"] = f"{amount} IS NULL"
-        return {f"_{name}": f"double({value})" for name, value in features.items()}
+        logs = [f"log1p(greatest({amount}, 0))" for amount in self.amounts]
+        flags = [f"{amount} {test}" for amount in self.amounts for test in ("<= 0", "IS NULL")]
+        return logs + [f"IF({flag}, 1D, 0D)" for flag in (*flags, *self.traits)]
 
 
 FREQUENT_USER = Target(
     cohort=ANY_CODES.open,
     label=f"{NET_ITEMS} > {RiskLimits().frequent_items}",
     amounts=("avg_bal", "deposit_count", "deposit_amount", "swipes", "spend", "od_limit"),
-    traits={
-        "eligible": _ELIGIBLE,
-        "business": one_of("business_flag", ANY_CODES.business_codes),
-        "opted_in": parse_opt_in("reg_e_flag"),
-    },
+    traits=(
+        _ELIGIBLE,
+        one_of("business_flag", ANY_CODES.business_codes),
+        parse_opt_in("reg_e_flag"),
+    ),
 )
 
 OPT_IN = Target(
     cohort=ANY_CODES.personal,
     label=parse_opt_in("reg_e_flag"),
     amounts=("swipes", "spend", "avg_bal", "deposit_count", "od_limit", "total_items"),
-    traits={
-        "eligible": _ELIGIBLE,
-        # Customers have been asked at account opening since the opt-in rule took effect.
-        "opened_under_rule": "open_date >= DATE '2010-07-01'",
-    },
+    # Customers have been asked at account opening since the opt-in rule took effect in July 2010.
+    traits=(_ELIGIBLE, "open_date >= DATE '2010-07-01'"),
 )
 
 
@@ -95,14 +92,13 @@ def train_and_score(
     held_out, trained_on, positives = _split(rows, holdout_share)
     rows = rows.selectExpr("*", f"label IS NOT NULL AND {one_of(_FOLD, held_out)} AS is_holdout")
     base_rate = (positives + 0.5) / (trained_on + 1)
+    # With one outcome or none there is nothing to tell apart, and the base rate is the model.
+    formula = literal(base_rate)
     if 0 < positives < trained_on:
-        model = _fit(rows.where("label IS NOT NULL AND NOT is_holdout"), target)
-    else:
-        # With one outcome or none there is nothing to tell apart, and the base rate is the model.
-        constant = f"SELECT *, {literal(base_rate)} AS probability FROM __THIS__"
-        model = PipelineModel([SQLTransformer(statement=constant)])
+        formula = _fit(rows.where("label IS NOT NULL AND NOT is_holdout"), target)
+    model = SQLTransformer(statement=f"SELECT *, {formula} AS probability FROM __THIS__")
 
-    scored = _apply(model, rows)
+    scored = model.transform(rows)
     store = ReportStore(spark, output)
     run_together(
         spark,
@@ -116,8 +112,8 @@ def train_and_score(
 
 def score(accounts: DataFrame, output: str) -> DataFrame:
     """Add ``probability`` to the rows of a later extract, from the model saved under ``output``."""
-    model = PipelineModel.load(ReportStore(accounts.sparkSession, output).path(MODEL))
-    return _apply(model, accounts)
+    model = SQLTransformer.load(ReportStore(accounts.sparkSession, output).path(MODEL))
+    return model.transform(accounts)
 
 
 def holdout_quality(scored: DataFrame, base_rate: float) -> DataFrame:
@@ -192,27 +188,12 @@ def _split(rows: DataFrame, share: float) -> tuple[list[int], int, int]:
     return held_out, trained_on, positives
 
 
-def _fit(training: DataFrame, target: Target) -> PipelineModel:
-    """A saved pipeline derives its own features, so scoring cannot drift from training."""
+def _fit(training: DataFrame, target: Target) -> str:
+    """Fit the regression, and return the SQL for its probability."""
     features = target.features()
-    preparation = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(named(features))} FROM __THIS__"),
-        VectorAssembler(inputCols=list(features), outputCol="_features"),
-    ]
-    regression = LogisticRegression(
-        featuresCol="_features",
-        labelCol="_outcome",
-        probabilityCol="_chances",
-        regParam=1e-3,
-        tol=1e-4,
+    examples = training.selectExpr("double(label) AS label", f"array({', '.join(features)}) AS x")
+    fitted = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=20).fit(
+        examples.select("label", array_to_vector("x").alias("features"))
     )
-    prepared = PipelineModel(preparation).transform(training)
-    fitted = regression.fit(prepared.selectExpr("_features", "double(label) AS _outcome"))
-    return PipelineModel([*preparation, fitted])
-
-
-def _apply(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    if "_chances" in scored.columns:
-        scored = scored.withColumn("probability", vector_to_array("_chances")[1])
-    return scored.select(*rows.columns, "probability")
+    terms = [f"{literal(float(weight))} * {x}" for weight, x in zip(fitted.coefficients, features)]
+    return f"1 / (1 + exp(-({' + '.join([literal(fitted.intercept), *terms])})))"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from overstrata.functions.bands import DEPOSIT_BANDS
 from overstrata.functions.sql import literal, named
 from overstrata.operators.aggregation import aggregate
-from overstrata.operators.kmeans import Centres, nearest, refine_clusters
+from overstrata.operators.kmeans import Centres, refine_clusters, with_nearest
 from overstrata.sinks.store import ReportStore
 
 SEGMENTS = "segments"
@@ -63,11 +63,8 @@ class Segmentation:
         return aggregate(self._scored(accounts), ["segment_no"], {"row_count": "count(*)", **means})
 
     def _scored(self, accounts: DataFrame) -> DataFrame:
-        return (
-            accounts.selectExpr("*", *named(_LOGS))
-            .selectExpr("*", *named(self.scores))
-            .selectExpr("*", f"{nearest(list(self.scores), self.centres)} AS segment_no")
-        )
+        points = accounts.selectExpr("*", *named(_LOGS)).selectExpr("*", *named(self.scores))
+        return with_nearest(points, list(self.scores), self.centres, "segment_no")
 
 
 def segment_accounts(accounts: DataFrame, output: str) -> DataFrame:

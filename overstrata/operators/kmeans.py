@@ -28,13 +28,18 @@ class Clustering:
     sizes: Mapping[int, int]
 
 
-def nearest(columns: Sequence[str], centres: Centres) -> str:
-    """SQL for the key of the centre nearest to a point. A tie goes to the earlier centre."""
+def with_nearest(
+    points: DataFrame, columns: Sequence[str], centres: Centres, name: str
+) -> DataFrame:
+    """Add the key of the centre nearest to each point. A tie goes to the earlier centre."""
     if not centres:
-        return "CAST(NULL AS INT)"
-    distances = _squared_distances(columns, centres)
-    place = f"int(array_position({distances}, array_min({distances})))"
-    return f"try_element_at({array_of(centres)}, {place})"
+        return points.selectExpr("*", f"CAST(NULL AS INT) AS {quoted(name)}")
+    place = "int(array_position(_distances, array_min(_distances)))"
+    # Spark can see that this is never null, so it will not copy the distances into a null check.
+    key = f"coalesce(try_element_at({array_of(centres)}, {place}), {min(centres)})"
+    return points.selectExpr("*", f"{_distances(columns, centres)} AS _distances").selectExpr(
+        "* EXCEPT (_distances)", f"{key} AS {quoted(name)}"
+    )
 
 
 def refine_clusters(
@@ -43,7 +48,7 @@ def refine_clusters(
     start: str,
     k: int,
     *,
-    tolerance: float = 0.01,
+    tolerance: float = 0.02,
     max_steps: int = 200,
 ) -> Clustering:
     """Refine the grouping in ``start``, a column with values from 1 to k, until it is stable.
@@ -51,23 +56,25 @@ def refine_clusters(
     Stable means that at most ``tolerance`` of the points are nearer to another cluster's mean than
     to their own. There are k clusters if there are k different points.
     """
-    assignment = quoted(start)
-    sizes, means, _ = _step(points, columns, assignment, assignment)
+    placed = points.selectExpr("*", f"{quoted(start)} AS _before")
+    sizes, means, _ = _tally(placed.selectExpr("*", "_before AS _after"), columns)
     if not sizes:
         return Clustering({}, {})
     current = None
     for _ in range(max_steps):
         centres = _refilled(points, columns, means, k)
-        following = nearest(columns, centres)
         refilled = len(centres) > len(means)
-        sizes, means, moved = _step(points, columns, assignment, following)
+        sizes, means, moved = _tally(with_nearest(placed, columns, centres, "_after"), columns)
         if current and not refilled and moved <= tolerance * sizes.total():
             return current
-        current, assignment = Clustering(centres, sizes), following
+        current = Clustering(centres, sizes)
+        placed = with_nearest(points, columns, centres, "_before")
     raise RuntimeError(f"the clusters were not stable after {max_steps} steps")
 
 
-def _squared_distances(columns: Sequence[str], centres: Centres) -> str:
+def _distances(columns: Sequence[str], centres: Centres) -> str:
+    """An array of a point's squared distance to each centre."""
+
     def to(centre: Sequence[float]) -> str:
         offsets = [f"({quoted(name)} - {literal(value)})" for name, value in zip(columns, centre)]
         return " + ".join(f"{offset} * {offset}" for offset in offsets)
@@ -75,16 +82,10 @@ def _squared_distances(columns: Sequence[str], centres: Centres) -> str:
     return f"array({', '.join(map(to, centres.values()))})"
 
 
-def _step(
-    points: DataFrame, columns: Sequence[str], before: str, after: str
-) -> tuple[Counter, Centres, int]:
-    """The sizes and means of the clusters ``after``, and how many points changed cluster."""
+def _tally(points: DataFrame, columns: Sequence[str]) -> tuple[Counter, Centres, int]:
+    """The sizes and means of the clusters ``_after``, and how many points left theirs before."""
     sums = f"array({', '.join(f'sum({quoted(name)})' for name in columns)})"
-    moves = aggregate(
-        points.selectExpr("*", f"{before} AS _before", f"{after} AS _after"),
-        ["_before", "_after"],
-        {"size": "count(*)", "sums": sums},
-    )
+    moves = aggregate(points, ["_before", "_after"], {"size": "count(*)", "sums": sums})
     sizes, totals, moved = Counter(), defaultdict(float), 0
     for origin, cluster, size, coordinates in sorted(moves.collect()):
         sizes[cluster] += size
@@ -98,12 +99,15 @@ def _refilled(points: DataFrame, columns: Sequence[str], means: Centres, k: int)
     """If a cluster is empty, restart it at the farthest point of a cluster that can be split."""
     if len(means) >= k:
         return means
-    point = f"array({column_list(columns)})"
-    distance = f"array_min({_squared_distances(columns, means)})"
+    measured = with_nearest(points, columns, means, "cluster").selectExpr(
+        "cluster",
+        f"array({column_list(columns)}) AS point",
+        f"array_min({_distances(columns, means)}) AS distance",
+    )
     spreads = aggregate(
-        points.selectExpr(f"{point} AS point", f"{distance} AS far", f"{nearest(columns, means)} AS c"),
-        ["c"],
-        {"farthest": "max(struct(far, point))", "varied": "min(point) != max(point)"},
+        measured,
+        ["cluster"],
+        {"farthest": "max(struct(distance, point))", "varied": "min(point) != max(point)"},
     )
     farthest = spreads.where("varied").selectExpr("max(farthest).point").first()[0]
     if farthest is None:

@@ -7,8 +7,10 @@ are then worked out on those sums alone.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ GRAND_TOTAL = "Grand Total"
 
 # Tags a row that only records that its scope exists, so that an empty cohort still gets a total.
 _ROLL_CALL = -1
+# What an unused key column holds. Spark's fastest aggregation path takes no null keys.
+_FILLERS = {"string": "''", "int": "0", "bigint": "0", "double": "0"}
 
 
 def _unchanged(value: str) -> str:
@@ -109,8 +113,8 @@ def stratify(
     can look like the total's label.
     """
     report = report.fitted_to(accounts)
-    strata = _Strata([report], scope)
-    return strata.table(strata.compute(accounts, skip_empty), report, mark_totals)
+    strata = _Strata(accounts, [report], scope)
+    return strata.table(strata.compute(skip_empty), report, mark_totals)
 
 
 def stratify_all(
@@ -126,8 +130,8 @@ def stratify_all(
     as often as needed without reading the accounts again.
     """
     fitted = {name: report.fitted_to(accounts) for name, report in reports.items()}
-    strata = _Strata(list(fitted.values()), scope)
-    staged = stage(strata.compute(accounts), "strata")
+    strata = _Strata(accounts, list(fitted.values()), scope)
+    staged = stage(strata.compute(), "strata")
     return {name: strata.table(staged, report, mark_totals) for name, report in fitted.items()}
 
 
@@ -150,49 +154,51 @@ class _Grouping(NamedTuple):
 class _Strata:
     """The rows of all tables of some reports, computed in one frame.
 
-    The frame has the scope, the number of the grouping, ``row_no``, ``is_total``, one working
-    column per distinct key (null where a grouping does not use it) and the merged aggregates.
+    The frame has the scope, the number of the grouping, ``row_no``, ``is_total``, the key columns
+    and the merged aggregates. Groupings share one key column per key position and data type.
     """
 
-    def __init__(self, reports: Sequence[Stratification], scope: Sequence[str]) -> None:
+    def __init__(
+        self, accounts: DataFrame, reports: Sequence[Stratification], scope: Sequence[str]
+    ) -> None:
+        require_columns(accounts, scope)
         if len({report.cohort.zero_fill for report in reports}) != 1:
             raise ValueError("reports that share a pass must agree on zero_fill")
+        if reports[0].cohort.zero_fill:
+            accounts = accounts.fillna(0, [quoted(c) for c in accounts.columns if c not in scope])
+        self._accounts = accounts
         self._reports = reports
         self._scope = list(scope)
         self._measures = [measure for report in reports for measure in report.measures]
         self._groupings = list(dict.fromkeys(map(_Grouping.of, reports)))
+
+        groups = [group for grouping in self._groupings for group in grouping.groups]
+        types = dict(zip(groups, (kind for _, kind in accounts.selectExpr(*groups).dtypes)))
+        slots = [[(n, types[group]) for n, group in enumerate(g.groups)] for g in self._groupings]
         # First keys come before second keys, so one ordering by all columns suits every grouping.
-        keys = sorted({key for grouping in self._groupings for key in enumerate(grouping.groups)})
-        self._key_columns = {key: f"_key{number}" for number, key in enumerate(keys)}
-        self._keys = list(self._key_columns.values())
-        self._row = [*self._scope, "_grouping", "is_total", *self._keys]
-
-    def compute(self, accounts: DataFrame, skip_empty: bool = False) -> DataFrame:
-        require_columns(accounts, self._scope)
-        if self._reports[0].cohort.zero_fill:
-            accounts = accounts.fillna(
-                0, [quoted(name) for name in accounts.columns if name not in self._scope]
-            )
-        members = self._members(accounts)
-        partials = self._spread(
-            aggregate(
-                members if skip_empty else self._with_roll_call(members, accounts),
-                [*self._scope, "_tag", *self._keys],
-                {"_rows": "count(*)", **_union(m.partials() for m in self._measures)},
-            )
-        )
+        names = {slot: f"_key{n}" for n, slot in enumerate(sorted(set(chain(*slots))))}
+        self._key_types = {name: kind for (_, kind), name in names.items()}
+        self._keys = list(self._key_types)
+        self._keys_by_tag = [[names[slot] for slot in used] for used in slots]
+
+    def compute(self, skip_empty: bool = False) -> DataFrame:
+        """The frame, as a plan over the accounts."""
+        table = [*self._scope, "_grouping"]
+        row = [*table, "is_total", *self._keys]
+        members = self._members()
+        sums = {"_rows": "count(*)", **_union(m.partials() for m in self._measures)}
+        cells = aggregate(members, [*self._scope, "_tag", *self._keys], sums)
+        partials = self._spread(cells if skip_empty else self._with_roll_call(cells))
         if medians := self._median_values():
             partials = partials.unionByName(
-                exact_medians(self._spread(members), self._row, medians), allowMissingColumns=True
+                exact_medians(self._spread(members), row, medians), allowMissingColumns=True
             )
         if self._scope:
             # One shuffle then serves the merge, the windows and whatever follows per client.
             partials = partials.repartition(quoted(self._scope[0]))
-        table = [*self._scope, "_grouping"]
         order = ", ".join(["is_total", *(f"{key} NULLS LAST" for key in self._keys)])
         totals = _union(measure.table_totals() for measure in self._measures)
-        merged = aggregate(partials, self._row, _union(m.merged() for m in self._measures))
-        return merged.selectExpr(
+        return aggregate(partials, row, _union(m.merged() for m in self._measures)).selectExpr(
             "*",
             f"row_number() {over(table, order)} AS row_no",
             *named({name: f"{total} {over(table)}" for name, total in totals.items()}),
@@ -200,12 +206,12 @@ class _Strata:
 
     def table(self, strata: DataFrame, report: Stratification, mark_totals: bool) -> DataFrame:
         """One report's rows and columns, out of the computed frame."""
-        grouping = _Grouping.of(report)
-        columns = self._columns_of(grouping)
-        table = strata.where(f"_grouping = {self._groupings.index(grouping)}").selectExpr(
+        tag = self._tag(report)
+        keys = zip(report.keys, self._keys_by_tag[tag])
+        table = strata.where(f"_grouping = {tag}").selectExpr(
             *map(quoted, self._scope),
             "row_no",
-            *named({key.name: self._label(key, col) for key, col in zip(report.keys, columns)}),
+            *named({key.name: self._label(key, column) for key, column in keys}),
             *named({measure.name: measure.value() for measure in report.measures}),
             "is_total",
         )
@@ -213,34 +219,43 @@ class _Strata:
             table = report.reshape(table, self._scope)
         return table if mark_totals else table.drop("is_total")
 
-    def _columns_of(self, grouping: _Grouping) -> list[str]:
-        return [self._key_columns[key] for key in enumerate(grouping.groups)]
+    def _tag(self, report: Stratification) -> int:
+        return self._groupings.index(_Grouping.of(report))
+
+    def _members(self) -> DataFrame:
+        """Each account row once per grouping whose cohort it is in, tagged with that grouping.
 
-    def _members(self, accounts: DataFrame) -> DataFrame:
-        """Each account row once per grouping whose cohort it is in, tagged with that grouping."""
-        if len(self._groupings) == 1:
-            tagged = accounts.where(self._groupings[0].condition).selectExpr("*", "0 AS _tag")
+        With several groupings, a row outside the first one's cohort is kept for the roll call.
+        """
+        conditions = [grouping.condition for grouping in self._groupings]
+        if len(conditions) == 1:
+            tagged = self._accounts.where(conditions[0]).selectExpr("*", "0 AS _tag")
         else:
-            tags = [f"IF({g.condition}, {tag}, NULL)" for tag, g in enumerate(self._groupings)]
-            tagged = accounts.selectExpr(
-                "*", f"explode(array({_ROLL_CALL}, {', '.join(tags)})) AS _tag"
-            ).where("_tag IS NOT NULL")
-        keys = {}
-        for (_, group), column in self._key_columns.items():
-            users = [tag for tag, g in enumerate(self._groupings) if column in self._columns_of(g)]
-            keys[column] = f"IF({one_of('_tag', users)}, {group}, NULL)"
-        inputs = dict.fromkeys(self._scope + [name for m in self._measures for name in m.columns])
+            tags = [f"IF({condition}, {tag}, NULL)" for tag, condition in enumerate(conditions)]
+            tags[0] = f"IF({conditions[0]}, 0, {_ROLL_CALL})"
+            tagged = self._accounts.selectExpr("*", f"explode(array({', '.join(tags)})) AS _tag")
+            tagged = tagged.where("_tag IS NOT NULL")
+        cases = defaultdict(str)
+        for tag, grouping in enumerate(self._groupings):
+            for column, group in zip(self._keys_by_tag[tag], grouping.groups):
+                cases[column] += f" WHEN {tag} THEN {group}"
+        keys = {
+            column: f"CASE _tag{cases[column]} ELSE {_FILLERS.get(kind, 'NULL')} END"
+            for column, kind in self._key_types.items()
+        }
+        inputs = dict.fromkeys(chain(self._scope, *(m.columns for m in self._measures)))
         return tagged.selectExpr(*map(quoted, inputs), "_tag", *named(keys))
 
-    def _with_roll_call(self, members: DataFrame, accounts: DataFrame) -> DataFrame:
-        """Add the scopes that a lone cohort filters out.
-
-        Reading the scope column apart leaves the cohort's filter free to reach the file scan.
-        """
-        if len(self._groupings) > 1 or not self._reports[0].cohort.conditions:
-            return members
-        scopes = accounts.selectExpr(*map(quoted, self._scope), f"{_ROLL_CALL} AS _tag")
-        return members.unionByName(scopes, allowMissingColumns=True)
+    def _with_roll_call(self, cells: DataFrame) -> DataFrame:
+        """Make sure that every scope has a cell for the roll call."""
+        if len(self._groupings) > 1:
+            tags = f"IF(_tag = 0, array(0, {_ROLL_CALL}), array(_tag))"
+            return cells.selectExpr("* EXCEPT (_tag)", f"explode({tags}) AS _tag")
+        if not self._reports[0].cohort.conditions:
+            return cells
+        # Reading the scope column apart leaves a lone cohort's filter free to reach the file scan.
+        scopes = aggregate(self._accounts, self._scope, {"_tag": str(_ROLL_CALL)})
+        return cells.unionByName(scopes, allowMissingColumns=True)
 
     def _spread(self, tagged: DataFrame) -> DataFrame:
         """Address each row to the table rows it counts in: its own, if it has one, and the total.
@@ -249,7 +264,7 @@ class _Strata:
         """
         cases = []
         for tag, grouping in enumerate(self._groupings):
-            keys = zip(self._columns_of(grouping), grouping.keeps_null)
+            keys = zip(self._keys_by_tag[tag], grouping.keeps_null)
             needed = [f"{column} IS NOT NULL" for column, keeps_null in keys if not keeps_null]
             cases.append(f"WHEN {tag} THEN {' AND '.join(needed) or 'true'}")
         in_row = f"CASE _tag {' '.join(cases)} ELSE false END"
@@ -269,7 +284,7 @@ class _Strata:
     def _median_values(self) -> dict[str, str]:
         """The input of each median, null in the groupings that do not show it."""
         shown = [
-            (measure, self._groupings.index(_Grouping.of(report)))
+            (measure, self._tag(report))
             for report in self._reports
             for measure in report.measures
             if isinstance(measure, Median)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from overstrata.functions.cells import first_token, parse_date, parse_double, parse_long, parse_text
-from overstrata.functions.sql import named, quoted
+from overstrata.functions.sql import compiled_apart, named, quoted
 from overstrata.schema import ACCOUNT_TYPES, HEADER_ALIASES, renamings
 
 _PARSERS = {"string": parse_text, "double": parse_double, "bigint": parse_long, "date": parse_date}
@@ -36,7 +36,7 @@ def clean_accounts(
         if column is None:
             values[header] = quoted(header)
             continue
-        value = typed_value(column, f"string({quoted(header)})")
+        value = compiled_apart(typed_value(column, f"string({quoted(header)})"))
         is_number = ACCOUNT_TYPES[column] in ("double", "bigint")
         values[column] = f"coalesce({value}, 0)" if zero_fill and is_number else value
     accounts = cells.selectExpr(*named(values))

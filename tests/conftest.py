@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from overstrata.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,11 +26,40 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+@pytest.fixture
+def configure(spark):
+    """Changes a Spark setting for the length of one test."""
+    earlier = {}
+
+    def change(key, value):
+        earlier.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
-def small_dir():
+def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    """Realistic tables, tables of edge cases, and tables without rows, in turn."""
+    return request.getfixturevalue(request.param)

@@ -85,7 +85,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         expected = database.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
+        columns = list(zip(expected.columns, types))
+        assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
         assert_same_rows(map(tuple, result.collect()), expected.fetchall())
 
 
