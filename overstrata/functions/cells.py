@@ -59,11 +59,11 @@ def parse_long(cell: str) -> str:
     Digits are read as written, so long values stay exact. Only exponent notation goes through a
     double.
     """
-    whole_part = f"try_cast(substring_index({cell}, '.', 1) AS BIGINT)"
+    whole_part = f"regexp_replace({cell}, '([0-9]*+)[.].*', '0$1')"
     value = f"try_cast({cell} AS DOUBLE)"
     return (
         f"CASE WHEN {is_integer(cell)} THEN try_cast({cell} AS BIGINT)"
-        f" WHEN {cell} RLIKE {_FIXED_POINT} AND abs({value}) >= 1 THEN {whole_part}"
+        f" WHEN {cell} RLIKE {_FIXED_POINT} THEN try_cast({whole_part} AS BIGINT)"
         f" WHEN {is_number(cell)} AND abs({value}) < {literal(2.0**63)} THEN bigint({value}) END"
     )
 

@@ -12,6 +12,8 @@ from overstrata.functions.sql import column_list, literal, named, quoted, stacke
 
 def aggregate(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per value of the key columns, with named SQL aggregates."""
+    if not measures:
+        return rows.selectExpr(*map(quoted, keys)).distinct()
     return rows.groupBy(*map(quoted, keys)).agg(*map(F.expr, named(measures)))
 
 

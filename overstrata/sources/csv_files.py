@@ -56,12 +56,12 @@ def read_standard_extracts(spark: SparkSession, path: str, *, multiline: bool =
         escape='"',
         multiLine=multiline,
         recursiveFileLookup=True,
-    ).selectExpr("_metadata.file_path AS uri", f"array({', '.join(slots)}) AS fields")
-    bindings = layouts.selectExpr("uri", "source_file", "positions", "size(headers) AS width")
+    ).selectExpr("_metadata.file_path AS file_id", f"array({', '.join(slots)}) AS fields")
+    bindings = layouts.selectExpr("file_id", "source_file", "positions", "size(headers) AS width")
     fits = "assert_true(get(fields, width) IS NULL, 'more fields than headers in ' || source_file)"
     cells = {header: field_of(column, "fields") for header, column in STANDARD_ALIASES.items()}
     return (
-        join_lookup(records, bindings, ["uri"])
+        join_lookup(records, bindings, ["file_id"])
         .where(f"{fits} IS NULL")
         .selectExpr("source_file", *named(cells))
     )
@@ -102,9 +102,8 @@ def _numbered_lines(text: DataFrame) -> DataFrame:
 
 
 def _standard_layouts(text: DataFrame) -> DataFrame:
-    """The layout of each file by its first line that is not blank, keyed by ``uri``."""
+    """The layout of each file by its first line that is not blank. Its URI serves as its id."""
     opening = text.where("block = 0 AND trim(line) != ''")
     files = aggregate(opening, ["uri"], {"header_line": "min_by(line, serial)"})
     keyed = files.selectExpr("uri AS file_id", _identity("uri")[1], "header_line")
-    layouts = file_layouts(keyed, STANDARD_ALIASES, required=list(STANDARD_ALIASES.values()))
-    return layouts.withColumnRenamed("file_id", "uri")
+    return file_layouts(keyed, STANDARD_ALIASES, required=list(STANDARD_ALIASES.values()))

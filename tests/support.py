@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import math
 from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 from types import ModuleType
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from overstrata.sources.tables import SCHEMAS
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
+_USUAL_ACCOUNT = {"client_id": "0001", "account_status": "O", "business_flag": "P"}
 
 
 def arrow_table(rows: Iterable[dict | Sequence], schema: str) -> pa.Table:
@@ -36,9 +38,8 @@ def frame(spark: SparkSession, rows: Iterable[dict | Sequence], schema: str) ->
 
 def account_rows(*changes: dict) -> list[dict]:
     """Numbered rows of open personal accounts at client 0001, each with its changes applied."""
-    usual = {"client_id": "0001", "account_status": "O", "business_flag": "P"}
     return [
-        {"row_id": number, "acct_no": f"{number:03}", **usual, **change}
+        {"row_id": number, "acct_no": f"{number:03}", **_USUAL_ACCOUNT, **change}
         for number, change in enumerate(changes, 1)
     ]
 
@@ -48,6 +49,18 @@ def accounts(spark: SparkSession, *changes: dict) -> DataFrame:
     return frame(spark, account_rows(*changes), SCHEMAS["deposit_accounts"])
 
 
+def refresh(refresh_id: int, month: int = 4, **changes: object) -> dict:
+    """A refresh of open personal account 001 at client 0001. A greater id arrives later."""
+    return {
+        "refresh_id": refresh_id,
+        "as_of": date(2026, month + 1, 1) - timedelta(days=1),
+        "received_at": datetime(2026, 12, 1, tzinfo=UTC) + timedelta(hours=refresh_id),
+        "acct_no": "001",
+        **_USUAL_ACCOUNT,
+        **changes,
+    }
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, repr(value)) for value in row if not isinstance(value, float | None)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
