@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from overstrata.analyses.features import NET_ITEMS_OR_ZERO, RiskLimits, feature_definitions
+from overstrata.analyses.features import NET_ITEMS_OR_ZERO, RiskLimits
 from overstrata.cohorts import LETTER_CODES, Cohort, Profile
 from overstrata.functions.bands import NSF_BANDS
 from overstrata.functions.numeric import Guard, percent, ratio, total
@@ -88,7 +88,7 @@ def peer_benchmark(
         {
             "row_count": "count(*)",
             "overdrawing": f"count_if({NET_ITEMS_OR_ZERO} > 0)",
-            "frequent": f"count_if({feature_definitions(limits)['frequent_user']})",
+            "frequent": f"count_if({limits.frequent_user})",
             "paid": total("paid_items"),
             "items": total("total_items"),
         },
@@ -123,12 +123,11 @@ def item_deciles(accounts: DataFrame, scope: Sequence[str] = PER_CLIENT) -> Data
     and a run is shared out over the tenths it overlaps. With k runs there are at least k(k+1)/2
     items, so even a trillion items give the window fewer than 1.5 million rows.
     """
-    counts = aggregate(accounts.where("total_items > 0"), [*scope, "total_items"], {"n": "count(*)"})
-    overlap = (
-        "least(last_rank, decile * size DIV 10) - greatest(last_rank - n, (decile - 1) * size DIV 10)"
-    )
+    runs = aggregate(accounts.where("total_items > 0"), [*scope, "total_items"], {"n": "count(*)"})
+    overlap = """least(last_rank, decile * size DIV 10)
+        - greatest(last_rank - n, (decile - 1) * size DIV 10)"""
     pieces = (
-        counts.selectExpr(
+        runs.selectExpr(
             "*",
             f"sum(n) {over(scope, 'total_items DESC')} AS last_rank",
             f"sum(n) {over(scope)} AS size",

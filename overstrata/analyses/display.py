@@ -91,7 +91,7 @@ def display_text(column: StructField, value: str, style: str, kind: Kind | None
 def format_columns(
     table: DataFrame, style: str, kinds: Mapping[str, Kind] | None = None
 ) -> DataFrame:
-    """Turn every figure of a table into text in one of ``STYLES``. ``kinds`` overrides a column's."""
+    """Turn a table's figures into text in one of ``STYLES``, by their usual or given kinds."""
     texts = {name: quoted(name) for name in table.columns}
     for column in table.schema:
         if isinstance(column.dataType, NumericType) and column.name not in _IDENTIFIERS:

@@ -1,11 +1,14 @@
-"""Quantiles and distinct counts from sketches, in one scan and with no shuffle of account rows."""
+"""Quantiles and distinct counts from sketches, in one scan and with no shuffle of account rows.
+
+Every task sketches its own rows. A large client has a sketch from each of very many tasks, so they
+are merged in two steps: first within lanes of tasks, and then across the lanes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from overstrata.analyses.features import FREQUENCY_BAND
 from overstrata.functions.sql import array_of, literal, quoted, stacked
@@ -13,62 +16,65 @@ from overstrata.operators.aggregation import aggregate
 
 EVERYTHING = "ALL"
 
+_LANES = 256
+
 
 def approx_quantiles(
     accounts: DataFrame,
     columns: Sequence[str],
     percents: Sequence[int] = (50, 90, 99),
-    rank_error: float = 0.0005,
+    sketch_size: int = 10_000,
 ) -> DataFrame:
     """Percentiles of each column per client and for ``ALL`` clients, with exact value counts.
 
-    An estimate is one of the values, and its rank is off by at most ``rank_error`` of their number.
+    An estimate is one of the values, from a KLL sketch. It is exact up to ``sketch_size`` values.
+    Beyond that, the default keeps its rank within 0.03% of their number 99 times in 100.
     """
-    fractions = array_of(share / 100 for share in percents)
-    summaries = {
-        column: f"named_struct('size', count({name}), 'estimates',"
-        f" percentile_approx(double({name}), {fractions}, {round(1 / rank_error)}))"
-        for column, name in zip(columns, map(quoted, columns))
-    }
-    twice = accounts.selectExpr(
-        f"explode(array(client_id, {literal(EVERYTHING)})) AS client_id", *map(quoted, columns)
-    )
-    by_column = [(literal(column), quoted(column)) for column in columns]
-    return (
-        aggregate(twice, ["client_id"], summaries)
-        .selectExpr("client_id", stacked(by_column, ["measure", "summary"]))
-        .selectExpr("*", "posexplode(summary.estimates) AS (index, estimate)")
-        .selectExpr(
-            "client_id",
-            "measure",
-            f"{array_of(percents)}[index] AS percent",
-            "summary.size AS value_count",
-            "estimate",
-        )
+    names = list(map(quoted, columns))
+    sketches = _sketch_by_lane(
+        accounts,
+        ["client_id"],
+        {c: f"kll_sketch_agg_double(double({n}), {sketch_size})" for c, n in zip(columns, names)},
+    ).selectExpr("client_id", stacked(zip(map(literal, columns), names), ["measure", "sketch"]))
+    merged = aggregate(
+        sketches.where("kll_sketch_get_n_double(sketch) > 0"),
+        ["client_id", "measure"],
+        {"sketch": f"kll_merge_agg_double(sketch, {sketch_size})"},
     )
+    levels = f"kll_sketch_get_quantile_double(sketch, {array_of(p / 100 for p in percents)})"
+    return merged.selectExpr(
+        "client_id",
+        "measure",
+        "kll_sketch_get_n_double(sketch) AS value_count",
+        f"inline(arrays_zip({array_of(percents)}, {levels})) AS (percent, estimate)",
+    ).select("client_id", "measure", "percent", "value_count", "estimate")
 
 
 def approx_distinct_accounts(rows: DataFrame, log2_entries: int = 14) -> DataFrame:
     """Distinct accounts per client and overdraft frequency band, with ``ALL`` margins for both.
 
-    Rows go into one theta sketch per client and band, and the margins are unions of those. A
-    sketch keeps the smallest hashes, so neither order nor repeats can change it. It is exact up to
-    ``2 ** log2_entries`` accounts; beyond that, the default has a standard error of 0.8%.
+    A theta sketch keeps the smallest hashes, so neither order nor repeats can change it. It is
+    exact up to ``2 ** log2_entries`` accounts. Beyond that, the default has a standard error of
+    0.8%.
     """
-    banded = rows.where("acct_no IS NOT NULL").selectExpr(
-        "client_id", f"{FREQUENCY_BAND} AS od_frequency_band", "xxhash64(client_id, acct_no) AS id"
-    )
-    cells = aggregate(
-        banded,
-        ["client_id", "od_frequency_band"],
-        {"row_count": "count(*)", "sketch": f"theta_sketch_agg(id, {log2_entries})"},
-    )
-    union = F.theta_union_agg("sketch", log2_entries)
-    return (
-        cells.cube("client_id", "od_frequency_band")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.theta_sketch_estimate(union).alias("approx_accounts"),
-        )
-        .fillna(EVERYTHING)
+    keys = ["client_id", "od_frequency_band"]
+    sketches = _sketch_by_lane(
+        rows.where("acct_no IS NOT NULL").selectExpr("*", f"{FREQUENCY_BAND} AS od_frequency_band"),
+        keys,
+        {
+            "row_count": "count(*)",
+            "sketch": f"theta_sketch_agg(xxhash64(client_id, acct_no), {log2_entries})",
+        },
     )
+    estimate = f"theta_sketch_estimate(theta_union_agg(sketch, {log2_entries}))"
+    return aggregate(sketches, keys, {"row_count": "sum(row_count)", "approx_accounts": estimate})
+
+
+def _sketch_by_lane(rows: DataFrame, keys: Sequence[str], sketches: Mapping[str, str]) -> DataFrame:
+    """Sketches per key and lane, each also repeated under every ``ALL`` margin it belongs to."""
+    in_lanes = rows.selectExpr("*", f"spark_partition_id() % {_LANES} AS lane")
+    sketched = aggregate(in_lanes, [*keys, "lane"], sketches)
+    for key in keys:
+        margins = f"explode(array({key}, {literal(EVERYTHING)})) AS {key}"
+        sketched = sketched.selectExpr(f"* EXCEPT ({key})", margins)
+    return sketched

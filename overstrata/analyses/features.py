@@ -34,6 +34,11 @@ class RiskLimits:
     return_ratio: float = 0.5
     low_balance: float = 100.0
 
+    @property
+    def frequent_user(self) -> str:
+        """The SQL for whether an account row is a frequent user."""
+        return f"{NET_ITEMS_OR_ZERO} > {literal(self.frequent_items)}"
+
 
 def feature_definitions(limits: RiskLimits = RiskLimits()) -> dict[str, str]:
     """The SQL for each feature, over the account columns. The three flags are never null."""
@@ -44,7 +49,7 @@ def feature_definitions(limits: RiskLimits = RiskLimits()) -> dict[str, str]:
         "od_usage_rate": ratio(NET_ITEMS, "swipes", Guard.NULL_UNLESS_POSITIVE),
         "return_ratio": return_ratio,
         "low_bal_od": f"{low_balance} AND {NET_ITEMS_OR_ZERO} > 0",
-        "frequent_user": f"{NET_ITEMS_OR_ZERO} > {literal(limits.frequent_items)}",
+        "frequent_user": limits.frequent_user,
         "high_return_ratio": f"coalesce({return_ratio} > {literal(limits.return_ratio)}, false)",
         "od_frequency_band": FREQUENCY_BAND,
         "reg_e_opt_in": parse_opt_in("reg_e_flag"),

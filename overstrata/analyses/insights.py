@@ -88,14 +88,12 @@ def item_disproportion(
     by_type: DataFrame, scope: Sequence[str] = PER_CLIENT, threshold: float = 5.0
 ) -> DataFrame:
     """Account types by size, marked where their shares of items and of accounts lie far apart."""
-    limit = literal(threshold)
+    verdict = f"CASE WHEN abs(gap) > {literal(threshold)} THEN IF(gap > 0, 'MORE', 'FEWER') END"
     return (
         numbered(detail_rows(by_type), scope, "pct_accounts DESC, row_no")
         .selectExpr(*map(quoted, scope), "position", "business_flag", "pct_accounts", "pct_items")
         .selectExpr("*", "pct_items - pct_accounts AS gap")
-        .selectExpr(
-            "*", f"CASE WHEN gap > {limit} THEN 'MORE' WHEN -gap > {limit} THEN 'FEWER' END AS verdict"
-        )
+        .selectExpr("*", f"{verdict} AS verdict")
     )
 
 

@@ -9,15 +9,7 @@ from pyspark.sql import DataFrame
 from overstrata.cohorts import Cohort
 from overstrata.functions.cells import is_integer, is_missing, is_number
 from overstrata.functions.numeric import percent, round_even, total
-from overstrata.functions.sql import (
-    column_list,
-    compiled_apart,
-    literal,
-    named,
-    over,
-    quoted,
-    stacked,
-)
+from overstrata.functions.sql import compiled_apart, literal, named, over, quoted, stacked
 from overstrata.operators.aggregation import aggregate, value_counts
 from overstrata.operators.ranking import numbered, top_k
 from overstrata.schema import ACCOUNT_COLUMNS, ACCOUNT_TYPES, PER_CLIENT, renamings
@@ -160,18 +152,19 @@ def count_reconciliation(accounts: DataFrame, scope: Sequence[str] = PER_CLIENT)
     """Why the counts on the cover (rows), in reports (numbered rows) and in KPIs (numbers) differ.
 
     Also counts the rows whose paid and returned items do not add up to their total, or cannot be
-    checked. An account's rows conflict exactly if the least and the greatest of them differ, and
-    those two can be found without ever holding all of them.
+    checked. An account's rows are compared by a 64-bit hash, so that whole rows are never shuffled.
+    Only rows of one account meet, so the chance of missing a given conflict is 1 in 2**64.
     """
     compared = [name for name in accounts.columns if name not in (*scope, "row_id", "acct_no")]
-    content = f"struct({column_list(compared)})"
+    # The hash passes over nulls, so it is also told where they are.
+    content = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, compared))
     adds_up = "(paid_items + returned_items = total_items)"
     per_number = aggregate(
-        accounts,
+        accounts.selectExpr("*", f"xxhash64({content}) AS _content"),
         [*scope, "acct_no"],
         {
             "copies": "count(*)",
-            "differs": f"min({content}) != max({content})",
+            "differs": "min(_content) != max(_content)",
             "unchecked": f"count_if({adds_up} IS NULL)",
             "mismatched": f"count_if(NOT {adds_up})",
         },

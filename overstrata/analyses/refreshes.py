@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from overstrata.analyses.features import NET_ITEMS_OR_ZERO, RiskLimits, feature_definitions
+from overstrata.analyses.features import NET_ITEMS_OR_ZERO, RiskLimits
 from overstrata.cohorts import Cohort
 from overstrata.functions.bands import NSF_BANDS
 from overstrata.functions.numeric import Guard, percent, ratio, total
-from overstrata.functions.sql import over, quoted
-from overstrata.operators.aggregation import aggregate, latest_per_key
+from overstrata.functions.sql import over
+from overstrata.operators.aggregation import aggregate
+from overstrata.operators.ranking import latest_per_key
 
 ACCOUNT = ("client_id", "acct_no")
 ACCOUNT_MONTH = ("as_of", *ACCOUNT)
@@ -22,15 +21,9 @@ IDENTIFIED = "acct_no IS NOT NULL AND as_of IS NOT NULL"
 NSF_BIN = NSF_BANDS.label("coalesce(total_items, 0)")
 
 
-def statements(refreshes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The refreshes that name an account and a month, cut down to the columns a job reads."""
-    kept = dict.fromkeys([*ACCOUNT_MONTH, *ARRIVAL_ORDER, *columns])
-    return refreshes.where(IDENTIFIED).selectExpr(*map(quoted, kept))
-
-
-def month_ends(refreshes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The one row that counts for each account and month, with the given account columns."""
-    return latest_per_key(statements(refreshes, columns), ACCOUNT_MONTH, ARRIVAL_ORDER)
+def month_ends(refreshes: DataFrame) -> DataFrame:
+    """The one row that counts for each account and month."""
+    return latest_per_key(refreshes.where(IDENTIFIED), ACCOUNT_MONTH, ARRIVAL_ORDER)
 
 
 def monthly_trend(
@@ -38,24 +31,18 @@ def monthly_trend(
 ) -> DataFrame:
     """Each client's items, pay ratio and frequent users by month, with the change since the last.
 
-    Membership is judged on the row that counts, so a correction can move an account out.
+    Membership is decided by the row that counts, so a correction can move an account out.
     """
-    judged = refreshes.selectExpr(
-        "*",
-        f"{cohort.condition} AS member",
-        f"{feature_definitions(limits)['frequent_user']} AS frequent_user",
-    )
-    rows = month_ends(judged, ["member", "frequent_user", "total_items", "paid_items"])
     items, paid = total("total_items"), total("paid_items")
     by_month = over(["client_id"], "as_of")
     return aggregate(
-        rows.where("member"),
+        month_ends(refreshes).where(cohort.condition),
         ["client_id", "as_of"],
         {
             "accounts": "count(*)",
             "items": items,
             "paid": paid,
-            "frequent_users": "count_if(frequent_user)",
+            "frequent_users": f"count_if({limits.frequent_user})",
             "pay_ratio": ratio(paid, items, Guard.NULL_UNLESS_POSITIVE),
         },
     ).selectExpr(
@@ -73,7 +60,7 @@ def bin_migration(refreshes: DataFrame) -> DataFrame:
     """
     nsf_bin = f"coalesce({NSF_BIN}, 'unbinned')"
     moves = (
-        month_ends(refreshes, ["total_items"])
+        month_ends(refreshes)
         .selectExpr(*ACCOUNT_MONTH, f"{nsf_bin} AS from_bin")
         .selectExpr("*", f"lead(from_bin) {over(ACCOUNT, 'as_of')} AS to_bin")
         .where("to_bin IS NOT NULL")
@@ -86,8 +73,7 @@ def bin_migration(refreshes: DataFrame) -> DataFrame:
 
 def usage_history(month_end_rows: DataFrame, limits: RiskLimits = RiskLimits()) -> DataFrame:
     """For each account, when and how often it was a frequent user, and whether it still is."""
-    flagged = feature_definitions(limits)["frequent_user"]
-    flagged_month = f"IF({flagged}, as_of, NULL)"
+    flagged_month = f"IF({limits.frequent_user}, as_of, NULL)"
     return aggregate(
         month_end_rows,
         ACCOUNT,

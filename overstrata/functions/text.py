@@ -40,7 +40,9 @@ def decode_labels(code: str, labels: Mapping[str, str]) -> str:
 
 def parse_opt_in(flag: str) -> str:
     """Whether a Reg E flag means opted in. Null for a missing flag or an unknown spelling."""
-    return look_up(normalize_text(flag), OPT_IN_SPELLINGS)
+    # Most flags are a bare Y or N, which are answered without building any new text.
+    spelled_out = look_up(normalize_text(flag), OPT_IN_SPELLINGS)
+    return f"CASE {flag} WHEN 'N' THEN false WHEN 'Y' THEN true ELSE {spelled_out} END"
 
 
 def file_name(path: str) -> str:

@@ -65,8 +65,9 @@ class AccountMaster:
         self._accounts.compact()
 
     def read(self) -> DataFrame:
-        """Every account with the ``as_of`` and ``refresh_id`` of its row, null if never refreshed."""
-        return self._accounts.read().selectExpr("client_id", *ACCOUNT_COLUMNS, "as_of", "refresh_id")
+        """Every account with its ``as_of`` and ``refresh_id``, both null if never refreshed."""
+        current = self._accounts.read()
+        return current.selectExpr("client_id", *ACCOUNT_COLUMNS, "as_of", "refresh_id")
 
     def set_aside(self) -> DataFrame:
         """The refreshes that could not be merged, each once."""

@@ -19,7 +19,7 @@ INDEX = "index"
 
 
 def export_accounts(accounts: DataFrame, output: str, file_format: str = "csv") -> ReportStore:
-    """Write every row and column as ``raw_data``, one folder per client, over any earlier export."""
+    """Write all rows as ``raw_data``, one folder per client, in place of any earlier export."""
     store = ReportStore(accounts.sparkSession, output, file_format)
     store.write_rows(RAW_DATA, accounts, "client_id")
     return store
@@ -28,18 +28,22 @@ def export_accounts(accounts: DataFrame, output: str, file_format: str = "csv")
 def export_data_books(
     accounts: DataFrame, output: str, *, codes: Profile | None = None
 ) -> ReportStore:
-    """Write each client's ``raw_data`` and book of summaries, over any earlier export.
+    """Write each client's ``raw_data`` and book of summaries, in place of its earlier ones.
 
-    The ``index`` is written last and is counted from the stored files, so it shows what a client
-    really receives.
+    The ``index`` is written last and is counted from the stored files, so it shows what each client
+    in the folder really receives.
     """
     spark = accounts.sparkSession
     store = ReportStore(spark, output)
 
     def write_books() -> None:
-        Book.of(stratify_all(accounts, reports.data_book_tables(codes)), "client_id").write(store)
+        summaries = stratify_all(accounts, reports.data_book_tables(codes))
+        Book.of(summaries, "client_id").write(store, keep_others=True)
 
-    run_together(spark, [write_books, lambda: store.write_rows(RAW_DATA, accounts, "client_id")])
+    def write_rows() -> None:
+        store.write_rows(RAW_DATA, accounts, "client_id", keep_others=True)
+
+    run_together(spark, [write_books, write_rows])
     store.write(INDEX, _index(store.read(RAW_DATA), Book.read(store)))
     return store
 
@@ -50,11 +54,14 @@ def _index(raw_data: DataFrame, book: Book) -> DataFrame:
     raw = aggregate(
         raw_data,
         ["client_id"],
-        {"raw_rows": "count(*)", "raw_accounts": "count(acct_no)", "raw_items": total("total_items")},
+        {
+            "raw_rows": "count(*)",
+            "raw_accounts": "count(acct_no)",
+            "raw_items": total("total_items"),
+        },
     )
-    on_total_row = {
-        name: f"max_by({book.field(name)}, {book.field('row_no')})" for name in ("accounts", "items")
-    }
+    row_no = book.field("row_no")
+    on_total_row = {name: f"max_by({book.field(name)}, {row_no})" for name in ("accounts", "items")}
     summaries = aggregate(book.pages, entry, {"row_count": "count(*)", **on_total_row})
     is_raw = f"dataset = {literal(RAW_DATA)}"
     return (

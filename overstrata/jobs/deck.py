@@ -22,9 +22,8 @@ def write_deck_tables(
     """Write ``deck``: one file per client, with its table cells by slide, row and column."""
     book = Book.of(stratify_all(accounts, reports.overdraft_tables(codes)), "client_id")
     store = ReportStore(accounts.sparkSession, output)
-    store.write_summary(
-        DECK, slide_cells(book, style), book.owner, order=["slide_no", "row_no", "column_no"]
-    )
+    order = ["slide_no", "row_no", "column_no"]
+    store.write_summary(DECK, slide_cells(book, style), book.owner, order, keep_others=True)
     return store
 
 

@@ -89,9 +89,10 @@ def _omitted_measures(declared: Mapping[str, Stratification], layouts: DataFrame
         for measure in report.measures
         if isinstance(measure, Average) and measure.optional
     ]
+    measures = stacked(optional, ["dataset", "measure", "absent_column"])
     return (
         layouts.where("accepted")
-        .selectExpr("file_id", "columns", stacked(optional, ["dataset", "measure", "absent_column"]))
+        .selectExpr("file_id", "columns", measures)
         .where("array_position(columns, absent_column) = 0")
         .drop("columns")
     )

@@ -29,11 +29,12 @@ def run_overdraft_report(
 ) -> ReportStore:
     """Clean the extracts and write one book per extract, with its ``cover`` and fifteen datasets.
 
-    The rows are read and cleaned once for all sixteen. Running again replaces the books.
+    The rows are read and cleaned once for all sixteen. Running again replaces the books of these
+    extracts, and leaves those of other extracts in the same folder alone.
 
     Args:
         extracts: The path of CSV files with the 16 standard headers, or their text cells with a
-            ``source_file`` column. A missing header raises a ColumnError before anything is written.
+            ``source_file`` column. A missing header raises a ColumnError before any output.
         output: The folder for the report.
         report_date: The date on the cover, unless ``bank_profiles`` gives the client another.
         codes: The codes to read as open, personal and business, and the rule for missing numbers.
@@ -49,5 +50,5 @@ def run_overdraft_report(
     datasets[cover.COVER] = cover.titled(manifest, TITLE)
 
     store = ReportStore(spark, output)
-    Book.of(datasets, "source_file").write(store)
+    Book.of(datasets, "source_file").write(store, keep_others=True)
     return store

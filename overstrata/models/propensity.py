@@ -1,4 +1,4 @@
-"""Propensity models: logistic regressions over account columns, judged on held-out accounts.
+"""Propensity models: logistic regressions over account columns, measured on held-out accounts.
 
 MLlib fits the coefficients. The saved model is one SQL formula from the account columns to the
 probability, so scoring is a plain projection and its features cannot drift from those of training.
@@ -103,7 +103,7 @@ def train_and_score(
     run_together(
         spark,
         [
-            lambda: model.write().overwrite().save(store.path(MODEL)),
+            lambda: model.write().overwrite().save(store.claim(MODEL)),
             lambda: store.write(HOLDOUT_QUALITY, holdout_quality(scored, base_rate)),
         ],
     )
@@ -134,13 +134,14 @@ def holdout_quality(scored: DataFrame, base_rate: float) -> DataFrame:
     )
     outranked = "sum(negatives) OVER (ORDER BY level) - negatives / 2"
     size = "sum(positives + negatives)"
+    pairs = "double(sum(positives)) * sum(negatives)"
     return aggregate(
         levels.selectExpr("*", f"{outranked} AS outranked"),
         [],
         {
             "row_count": f"coalesce({size}, 0)",
             "positives": "coalesce(sum(positives), 0)",
-            "roc_auc": ratio("sum(positives * outranked)", "double(sum(positives)) * sum(negatives)"),
+            "roc_auc": ratio("sum(positives * outranked)", pairs),
             "log_loss": ratio("sum(loss)", size),
             "base_rate_log_loss": ratio("sum(base_loss)", size),
         },

@@ -68,7 +68,7 @@ class Segmentation:
 
 
 def segment_accounts(accounts: DataFrame, output: str) -> DataFrame:
-    """Fit a segmentation, write its profile as ``segments``, and return the accounts with theirs."""
+    """Fit a segmentation, write its profile as ``segments``, and add ``segment_no`` to the rows."""
     segmentation = Segmentation.fit(accounts)
     ReportStore(accounts.sparkSession, output).write(SEGMENTS, segmentation.profile(accounts))
     return segmentation.assign(accounts)
@@ -76,9 +76,8 @@ def segment_accounts(accounts: DataFrame, output: str) -> DataFrame:
 
 def _standard_scores(logs: DataFrame) -> dict[str, str]:
     """The SQL that takes each logarithm to mean 0 and deviation 1, or to 0 if it is constant."""
-    moments = logs.selectExpr(
-        *(f"IF(min({log}) < max({log}), array(avg({log}), stddev_pop({log})), NULL)" for log in _LOGS)
-    ).first()
+    mean_and_deviation = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), NULL)"
+    moments = logs.selectExpr(*map(mean_and_deviation.format, _LOGS)).first()
     scores = {}
     for column, log, moment in zip(INPUTS, _LOGS, moments):
         score = "({} - {}) / {}".format(log, *map(literal, moment)) if moment else "0D"

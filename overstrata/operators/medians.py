@@ -46,10 +46,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str
     buckets = stage(_middle_buckets(points), "median-buckets")
     candidates = join_lookup(points, buckets, [*_SERIES, "_bucket"])
     medians = {name: f"avg(_value) FILTER (WHERE _column = {i})" for i, name in enumerate(values)}
-    return (
-        aggregate(_middle_values(candidates), ["_group"], medians)
-        .selectExpr("_group.*", "* EXCEPT (_group)")
-    )
+    by_group = aggregate(_middle_values(candidates), ["_group"], medians)
+    return by_group.selectExpr("_group.*", "* EXCEPT (_group)")
 
 
 def _middle_buckets(points: DataFrame) -> DataFrame:

@@ -35,3 +35,12 @@ def top_k(
 def numeric_label_order(column: str) -> str:
     """An ordering of text labels by their number (500 before 1000), with other text last."""
     return f"try_cast({quoted(column)} AS DOUBLE) NULLS LAST, {quoted(column)} NULLS LAST"
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest precedence columns, compared in order, null lowest.
+
+    As in ``top_k``, a key with very many rows sends only one row per task into the shuffle.
+    """
+    order = ", ".join(f"{quoted(column)} DESC NULLS LAST" for column in precedence)
+    return top_k(rows, keys, order, 1, "_rank").selectExpr(*map(quoted, rows.columns))

@@ -19,7 +19,8 @@ def typed(column: str, cell: str) -> str:
     return {
         "string": f"if({cell} IN {MARKERS}, NULL, {cell})",
         "double": f"if(isfinite({number}), {number}, NULL)",
-        "bigint": f"""CASE WHEN contains(lower({cell}), 'e') THEN try_cast(trunc({number}) AS BIGINT)
+        "bigint": f"""CASE
+            WHEN contains(lower({cell}), 'e') THEN try_cast(trunc({number}) AS BIGINT)
             WHEN {number} IS NOT NULL THEN try_cast({digits} AS BIGINT) END""",
         "date": f"if(regexp_full_match({cell}, {_DATE}) AND year({day}) > 0, {day}, NULL)",
     }[ACCOUNT_TYPES[column]]
@@ -103,7 +104,7 @@ SELECT file_id, line_no, source_file,
 FROM lines LEFT JOIN files USING (file_id) WHERE reason IS NOT NULL"""
 
 _CELLS = ", ".join(
-    f"nullif(fields[list_position(names, '{column}')], '') AS {column}" for column in ACCOUNT_COLUMNS
+    f"nullif(fields[list_position(names, '{name}')], '') AS {name}" for name in ACCOUNT_COLUMNS
 )
 
 READ_EXTRACT_CSV = f"""{_FILES}

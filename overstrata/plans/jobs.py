@@ -59,7 +59,8 @@ def data_book_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_rows_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account row, as it reads back from a CSV export with one folder per client."""
     output = scratch_folder(spark, "account-export")
-    return data_book.export_accounts(read_accounts(spark, data_dir), output).read(data_book.RAW_DATA)
+    store = data_book.export_accounts(read_accounts(spark, data_dir), output)
+    return store.read(data_book.RAW_DATA)
 
 
 def deck_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:

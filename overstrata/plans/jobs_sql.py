@@ -33,7 +33,8 @@ def _statements(module: ModuleType, *names: str) -> dict[str, str]:
 def _long_form(tables: dict[str, str], leading: str = "client_id, row_no, label") -> str:
     figures = f"COLUMNS(lambda c: c NOT IN {(*leading.split(', '), 'opt_in_flag')})::DOUBLE"
     return " UNION ALL ".join(
-        f"""SELECT '{name}' AS dataset, * FROM (SELECT {leading}, {figures} FROM ({sql}) t({leading}))
+        f"""SELECT '{name}' AS dataset, *
+        FROM (SELECT {leading}, {figures} FROM ({sql}) t({leading}))
         UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE ({leading}))))"""
         for name, sql in tables.items()
     )
@@ -102,7 +103,8 @@ WHERE list_has_all(names, CASE
     WHEN measure = 'avg_swipes' THEN ['swipes'] ELSE [] END)"""
 
 _RISK_TABLES = {
-    "portfolio_kpis": f"SELECT client_id, 'All', * EXCLUDE (client_id) FROM ({kpis_sql.PORTFOLIO_KPIS})",
+    "portfolio_kpis": f"""SELECT client_id, 'All', * EXCLUDE (client_id)
+        FROM ({kpis_sql.PORTFOLIO_KPIS})""",
     **_statements(kpis_sql, "segment_kpis", "frequency_band_kpis", "risk_flag_summary"),
 }
 

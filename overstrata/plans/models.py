@@ -1,7 +1,7 @@
 """Segments and propensities of the open accounts in ``deposit_accounts``, over all clients.
 
 Each query fits its model when it is called, and saves it in a new folder under
-``spark.checkpoint.dir``. To keep a model, call the function in ``models`` with a folder of your own.
+``spark.checkpoint.dir``. To keep a model, call the function in ``models`` with your own folder.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def behavior_segment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_user_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each open account's chance of being a frequent overdraft user, judged without its items."""
+    """Each open account's chance of being a frequent overdraft user, going by other columns."""
     return _scored(spark, data_dir, propensity.FREQUENT_USER).selectExpr(*_SCORE_COLUMNS)
 
 

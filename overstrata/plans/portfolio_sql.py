@@ -45,7 +45,8 @@ SELECT own.client_id, own.measure, own.rate AS value,
     if(sum(peer.b) > 0, sum(peer.a) / sum(peer.b), NULL) AS peer_value,
     own.rate - peer_value AS gap,
     if(own.rate IS NULL, NULL, 1 + count(*) FILTER (peer.rate > own.rate))::INT AS value_rank
-FROM rates own LEFT JOIN rates peer ON peer.measure = own.measure AND peer.client_id != own.client_id
+FROM rates own LEFT JOIN rates peer
+    ON peer.measure = own.measure AND peer.client_id != own.client_id
 GROUP BY own.client_id, own.measure, own.rate"""
 
 ITEM_CONCENTRATION_DECILES = f"""
@@ -72,7 +73,8 @@ WITH months AS (
         count(*) FILTER ({NET_OR_ZERO} > 6) AS frequent_users,
         if(items > 0, paid / items, NULL) AS pay_ratio
     FROM {MONTH_ENDS} WHERE {ANY_OPEN} GROUP BY client_id, as_of)
-SELECT *, lag(as_of) OVER earlier AS previous_as_of, items - lag(items) OVER earlier AS items_change,
+SELECT *, lag(as_of) OVER earlier AS previous_as_of,
+    items - lag(items) OVER earlier AS items_change,
     pay_ratio - lag(pay_ratio) OVER earlier AS pay_ratio_change
 FROM months WINDOW earlier AS (PARTITION BY client_id ORDER BY as_of)"""
 

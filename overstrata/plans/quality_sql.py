@@ -10,7 +10,8 @@ SELECT client_id, (row_number() OVER (PARTITION BY client_id ORDER BY row_id))::
 FROM deposit_accounts QUALIFY row_no <= 5"""
 
 _RAW_CELLS = " UNION ALL ".join(
-    f"SELECT source_file, '{cell}' AS column_name, {n} AS position, {cell} AS cell FROM raw_accounts"
+    f"""SELECT source_file, '{cell}' AS column_name, {n} AS position, {cell} AS cell
+    FROM raw_accounts"""
     for n, cell in enumerate(STANDARD_ALIASES, 1)
 )
 
@@ -80,7 +81,8 @@ COUNT_RECONCILIATION = """
 WITH repeated AS (SELECT client_id, acct_no, true AS repeats FROM deposit_accounts
     GROUP BY ALL HAVING count(*) > 1),
 conflicting AS (SELECT client_id, acct_no, true AS conflicts
-    FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM deposit_accounts) GROUP BY ALL HAVING count(*) > 1)
+    FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM deposit_accounts)
+    GROUP BY ALL HAVING count(*) > 1)
 SELECT client_id, count(*) AS row_count, count(acct_no) AS numbered_rows,
     count(DISTINCT acct_no) AS distinct_accounts,
     count(DISTINCT acct_no) FILTER (repeats) AS repeated_accounts,

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from overstrata.functions.sql import column_list, literal, quoted
+from overstrata.functions.sql import column_list, literal, named, quoted
 from overstrata.sinks.store import ReportStore
 
 BOOK = "book"
@@ -37,7 +37,7 @@ class Book:
         pages = []
         for name, table in datasets.items():
             content = f"struct({column_list(c for c in table.columns if c != owner)})"
-            slots = [f"{content if slot == name else 'NULL'} AS {quoted(slot)}" for slot in datasets]
+            slots = named(dict.fromkeys(datasets, "NULL") | {name: content})
             pages.append(table.selectExpr(quoted(owner), f"{literal(name)} AS dataset", *slots))
         return cls(reduce(lambda bound, page: bound.union(page), pages))
 
@@ -46,9 +46,10 @@ class Book:
         """Open all the books of a store, or that of one owner."""
         return cls(store.read(BOOK, owner))
 
-    def write(self, store: ReportStore) -> None:
-        """Store one file per owner, in place of the store's earlier books."""
-        store.write_summary(BOOK, self.pages, self.owner, order=["dataset", *self.names])
+    def write(self, store: ReportStore, *, keep_others: bool = False) -> None:
+        """Store one file per owner, in place of all earlier books or just those of these owners."""
+        order = ["dataset", *self.names]
+        store.write_summary(BOOK, self.pages, self.owner, order, keep_others=keep_others)
 
     @property
     def owner(self) -> str:
@@ -66,7 +67,8 @@ class Book:
 
     def label_column(self, name: str) -> str | None:
         """The column that labels a dataset's rows: its first text column."""
-        return next((c.name for c in self.columns(name) if isinstance(c.dataType, StringType)), None)
+        texts = (column.name for column in self.columns(name) if column.dataType == StringType())
+        return next(texts, None)
 
     def dataset(self, name: str) -> DataFrame:
         """One dataset, as it was bound."""
@@ -93,21 +95,27 @@ class Book:
         ``value``. A dataset without a text column is labelled ``All``. ``render`` makes the SQL for
         a value from its column and the SQL for its number.
         """
-        cases = []
-        for name in names or self.names:
-            page, key = quoted(name), self.label_column(name)
-            label = f"{page}.{quoted(key)}" if key else "'All'"
-            shown = [column for column in self.columns(name) if column.name != "row_no"]
-            figures = [
-                f"named_struct('label', {label}, 'column_no', {number}, 'measure',"
-                f" {literal(column.name)}, 'value', {render(column, f'{page}.{quoted(column.name)}')})"
-                for number, column in enumerate(shown, 1)
-                if isinstance(column.dataType, NumericType)
-            ]
-            cases.append(f"WHEN {literal(name)} THEN array({', '.join(figures)})")
+        cases = [f"WHEN {literal(n)} THEN {self._figures(n, render)}" for n in names or self.names]
         return self.pages.selectExpr(
             quoted(self.owner),
             "dataset",
             f"int({self.field('row_no')}) AS row_no",
             f"inline(CASE dataset {' '.join(cases)} END)",
         )
+
+    def _figures(self, name: str, render: Callable[[StructField, str], str]) -> str:
+        """SQL for the array of figures on one row of a dataset."""
+        key = self.label_column(name)
+        label = f"{quoted(name)}.{quoted(key)}" if key else "'All'"
+        shown = [column for column in self.columns(name) if column.name != "row_no"]
+        figures = []
+        for number, column in enumerate(shown, 1):
+            if isinstance(column.dataType, NumericType):
+                figure = {
+                    "label": label,
+                    "column_no": literal(number),
+                    "measure": literal(column.name),
+                    "value": render(column, f"{quoted(name)}.{quoted(column.name)}"),
+                }
+                figures.append(f"struct({', '.join(named(figure))})")
+        return f"array({', '.join(figures)})"

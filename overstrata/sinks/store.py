@@ -3,8 +3,12 @@
     <root>/<dataset>/owner=<client, file or extract>/part-...
 
 A write replaces the dataset of its name through Spark's own commit protocol and touches no other,
-so a job that was stopped is simply run again. The owner's column stays in the files, which makes
-every folder complete on its own.
+so a job that was stopped is simply run again. The store records its datasets under ``_datasets``
+and refuses to replace a folder that is not one of them. The owner's column stays in the files,
+which makes every folder complete on its own.
+
+A write with ``keep_others`` replaces only the owners that occur in the new rows, each one whole.
+Their files are written aside first and moved into place when all of them are done.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from overstrata.functions.sql import literal, quoted
 from overstrata.functions.text import file_name
 from overstrata.session import run_together
+from overstrata.sinks.folders import exists, make_folder
 
 FORMATS = ("parquet", "csv")
 
@@ -50,16 +55,28 @@ class ReportStore:
             raise ValueError(f"a dataset name has only letters, digits, _ and -: {name!r}")
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The folder of a dataset, for writing. A FileExistsError if it holds something else."""
+        folder, record = self.path(name), f"{self.root}/_datasets/{name}"
+        if not exists(self.spark, record):
+            if exists(self.spark, folder):
+                raise FileExistsError(f"{folder} is not a dataset of this store and is left alone")
+            make_folder(self.spark, record)
+        return folder
+
     def write(self, name: str, table: DataFrame) -> None:
         """Store a dataset that is not split by owner, such as the log of a run."""
         self._save(name, table)
 
-    def write_rows(self, name: str, rows: DataFrame, owner: str) -> None:
+    def write_rows(
+        self, name: str, rows: DataFrame, owner: str, *, keep_others: bool = False
+    ) -> None:
         """Store account-level rows in one folder per value of the owner column.
 
         Rebalancing gathers small owners into few tasks and splits a large one over many.
         """
-        self._save(name, _with_folder(rows, owner).hint("rebalance", _FOLDER), [_FOLDER])
+        files = _with_folder(rows, owner).hint("rebalance", _FOLDER)
+        self._save(name, files, [_FOLDER], keep_others)
 
     def write_summary(
         self,
@@ -70,11 +87,7 @@ class ReportStore:
         *,
         keep_others: bool = False,
     ) -> None:
-        """Store a summary as one file per owner, sorted by ``order`` or else by its ``row_no``.
-
-        With ``keep_others``, only the owners that occur in the table are replaced, each one whole.
-        Their new files are written aside first and moved into place when all of them are done.
-        """
+        """Store a summary as one file per owner, sorted by ``order`` or else by its ``row_no``."""
         if order is None:
             order = ["row_no"] if "row_no" in table.columns else []
         # A summary is small, so without a task count Spark would write all files from one task.
@@ -114,7 +127,7 @@ class ReportStore:
         writer = table.write.format(self.file_format).mode("overwrite").partitionBy(*folders)
         if self.file_format == "csv":
             writer = writer.options(**_CSV_WRITING, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
-        writer.save(self.path(name), partitionOverwriteMode="dynamic" if keep_others else "static")
+        writer.save(self.claim(name), partitionOverwriteMode="dynamic" if keep_others else "static")
         self._schemas[name] = StructType([f for f in table.schema if f.name not in folders])
 
 

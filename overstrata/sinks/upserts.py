@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from overstrata.functions.sql import column_list, quoted
-from overstrata.operators.aggregation import aggregate, latest_per_key
+from overstrata.operators.aggregation import aggregate
+from overstrata.operators.ranking import latest_per_key
+from overstrata.sinks.folders import completed_folders
 
 _BATCHES, _SNAPSHOTS = "batches", "snapshots"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -69,7 +71,8 @@ class UpsertTable:
         """
         keys = list(self.keys)
         history = self._scan(self._folders(version)).where(key_range)
-        winner = f"max_by(struct({column_list(self.schema.names)}), struct({column_list(self._order)}))"
+        row, order = column_list(self.schema.names), column_list(self._order)
+        winner = f"max_by(struct({row}), struct({order}))"
         states = aggregate(
             history.join(self.batch(version).select(*keys), keys, "semi"),
             keys,
@@ -91,7 +94,8 @@ class UpsertTable:
     def superseded(self) -> list[str]:
         """The folders that current reads no longer open. Retiring them is left to their owner."""
         live = self._folders()
-        stored = [self._path(kind, v) for kind in (_BATCHES, _SNAPSHOTS) for v in self._versions(kind)]
+        kinds = (_BATCHES, _SNAPSHOTS)
+        stored = [self._path(kind, version) for kind in kinds for version in self._versions(kind)]
         return [folder for folder in stored if folder not in live]
 
     @property
@@ -101,15 +105,11 @@ class UpsertTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self._order)
 
-    def _path(self, kind: str, version: int | str) -> str:
+    def _path(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}/{version}"
 
     def _versions(self, kind: str) -> list[int]:
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        markers = hadoop_path(f"{self._path(kind, '*')}/_SUCCESS")
-        files = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        found = files.globStatus(markers) or []
-        return sorted(int(marker.getPath().getParent().getName()) for marker in found)
+        return sorted(map(int, completed_folders(self.spark, f"{self.root}/{kind}")))
 
     def _folders(self, through: int | None = None) -> list[str]:
         snapshots, batches = (

@@ -41,7 +41,7 @@ def file_layouts(
     - ``accepted``: whether nothing is wrong.
     """
     fields = split_fields("header_line")
-    key = f"translate({normalize_text('header')}, ' _', '')"
+    column = look_up(f"translate({normalize_text('header')}, ' _', '')", aliases)
     positions = ", ".join(f"int(array_position(columns, {literal(c)}))" for c in ACCOUNT_COLUMNS)
     missing = f"array_except({array_of(sorted(required))}, columns)"
     seen_before = "filter(columns, (name, index) -> array_position(columns, name) <= index)"
@@ -55,7 +55,7 @@ def file_layouts(
             f"{client_of('source_file')} AS client_id",
             f"coalesce(transform({fields}, field -> {unescape('field')}), array()) AS headers",
         )
-        .selectExpr("*", f"transform(headers, header -> string({look_up(key, aliases)})) AS columns")
+        .selectExpr("*", f"transform(headers, header -> string({column})) AS columns")
         .selectExpr(
             "*",
             f"array({positions}) AS positions",

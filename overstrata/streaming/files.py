@@ -15,7 +15,7 @@ class Inbox:
     """A folder of arriving Parquet files, and the pace at which a stream takes them.
 
     Attributes:
-        path: The folder. Files must appear in it whole.
+        path: The folder, with its subfolders. Files must appear in it whole.
         max_files: The most files in one batch, which bounds a batch when there is a backlog.
         interval: How often to look, such as ``"5 minutes"``. With None the stream works off what
             is there and stops, which suits a scheduler.
@@ -28,9 +28,10 @@ class Inbox:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, with the declared schema of the named table."""
         reader = spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", self.max_files).parquet(self.path)
+        reader = reader.options(maxFilesPerTrigger=self.max_files, recursiveFileLookup=True)
+        return reader.parquet(self.path)
 
     def start(self, writer: DataStreamWriter, root: str) -> StreamingQuery:
-        """Start or resume a stream. Its progress is kept with its output, so the two stay in step."""
+        """Start or resume a stream. Its progress is stored with its output, to stay in step."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()

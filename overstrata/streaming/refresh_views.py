@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from overstrata.analyses.features import RiskLimits, feature_definitions
+from overstrata.analyses.features import RiskLimits
 from overstrata.analyses.refreshes import (
     ACCOUNT,
     ACCOUNT_MONTH,
@@ -139,7 +139,7 @@ class Watchlist(RefreshView):
         affected = (
             self._ledger.batch(batch_id)
             .join(listed, list(ACCOUNT), "left")
-            .where(f"listed OR {feature_definitions(self._limits)['frequent_user']}")
+            .where(f"listed OR {self._limits.frequent_user}")
             .selectExpr(*ACCOUNT)
         )
         return usage_history(self._ledger.read(batch_id, matching=affected), self._limits)

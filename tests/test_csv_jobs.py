@@ -91,7 +91,7 @@ def test_each_extract_has_its_own_cover_and_column_order(overdraft_report):
 
 def test_a_stored_report_exports_as_one_csv_folder_per_dataset(overdraft_report, tmp_path):
     cli.main(["export-tables", overdraft_report.root, str(tmp_path)])
-    assert {path.name for path in tmp_path.iterdir()} == {"cover", *reports.overdraft_tables()}
+    assert {path.name for path in tmp_path.glob("[!_]*")} == {"cover", *reports.overdraft_tables()}
     (file,) = tmp_path.glob("reg_e_distribution/owner=1234_extract_csv-*/*.csv")
     lines = [line.partition(",")[2] for line in file.read_text().splitlines()]
     assert lines == [
@@ -117,7 +117,8 @@ def test_misplaced_cells_in_a_standard_extract_are_not_read_silently(spark, tmp_
 
 
 def test_standard_extracts_may_have_line_breaks_in_quotes(spark, tmp_path):
-    extracts = write_files(tmp_path, {"a.csv": f'{HEADER}\n1,O,P,10,"see\n""note"""\n'}, "utf-8-sig")
+    content = f'{HEADER}\n1,O,P,10,"see\n""note"""\n'
+    extracts = write_files(tmp_path, {"a.csv": content}, "utf-8-sig")
     cells = read_standard_extracts(spark, extracts, multiline=True)
     assert rows_of(cells, "acctno", "odstatus", "spend") == [("1", 'see\n"note"', None)]
 
@@ -126,7 +127,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_pa
     configure("spark.sql.files.maxPartitionBytes", "2000")
     body = "".join(f"{number},0,P,1,1\n" for number in range(2, 1500))
     content = "acctno,opstatus,business,items,paid\n" + body
-    cells = read_delivery(spark, write_files(tmp_path, {"a.csv": content, "b.csv.gz": content})).cells()
+    files = write_files(tmp_path, {"a.csv": content, "b.csv.gz": content})
+    cells = read_delivery(spark, files).cells()
     assert sorted(rows_of(cells, "line_no", "acct_no")) == [
         (number, str(number)) for number in range(2, 1500) for _ in "ab"
     ]
@@ -138,7 +140,7 @@ DELIVERED = {
         '8,6,North,001,0,P,3,"Ély, ""Old"""\n0,0,,002,0,P\n\n1,1,"cut of\n1,1,,3,0,P,1,x,extra\n'
     ),
     "0002.csv": (
-        "\N{BYTE ORDER MARK}AcctNo,Acct Stat,Business?,Total Items,Paid Items,# of Deposits,Deps Amt\n"
+        "\N{BYTE ORDER MARK}AcctNo,Acct Stat,Business?,Total Items,Paid Items,Deps,Deps Amt\n"
         "7,0,B,2,1,4,100.5\n"
     ),
     "0003.csv": "AcctNo,Account No,Items\n1,1,1\n",
@@ -155,8 +157,9 @@ def test_unknown_columns_stay_available(spark, tmp_path):
 def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     files, output = write_files(tmp_path, DELIVERED), str(tmp_path / "out")
     store = run_master_report(spark, files, output, REPORT_DATE)
+    missing = "missing columns: account_status, business_flag, paid_items"
     assert rows_of(store.read("rejected_files"), "client_id", "reason") == [
-        ("0003", "missing columns: account_status, business_flag, paid_items; doubled columns: acct_no"),
+        ("0003", f"{missing}; doubled columns: acct_no"),
         ("0004", "no readable header line"),
     ]
     assert rows_of(store.read("quarantine"), "line_no", "reason", "line") == [
@@ -165,7 +168,8 @@ def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     ]
     covers = Book.read(store).dataset("cover")
     assert rows_of(covers, "client_id", "row_count") == [("0001", 2), ("0002", 1)]
-    assert rows_of(store.read("key_metrics"), "row_count", "accounts_with_items") == [(1, 1), (2, 1)]
+    metrics = store.read("key_metrics")
+    assert rows_of(metrics, "row_count", "accounts_with_items") == [(1, 1), (2, 1)]
 
     cells = master_cells(store).join(covers.where("client_id = '0001'"), "file_id")
     figures = set(rows_of(cells, "dataset", "measure"))
@@ -176,7 +180,8 @@ def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     write_files(tmp_path, {"0001 terse.csv": DELIVERED["0002.csv"]})
     cli.main(["master-report", files, output, "--report-date", "2026-06-01"])
     assert rows_of(store.read("quarantine")) == []
-    assert rows_of(Book.read(store).dataset("cover"), "row_count", "period") == [(1, "JUN 2026")] * 2
+    covers = Book.read(store).dataset("cover")
+    assert rows_of(covers, "row_count", "period") == [(1, "JUN 2026")] * 2
 
 
 def test_the_risk_run_writes_features_and_all_summaries(spark, tmp_path):

@@ -38,7 +38,9 @@ def test_quantiles_of_the_tables(spark, data_dir):
 
 def test_quantiles_hold_when_many_large_sketches_are_merged(spark):
     accounts = spark.range(0, 200_000, numPartitions=40).selectExpr(
-        "IF(id % 3 = 0, '0001', '0002') AS client_id", "exp(hash(id) / 3e8) AS mixed", "id AS sorted"
+        "IF(id % 3 = 0, '0001', '0002') AS client_id",
+        "exp(hash(id) / 3e8) AS mixed",
+        "id AS sorted",
     )
     columns = ["mixed", "sorted"]
     assert_quantiles_hold(estimates.approx_quantiles(accounts, columns), accounts, columns)

@@ -112,7 +112,7 @@ NOT_NUMBERS += ["-", "e5", "1e", "1 2", "5\t", "5\n", "1e999"]
 
 
 def test_doubles(spark):
-    readable = {"+5": 5.0, ".5": 0.5, "750.": 750.0, "1e1": 10.0, " -1.5E3 ": -1500.0, "1e-999": 0.0}
+    readable = {"+5": 5.0, ".5": 0.5, "750.": 750.0, "1e1": 10.0, " -1.5E3 ": -1500.0, "1e-999": 0}
     assert_maps(spark, cells.parse_double("x"), "string", readable | dict.fromkeys(NOT_NUMBERS))
 
 
@@ -188,7 +188,9 @@ def test_very_long_lines_are_split_whole(spark):
     assert fields == ['x"' * 100_000] + [""] * 20_000
 
 
-@pytest.mark.parametrize(("pattern", "spec"), [("#,##0", "z,.0f"), ("0.0", "z.1f"), ("0.00", "z.2f")])
+@pytest.mark.parametrize(
+    ("pattern", "spec"), [("#,##0", "z,.0f"), ("0.0", "z.1f"), ("0.00", "z.2f")]
+)
 def test_number_text_is_pythons(spark, pattern, spec):
     values = [n / 200 for n in range(-700, 700)] + [1e7, 1234567.5, -0.0, 1e-9, 0.15, 2.675]
     shown = evaluate(spark, NumberFormat(pattern).text("x"), values, "double")

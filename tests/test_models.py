@@ -46,7 +46,7 @@ def test_segments_are_stable_tight_and_numbered_by_size(spark, request, tmp_path
 
 @pytest.mark.parametrize("kinds", [1, 3, 6, 7])
 def test_there_is_a_segment_for_each_kind_of_account_up_to_six(spark, kinds):
-    rows = accounts(spark, *({"swipes": 7 * kind} for kind in range(kinds) for _ in range(kind + 3)))
+    rows = accounts(spark, *({"swipes": 7 * n} for n in range(kinds) for _ in range(n + 3)))
     assigned = set(rows_of(segments.Segmentation.fit(rows).assign(rows), "swipes", "segment_no"))
     assert len(assigned) == kinds
     assert {segment for _, segment in assigned} == set(range(1, min(kinds, 6) + 1))
@@ -96,14 +96,14 @@ def test_a_model_beats_the_base_rate_and_a_rule_of_thumb_on_the_holdout(
 
 
 def test_the_holdout_share_survives_a_placeholder_account_number(spark, tmp_path):
-    changes = [{"paid_items": n % 9} | ({"acct_no": "X"} if n % 3 == 0 else {}) for n in range(1500)]
+    changes = [{"paid_items": n % 9, "acct_no": str(n) if n % 3 else "X"} for n in range(1500)]
     rows = accounts(spark, *changes)
     scored = propensity.train_and_score(rows, propensity.FREQUENT_USER, str(tmp_path))
     assert scored.where("is_holdout").count() == pytest.approx(300, abs=15)
 
 
 @pytest.mark.parametrize(("paid_items", "probability"), [(None, 0.5), (0, 0.125), (9, 0.875)])
-def test_with_one_outcome_or_none_the_base_rate_is_the_model(spark, tmp_path, paid_items, probability):
+def test_one_outcome_or_none_gives_the_base_rate(spark, tmp_path, paid_items, probability):
     rows = accounts(spark, *[{"paid_items": paid_items}] * 3)
     scored = propensity.train_and_score(rows, propensity.FREQUENT_USER, str(tmp_path))
     assert rows_of(scored, "probability") == [(probability,)] * 3

@@ -9,10 +9,9 @@ import pytest
 from overstrata.analyses import display, quality
 from overstrata.functions.formats import Kind
 from overstrata.operators import summaries
-from overstrata.operators.aggregation import latest_per_key
 from overstrata.operators.lookup import join_lookup
 from overstrata.operators.medians import exact_medians
-from overstrata.operators.ranking import numbered, numeric_label_order
+from overstrata.operators.ranking import latest_per_key, numbered, numeric_label_order
 from tests.support import accounts, frame, plan_of, rows_of
 
 
@@ -72,12 +71,13 @@ def test_latest_per_key(spark):
 
 def test_labels_sort_by_their_number(spark):
     labels = frame(spark, [("n/a",), ("1000",), (None,), ("500",), ("-5",)], "label string")
-    in_order = numbered(labels, [], numeric_label_order("label"))
-    assert [row[1] for row in rows_of(in_order, order="position")] == ["-5", "500", "1000", "n/a", None]
+    in_order = rows_of(numbered(labels, [], numeric_label_order("label")), order="position")
+    assert [label for _, label in in_order] == ["-5", "500", "1000", "n/a", None]
 
 
 def test_an_appended_total_sums_only_the_additive_columns(spark):
-    summary = frame(spark, [("a", 5, 2, 0.5), ("a", 9, 3, 0.7)], "bank string, k int, n long, r double")
+    rows = [("a", 5, 2, 0.5), ("a", 9, 3, 0.7)]
+    summary = frame(spark, rows, "bank string, k int, n long, r double")
     assert rows_of(summaries.append_total(summary, "k", ["n"], ["bank"]), order="k") == [
         ("a", "5", 2, 0.5, False),
         ("a", "9", 3, 0.7, False),
@@ -87,15 +87,16 @@ def test_an_appended_total_sums_only_the_additive_columns(spark):
 
 def test_crosstab_sorts_its_columns_fills_gaps_and_keeps_names_apart(spark):
     rows = [(1, "y", 2), (1, "Y", 3), (2, "ROW", 4), (2, None, 5)]
-    wide = summaries.crosstab(frame(spark, rows, "row int, flag string, n long"), ["row"], "flag", "n")
+    cells = frame(spark, rows, "row int, flag string, n long")
+    wide = summaries.crosstab(cells, ["row"], "flag", "n")
     assert wide.columns == ["row", "ROW (2)", "Y", "y (2)"]
     assert rows_of(wide) == [(1, 0, 3, 2), (2, 4, 0, 0)]
 
 
 def test_crosstab_refuses_more_columns_than_a_table_can_have(spark):
-    cells = spark.range(summaries.MAX_CROSSTAB_COLUMNS + 1).selectExpr("string(id) AS flag", "1 AS n")
+    cells = spark.range(summaries.MAX_CROSSTAB_COLUMNS + 1).selectExpr("string(id) AS flag", "id")
     with pytest.raises(ValueError, match="long form"):
-        summaries.crosstab(cells, [], "flag", "n")
+        summaries.crosstab(cells, [], "flag", "id")
 
 
 def test_key_metrics_cover_the_columns_that_are_there(spark):

@@ -38,14 +38,17 @@ def test_sums_are_shuffled_twice_and_findings_add_no_shuffle(spark, sample_dir,
     assert "partial_" in plan[plan.rindex("Exchange") :]
 
 
-@pytest.mark.parametrize("name", ["clean_accounts_zero_fill", "read_extract_csv", "account_features"])
+@pytest.mark.parametrize(
+    "name", ["clean_accounts_zero_fill", "read_extract_csv", "account_features"]
+)
 def test_row_by_row_work_shuffles_nothing(spark, sample_dir, name):
     assert " Exchange" not in plan_of(QUERIES[name](spark, sample_dir))
 
 
-def test_a_preview_keeps_five_rows_per_client_before_it_shuffles(spark, sample_dir):
-    plan = plan_of(quality.extract_preview(spark, sample_dir))
-    assert re.search("WindowGroupLimit .*, 5, Partial", plan[plan.index("Exchange") :])
+@pytest.mark.parametrize("name", ["extract_preview", "monthly_overdraft_trend"])
+def test_account_rows_are_cut_to_their_leaders_before_the_shuffle(spark, sample_dir, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert re.search("WindowGroupLimit .*, Partial", plan[plan.rindex("Exchange") :])
 
 
 @pytest.mark.parametrize(

@@ -42,8 +42,9 @@ def test_find_column_prefers_the_first_spelling(spark):
 
 
 def test_all_missing_columns_are_listed_at_once(spark):
+    table = text_table(spark, {"acct_no": ""})
     with pytest.raises(ColumnError, match="paid_items, total_items$"):
-        require_columns(text_table(spark, {"acct_no": ""}), ["total_items", "acct_no", "paid_items"])
+        require_columns(table, ["total_items", "acct_no", "paid_items"])
 
 
 @pytest.mark.parametrize(("zero_fill", "missing"), [(True, 0), (False, None)])

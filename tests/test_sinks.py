@@ -19,8 +19,9 @@ def test_rows_read_back_without_loss(spark, tmp_path, file_format):
     # Made-up text that CSV writers and readers tend to alter.
     texts = [None, "", " ", " a ", "a\r\nb", "\r", "\n", '"', '""', "\\", '\\"', "#", "NULL", "\\N"]
     texts += ["a,b", "\t", "\0", "é😀", "\N{BYTE ORDER MARK}", "007", "x" * 50_000]
-    numbers = {"spend": 0.1 + 0.2, "avg_bal": 5e-324, "swipes": -(2**63), "open_date": date(1, 1, 1)}
-    rows = accounts(spark, *({"acct_no": t, "segment": t} for t in texts), numbers)
+    numbers = {"spend": 0.1 + 0.2, "avg_bal": 5e-324, "swipes": -(2**63)}
+    oldest = {"open_date": date(1, 1, 1)}
+    rows = accounts(spark, *({"acct_no": t, "segment": t} for t in texts), numbers, oldest)
     store = ReportStore(spark, str(tmp_path), file_format)
     for _ in range(2):
         store.write_rows("accounts", rows, "client_id")
@@ -64,6 +65,14 @@ def test_a_dataset_name_cannot_point_elsewhere(spark, tmp_path, name):
         ReportStore(spark, str(tmp_path)).write(name, spark.range(1))
 
 
+def test_a_folder_that_the_store_did_not_make_is_never_replaced(spark, tmp_path):
+    (tmp_path / "raw_data").mkdir()
+    (tmp_path / "raw_data" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        ReportStore(spark, str(tmp_path)).write("raw_data", spark.range(1))
+    assert (tmp_path / "raw_data" / "notes.txt").read_text() == "keep"
+
+
 def test_a_book_keeps_each_datasets_columns_types_and_row_order(spark, tmp_path):
     datasets = {
         "limits": frame(
@@ -93,7 +102,8 @@ class TestUpsertTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(self.SCHEMA), ["key"], ["month"])
+        schema = StructType.fromDDL(self.SCHEMA)
+        table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["month"])
         assert rows_of(table.read()) == []
         table.upsert(frame(spark, [("a", 2, 1), ("a", 1, 0), ("b", 1, 2)], self.SCHEMA))
         table.upsert(frame(spark, [("a", 1, 3), ("b", 1, None), ("c", 1, 5)], self.SCHEMA))

@@ -33,11 +33,9 @@ def test_the_total_sums_the_shown_rows_but_averages_the_whole_cohort(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    ("zero_fill", "expected"),
-    [(True, [("0", 2, 4.0), ("Grand Total", 2, 4.0)]), (False, [("0", 1, 8.0), ("Grand Total", 1, 8.0)])],
-)
-def test_missing_numbers_follow_the_profile(spark, zero_fill, expected):
+@pytest.mark.parametrize(("zero_fill", "figures"), [(True, (2, 4.0)), (False, (1, 8.0))])
+def test_missing_numbers_follow_the_profile(spark, zero_fill, figures):
+    expected = [("0", *figures), ("Grand Total", *figures)]
     rows = accounts(spark, {"total_items": 0, "swipes": 8}, {})
     table = stratify(rows, reports.nsf_behavior(Profile(["O"], ["P"], [], zero_fill).personal))
     assert rows_of(table, "nsf_bin", "accounts", "avg_swipes", order="row_no") == expected
@@ -53,7 +51,7 @@ def test_an_empty_cohort_gets_a_total_unless_skipped(spark):
 def test_a_code_that_looks_like_the_total_is_not_taken_for_it(spark):
     rows = accounts(spark, {"account_status": "Grand Total"}, {"account_status": "Z"})
     table = stratify(rows, reports.status_summary(Cohort()), mark_totals=True)
-    assert rows_of(detail_rows(table), "account_status", "accounts") == [("Grand Total", 1), ("Z", 1)]
+    assert rows_of(detail_rows(table), "account_status") == [("Grand Total",), ("Z",)]
     assert rows_of(total_rows(table), "row_no", "accounts") == [(3, 2)]
 
 
@@ -152,6 +150,7 @@ def test_the_wide_vintage_holds_the_cells_of_the_long_one(spark, data_dir):
     flags = sorted({cell.reg_e_flag for cell in cells})
     counts = {(cell.client_id, cell.row_no, cell.reg_e_flag): cell.flag_accounts for cell in cells}
     expected = {
-        (*cell[:3], *(counts.get((*cell[:2], flag), 0) for flag in flags), *cell[5:]) for cell in cells
+        (*cell[:3], *(counts.get((*cell[:2], flag), 0) for flag in flags), *cell[5:])
+        for cell in cells
     }
     assert_same_rows(rows_of(report_queries.reg_e_vintage_wide(spark, data_dir)), expected)

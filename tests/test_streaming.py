@@ -107,5 +107,5 @@ def test_batches_and_compactions_end_in_the_batch_answer(spark, odd_dir, inbox,
     view.start(inbox).awaitTermination()
 
     table = read_table(spark, odd_dir, "account_refreshes")
-    history = refreshes.usage_history(refreshes.month_ends(table, ["paid_items", "returned_items"]))
+    history = refreshes.usage_history(refreshes.month_ends(table))
     assert rows_of(view.read()) == rows_of(history.where("months_flagged > 0"))

@@ -20,10 +20,10 @@ from tests.support import accounts, assert_matches_sql, frame, refresh, rows_of
 STATUS, REG_E = "account_status_summary", "reg_e_distribution"
 
 
-def test_a_data_book_holds_one_client_and_a_new_export_replaces_it(spark, tmp_path):
+def test_a_data_book_holds_one_client_and_a_new_export_replaces_only_that(spark, tmp_path):
     dated = {"account_status": "0", "open_date": date(2020, 1, 1), "reg_e_flag": "Y"}
     export_data_books(accounts(spark, dated, dated, {"client_id": "0002"}), str(tmp_path))
-    store = export_data_books(accounts(spark, {}, {"client_id": "0002"}), str(tmp_path))
+    store = export_data_books(accounts(spark, {}), str(tmp_path))
 
     files = list(tmp_path.glob("*/owner=*/*.parquet"))
     assert len(files) == 4
