@@ -11,8 +11,8 @@ from overstrata.cohorts import Profile
 from overstrata.functions.formats import WHOLE, period_labels
 from overstrata.functions.sql import literal, named, quoted
 from overstrata.functions.text import client_of, file_name
+from overstrata.operators.declarations import Stratification
 from overstrata.operators.measures import Count
-from overstrata.operators.stratify import Stratification
 
 COVER = "cover"
 

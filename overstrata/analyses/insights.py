@@ -15,8 +15,9 @@ from overstrata.functions.bands import DEPOSIT_BANDS, NSF_BANDS
 from overstrata.functions.numeric import Guard, percent, ratio, round_even, total
 from overstrata.functions.sql import literal, one_of, over, quoted
 from overstrata.operators.aggregation import aggregate
+from overstrata.operators.declarations import Stratification
 from overstrata.operators.ranking import numbered, top_k
-from overstrata.operators.stratify import Stratification, stratify
+from overstrata.operators.stratify import stratify
 from overstrata.operators.summaries import detail_rows, pick_rows, total_rows
 from overstrata.schema import PER_CLIENT
 

@@ -24,8 +24,8 @@ from overstrata.functions.formats import TRUNCATED_DIGITS
 from overstrata.functions.numeric import Guard
 from overstrata.functions.sql import one_of
 from overstrata.functions.text import decode_labels
+from overstrata.operators.declarations import Key, Stratification
 from overstrata.operators.measures import Count, Mean, Measure, Median, Ratio, Share, Sum
-from overstrata.operators.stratify import Key, Stratification
 
 # Names for the account type codes, and the program statuses that allow overdrafts.
 ACCOUNT_TYPE_LABELS = {"P": "Personal", "B": "Business"}

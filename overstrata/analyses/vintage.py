@@ -16,8 +16,8 @@ from overstrata.functions.bands import Vintages
 from overstrata.functions.numeric import Guard, percent, round_even, total
 from overstrata.functions.sql import literal, over, quoted
 from overstrata.operators.aggregation import aggregate
+from overstrata.operators.declarations import GRAND_TOTAL, Key, Stratification
 from overstrata.operators.measures import Count
-from overstrata.operators.stratify import GRAND_TOTAL, Key, Stratification
 from overstrata.operators.summaries import crosstab
 
 

@@ -13,8 +13,9 @@ from overstrata.cohorts import DIGIT_CODES, Profile
 from overstrata.functions.sql import array_of, literal, stacked
 from overstrata.jobs.intake import intake_log, open_delivery
 from overstrata.operators.aggregation import aggregate
+from overstrata.operators.declarations import Stratification
 from overstrata.operators.measures import Average
-from overstrata.operators.stratify import Stratification, stratify_all
+from overstrata.operators.stratify import stratify_all
 from overstrata.schema import ACCOUNT_COLUMNS, PER_FILE, REQUIRED_COLUMNS
 from overstrata.session import run_together
 from overstrata.sinks.books import Book

@@ -11,8 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from overstrata.operators.aggregation import aggregate
+from overstrata.operators.declarations import Stratification
 from overstrata.operators.lookup import join_lookup
-from overstrata.operators.stratify import Stratification, stratify, stratify_all
+from overstrata.operators.stratify import stratify, stratify_all
 from overstrata.schema import PER_CLIENT
 from overstrata.session import stage
 from overstrata.sinks.store import ReportStore

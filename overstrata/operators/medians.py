@@ -1,11 +1,12 @@
 """Exact medians of groups of any size.
 
 Spark's ``median`` keeps all distinct values of a group in the memory of one task. Here the middle
-is narrowed down instead, in two scans that both combine rows before they shuffle:
+is narrowed down instead, in at most two scans that both combine rows before they shuffle:
 
 1. Count each group's values in buckets of geometrically growing width. Running totals over those
-   counts tell which bucket holds each middle rank, and how many values precede it.
-2. Count the distinct values of just those buckets, and read the middle ones off the running total.
+   counts tell which buckets hold the middle ranks. A bucket with one distinct value is the answer,
+   as it always is for small whole numbers.
+2. Count the distinct values of any other such buckets, and read the middle off the running total.
 
 A bucket spans 0.4% of its values' magnitude, so one around $10,000 holds at most 4,000 different
 amounts, whether the group has a thousand rows or a trillion.
@@ -13,7 +14,7 @@ amounts, whether the group has a thousand rows or a trillion.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,8 @@ from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
 from overstrata.session import stage
 
-_BUCKET = "floor(signum(_value) * log1p(abs(_value)) * 256)"
+# Visibly never null, so that Spark does not work it out a second time for a null check.
+_BUCKET = "coalesce(floor(signum(_value) * log1p(abs(_value)) * 256), 0)"
 _SERIES = ["_group", "_column"]
 # Of n values the middle ranks are (n + 1) div 2 and n div 2 + 1, the same one when n is odd.
 _HOLDS_MIDDLE = "_through >= (_size + 1) DIV 2 AND _through - _count <= _size DIV 2"
@@ -34,8 +36,21 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str
     Null values are skipped and null keys form groups. A group with no values at all has no row.
     The first scan runs when this function is called.
     """
-    series = ", ".join(f"double({value})" for value in values.values())
-    points = (
+    buckets = stage(_middle_buckets(_points(rows, keys, values.values())), "median-buckets")
+    middles = buckets.where("_least = _greatest").selectExpr(*_SERIES, "_least AS _value")
+    mixed = buckets.where("_least < _greatest").drop("_least", "_greatest")
+    if open_columns := mixed.selectExpr("collect_set(_column)").first()[0]:
+        still_open = (v if n in open_columns else "NULL" for n, v in enumerate(values.values()))
+        candidates = join_lookup(_points(rows, keys, still_open), mixed, [*_SERIES, "_bucket"])
+        middles = middles.union(_middle_values(candidates))
+    medians = {name: f"avg(_value) FILTER (WHERE _column = {n})" for n, name in enumerate(values)}
+    return aggregate(middles, ["_group"], medians).selectExpr("_group.*", "* EXCEPT (_group)")
+
+
+def _points(rows: DataFrame, keys: Sequence[str], values: Iterable[str]) -> DataFrame:
+    """Every non-null value with its group, the number of its column and its bucket."""
+    series = ", ".join(f"double({value})" for value in values)
+    return (
         rows.selectExpr(
             f"struct({column_list(keys)}) AS _group",
             f"posexplode(array({series})) AS (_column, _value)",
@@ -43,34 +58,30 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str
         .where("_value IS NOT NULL")
         .selectExpr("*", f"{_BUCKET} AS _bucket")
     )
-    buckets = stage(_middle_buckets(points), "median-buckets")
-    candidates = join_lookup(points, buckets, [*_SERIES, "_bucket"])
-    medians = {name: f"avg(_value) FILTER (WHERE _column = {i})" for i, name in enumerate(values)}
-    by_group = aggregate(_middle_values(candidates), ["_group"], medians)
-    return by_group.selectExpr("_group.*", "* EXCEPT (_group)")
 
 
 def _middle_buckets(points: DataFrame) -> DataFrame:
-    """The one or two buckets per series that hold its middle, and the values before the first."""
+    """The one or two buckets per series that hold its middle, and how many values precede each."""
+    contents = {"_count": "count(*)", "_least": "min(_value)", "_greatest": "max(_value)"}
     return (
-        aggregate(points, [*_SERIES, "_bucket"], {"_count": "count(*)"})
+        aggregate(points, [*_SERIES, "_bucket"], contents)
         .selectExpr(
             "*",
             f"sum(_count) {over(_SERIES, '_bucket')} AS _through",
             f"sum(_count) {over(_SERIES)} AS _size",
         )
         .where(_HOLDS_MIDDLE)
-        .selectExpr(*_SERIES, "_bucket", "_size", "_through - _count AS _before")
+        .selectExpr("* EXCEPT (_through, _count)", "_through - _count AS _before")
     )
 
 
 def _middle_values(candidates: DataFrame) -> DataFrame:
-    """The one or two distinct values per series that hold its middle."""
+    """The distinct values in those buckets that hold a middle rank."""
     running = f"sum(_count) {over([*_SERIES, '_bucket'], '_value')}"
     keys = [*_SERIES, "_bucket", "_size", "_before", "_value"]
     return (
         aggregate(candidates, keys, {"_count": "count(*)"})
-        .repartition("_group")
         .selectExpr("*", f"_before + {running} AS _through")
         .where(_HOLDS_MIDDLE)
+        .selectExpr(*_SERIES, "_value")
     )

@@ -1,100 +1,31 @@
 """Stratification: pick a cohort, group it, measure each group, add shares and a total row.
 
-Account rows are reduced to partial sums inside each task, so what is shuffled does not grow with
-the data, and a client with a third of all rows is no hot spot. Totals, shares and row numbers
-are then worked out on those sums alone.
+1. Account rows are reduced to *cells*: partial sums per scope and group. This happens inside each
+   task, so what is shuffled does not grow with the data and a very large client is no hot spot.
+2. Each cell is addressed to its own table row and to the total row. A *roll call* cell for every
+   scope sees to it that an empty cohort still has a total row.
+3. The cells of each table row are merged. A window over one table numbers its rows and hands them
+   the totals for their shares.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from itertools import chain
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from overstrata.cohorts import Cohort
-from overstrata.functions.bands import Bands
 from overstrata.functions.sql import literal, named, one_of, over, quoted
 from overstrata.operators.aggregation import aggregate
+from overstrata.operators.declarations import Stratification
+from overstrata.operators.groupings import Groupings
 from overstrata.operators.measures import IN_COHORT, IN_ROW, Measure, Median
 from overstrata.operators.medians import exact_medians
 from overstrata.schema import PER_CLIENT, require_columns
 from overstrata.session import stage
 
-GRAND_TOTAL = "Grand Total"
-
-# Tags a row that only records that its scope exists, so that an empty cohort still gets a total.
+# The tag of a roll call cell, which belongs to no grouping.
 _ROLL_CALL = -1
-# What an unused key column holds. Spark's fastest aggregation path takes no null keys.
-_FILLERS = {"string": "''", "int": "0", "bigint": "0", "double": "0"}
-
-
-def _unchanged(value: str) -> str:
-    return value
-
-
-@dataclass(frozen=True)
-class Key:
-    """What the rows of a table stand for.
-
-    Attributes:
-        name: The output column.
-        column: The input column.
-        group: Makes the SQL for a row's group from that for the column. Groups are shown in
-            ascending order of this value, not of their label.
-        label: Makes the SQL for a group's label from that for the group.
-        null_label: If given, null is a group with this label, shown last. Otherwise rows without
-            a group get no table row.
-        total_label: The label on the total row. With None it is null and labels keep their type.
-        blank_repeats: Show the label only on the first row of its group, as a heading.
-    """
-
-    name: str
-    column: str
-    group: Callable[[str], str] = _unchanged
-    label: Callable[[str], str] = _unchanged
-    null_label: str | None = None
-    total_label: str | None = GRAND_TOTAL
-    blank_repeats: bool = False
-
-    @classmethod
-    def banded(cls, name: str, column: str, bands: Bands) -> Key:
-        """One row per occupied band of a numeric column."""
-        return cls(name, column, group=bands.number, label=bands.label_of)
-
-
-@dataclass(frozen=True)
-class Stratification:
-    """The declaration of one summary table.
-
-    ``reshape`` may turn the finished table into another form, such as a cross-tab. It gets the
-    table and its scope, and must keep the ``is_total`` column.
-    """
-
-    cohort: Cohort
-    keys: Sequence[Key]
-    measures: Sequence[Measure]
-    reshape: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
-
-    def without(self, *names: str) -> Stratification:
-        """The same table without the named measures."""
-        return replace(self, measures=[m for m in self.measures if m.name not in names])
-
-    @property
-    def required_columns(self) -> set[str]:
-        """The input columns without which the table cannot be made."""
-        essential = [measure for measure in self.measures if measure.is_wanted(available=set())]
-        measured = {name for measure in essential for name in measure.columns}
-        return {*self.cohort.columns, *(key.column for key in self.keys), *measured}
-
-    def fitted_to(self, accounts: DataFrame) -> Stratification:
-        """Leave out optional measures that the input cannot give, and require all else."""
-        require_columns(accounts, self.required_columns)
-        available = set(accounts.columns)
-        return replace(self, measures=[m for m in self.measures if m.is_wanted(available)])
 
 
 def stratify(
@@ -113,8 +44,14 @@ def stratify(
     can look like the total's label.
     """
     report = report.fitted_to(accounts)
-    strata = _Strata(accounts, [report], scope)
-    return strata.table(strata.compute(skip_empty), report, mark_totals)
+    groupings = Groupings(_prepared(accounts, [report], scope), [report])
+    cells = _cells(groupings.members([0]), groupings, report.measures, scope)
+    if report.cohort.conditions and not skip_empty:
+        # Reading the scope apart for the roll call lets the cohort's filter reach the file scan.
+        roll_call = aggregate(accounts, scope, {"_tag": literal(_ROLL_CALL)})
+        cells = cells.unionByName(roll_call, allowMissingColumns=True)
+    rows = _table_rows(cells, groupings, [report], scope)
+    return _table(rows, groupings, report, scope, mark_totals)
 
 
 def stratify_all(
@@ -129,187 +66,125 @@ def stratify_all(
     The pass runs now and its small result is staged, so the tables can be used in any order and
     as often as needed without reading the accounts again.
     """
-    fitted = {name: report.fitted_to(accounts) for name, report in reports.items()}
-    strata = _Strata(accounts, list(fitted.values()), scope)
-    staged = stage(strata.compute(), "strata")
-    return {name: strata.table(staged, report, mark_totals) for name, report in fitted.items()}
-
-
-class _Grouping(NamedTuple):
-    """How account rows fall into table rows. Reports that agree on this share their sums."""
-
-    condition: str
-    groups: tuple[str, ...]
-    keeps_null: tuple[bool, ...]
+    fitted = [report.fitted_to(accounts) for report in reports.values()]
+    groupings = Groupings(_prepared(accounts, fitted, scope), fitted)
+    # The first cohort and the rows outside it make up all rows, so they serve as the roll call.
+    members = groupings.members(groupings.tags, outsiders=_ROLL_CALL)
+    tags = f"IF(_tag = 0, array(0, {_ROLL_CALL}), array(_tag))"
+    cells = _cells(members, groupings, _measures(fitted), scope).selectExpr(
+        "* EXCEPT (_tag)", f"explode({tags}) AS _tag"
+    )
+    rows = stage(_table_rows(cells, groupings, fitted, scope), "table-rows")
+    return {
+        name: _table(rows, groupings, report, scope, mark_totals)
+        for name, report in zip(reports, fitted)
+    }
+
+
+def _prepared(
+    accounts: DataFrame, reports: Sequence[Stratification], scope: Sequence[str]
+) -> DataFrame:
+    """The accounts with the reports' rule for missing numbers applied."""
+    require_columns(accounts, scope)
+    if len({report.cohort.zero_fill for report in reports}) != 1:
+        raise ValueError("reports that share a pass must agree on zero_fill")
+    if not reports[0].cohort.zero_fill:
+        return accounts
+    return accounts.fillna(0, [quoted(name) for name in accounts.columns if name not in scope])
 
-    @classmethod
-    def of(cls, report: Stratification) -> _Grouping:
-        return cls(
-            report.cohort.condition,
-            tuple(key.group(quoted(key.column)) for key in report.keys),
-            tuple(key.null_label is not None for key in report.keys),
-        )
 
+def _cells(
+    members: DataFrame, groupings: Groupings, measures: Sequence[Measure], scope: Sequence[str]
+) -> DataFrame:
+    partials = _combined(measure.partials() for measure in measures)
+    return aggregate(members, [*scope, "_tag", *groupings.keys], partials)
 
-class _Strata:
-    """The rows of all tables of some reports, computed in one frame.
 
-    The frame has the scope, the number of the grouping, ``row_no``, ``is_total``, the key columns
-    and the merged aggregates. Groupings share one key column per key position and data type.
+def _table_rows(
+    cells: DataFrame, groupings: Groupings, reports: Sequence[Stratification], scope: Sequence[str]
+) -> DataFrame:
+    """The numbered rows of every grouping, with all the aggregates that its reports show."""
+    measures = _measures(reports)
+    table = [*scope, "_grouping"]
+    row = [*table, "is_total", *groupings.keys]
+    parts = _addressed(cells, groupings)
+    if any(isinstance(measure, Median) for measure in measures):
+        parts = parts.unionByName(_medians(groupings, reports, row), allowMissingColumns=True)
+    if scope:
+        # One shuffle then serves the merge, the windows and whatever follows per client.
+        parts = parts.repartition(quoted(scope[0]))
+    order = ", ".join(["is_total", *(f"{key} NULLS LAST" for key in groupings.keys)])
+    totals = _combined(measure.table_totals() for measure in measures)
+    return aggregate(parts, row, _combined(measure.merged() for measure in measures)).selectExpr(
+        "*",
+        f"row_number() {over(table, order)} AS row_no",
+        *named({name: f"{total} {over(table)}" for name, total in totals.items()}),
+    )
+
+
+def _addressed(tagged: DataFrame, groupings: Groupings) -> DataFrame:
+    """Repeat each row for the table rows it counts in: its own, if it has one, and the total.
+
+    A roll call cell goes to the total row of every grouping, and counts in none.
     """
 
-    def __init__(
-        self, accounts: DataFrame, reports: Sequence[Stratification], scope: Sequence[str]
-    ) -> None:
-        require_columns(accounts, scope)
-        if len({report.cohort.zero_fill for report in reports}) != 1:
-            raise ValueError("reports that share a pass must agree on zero_fill")
-        if reports[0].cohort.zero_fill:
-            accounts = accounts.fillna(0, [quoted(c) for c in accounts.columns if c not in scope])
-        self._accounts = accounts
-        self._reports = reports
-        self._scope = list(scope)
-        self._measures = [measure for report in reports for measure in report.measures]
-        self._groupings = list(dict.fromkeys(map(_Grouping.of, reports)))
-
-        groups = [group for grouping in self._groupings for group in grouping.groups]
-        types = dict(zip(groups, (kind for _, kind in accounts.selectExpr(*groups).dtypes)))
-        slots = [[(n, types[group]) for n, group in enumerate(g.groups)] for g in self._groupings]
-        # First keys come before second keys, so one ordering by all columns suits every grouping.
-        names = {slot: f"_key{n}" for n, slot in enumerate(sorted(set(chain(*slots))))}
-        self._key_types = {name: kind for (_, kind), name in names.items()}
-        self._keys = list(self._key_types)
-        self._keys_by_tag = [[names[slot] for slot in used] for used in slots]
-
-    def compute(self, skip_empty: bool = False) -> DataFrame:
-        """The frame, as a plan over the accounts."""
-        table = [*self._scope, "_grouping"]
-        row = [*table, "is_total", *self._keys]
-        members = self._members()
-        sums = {"_rows": "count(*)", **_union(m.partials() for m in self._measures)}
-        cells = aggregate(members, [*self._scope, "_tag", *self._keys], sums)
-        partials = self._spread(cells if skip_empty else self._with_roll_call(cells))
-        if medians := self._median_values():
-            partials = partials.unionByName(
-                exact_medians(self._spread(members), row, medians), allowMissingColumns=True
-            )
-        if self._scope:
-            # One shuffle then serves the merge, the windows and whatever follows per client.
-            partials = partials.repartition(quoted(self._scope[0]))
-        order = ", ".join(["is_total", *(f"{key} NULLS LAST" for key in self._keys)])
-        totals = _union(measure.table_totals() for measure in self._measures)
-        return aggregate(partials, row, _union(m.merged() for m in self._measures)).selectExpr(
-            "*",
-            f"row_number() {over(table, order)} AS row_no",
-            *named({name: f"{total} {over(table)}" for name, total in totals.items()}),
-        )
-
-    def table(self, strata: DataFrame, report: Stratification, mark_totals: bool) -> DataFrame:
-        """One report's rows and columns, out of the computed frame."""
-        tag = self._tag(report)
-        keys = zip(report.keys, self._keys_by_tag[tag])
-        table = strata.where(f"_grouping = {tag}").selectExpr(
-            *map(quoted, self._scope),
-            "row_no",
-            *named({key.name: self._label(key, column) for key, column in keys}),
-            *named({measure.name: measure.value() for measure in report.measures}),
-            "is_total",
-        )
-        if report.reshape:
-            table = report.reshape(table, self._scope)
-        return table if mark_totals else table.drop("is_total")
-
-    def _tag(self, report: Stratification) -> int:
-        return self._groupings.index(_Grouping.of(report))
-
-    def _members(self) -> DataFrame:
-        """Each account row once per grouping whose cohort it is in, tagged with that grouping.
-
-        With several groupings, a row outside the first one's cohort is kept for the roll call.
-        """
-        conditions = [grouping.condition for grouping in self._groupings]
-        if len(conditions) == 1:
-            tagged = self._accounts.where(conditions[0]).selectExpr("*", "0 AS _tag")
-        else:
-            tags = [f"IF({condition}, {tag}, NULL)" for tag, condition in enumerate(conditions)]
-            tags[0] = f"IF({conditions[0]}, 0, {_ROLL_CALL})"
-            tagged = self._accounts.selectExpr("*", f"explode(array({', '.join(tags)})) AS _tag")
-            tagged = tagged.where("_tag IS NOT NULL")
-        cases = defaultdict(str)
-        for tag, grouping in enumerate(self._groupings):
-            for column, group in zip(self._keys_by_tag[tag], grouping.groups):
-                cases[column] += f" WHEN {tag} THEN {group}"
-        keys = {
-            column: f"CASE _tag{cases[column]} ELSE {_FILLERS.get(kind, 'NULL')} END"
-            for column, kind in self._key_types.items()
-        }
-        inputs = dict.fromkeys(chain(self._scope, *(m.columns for m in self._measures)))
-        return tagged.selectExpr(*map(quoted, inputs), "_tag", *named(keys))
+    def address(tag: str | int, is_total: bool) -> str:
+        return f"struct({tag} AS _grouping, {literal(is_total)} AS is_total)"
 
-    def _with_roll_call(self, cells: DataFrame) -> DataFrame:
-        """Make sure that every scope has a cell for the roll call."""
-        if len(self._groupings) > 1:
-            tags = f"IF(_tag = 0, array(0, {_ROLL_CALL}), array(_tag))"
-            return cells.selectExpr("* EXCEPT (_tag)", f"explode({tags}) AS _tag")
-        if not self._reports[0].cohort.conditions:
-            return cells
-        # Reading the scope column apart leaves a lone cohort's filter free to reach the file scan.
-        scopes = aggregate(self._accounts, self._scope, {"_tag": str(_ROLL_CALL)})
-        return cells.unionByName(scopes, allowMissingColumns=True)
+    own, total = address("_tag", False), address("_tag", True)
+    all_totals = ", ".join(address(tag, True) for tag in groupings.tags)
+    addresses = f"""CASE WHEN _tag = {_ROLL_CALL} THEN array({all_totals})
+        WHEN {groupings.has_row()} THEN array({own}, {total}) ELSE array({total}) END"""
+    return tagged.selectExpr("*", f"inline({addresses})").selectExpr(
+        f"* EXCEPT ({', '.join(['_tag', *groupings.keys])})",
+        f"{groupings.has_row()} AS {IN_ROW}",
+        f"_tag != {_ROLL_CALL} AS {IN_COHORT}",
+        *(f"IF(is_total, NULL, {key}) AS {key}" for key in groupings.keys),
+    )
 
-    def _spread(self, tagged: DataFrame) -> DataFrame:
-        """Address each row to the table rows it counts in: its own, if it has one, and the total.
 
-        A roll call row goes to the total row of every grouping, and counts in none.
-        """
-        cases = []
-        for tag, grouping in enumerate(self._groupings):
-            keys = zip(self._keys_by_tag[tag], grouping.keeps_null)
-            needed = [f"{column} IS NOT NULL" for column, keeps_null in keys if not keeps_null]
-            cases.append(f"WHEN {tag} THEN {' AND '.join(needed) or 'true'}")
-        in_row = f"CASE _tag {' '.join(cases)} ELSE false END"
-        own, total = _address("_tag", False), _address("_tag", True)
-        all_totals = ", ".join(_address(str(tag), True) for tag in range(len(self._groupings)))
-        addresses = (
-            f"CASE WHEN _tag = {_ROLL_CALL} THEN array({all_totals})"
-            f" WHEN {in_row} THEN array({own}, {total}) ELSE array({total}) END"
-        )
-        return tagged.selectExpr("*", f"inline({addresses})").selectExpr(
-            f"* EXCEPT ({', '.join(['_tag', *self._keys])})",
-            f"{in_row} AS {IN_ROW}",
-            f"_tag != {_ROLL_CALL} AS {IN_COHORT}",
-            *(f"IF(is_total, NULL, {key}) AS {key}" for key in self._keys),
-        )
-
-    def _median_values(self) -> dict[str, str]:
-        """The input of each median, null in the groupings that do not show it."""
-        shown = [
-            (measure, self._tag(report))
-            for report in self._reports
-            for measure in report.measures
-            if isinstance(measure, Median)
-        ]
-        values = {}
-        for median, _ in shown:
-            users = one_of("_grouping", [tag for other, tag in shown if other.slot == median.slot])
-            values[median.slot] = f"IF({IN_COHORT} AND {users}, {quoted(median.column)}, NULL)"
-        return values
-
-    def _label(self, key: Key, group: str) -> str:
-        label = key.label(group)
-        if key.null_label is not None:
-            label = f"coalesce(string({label}), {literal(key.null_label)})"
-        if key.blank_repeats:
-            repeated = f"row_no > 1 AND lag({group}) {over(self._scope, 'row_no')} <=> {group}"
-            label = f"IF({repeated}, '', string({label}))"
-        if key.total_label is None:
-            return f"IF(is_total, NULL, {label})"
-        return f"IF(is_total, {literal(key.total_label)}, string({label}))"
-
-
-def _address(grouping: str, is_total: bool) -> str:
-    return f"named_struct('_grouping', {grouping}, 'is_total', {literal(is_total)})"
-
-
-def _union(mappings: Iterable[Mapping[str, str]]) -> dict[str, str]:
+def _medians(
+    groupings: Groupings, reports: Sequence[Stratification], row: Sequence[str]
+) -> DataFrame:
+    """The medians of each table row, from just the groupings that show them."""
+    shown_in = defaultdict(set)
+    for report in reports:
+        for measure in report.measures:
+            if isinstance(measure, Median):
+                shown_in[measure.slot, measure.column].add(groupings.tag_of(report))
+    values = {
+        slot: f"IF({one_of('_grouping', sorted(tags))}, {quoted(column)}, NULL)"
+        for (slot, column), tags in shown_in.items()
+    }
+    members = groupings.members(sorted(set().union(*shown_in.values())))
+    return exact_medians(_addressed(members, groupings), row, values)
+
+
+def _table(
+    rows: DataFrame,
+    groupings: Groupings,
+    report: Stratification,
+    scope: Sequence[str],
+    mark_totals: bool,
+) -> DataFrame:
+    """One report's rows and columns."""
+    tag = groupings.tag_of(report)
+    keys = zip(report.keys, groupings.keys_of(tag))
+    table = rows.where(f"_grouping = {tag}").selectExpr(
+        *map(quoted, scope),
+        "row_no",
+        *named({key.name: key.value(column, scope) for key, column in keys}),
+        *named({measure.name: measure.value() for measure in report.measures}),
+        "is_total",
+    )
+    if report.reshape:
+        table = report.reshape(table, scope)
+    return table if mark_totals else table.drop("is_total")
+
+
+def _measures(reports: Sequence[Stratification]) -> list[Measure]:
+    return [measure for report in reports for measure in report.measures]
+
+
+def _combined(mappings: Iterable[Mapping[str, str]]) -> dict[str, str]:
     return {name: value for mapping in mappings for name, value in mapping.items()}

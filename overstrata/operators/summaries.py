@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from overstrata.functions.numeric import total
 from overstrata.functions.sql import literal, one_of, quoted
 from overstrata.operators.aggregation import aggregate
-from overstrata.operators.stratify import GRAND_TOTAL
+from overstrata.operators.declarations import GRAND_TOTAL
 
 MAX_CROSSTAB_COLUMNS = 1000
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from overstrata.analyses import insights, reports
 from overstrata.cohorts import DIGIT_CODES, DIGIT_STATUS_CODES
-from overstrata.operators.stratify import Stratification, stratify
+from overstrata.operators.declarations import Stratification
+from overstrata.operators.stratify import stratify
 from overstrata.sources.tables import read_accounts
 
 

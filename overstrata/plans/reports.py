@@ -16,7 +16,8 @@ from overstrata.cohorts import (
     LETTER_CODES,
     VINTAGE_CODES,
 )
-from overstrata.operators.stratify import Stratification, stratify
+from overstrata.operators.declarations import Stratification
+from overstrata.operators.stratify import stratify
 from overstrata.session import stage
 from overstrata.sources.tables import read_accounts
 

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from overstrata.analyses import reports, vintage
 from overstrata.cohorts import DIGIT_CODES, LETTER_CODES, Cohort, Profile
+from overstrata.operators.declarations import Key, Stratification
 from overstrata.operators.measures import Count, Mean, Median, Share, Sum
-from overstrata.operators.stratify import Key, Stratification, stratify, stratify_all
+from overstrata.operators.stratify import stratify, stratify_all
 from overstrata.operators.summaries import detail_rows, total_rows
 from overstrata.plans import reports as report_queries
 from overstrata.schema import ColumnError
@@ -106,6 +107,14 @@ def test_any_expression_can_be_the_key_and_clients_can_be_pooled(spark):
     ]
 
 
+@pytest.mark.parametrize("counts", [(1, 2, 4), (9000, 9001, 9002)])
+@pytest.mark.parametrize("amounts", [(1.0, 2.0, 4.0), (900.0, 900.25, 900.5)])
+def test_medians_are_found_whether_or_not_their_neighbours_lie_close(spark, counts, amounts):
+    deposits = [{"deposit_count": n, "deposit_amount": x} for n, x in zip(counts, amounts)]
+    table = stratify(accounts(spark, *deposits), reports.type_deposit_profile(LETTER_CODES.open))
+    assert rows_of(table, "med_dep_count", "med_dep_amount") == [(counts[1], amounts[1])] * 2
+
+
 def test_a_shared_pass_gives_what_separate_passes_give(spark, odd_dir):
     rows = read_accounts(spark, odd_dir)
     declared = {
