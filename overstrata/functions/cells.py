@@ -6,6 +6,8 @@ what is readable and the cast only converts. Anything unreadable gives null, nev
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from overstrata.functions.sql import literal, one_of
 
 # Cell texts that stand for a missing value.
@@ -68,10 +70,15 @@ def parse_long(cell: str) -> str:
     )
 
 
-def parse_date(cell: str) -> str:
-    """The real date that the cell writes as yyyy-MM-dd, M/d/yyyy or M/d/yyyy H:mm."""
-    return (
+def parse_date(cell: str, other_formats: Sequence[str] = ()) -> str:
+    """The real date that the cell writes as yyyy-MM-dd, M/d/yyyy or M/d/yyyy H:mm.
+
+    Failing those, the given Spark datetime patterns are tried in order.
+    """
+    usual = (
         f"try_cast(CASE WHEN {cell} RLIKE {_ISO_DATE} THEN {cell}"
         f" WHEN {cell} RLIKE {_US_DATE} THEN regexp_replace({cell}, {_US_DATE}, '$3-$1-$2')"
         " END AS DATE)"
     )
+    others = [f"try_to_date(trim({cell}), {literal(pattern)})" for pattern in other_formats]
+    return f"coalesce({', '.join([usual, *others])})"

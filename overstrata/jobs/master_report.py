@@ -22,6 +22,7 @@ from overstrata.sinks.books import Book
 from overstrata.sinks.store import ReportStore
 from overstrata.sources.cleaning import clean_accounts
 from overstrata.sources.deliveries import Delivery
+from overstrata.sources.headers import header_mapping
 
 TITLE = "Master Report"
 OMITTED_MEASURES = "omitted_measures"
@@ -57,9 +58,7 @@ def run_master_report(
 
     logs = {
         **intake_log(delivery),
-        "column_types": quality.cell_profile(cells, ACCOUNT_COLUMNS, PER_FILE),
-        "null_counts": quality.null_profile(accounts, PER_FILE),
-        "key_metrics": quality.key_metrics(accounts, PER_FILE),
+        **_profiles(cells, accounts, delivery.layouts),
         OMITTED_MEASURES: _omitted_measures(declared, delivery.layouts),
     }
     run_together(spark, [write_books, *(partial(store.write, *log) for log in logs.items())])
@@ -74,6 +73,22 @@ def master_cells(store: ReportStore) -> DataFrame:
     return kept.select(cells.columns)
 
 
+def _profiles(cells: DataFrame, accounts: DataFrame, layouts: DataFrame) -> dict[str, DataFrame]:
+    """The load checks of each file, covering just the columns that it has a header for."""
+    column = ["file_id", "column_name"]
+    bound = header_mapping(layouts).select(*column, "position")
+    types = quality.cell_profile(cells, ACCOUNT_COLUMNS, PER_FILE).drop("position")
+    spend = layouts.selectExpr("file_id", "array_contains(columns, 'spend') AS has_spend")
+    metrics = quality.key_metrics(accounts, PER_FILE).join(spend, "file_id")
+    return {
+        "column_types": bound.join(types, column),
+        "null_counts": quality.null_profile(accounts, PER_FILE).join(bound, column, "semi"),
+        "key_metrics": metrics.selectExpr(
+            "* EXCEPT (total_spend, has_spend)", "IF(has_spend, total_spend, NULL) AS total_spend"
+        ),
+    }
+
+
 def _where_possible(table: DataFrame, report: Stratification, layouts: DataFrame) -> DataFrame:
     """The table for those files that have every column it cannot do without."""
     needed = sorted(report.required_columns - set(REQUIRED_COLUMNS))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from overstrata.analyses import insights, reports
+from overstrata.analyses import commentary, insights, reports
 from overstrata.cohorts import DIGIT_CODES, DIGIT_STATUS_CODES
 from overstrata.operators.declarations import Stratification
 from overstrata.operators.stratify import stratify
@@ -82,3 +82,8 @@ def od_limit_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart series of mean deposit count and items by overdraft limit."""
     cohort = DIGIT_STATUS_CODES.personal.with_known("od_limit")
     return insights.od_limit_series(_table(spark, data_dir, reports.od_limit_detail(cohort)))
+
+
+def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main findings of the other queries here, as numbered sentences for each client."""
+    return commentary.key_findings(read_accounts(spark, data_dir))

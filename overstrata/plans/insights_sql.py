@@ -11,6 +11,7 @@ from overstrata.plans.common_sql import (
     NSF_LABELS,
     PAID,
     rounded,
+    shown,
 )
 
 _COHORTS = f"""(SELECT *, if({ANY_PERSONAL}, 'personal', 'business') AS cohort
@@ -119,3 +120,44 @@ SELECT client_id, (row_number() OVER (PARTITION BY client_id ORDER BY od_limit))
     od_limit, avg(deposit_count) AS avg_dep_count, {ITEMS} AS items
 FROM deposit_accounts WHERE {DIGIT_OPEN} AND business_flag = 'P' AND od_limit IS NOT NULL
 GROUP BY client_id, od_limit"""
+
+_COHORT_NO = "if(cohort = 'personal', 1, 2)"
+
+KEY_FINDINGS = f"""
+WITH sentences (client_id, topic_no, place, topic, finding) AS (
+    SELECT client_id, 1, position, 'leading_statuses',
+        'Status ' || account_status || ' has ' || {shown("pct_items", ".1f")} || '% of all items.'
+    FROM ({TOP_STATUSES_BY_ITEMS})
+    UNION ALL SELECT client_id, 2, position, 'disproportion',
+        'Type ' || business_flag || ' has ' || {shown("pct_accounts", ".1f")}
+        || '% of open accounts but ' || {shown("pct_items", ".1f")} || '% of their items.'
+    FROM ({ITEM_DISPROPORTION}) WHERE abs(gap) > 5
+    UNION ALL SELECT client_id, 3, {_COHORT_NO}, 'deposit_frequency',
+        'Among ' || {shown("accounts", ",")} || ' ' || cohort
+        || ' accounts, the commonest deposit count is ' || top_bin || '.'
+    FROM ({DEPOSIT_INSIGHTS})
+    UNION ALL SELECT client_id, 4, {_COHORT_NO}, 'tails',
+        {shown("coalesce(zero_pct, 0)", ".1f")} || '% of ' || cohort
+        || ' accounts have no items, and ' || {shown("heavy_pct", ".1f")} || '% have 37 or more.'
+    FROM ({NSF_TAIL_SHARES})
+    UNION ALL SELECT client_id, 5, 1, 'concentration', 'The leading bins (' || top_bins
+        || ') hold ' || {shown("top_pct", ".1f")} || '% of personal items.'
+    FROM ({NSF_CONCENTRATION})
+    UNION ALL SELECT client_id, 6, 1, 'no_items_gap', 'Per hundred, ' || {shown("gap", ".1f")}
+        || ' ' || verdict || ' business than personal accounts have no items.'
+    FROM ({ZERO_NSF_GAP})
+    UNION ALL SELECT client_id, 7, 1, 'pay_ratios',
+        'The bank pays ' || {shown("personal_pay_ratio * 100", ".1f")} || '% of personal items and '
+        || {shown("business_pay_ratio * 100", ".1f")} || '% of business items.'
+    FROM ({PAY_RATIO_GAP}) WHERE client_id IN (SELECT client_id FROM {_COHORTS}
+        WHERE total_items > 0 GROUP BY client_id HAVING count(DISTINCT cohort) = 2)
+    UNION ALL SELECT client_id, 8, 1, 'extremes',
+        'Personal accounts average ' || {shown("zero_avg_dep_count", ".1f")} || ' deposits and '
+        || {shown("zero_avg_swipes", ".0f")} || ' swipes without items, and '
+        || {shown("heavy_avg_dep_count", ".1f")} || ' and ' || {shown("heavy_avg_swipes", ".0f")}
+        || ' with 49 or more.'
+    FROM ({NSF_EXTREMES}))
+SELECT client_id,
+    (row_number() OVER (PARTITION BY client_id ORDER BY topic_no, place))::INT AS line_no,
+    topic, finding
+FROM sentences WHERE finding IS NOT NULL"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +10,13 @@ from overstrata.functions.cells import first_token, parse_date, parse_double, pa
 from overstrata.functions.sql import compiled_apart, named, quoted
 from overstrata.schema import ACCOUNT_TYPES, HEADER_ALIASES, renamings
 
-_PARSERS = {"string": parse_text, "double": parse_double, "bigint": parse_long, "date": parse_date}
+_PARSERS = {"string": parse_text, "double": parse_double, "bigint": parse_long}
 
 
-def typed_value(column: str, cell: str) -> str:
+def typed_value(column: str, cell: str, date_formats: Sequence[str] = ()) -> str:
     """SQL for a text cell read as the given account column. Null if it is missing or unreadable."""
+    if ACCOUNT_TYPES[column] == "date":
+        return parse_date(cell, date_formats)
     if column == "deposit_count":
         # Some core systems append further values to this cell, each after a tab.
         cell = first_token(cell)
@@ -22,12 +24,17 @@ def typed_value(column: str, cell: str) -> str:
 
 
 def clean_accounts(
-    cells: DataFrame, *, zero_fill: bool = False, aliases: Mapping[str, str] = HEADER_ALIASES
+    cells: DataFrame,
+    *,
+    zero_fill: bool = False,
+    aliases: Mapping[str, str] = HEADER_ALIASES,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Rename known headers to account columns, type their cells and add ``year_opened``.
 
-    Missing and unreadable numbers become null, or 0 with ``zero_fill``. No row is dropped and
-    unknown columns pass through. This is one projection, and works on streams too.
+    Missing and unreadable numbers become null, or 0 with ``zero_fill``. ``date_formats`` are
+    further Spark datetime patterns to accept. No row is dropped and unknown columns pass through.
+    This is one projection, and works on streams too.
     """
     account_columns = renamings(cells.columns, aliases)
     values = {}
@@ -36,7 +43,7 @@ def clean_accounts(
         if column is None:
             values[header] = quoted(header)
             continue
-        value = compiled_apart(typed_value(column, f"string({quoted(header)})"))
+        value = compiled_apart(typed_value(column, f"string({quoted(header)})", date_formats))
         is_number = ACCOUNT_TYPES[column] in ("double", "bigint")
         values[column] = f"coalesce({value}, 0)" if zero_fill and is_number else value
     accounts = cells.selectExpr(*named(values))

@@ -75,8 +75,8 @@ class Delivery:
         return cls(layouts, parsed)
 
     def staged(self) -> Delivery:
-        """The same delivery with its lines parsed once and stored, for runs with many readers."""
-        return Delivery(self.layouts, stage(self.lines, "parsed-lines"))
+        """The same delivery, parsed once and stored, for runs with many readers."""
+        return Delivery(stage(self.layouts, "layouts"), stage(self.lines, "parsed-lines"))
 
     def cells(self, *, keep_unknown: bool = False) -> DataFrame:
         """The account rows of accepted files, as text under the account column names.

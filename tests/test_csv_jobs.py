@@ -169,7 +169,15 @@ def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     covers = Book.read(store).dataset("cover")
     assert rows_of(covers, "client_id", "row_count") == [("0001", 2), ("0002", 1)]
     metrics = store.read("key_metrics")
-    assert rows_of(metrics, "row_count", "accounts_with_items") == [(1, 1), (2, 1)]
+    assert rows_of(metrics.drop("file_id")) == [(1, 1, None), (2, 1, None)]
+    nulls = store.read("null_counts")
+    assert rows_of(nulls, "column_name", "null_pct") == [("deposit_count", 50.0)]
+    types = store.read("column_types").where("column_name LIKE 'deposit%'")
+    assert rows_of(types, "column_name", "position", "inferred_type") == [
+        ("deposit_amount", 7, "double"),
+        ("deposit_count", 6, "bigint"),
+        ("deposit_count", 7, "double"),
+    ]
 
     cells = master_cells(store).join(covers.where("client_id = '0001'"), "file_id")
     figures = set(rows_of(cells, "dataset", "measure"))

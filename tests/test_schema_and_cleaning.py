@@ -70,3 +70,9 @@ def test_cleaning(spark, zero_fill, missing):
         "year_opened": 2019,
     }
     assert clean_accounts(cleaned, zero_fill=zero_fill).collect() == cleaned.collect()
+
+
+def test_further_date_formats_are_read_only_on_request(spark):
+    cells = text_table(spark, {"OpenDate": " 07.03.2019"})
+    assert clean_accounts(cells).first().open_date is None
+    assert clean_accounts(cells, date_formats=["dd.MM.yyyy"]).first().open_date == date(2019, 3, 7)
