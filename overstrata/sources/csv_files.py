@@ -48,6 +48,7 @@ def read_standard_extracts(spark: SparkSession, path: str, *, multiline: bool =
     if rejected := rejected_files(layouts).orderBy("source_file").take(_FILES_NAMED_IN_ERROR):
         raise ColumnError("\n".join(f"{file.source_file}: {file.reason}" for file in rejected))
     widest = layouts.selectExpr("max(size(headers))").first()[0] or 0
+    # The spare slot catches overlong lines. Spark logs a harmless warning that it has no header.
     slots = [f"field_{number}" for number in range(widest + 1)]
     records = spark.read.csv(
         path,

@@ -169,7 +169,8 @@ def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     covers = Book.read(store).dataset("cover")
     assert rows_of(covers, "client_id", "row_count") == [("0001", 2), ("0002", 1)]
     metrics = store.read("key_metrics")
-    assert rows_of(metrics.drop("file_id")) == [(1, 1, None), (2, 1, None)]
+    figures = rows_of(metrics, "row_count", "accounts_with_items", "active_accounts", "total_spend")
+    assert figures == [(1, 1, 0, None), (2, 1, 0, None)]
     nulls = store.read("null_counts")
     assert rows_of(nulls, "column_name", "null_pct") == [("deposit_count", 50.0)]
     types = store.read("column_types").where("column_name LIKE 'deposit%'")
