@@ -11,7 +11,7 @@ from overstrata.sources.headers import header_mapping, rejected_files
 
 def open_delivery(spark: SparkSession, files: str | Delivery) -> Delivery:
     """The files, with their lines parsed just once however many outputs read them."""
-    return (read_delivery(spark, files) if isinstance(files, str) else files).staged()
+    return read_delivery(spark, files) if isinstance(files, str) else files.staged()
 
 
 def intake_log(delivery: Delivery) -> dict[str, DataFrame]:

@@ -1,6 +1,6 @@
 """Named datasets under one output folder, split by whom they belong to.
 
-    <root>/<dataset>/owner=<client, file or extract>/part-...
+    <root>/<dataset>/belongs_to=<client, file or extract>/part-...
 
 A write replaces the dataset of its name through Spark's own commit protocol and touches no other,
 so a job that was stopped is simply run again. The store records its datasets under ``_datasets``
@@ -28,7 +28,7 @@ from overstrata.sinks.folders import exists, make_folder
 
 FORMATS = ("parquet", "csv")
 
-_FOLDER = "owner"
+_FOLDER = "belongs_to"
 # RFC 4180 quoting. A fixed line separator keeps carriage returns inside values as they are.
 _CSV = {"header": True, "escape": '"', "lineSep": "\n"}
 _CSV_WRITING = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}

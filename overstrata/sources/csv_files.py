@@ -1,7 +1,8 @@
 """Reading extracts from UTF-8 CSV files with a header line, with or without a byte order mark.
 
-A path may be a file, a folder (read with its subfolders) or a glob. Large files are split over
-many tasks, and every file's columns are bound by that file's own header.
+A path may be a file, a folder (read with its subfolders) or a glob. A first scan, which parses
+nothing, finds each file's header. The second splits large files over many tasks and binds every
+line by the header of its own file.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from overstrata.functions.sql import named, over
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
-from overstrata.schema import HEADER_ALIASES, STANDARD_ALIASES, ColumnError
+from overstrata.schema import HEADER_ALIASES, PER_FILE, STANDARD_ALIASES, ColumnError
 from overstrata.session import stage
 from overstrata.sources.deliveries import Delivery
 from overstrata.sources.headers import field_of, file_layouts, rejected_files
@@ -24,17 +25,16 @@ _FILES_NAMED_IN_ERROR = 20
 def read_delivery(
     spark: SparkSession, path: str, aliases: Mapping[str, str] = HEADER_ALIASES
 ) -> Delivery:
-    """Read files that have a bank's own headers, one record per line.
+    """Parse and stage files that have a bank's own headers, one record per line.
 
     Unusable files and malformed lines stop nothing: the result lists them. A file's ``file_id``
     is a hash of its path, and so the same in every run.
     """
-    text = _read_text(spark, path)
-    lines = _numbered_lines(text)
-    listed = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
-    first_lines = lines.where("line_no = 1").selectExpr("file_id", "line AS header_line")
-    files = listed.selectExpr(*_identity("uri")).join(first_lines, "file_id", "left")
-    return Delivery.parse(stage(files, "files"), lines.where("line_no > 1"), aliases)
+    text = spark.read.text(path, recursiveFileLookup=True)
+    # A line's number is only known once all blocks are counted, so its place stands in for it.
+    placed = _lines(text).selectExpr("file_id", "struct(block, serial) AS line_no", "line")
+    parsed = Delivery.parse(_files(text), placed, aliases).staged()
+    return Delivery(parsed.layouts, _with_line_numbers(parsed.lines).where("line_no > 1"))
 
 
 def read_standard_extracts(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
@@ -44,7 +44,8 @@ def read_standard_extracts(spark: SparkSession, path: str, *, multiline: bool =
     its header fails the job, because its cells would be misplaced. ``multiline`` allows line
     breaks inside quotes, at the price of one task per file.
     """
-    layouts = stage(_standard_layouts(_read_text(spark, path)), "layouts")
+    files = _files(spark.read.text(path, recursiveFileLookup=True))
+    layouts = file_layouts(files, STANDARD_ALIASES, required=list(STANDARD_ALIASES.values()))
     if rejected := rejected_files(layouts).orderBy("source_file").take(_FILES_NAMED_IN_ERROR):
         raise ColumnError("\n".join(f"{file.source_file}: {file.reason}" for file in rejected))
     widest = layouts.selectExpr("max(size(headers))").first()[0] or 0
@@ -57,54 +58,55 @@ def read_standard_extracts(spark: SparkSession, path: str, *, multiline: bool =
         escape='"',
         multiLine=multiline,
         recursiveFileLookup=True,
-    ).selectExpr("_metadata.file_path AS file_id", f"array({', '.join(slots)}) AS fields")
+    ).selectExpr(_file_id("_metadata.file_path"), f"array({', '.join(slots)}) AS fields")
     bindings = layouts.selectExpr("file_id", "source_file", "positions", "size(headers) AS width")
     fits = "assert_true(get(fields, width) IS NULL, 'more fields than headers in ' || source_file)"
     cells = {header: field_of(column, "fields") for header, column in STANDARD_ALIASES.items()}
     return (
-        join_lookup(records, bindings, ["file_id"])
+        join_lookup(records, bindings, PER_FILE)
         .where(f"{fits} IS NULL")
         .selectExpr("source_file", *named(cells))
     )
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def _plain(uri: str) -> str:
+    """A file's URI without the local scheme, which Spark spells in two ways."""
+    return f"regexp_replace({uri}, '^file:/+', '/')"
+
+
+def _file_id(uri: str) -> str:
+    return f"shiftrightunsigned(xxhash64({_plain(uri)}), 1) AS file_id"
+
+
+def _lines(text: DataFrame) -> DataFrame:
     """Every line with its file, the block it was read from and a serial that counts up in it."""
-    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS uri",
+    return text.selectExpr(
+        _file_id("_metadata.file_path"),
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
         "value AS line",
     )
 
 
-def _identity(uri: str) -> list[str]:
-    """The ``file_id`` and readable ``source_file`` of a file URI."""
-    path = f"url_decode(replace(regexp_replace({uri}, '^file:/+', '/'), '+', '%2B'))"
-    return [f"shiftrightunsigned(xxhash64({path}), 1) AS file_id", f"{path} AS source_file"]
+def _files(text: DataFrame) -> DataFrame:
+    """Every file with its readable path and its first line, which is null if it is empty."""
+    listed = text.sparkSession.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
+    source_file = f"url_decode(replace({_plain('uri')}, '+', '%2B')) AS source_file"
+    opening = _lines(text).where("block = 0")
+    headers = aggregate(opening, PER_FILE, {"header_line": "min_by(line, serial)"})
+    files = listed.selectExpr(_file_id("uri"), source_file).join(headers, "file_id", "left")
+    return stage(files, "files")
 
 
-def _numbered_lines(text: DataFrame) -> DataFrame:
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
     """Number lines within their file, by adding up the line counts of the blocks before them.
 
-    Serials depend on how a scan is split into tasks, so they are stored before being used twice.
+    Serials depend on how a scan was split into tasks, so the lines must be stored ones.
     """
-    text = stage(text, "lines")
-    sizes = aggregate(text, ["uri", "block"], {"first": "min(serial)", "lines": "count(*)"})
-    blocks = sizes.selectExpr(
-        "uri",
-        "block",
-        *_identity("uri"),
-        f"sum(lines) {over(['uri'], 'block')} - lines - first + 1 AS shift",
+    block = ["file_id", "block"]
+    placed = lines.selectExpr("* EXCEPT (line_no)", "line_no.*")
+    shifts = aggregate(placed, block, {"first": "min(serial)", "size": "count(*)"}).selectExpr(
+        *block, f"sum(size) {over(PER_FILE, 'block')} - size - first + 1 AS shift"
     )
-    return join_lookup(text, stage(blocks, "blocks"), ["uri", "block"]).selectExpr(
-        "file_id", "serial + shift AS line_no", "line"
-    )
-
-
-def _standard_layouts(text: DataFrame) -> DataFrame:
-    """The layout of each file by its first line that is not blank. Its URI serves as its id."""
-    opening = text.where("block = 0 AND trim(line) != ''")
-    files = aggregate(opening, ["uri"], {"header_line": "min_by(line, serial)"})
-    keyed = files.selectExpr("uri AS file_id", _identity("uri")[1], "header_line")
-    return file_layouts(keyed, STANDARD_ALIASES, required=list(STANDARD_ALIASES.values()))
+    shifted = join_lookup(placed, stage(shifts, "blocks"), block)
+    return shifted.selectExpr("*", "serial + shift AS line_no").selectExpr(*lines.columns)

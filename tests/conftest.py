@@ -17,6 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.maxMetadataStringLength": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

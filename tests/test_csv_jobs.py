@@ -92,7 +92,7 @@ def test_each_extract_has_its_own_cover_and_column_order(overdraft_report):
 def test_a_stored_report_exports_as_one_csv_folder_per_dataset(overdraft_report, tmp_path):
     cli.main(["export-tables", overdraft_report.root, str(tmp_path)])
     assert {path.name for path in tmp_path.glob("[!_]*")} == {"cover", *reports.overdraft_tables()}
-    (file,) = tmp_path.glob("reg_e_distribution/owner=1234_extract_csv-*/*.csv")
+    (file,) = tmp_path.glob("reg_e_distribution/belongs_to=1234_extract_csv-*/*.csv")
     lines = [line.partition(",")[2] for line in file.read_text().splitlines()]
     assert lines == [
         "row_no,reg_e_flag,accounts,pct_accounts",
@@ -139,7 +139,7 @@ DELIVERED = {
         'items,paid,Branch,acctno,opstatus,business,deps,"Town, Región"\n'
         '8,6,North,001,0,P,3,"Ély, ""Old"""\n0,0,,002,0,P\n\n1,1,"cut of\n1,1,,3,0,P,1,x,extra\n'
     ),
-    "0002.csv": (
+    "0002 relevé #2.csv": (
         "\N{BYTE ORDER MARK}AcctNo,Acct Stat,Business?,Total Items,Paid Items,Deps,Deps Amt\n"
         "7,0,B,2,1,4,100.5\n"
     ),
@@ -186,7 +186,7 @@ def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     averages = {measure for _, measure in figures if measure.startswith(("avg", "med"))}
     assert averages == {"avg_dep_count", "med_dep_count"}
 
-    write_files(tmp_path, {"0001 terse.csv": DELIVERED["0002.csv"]})
+    write_files(tmp_path, {"0001 terse.csv": DELIVERED["0002 relevé #2.csv"]})
     cli.main(["master-report", files, output, "--report-date", "2026-06-01"])
     assert rows_of(store.read("quarantine")) == []
     covers = Book.read(store).dataset("cover")

@@ -33,7 +33,7 @@ def test_a_clients_csv_is_complete_on_its_own_and_in_row_order(spark, tmp_path):
     rows = [(client, n, f'say "{n}"') for n in (3, 1, 2) for client in ("0001", "0002")]
     summary = frame(spark, rows, "client_id string, row_no int, label string")
     ReportStore(spark, str(tmp_path), "csv").write_summary("table", summary, "client_id")
-    (file,) = (tmp_path / "table" / "owner=0002").glob("*.csv")
+    (file,) = (tmp_path / "table" / "belongs_to=0002").glob("*.csv")
     header, *records = csv.reader(file.read_text().splitlines())
     assert header == summary.columns
     assert records == [["0002", str(n), f'say "{n}"'] for n in (1, 2, 3)]
@@ -44,7 +44,7 @@ def test_any_text_can_own_a_folder(spark, tmp_path):
     rows = frame(spark, [(owner,) for owner in owners], "source_file string")
     ReportStore(spark, str(tmp_path)).write_summary("table", rows, "source_file")
     reopened = ReportStore(spark, str(tmp_path))
-    assert len(list((tmp_path / "table").glob("owner=*"))) == len(owners)
+    assert len(list((tmp_path / "table").glob("belongs_to=*"))) == len(owners)
     assert [rows_of(reopened.read("table", owner)) for owner in owners] == [[(o,)] for o in owners]
 
 

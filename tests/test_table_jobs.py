@@ -25,18 +25,18 @@ def test_a_data_book_holds_one_client_and_a_new_export_replaces_only_that(spark,
     export_data_books(accounts(spark, dated, dated, {"client_id": "0002"}), str(tmp_path))
     store = export_data_books(accounts(spark, {}), str(tmp_path))
 
-    files = list(tmp_path.glob("*/owner=*/*.parquet"))
+    files = list(tmp_path.glob("*/belongs_to=*/*.parquet"))
     assert len(files) == 4
     for file in files:
         owners = set(pq.ParquetFile(file).read()["client_id"].to_pylist())
-        assert owners == {file.parent.name.removeprefix("owner=")}
+        assert owners == {file.parent.name.removeprefix("belongs_to=")}
     sizes = dict(rows_of(store.read("index").where("client_id = '0001'"), "dataset", "row_count"))
     assert (len(sizes), sizes["raw_data"], sizes["reg_e_vintage"]) == (12, 1, 0)
 
 
 def test_a_deck_is_stored_in_slide_order_with_titles_and_headings(spark, odd_dir, tmp_path):
     cli.main(["deck", f"{odd_dir}/deposit_accounts.parquet", str(tmp_path)])
-    (file,) = tmp_path.glob("deck/owner=0001/*.parquet")
+    (file,) = tmp_path.glob("deck/belongs_to=0001/*.parquet")
     cells = pq.ParquetFile(file).read().to_pylist()
     places = [(cell["slide_no"], cell["row_no"], cell["column_no"]) for cell in cells]
     assert places == sorted(set(places))
@@ -50,7 +50,7 @@ def test_a_refresh_replaces_one_dataset_of_the_refreshed_clients_even_after_a_st
     store = ReportStore(spark, str(tmp_path))
     publish(store, accounts(spark, {}, {"account_status": "D"}, {"client_id": "0002"}), declared)
     published = rows_of(store.read(STATUS))
-    untouched = [*tmp_path.glob(f"{REG_E}/*/*.parquet"), *tmp_path.glob(f"{STATUS}/owner=0002/*")]
+    untouched = [*tmp_path.glob(f"{REG_E}/*/*"), *tmp_path.glob(f"{STATUS}/belongs_to=0002/*")]
 
     latest = refresh(2, month=6, account_status="C")
     arrivals = [refresh(1, month=5), latest, latest, refresh(3, month=6, account_status="C")]
