@@ -49,13 +49,16 @@ class UpsertTable:
             batch = rows.to(self.schema).selectExpr("*", f"{version}L AS _version")
             self._write(_BATCHES, version, self._winners(batch))
 
-    def read(self, through: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, through: int | None = None, key_range: str = "true", matching: DataFrame | None = None
+    ) -> DataFrame:
         """The table now, or as of a version.
 
-        ``matching`` has some of the key columns, and limits the result to the keys found in it.
+        ``key_range`` is a condition on key columns, which reaches the file scan. ``matching`` has
+        some of the key columns, and limits the result to the keys found in it.
         """
         folders = self._folders(through)
-        rows = self._scan(folders)
+        rows = self._scan(folders).where(key_range)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
         return (self._winners(rows) if len(folders) > 1 else rows).to(self.schema)
@@ -65,10 +68,7 @@ class UpsertTable:
         return self._scan([self._path(_BATCHES, version)]).drop("_version")
 
     def changes(self, version: int, key_range: str = "true") -> DataFrame:
-        """For each key of a batch, its row before (``weight`` -1) and after (``weight`` 1).
-
-        ``key_range`` is a condition that all keys of the batch meet, to skip files without them.
-        """
+        """For each key of a batch, its row before (``weight`` -1) and after (``weight`` 1)."""
         keys = list(self.keys)
         history = self._scan(self._folders(version)).where(key_range)
         row, order = column_list(self.schema.names), column_list(self._order)

@@ -27,7 +27,7 @@ from overstrata.analyses.refreshes import (
 )
 from overstrata.cohorts import ANY_CODES, Cohort
 from overstrata.functions.numeric import Guard, ratio, total
-from overstrata.functions.sql import literal
+from overstrata.functions.sql import literal, one_of
 from overstrata.operators.aggregation import aggregate
 from overstrata.sinks.upserts import UpsertTable
 from overstrata.sources.tables import SCHEMAS
@@ -71,6 +71,17 @@ class RefreshView(ABC):
         self._ledger.compact(self.compact_beyond)
         self._view.compact(self.compact_beyond)
 
+    def _reach(self, batch_id: int) -> tuple[str, str]:
+        """Conditions for a batch's clients and for its months, so that no others are read.
+
+        Client ids have four digits, so the list of them is short.
+        """
+        batch = self._ledger.batch(batch_id)
+        ids, first, last = batch.selectExpr(
+            "collect_set(client_id)", "min(as_of)", "max(as_of)"
+        ).first()
+        return one_of("client_id", ids), f"as_of BETWEEN {literal(first)} AND {literal(last)}"
+
 
 class MonthlyStratification(RefreshView):
     """A cohort's accounts, items and pay ratio per client, month and item bin."""
@@ -89,10 +100,9 @@ class MonthlyStratification(RefreshView):
 
     def _affected_rows(self, batch_id: int) -> DataFrame:
         """Withdraw what each replaced row contributed, and add what its successor does."""
-        first, last = self._ledger.batch(batch_id).selectExpr("min(as_of)", "max(as_of)").first()
-        months = f"as_of BETWEEN {literal(first)} AND {literal(last)}"
+        reach = " AND ".join(self._reach(batch_id))
         differences = (
-            self._ledger.changes(batch_id, months)
+            self._ledger.changes(batch_id, reach)
             .where(self._cohort.condition)
             .selectExpr(
                 "client_id",
@@ -105,7 +115,7 @@ class MonthlyStratification(RefreshView):
             )
             .where("nsf_bin IS NOT NULL")
         )
-        before = self._view.read(through=batch_id - 1).where(months)
+        before = self._view.read(batch_id - 1, reach)
         sums = {name: total(name) for name in ("accounts", "items", "paid")}
         return aggregate(
             differences.unionByName(before, allowMissingColumns=True),
@@ -121,13 +131,14 @@ class Watchlist(RefreshView):
         "client_id string, acct_no string, first_flagged date, last_flagged date,"
         " months_flagged long, peak_net_items long, still_flagged boolean"
     )
+    _LISTED = "months_flagged > 0"
 
     def __init__(self, spark: SparkSession, root: str, limits: RiskLimits = RiskLimits()) -> None:
         super().__init__(spark, root, ["paid_items", "returned_items"], self._SCHEMA, ACCOUNT)
         self._limits = limits
 
-    def read(self, through: int | None = None) -> DataFrame:
-        return self._view.read(through).where("months_flagged > 0")
+    def read(self) -> DataFrame:
+        return self._view.read().where(self._LISTED)
 
     def _affected_rows(self, batch_id: int) -> DataFrame:
         """Go over the months of the batch's accounts that it flags or that are already listed.
@@ -135,11 +146,11 @@ class Watchlist(RefreshView):
         An account whose flagged months were all corrected away gets a row with none, which takes
         it off the list.
         """
-        listed = self.read(through=batch_id - 1).selectExpr(*ACCOUNT, "true AS listed")
+        clients, _ = self._reach(batch_id)
         affected = (
             self._ledger.batch(batch_id)
-            .join(listed, list(ACCOUNT), "left")
-            .where(f"listed OR {self._limits.frequent_user}")
+            .join(self._view.read(batch_id - 1, clients), list(ACCOUNT), "left")
+            .where(f"{self._LISTED} OR {self._limits.frequent_user}")
             .selectExpr(*ACCOUNT)
         )
-        return usage_history(self._ledger.read(batch_id, matching=affected), self._limits)
+        return usage_history(self._ledger.read(batch_id, clients, affected), self._limits)

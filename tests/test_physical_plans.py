@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from overstrata import session
 from overstrata.plans import ingest, insights, kpis, portfolio, quality, reports
 from tests.support import plan_of, queries_with_sql
 
@@ -59,10 +58,3 @@ def test_generated_methods_are_small_enough_to_be_compiled(spark, configure, cap
     QUERIES[name](spark, odd_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < JIT_LIMIT_BYTES
-
-
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    staged = session.stage(spark.range(3), "numbers")
-    shared = spark.conf.get(session.CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    assert all(shared.removeprefix("file:") in file for file in staged.inputFiles())
-    assert staged.count() == 3

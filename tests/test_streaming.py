@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from overstrata import cli
 from overstrata.analyses import refreshes
 from overstrata.sinks.upserts import UpsertTable
 from overstrata.sources.cleaning import clean_accounts
@@ -45,7 +46,7 @@ def test_ingest_stores_each_row_once_across_restarts(spark, odd_dir, inbox, root
     for arrivals in ([raw[400:], raw[100:400]], [], [raw[:100]]):
         for file in arrivals:
             land(inbox, file)
-        ExtractIngest(spark, root).start(inbox).awaitTermination()
+        cli.main(["stream", inbox.path, root, "--table", "ingest"])
     at_once = clean_accounts(read_table(spark, odd_dir, "raw_accounts"), zero_fill=True)
     assert rows_of(ExtractIngest(spark, root).read()) == rows_of(at_once)
 

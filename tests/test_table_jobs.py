@@ -15,7 +15,7 @@ from overstrata.jobs.report_refresh import publish, refresh_dataset
 from overstrata.plans import jobs_sql, quality_sql
 from overstrata.sinks.store import ReportStore
 from overstrata.sources.tables import SCHEMAS, read_accounts, read_table
-from tests.support import accounts, assert_matches_sql, frame, refresh, rows_of
+from tests.support import accounts, assert_matches_sql, frame, plan_of, refresh, rows_of
 
 STATUS, REG_E = "account_status_summary", "reg_e_distribution"
 
@@ -96,3 +96,19 @@ def test_a_named_query_runs_from_the_command_line(spark, odd_dir, tmp_path):
     cli.main(["query", odd_dir, str(tmp_path), "--name", "key_metrics"])
     stored = spark.read.parquet(str(tmp_path / "key_metrics"))
     assert_matches_sql(stored, quality_sql.KEY_METRICS, odd_dir)
+
+
+def test_the_master_is_updated_from_the_command_line(spark, odd_dir, tmp_path):
+    steps = {"deposit_accounts": "--first-extract", "account_refreshes": "--compact"}
+    for table, option in steps.items():
+        cli.main(["update-master", f"{odd_dir}/{table}.parquet", str(tmp_path), option])
+    master = AccountMaster(spark, str(tmp_path)).read()
+    assert "Exchange" not in plan_of(master)
+    assert_matches_sql(master, jobs_sql.ACCOUNT_MASTER_UPSERT, odd_dir)
+
+
+@pytest.mark.parametrize("command", ["data-book", "export-accounts --format parquet"])
+def test_account_rows_are_exported_from_the_command_line(spark, odd_dir, tmp_path, command):
+    cli.main([*command.split(), f"{odd_dir}/deposit_accounts.parquet", str(tmp_path)])
+    exported = ReportStore(spark, str(tmp_path)).read("raw_data")
+    assert_matches_sql(exported, jobs_sql.ACCOUNT_ROWS_EXPORT, odd_dir)
