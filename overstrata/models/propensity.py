@@ -18,10 +18,10 @@ from overstrata.analyses.features import NET_ITEMS, RiskLimits
 from overstrata.analyses.reports import ELIGIBLE_STATUSES
 from overstrata.cohorts import ANY_CODES, Cohort
 from overstrata.functions.numeric import ratio
-from overstrata.functions.sql import literal, one_of
+from overstrata.functions.sql import literal, named, one_of
 from overstrata.functions.text import parse_opt_in
 from overstrata.operators.aggregation import aggregate
-from overstrata.session import run_together
+from overstrata.session import run_together, stage
 from overstrata.sinks.store import ReportStore
 
 MODEL = "model"
@@ -190,11 +190,21 @@ def _split(rows: DataFrame, share: float) -> tuple[list[int], int, int]:
 
 
 def _fit(training: DataFrame, target: Target) -> str:
-    """Fit the regression, and return the SQL for its probability."""
+    """Fit the regression, and return the SQL for its probability.
+
+    Rows whose logarithms agree to the nearest whole number become one weighted example. Every row
+    counts, but the accounts are read once and the optimiser iterates over a small table.
+    """
     features = target.features()
-    examples = training.selectExpr("double(label) AS label", f"array({', '.join(features)}) AS x")
-    fitted = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=20).fit(
-        examples.select("label", array_to_vector("x").alias("features"))
+    grid = {f"x{number}": f"rint({feature})" for number, feature in enumerate(features)}
+    examples = aggregate(
+        training.selectExpr("double(label) AS label", *named(grid)),
+        ["label", *grid],
+        {"weight": "count(*)", "x": f"array({', '.join(grid)})"},
     )
+    # MLlib evaluates its input several times.
+    examples = stage(examples.drop(*grid), "examples")
+    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=20)
+    fitted = regression.fit(examples.withColumn("features", array_to_vector("x")))
     terms = [f"{literal(float(weight))} * {x}" for weight, x in zip(fitted.coefficients, features)]
     return f"1 / (1 + exp(-({' + '.join([literal(fitted.intercept), *terms])})))"

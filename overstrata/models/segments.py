@@ -38,13 +38,10 @@ class Segmentation:
     def fit(cls, accounts: DataFrame) -> Segmentation:
         """Start from the six deposit frequency bands and refine them with k-means."""
         band = DEPOSIT_BANDS.number("greatest(deposit_count, 0)")
-        logs = accounts.selectExpr(*named(_LOGS), f"{band} AS band").persist()
-        try:
-            scores = _standard_scores(logs)
-            points = logs.selectExpr(*named(scores), "band")
-            clusters = refine_clusters(points, list(scores), "band", k=len(DEPOSIT_BANDS.labels))
-        finally:
-            logs.unpersist()
+        logs = accounts.selectExpr(*named(_LOGS), f"{band} AS band")
+        scores = _standard_scores(logs)
+        points = logs.selectExpr(*named(scores), "band")
+        clusters = refine_clusters(points, list(scores), "band", k=len(DEPOSIT_BANDS.labels))
         by_size = sorted(clusters.sizes, key=lambda cluster: (-clusters.sizes[cluster], cluster))
         centres = {
             by_size.index(cluster) + 1: centre

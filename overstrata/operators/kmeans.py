@@ -3,6 +3,9 @@
 MLlib's estimator cannot start from a grouping. Starting from one makes the result repeatable and
 guarantees clusters at least as tight as that grouping, because no step of Lloyd's algorithm makes
 them looser. Each step is one aggregation, of which at most k * k rows are collected.
+
+Most steps run on the weighted cells of a grid, whose number hardly grows with the data. The last
+ones, usually two, run on the points themselves, so nothing the size of the data is ever cached.
 """
 
 from __future__ import annotations
@@ -14,11 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from overstrata.functions.sql import array_of, column_list, literal, quoted
+from overstrata.functions.sql import array_of, column_list, literal, named, quoted
 from overstrata.operators.aggregation import aggregate
+from overstrata.session import stage
 
 Centres = Mapping[int, Sequence[float]]
 
+_MAX_STEPS = 200
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -49,27 +55,41 @@ def refine_clusters(
     k: int,
     *,
     tolerance: float = 0.02,
-    max_steps: int = 200,
+    grid: float = 0.25,
 ) -> Clustering:
     """Refine the grouping in ``start``, a column with values from 1 to k, until it is stable.
 
     Stable means that at most ``tolerance`` of the points are nearer to another cluster's mean than
-    to their own. There are k clusters if there are k different points.
+    to their own. There are k clusters if there are k different points. ``grid`` is the width of the
+    cells for the early steps, and its default suits standardised columns.
     """
-    placed = points.selectExpr("*", f"{quoted(start)} AS _before")
-    sizes, means, _ = _tally(placed.selectExpr("*", "_before AS _after"), columns)
-    if not sizes:
+    places = {f"_cell{n}": f"floor({quoted(c)} / {literal(grid)})" for n, c in enumerate(columns)}
+    contents = {"_weight": "count(*)", **{column: f"avg({quoted(column)})" for column in columns}}
+    cells = aggregate(points.selectExpr("*", *named(places)), [start, *places], contents)
+    cells = stage(cells, "grid-cells")
+    _, means, _ = _tally(cells, columns, start, start)
+    if not means:
         return Clustering({}, {})
-    current = None
-    for _ in range(max_steps):
+    rough = _iterate(cells, columns, means, k, tolerance)
+    return _iterate(points.selectExpr("*", "1L AS _weight"), columns, rough.centres, k, tolerance)
+
+
+def _iterate(
+    points: DataFrame, columns: Sequence[str], centres: Centres, k: int, tolerance: float
+) -> Clustering:
+    """Lloyd's algorithm on weighted points. Each step also tests the one before it."""
+    placed = with_nearest(points, columns, centres, "_now")
+    sizes, means, _ = _tally(placed, columns, "_now", "_now")
+    for _ in range(_MAX_STEPS):
+        current = Clustering(centres, sizes)
         centres = _refilled(points, columns, means, k)
         refilled = len(centres) > len(means)
-        sizes, means, moved = _tally(with_nearest(placed, columns, centres, "_after"), columns)
-        if current and not refilled and moved <= tolerance * sizes.total():
+        moves = with_nearest(placed, columns, centres, "_next")
+        sizes, means, moved = _tally(moves, columns, "_now", "_next")
+        if not refilled and moved <= tolerance * sizes.total():
             return current
-        current = Clustering(centres, sizes)
-        placed = with_nearest(points, columns, centres, "_before")
-    raise RuntimeError(f"the clusters were not stable after {max_steps} steps")
+        placed = with_nearest(points, columns, centres, "_now")
+    raise RuntimeError(f"the clusters were not stable after {_MAX_STEPS} steps")
 
 
 def _distances(columns: Sequence[str], centres: Centres) -> str:
@@ -82,10 +102,16 @@ def _distances(columns: Sequence[str], centres: Centres) -> str:
     return f"array({', '.join(map(to, centres.values()))})"
 
 
-def _tally(points: DataFrame, columns: Sequence[str]) -> tuple[Counter, Centres, int]:
-    """The sizes and means of the clusters ``_after``, and how many points left theirs before."""
-    sums = f"array({', '.join(f'sum({quoted(name)})' for name in columns)})"
-    moves = aggregate(points, ["_before", "_after"], {"size": "count(*)", "sums": sums})
+def _tally(
+    points: DataFrame, columns: Sequence[str], before: str, after: str
+) -> tuple[Counter, Centres, int]:
+    """The sizes and means of the clusters in ``after``, and how many points changed cluster."""
+    sums = f"array({', '.join(f'sum(_weight * {quoted(name)})' for name in columns)})"
+    moves = aggregate(
+        points.selectExpr("*", f"{quoted(before)} AS _origin"),
+        ["_origin", after],
+        {"size": "sum(_weight)", "sums": sums},
+    )
     sizes, totals, moved = Counter(), defaultdict(float), 0
     for origin, cluster, size, coordinates in sorted(moves.collect()):
         sizes[cluster] += size
