@@ -22,6 +22,7 @@ class Display(NamedTuple):
     kind: Kind | None = None
 
 
+# The heading and kind of every column that the tables have.
 COLUMNS = {
     "account_status": Display("Account Status"),
     "account_type": Display("Account Type"),
@@ -55,6 +56,7 @@ COLUMNS = {
     "avg_swipes": Display("Avg Swipes", Kind.MEAN_SWIPES),
 }
 
+# The slide title of each table of the overdraft report.
 TITLES = {
     "account_status_summary": "All Accounts by Status",
     "account_type_summary": "Open Accounts by Type",

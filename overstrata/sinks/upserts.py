@@ -1,16 +1,18 @@
 """A keyed Parquet table that takes upserts in batches.
 
-    <root>/batches/<version>     the rows of one batch, one per key
-    <root>/snapshots/<version>   the whole table as of that version
+    <root>/batches/<version>-<attempt>     the rows of one batch, one per key
+    <root>/snapshots/<version>-<attempt>   the whole table as of that version
 
 An upsert writes only its own rows, so it costs the size of the batch and not that of the table.
-A read takes the newest snapshot and the batches after it, and keeps each key's winning row. A
-folder counts once Spark has marked its write as successful, and is never changed after that, so
-a stop at any point leaves the table as it was.
+A read takes the newest snapshot and the batches after it, and keeps each key's winning row. Every
+write goes to a new folder, which counts only once Spark has marked it as successful, so a stop at
+any point leaves the table as it was.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,23 +43,22 @@ class UpsertTable:
     precedence: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add a batch as the next version, or as the given one unless that is already stored."""
-        stored = self._versions(_BATCHES) + self._versions(_SNAPSHOTS)
-        if version is None:
-            version = max(stored, default=-1) + 1
-        if version not in stored:
+        """Add a batch as the next version, or as the given one unless the table has reached it."""
+        latest = self._latest_version()
+        version = latest + 1 if version is None else version
+        if version > latest:
             batch = rows.to(self.schema).selectExpr("*", f"{version}L AS _version")
             self._write(_BATCHES, version, self._winners(batch))
 
     def read(
-        self, through: int | None = None, key_range: str = "true", matching: DataFrame | None = None
+        self, through: float = math.inf, key_range: str = "true", matching: DataFrame | None = None
     ) -> DataFrame:
         """The table now, or as of a version.
 
         ``key_range`` is a condition on key columns, which reaches the file scan. ``matching`` has
         some of the key columns, and limits the result to the keys found in it.
         """
-        folders = self._folders(through)
+        folders = self._live_folders(through)
         rows = self._scan(folders).where(key_range)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
@@ -65,12 +66,12 @@ class UpsertTable:
 
     def batch(self, version: int) -> DataFrame:
         """The rows that one version brought, whether or not they won."""
-        return self._scan([self._path(_BATCHES, version)]).drop("_version")
+        return self._scan([self._stored(_BATCHES)[version]]).drop("_version")
 
     def changes(self, version: int, key_range: str = "true") -> DataFrame:
         """For each key of a batch, its row before (``weight`` -1) and after (``weight`` 1)."""
         keys = list(self.keys)
-        history = self._scan(self._folders(version)).where(key_range)
+        history = self._scan(self._live_folders(version)).where(key_range)
         row, order = column_list(self.schema.names), column_list(self._order)
         winner = f"max_by(struct({row}), struct({order}))"
         states = aggregate(
@@ -86,16 +87,14 @@ class UpsertTable:
 
     def compact(self, beyond: int = 1) -> None:
         """Write a snapshot if a read has to open more than ``beyond`` folders."""
-        folders = self._folders()
+        folders = self._live_folders()
         if len(folders) > max(beyond, 1):
-            version = max(self._versions(_BATCHES))
-            self._write(_SNAPSHOTS, version, self._winners(self._scan(folders)))
+            self._write(_SNAPSHOTS, self._latest_version(), self._winners(self._scan(folders)))
 
     def superseded(self) -> list[str]:
         """The folders that current reads no longer open. Retiring them is left to their owner."""
-        live = self._folders()
-        kinds = (_BATCHES, _SNAPSHOTS)
-        stored = [self._path(kind, version) for kind in kinds for version in self._versions(kind)]
+        live = self._live_folders()
+        stored = [*self._stored(_BATCHES).values(), *self._stored(_SNAPSHOTS).values()]
         return [folder for folder in stored if folder not in live]
 
     @property
@@ -105,20 +104,20 @@ class UpsertTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self._order)
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/{version}"
+    def _stored(self, kind: str) -> dict[int, str]:
+        """The completed folders of one kind, by version."""
+        parent = f"{self.root}/{kind}"
+        names = sorted(completed_folders(self.spark, parent))
+        return {int(name.partition("-")[0]): f"{parent}/{name}" for name in names}
 
-    def _versions(self, kind: str) -> list[int]:
-        return sorted(map(int, completed_folders(self.spark, f"{self.root}/{kind}")))
+    def _latest_version(self) -> int:
+        return max(self._stored(_BATCHES) | self._stored(_SNAPSHOTS), default=-1)
 
-    def _folders(self, through: int | None = None) -> list[str]:
-        snapshots, batches = (
-            [version for version in self._versions(kind) if through is None or version <= through]
-            for kind in (_SNAPSHOTS, _BATCHES)
-        )
-        base = snapshots[-1:]
-        later = [version for version in batches if version > max(base, default=-1)]
-        return [self._path(_SNAPSHOTS, v) for v in base] + [self._path(_BATCHES, v) for v in later]
+    def _live_folders(self, through: float = math.inf) -> list[str]:
+        snapshots, batches = self._stored(_SNAPSHOTS), self._stored(_BATCHES)
+        base = max((version for version in snapshots if version <= through), default=-1)
+        later = [folder for version, folder in batches.items() if base < version <= through]
+        return [snapshots[base], *later] if base in snapshots else later
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("_version", LongType())])
@@ -128,4 +127,5 @@ class UpsertTable:
         return self.spark.range(0).selectExpr(*nulls).to(schema)
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self._path(kind, version))
+        folder = f"{self.root}/{kind}/{version}-{uuid.uuid4().hex}"
+        rows.write.option(_MARK_SUCCESS, True).parquet(folder)

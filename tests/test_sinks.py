@@ -128,8 +128,8 @@ class TestUpsertTable:
         failing = spark.range(1).selectExpr("'a' AS key", "9 AS month", "int(1 DIV id) AS value")
         with pytest.raises(PySparkException):
             table.upsert(failing)
-        half_written = Path(table.root, "batches", "2")
-        half_written.mkdir(exist_ok=True)
+        half_written = Path(table.root, "batches", "2-stopped")
+        half_written.mkdir()
         (half_written / "part-0.parquet").write_text("made up: a file that was cut short")
         assert rows_of(table.read()) == before
         table.upsert(frame(spark, [("d", 1, 1)], self.SCHEMA))
@@ -140,7 +140,7 @@ class TestUpsertTable:
         table.compact(beyond=2)
         assert table.superseded() == []
         table.compact()
-        assert [Path(folder).name for folder in table.superseded()] == ["0", "1"]
+        assert [Path(folder).name[:2] for folder in table.superseded()] == ["0-", "1-"]
         assert rows_of(table.read()) == before
         table.upsert(frame(spark, [("c", 1, 6)], self.SCHEMA))
         assert rows_of(table.read()) == [*before[:2], ("c", 1, 6)]

@@ -128,6 +128,20 @@ def test_a_shared_pass_gives_what_separate_passes_give(spark, odd_dir):
         assert_same_rows(rows_of(table), rows_of(stratify(rows, declared[name])))
 
 
+def test_the_fifteen_tables_read_each_account_once(spark, odd_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = read_accounts(spark, odd_dir)
+    tables = stratify_all(rows.mapInArrow(counting, rows.schema), reports.overdraft_tables())
+    assert all(table.count() for table in tables.values())
+    assert rows_read.value == rows.count()
+
+
 def test_reports_in_one_pass_must_agree_on_missing_numbers(spark):
     mixed = {"a": reports.nsf_volume(LETTER_CODES.open), "b": reports.nsf_volume(DIGIT_CODES.open)}
     with pytest.raises(ValueError, match="zero_fill"):
