@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from overstrata.analyses.features import NET_ITEMS_OR_ZERO, RiskLimits
+from overstrata.analyses.own_codes import profile_flags
 from overstrata.cohorts import LETTER_CODES, Cohort, Profile
 from overstrata.functions.bands import NSF_BANDS
 from overstrata.functions.numeric import Guard, percent, ratio, total
-from overstrata.functions.sql import array_of, literal, over, quoted, stacked
+from overstrata.functions.sql import named, over, quoted, stacked
 from overstrata.operators.aggregation import aggregate
 from overstrata.schema import PER_CLIENT
 
@@ -37,26 +38,17 @@ def pooled_nsf(
             "depositors": "count(deposit_amount)",
         },
     )
-
-    def coded(setting: str, column: str) -> str:
-        codes = f"coalesce({setting}, {array_of(getattr(default, setting))})"
-        return f"array_contains({codes}, {column})"
-
-    zero_fill = f"coalesce(zero_fill, {literal(default.zero_fill)})"
-    band = f"IF(uncounted AND {zero_fill}, {NSF_BANDS.number('0')}, band)"
-    cohorts = [
-        (literal(cohort), coded(f"{cohort}_codes", "business_flag"))
-        for cohort in ("personal", "business")
-    ]
+    band = f"IF(uncounted AND is_zero_filled, {NSF_BANDS.number('0')}, band)"
+    cohorts = [("'personal'", "is_personal"), ("'business'", "is_business")]
     members = (
         sums.join(bank_profiles, "client_id", "left")
-        .where(coded("open_codes", "account_status"))
+        .selectExpr("*", *named(profile_flags(default)))
         .selectExpr(
             "*", f"{NSF_BANDS.label_of(band)} AS nsf_bin", stacked(cohorts, ["cohort", "belongs"])
         )
-        .where("belongs AND nsf_bin IS NOT NULL")
+        .where("is_open AND belongs AND nsf_bin IS NOT NULL")
     )
-    averaged_over = f"sum(IF({zero_fill}, row_count, depositors))"
+    averaged_over = "sum(IF(is_zero_filled, row_count, depositors))"
     return aggregate(
         members,
         ["cohort", "nsf_bin"],

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from overstrata.analyses import insights, reports
-from overstrata.cohorts import DIGIT_CODES, Profile
+from overstrata.cohorts import DIGIT_CODES, Codes
 from overstrata.functions.formats import NumberFormat
 from overstrata.functions.sql import literal, quoted
 from overstrata.operators.ranking import numbered
@@ -61,7 +61,7 @@ _TOPICS = {
 
 
 def key_findings(
-    accounts: DataFrame, codes: Profile = DIGIT_CODES, scope: Sequence[str] = PER_CLIENT
+    accounts: DataFrame, codes: Codes = DIGIT_CODES, scope: Sequence[str] = PER_CLIENT
 ) -> DataFrame:
     """Each scope's findings as ``line_no``, ``topic`` and ``finding``, from one scan.
 
@@ -81,7 +81,7 @@ def key_findings(
     return numbered(stated, scope, "place", name="line_no").drop("place")
 
 
-def _figures(accounts: DataFrame, codes: Profile, scope: Sequence[str]) -> Mapping[str, DataFrame]:
+def _figures(accounts: DataFrame, codes: Codes, scope: Sequence[str]) -> Mapping[str, DataFrame]:
     """The rows that each topic's sentence is filled in from."""
     declared = {
         "status": reports.status_summary(codes.everyone),

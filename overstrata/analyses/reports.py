@@ -16,8 +16,8 @@ from overstrata.cohorts import (
     DIGIT_STATUS_CODES,
     LETTER_CODES,
     VINTAGE_CODES,
+    Codes,
     Cohort,
-    Profile,
 )
 from overstrata.functions.bands import DEPOSIT_BANDS, NSF_BANDS, Bands
 from overstrata.functions.formats import TRUNCATED_DIGITS
@@ -229,7 +229,7 @@ def custom_bands(
     return Stratification(cohort, [Key.banded("band", column, Bands(edges, labels))], measures)
 
 
-def overdraft_tables(codes: Profile = LETTER_CODES) -> dict[str, Stratification]:
+def overdraft_tables(codes: Codes = LETTER_CODES) -> dict[str, Stratification]:
     """The fifteen tables of the overdraft report, in the order in which they are presented."""
     return {
         "account_status_summary": status_summary(codes.everyone),
@@ -250,7 +250,7 @@ def overdraft_tables(codes: Profile = LETTER_CODES) -> dict[str, Stratification]
     }
 
 
-def master_tables(codes: Profile = DIGIT_CODES) -> dict[str, Stratification]:
+def master_tables(codes: Codes = DIGIT_CODES) -> dict[str, Stratification]:
     """The nine tables of the master report, which keeps missing numbers missing."""
     return {
         "account_status_summary": status_summary(codes.everyone),
@@ -265,7 +265,7 @@ def master_tables(codes: Profile = DIGIT_CODES) -> dict[str, Stratification]:
     }
 
 
-def data_book_tables(codes: Profile | None = None) -> dict[str, Stratification]:
+def data_book_tables(codes: Codes | None = None) -> dict[str, Stratification]:
     """The eleven summaries of the data book. Given codes apply to all of them."""
     general = codes or DIGIT_CODES
     program = codes or DIGIT_STATUS_CODES

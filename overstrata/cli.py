@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from overstrata import cohorts
+from overstrata.analyses.own_codes import OWN_CODES, with_own_codes
 from overstrata.functions.formats import STYLES
 from overstrata.jobs.account_master import AccountMaster
 from overstrata.jobs.data_book import export_accounts, export_data_books
@@ -84,8 +85,11 @@ def _data_book(spark: SparkSession, args: Namespace) -> None:
 
 def _deck(spark: SparkSession, args: Namespace) -> None:
     """Write each client's fifteen tables as slide text, from a Parquet account table."""
-    accounts = spark.read.parquet(args.input)
-    write_deck_tables(accounts, args.output, codes=_CODE_SETS[args.codes], style=args.style)
+    accounts, codes = spark.read.parquet(args.input), _CODE_SETS[args.codes]
+    if args.bank_profiles:
+        bank_profiles = spark.read.parquet(args.bank_profiles)
+        accounts, codes = with_own_codes(accounts, bank_profiles, default=codes), OWN_CODES
+    write_deck_tables(accounts, args.output, codes=codes, style=args.style)
 
 
 def _export_accounts(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +154,7 @@ def _parser() -> ArgumentParser:
 
     options = command("deck", _deck)
     options.add_argument("--codes", choices=_CODE_SETS, default="letter")
+    options.add_argument("--bank-profiles", help="a Parquet table with each client's own codes")
     options.add_argument("--style", choices=STYLES, default="deck")
 
     options = command("export-accounts", _export_accounts)

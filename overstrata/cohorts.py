@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 from overstrata.functions.sql import one_of, quoted
 
@@ -42,6 +43,15 @@ class Cohort:
         return self.where(f"{quoted(column)} IS NOT NULL", column)
 
 
+class Codes(Protocol):
+    """Anything that can tell the four cohorts that tables are declared with."""
+
+    everyone: Cohort
+    open: Cohort
+    personal: Cohort
+    business: Cohort
+
+
 @dataclass(frozen=True)
 class Profile:
     """How a core banking system codes its accounts, and what its missing numbers mean."""

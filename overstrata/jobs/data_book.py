@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from overstrata.analyses import reports
-from overstrata.cohorts import Profile
+from overstrata.cohorts import Codes
 from overstrata.functions.numeric import total
 from overstrata.functions.sql import array_of, literal
 from overstrata.operators.aggregation import aggregate
@@ -26,7 +26,7 @@ def export_accounts(accounts: DataFrame, output: str, file_format: str = "csv")
 
 
 def export_data_books(
-    accounts: DataFrame, output: str, *, codes: Profile | None = None
+    accounts: DataFrame, output: str, *, codes: Codes | None = None
 ) -> ReportStore:
     """Write each client's ``raw_data`` and book of summaries, in place of its earlier ones.
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from overstrata.analyses import display, reports
-from overstrata.cohorts import LETTER_CODES, Profile
+from overstrata.cohorts import LETTER_CODES, Codes
 from overstrata.functions.sql import look_up
 from overstrata.operators.stratify import stratify_all
 from overstrata.sinks.books import Book
@@ -17,7 +17,7 @@ DECK = "deck"
 
 
 def write_deck_tables(
-    accounts: DataFrame, output: str, *, codes: Profile = LETTER_CODES, style: str = "deck"
+    accounts: DataFrame, output: str, *, codes: Codes = LETTER_CODES, style: str = "deck"
 ) -> ReportStore:
     """Write ``deck``: one file per client, with its table cells by slide, row and column."""
     book = Book.of(stratify_all(accounts, reports.overdraft_tables(codes)), "client_id")

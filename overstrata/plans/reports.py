@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from overstrata.analyses import reports, vintage
+from overstrata.analyses.own_codes import OWN_CODES, with_own_codes
 from overstrata.cohorts import (
     ANY_CODES,
     DIGIT_CODES,
@@ -19,7 +20,7 @@ from overstrata.cohorts import (
 from overstrata.operators.declarations import Stratification
 from overstrata.operators.stratify import stratify
 from overstrata.session import stage
-from overstrata.sources.tables import read_accounts
+from overstrata.sources.tables import read_accounts, read_table
 
 
 def _table(spark: SparkSession, data_dir: str, report: Stratification) -> DataFrame:
@@ -204,3 +205,10 @@ def custom_band_stratification(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     return _table(spark, data_dir, report)
+
+
+def personal_nsf_behavior_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``personal_nsf_behavior`` with each client read by its own codes and zero rule."""
+    bank_profiles = read_table(spark, data_dir, "bank_profiles")
+    accounts = with_own_codes(read_accounts(spark, data_dir), bank_profiles)
+    return stratify(accounts, reports.nsf_behavior(OWN_CODES.personal))

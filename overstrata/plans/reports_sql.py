@@ -123,6 +123,16 @@ BUSINESS_NSF_PAY_RATE = _table(_LETTER_BUSINESS, _NSF_BIN, _SUMS, _RATES)
 PERSONAL_NSF_BEHAVIOR = _table(_LETTER_PERSONAL, _NSF_BIN, _SUMS, _BEHAVIOR_2, _RATES)
 BUSINESS_NSF_BEHAVIOR = _table(_LETTER_BUSINESS, _NSF_BIN, _SUMS, _BEHAVIOR_2, _RATES)
 
+_FILLED_BY_PROFILE = ", ".join(
+    f"if(zero_fill IS FALSE, {name}, coalesce({name}, 0)) AS {name}"
+    for name in ("total_items", "deposit_count", "deposit_amount", "od_limit", "swipes")
+)
+_OWN_PERSONAL = f"""(SELECT * REPLACE ({_FILLED_BY_PROFILE})
+    FROM deposit_accounts LEFT JOIN bank_profiles USING (client_id))
+    WHERE list_contains(coalesce(open_codes, ['O']), account_status)
+        AND list_contains(coalesce(personal_codes, ['P']), business_flag)"""
+PERSONAL_NSF_BEHAVIOR_BY_PROFILE = _table(_OWN_PERSONAL, _NSF_BIN, _SUMS, _BEHAVIOR_2, _RATES)
+
 _STANDING = f"{_SUMS}, {_PCT_ACCOUNTS_2}, {_PCT_ITEMS_OR_ZERO}, {_PAY_RATIO_4}"
 PERSONAL_OD_STATUS = _table(_LETTER_PERSONAL, _OD_STATUS, _STANDING)
 BUSINESS_OD_STATUS = _table(_LETTER_BUSINESS, _OD_STATUS, _STANDING)

@@ -27,6 +27,7 @@ ACCOUNT_TYPES = {
     "segment": "string",
 }
 ACCOUNT_COLUMNS = tuple(ACCOUNT_TYPES)
+NUMERIC_COLUMNS = tuple(c for c in ACCOUNT_COLUMNS if ACCOUNT_TYPES[c] in ("double", "bigint"))
 
 # Without these no overdraft table can be made.
 REQUIRED_COLUMNS = ("acct_no", "account_status", "business_flag", "total_items", "paid_items")

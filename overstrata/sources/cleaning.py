@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from overstrata.functions.cells import first_token, parse_date, parse_double, parse_long, parse_text
 from overstrata.functions.sql import compiled_apart, named, quoted
-from overstrata.schema import ACCOUNT_TYPES, HEADER_ALIASES, renamings
+from overstrata.schema import ACCOUNT_TYPES, HEADER_ALIASES, NUMERIC_COLUMNS, renamings
 
 _PARSERS = {"string": parse_text, "double": parse_double, "bigint": parse_long}
 
@@ -44,8 +44,8 @@ def clean_accounts(
             values[header] = quoted(header)
             continue
         value = compiled_apart(typed_value(column, f"string({quoted(header)})", date_formats))
-        is_number = ACCOUNT_TYPES[column] in ("double", "bigint")
-        values[column] = f"coalesce({value}, 0)" if zero_fill and is_number else value
+        filled = zero_fill and column in NUMERIC_COLUMNS
+        values[column] = f"coalesce({value}, 0)" if filled else value
     accounts = cells.selectExpr(*named(values))
     if "open_date" not in values:
         return accounts

@@ -15,7 +15,16 @@ from overstrata.jobs.report_refresh import publish, refresh_dataset
 from overstrata.plans import jobs_sql, quality_sql
 from overstrata.sinks.store import ReportStore
 from overstrata.sources.tables import SCHEMAS, read_accounts, read_table
-from tests.support import accounts, assert_matches_sql, frame, plan_of, refresh, rows_of
+from tests.odd_tables import write_tables
+from tests.support import (
+    account_rows,
+    accounts,
+    assert_matches_sql,
+    frame,
+    plan_of,
+    refresh,
+    rows_of,
+)
 
 STATUS, REG_E = "account_status_summary", "reg_e_distribution"
 
@@ -45,6 +54,20 @@ def test_a_deck_is_stored_in_slide_order_with_titles_and_headings(spark, odd_dir
     assert headings <= {column.heading for column in display.COLUMNS.values()}
 
 
+def test_a_deck_can_follow_each_banks_own_codes(spark, tmp_path):
+    digits = {"account_status": "0", "total_items": 3}
+    tables = {
+        "deposit_accounts": account_rows(digits, digits | {"client_id": "0002"}),
+        "bank_profiles": [{"client_id": "0002", "open_codes": ["0"]}],
+    }
+    write_tables(tmp_path, tables)
+    rows, profiles = (str(tmp_path / f"{name}.parquet") for name in tables)
+    cli.main(["deck", rows, str(tmp_path), "--bank-profiles", profiles])
+    cells = ReportStore(spark, str(tmp_path)).read("deck")
+    items = cells.where("slide_no = 5 AND label = 'Grand Total' AND measure = 'items'")
+    assert rows_of(items, "client_id", "cell") == [("0001", "0"), ("0002", "3")]
+
+
 def test_a_refresh_replaces_one_dataset_of_the_refreshed_clients_even_after_a_stop(spark, tmp_path):
     declared = {name: reports.overdraft_tables()[name] for name in (STATUS, REG_E)}
     store = ReportStore(spark, str(tmp_path))
