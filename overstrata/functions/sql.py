@@ -76,8 +76,8 @@ def over(partition: Iterable[str], order: str | None = None) -> str:
 def compiled_apart(value: str) -> str:
     """The same value, in a form for which Spark generates a Java method of its own.
 
-    Spark puts a whole projection into one method, and the JVM only interprets a method of over
-    8,000 bytes, which made cleaning four times slower. An expression that is named twice is still
-    evaluated once, but is moved out of that method.
+    Spark puts a whole projection into one method. The JVM optimises a large method poorly and one
+    of over 8,000 bytes not at all, which makes parsing two to four times slower. An expression that
+    is named twice is still evaluated once, but is moved out of that method.
     """
     return f"greatest({value}, {value})"

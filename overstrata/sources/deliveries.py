@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from overstrata.functions.csv_fields import split_fields, unescape
-from overstrata.functions.sql import named
+from overstrata.functions.sql import compiled_apart, named
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
 from overstrata.schema import ACCOUNT_COLUMNS, HEADER_ALIASES, PER_FILE
@@ -103,4 +103,4 @@ class Delivery:
 
 
 def _cell(field: str) -> str:
-    return f"nullif({unescape(field)}, '')"
+    return compiled_apart(f"IF({field} = '', NULL, {unescape(field)})")
