@@ -20,7 +20,7 @@ from overstrata.cohorts import (
     Cohort,
 )
 from overstrata.functions.bands import DEPOSIT_BANDS, NSF_BANDS, Bands
-from overstrata.functions.formats import TRUNCATED_DIGITS
+from overstrata.functions.formats import integer_text
 from overstrata.functions.numeric import Guard
 from overstrata.functions.sql import one_of
 from overstrata.functions.text import decode_labels
@@ -171,7 +171,7 @@ def od_limit(cohort: Cohort) -> Stratification:
     volume = [ACCOUNTS, pct_accounts(2), ITEMS, pct_items(2, _OR_ZERO)]
     return Stratification(
         cohort,
-        [Key("od_limit", "od_limit", label=TRUNCATED_DIGITS.text)],
+        [Key("od_limit", "od_limit", label=integer_text)],
         [*volume, PAID, pay_ratio(4, _OR_ZERO), avg_dep_count(), avg_dep_amount(), avg_swipes()],
     )
 

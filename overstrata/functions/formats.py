@@ -53,7 +53,6 @@ class NumberFormat:
 
 
 WHOLE = NumberFormat("#,##0")
-TRUNCATED_DIGITS = NumberFormat("0", shown=truncate("{0}"))
 _TRUNCATED = NumberFormat("#,##0", shown=truncate("{0}"))
 _ONE_DECIMAL = NumberFormat("0.0")
 _TWO_DECIMALS = NumberFormat("0.00")
@@ -108,6 +107,12 @@ STYLES: Mapping[str, Mapping[Kind, NumberFormat]] = {
 }
 
 
+def integer_text(value: str) -> str:
+    """The value truncated toward zero, as plain digits. They are exact if it fits a bigint."""
+    beyond_bigint = NumberFormat("0").text(value)
+    return f"coalesce(string(try_cast({value} AS BIGINT)), {beyond_bigint})"
+
+
 def period_labels(day: str) -> dict[str, str]:
     """The four ways a cover shows its date: May 04, 2026; May 2026; MAY 2026; MAY26."""
     return {

@@ -57,11 +57,11 @@ def test_a_code_that_looks_like_the_total_is_not_taken_for_it(spark):
 
 
 def test_limits_are_ordered_by_number_and_labelled_in_whole_dollars(spark):
-    limits = [1e20, 1e7, 1000.0, 500.75, 500.0, -0.5]
+    limits = [1e20, 2.0**62, 1e7, 1000.0, 500.75, 500.0, -0.5]
     rows = accounts(spark, *({"od_limit": limit} for limit in limits))
     table = stratify(rows, reports.od_limit(LETTER_CODES.personal))
     labels = [label for (label,) in rows_of(table, "od_limit", order="row_no")]
-    assert labels == ["0", "500", "500", "1000", "10000000", str(10**20), "Grand Total"]
+    assert labels == ["0", "500", "500", "1000", "10000000", str(2**62), str(10**20), "Grand Total"]
 
 
 def test_a_heading_shows_on_the_first_row_of_its_group(spark):
