@@ -104,8 +104,9 @@ def test_a_stored_report_exports_as_one_csv_folder_per_dataset(overdraft_report,
 
 def test_a_missing_standard_header_stops_the_run_before_any_output(spark, tmp_path):
     short = HEADER.removesuffix(",swipes,spend")
-    extracts = write_files(tmp_path, {"good.csv": EDGE_EXTRACT, "short.csv": short})
-    with pytest.raises(ColumnError, match="short.csv: missing columns: spend, swipes"):
+    extracts = write_files(tmp_path, {"good.csv": EDGE_EXTRACT, "short.csv": short, "none.csv": ""})
+    reasons = "none.csv: no readable header line\n.*short.csv: missing columns: spend, swipes"
+    with pytest.raises(ColumnError, match=reasons):
         run_overdraft_report(spark, extracts, str(tmp_path / "out"), REPORT_DATE)
     assert not (tmp_path / "out").exists()
 
