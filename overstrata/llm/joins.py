@@ -1,0 +1,40 @@
+"""Joining two large tables when a few keys hold much of one of them."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from overstrata.functions.sql import array_of
+from overstrata.llm.columns import unused_name
+
+_HOT_KEYS = 1000
+_ROWS_PER_SALT = 200
+_MAX_SALTS = 4096
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Column | str
+) -> DataFrame:
+    """An inner or left join that spreads the rows of frequent keys by a hash of ``spread_by``.
+
+    The keys of ``rows`` are counted first, so it should be cheap to read. Only the lookup rows of
+    the thousand most frequent keys are copied; any other key has under a thousandth of the rows.
+    """
+    key = F.xxhash64(*on)
+    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > _ROWS_PER_SALT)
+    hot = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS))
+    if not hot:
+        return rows.join(lookup, list(on), how)
+
+    n_salts = [min(math.ceil(count / _ROWS_PER_SALT), _MAX_SALTS) for count in hot.values()]
+    of_key = F.expr(f"map_from_arrays(CAST({array_of(hot)} AS array<long>), {array_of(n_salts)})")
+    # The set is searched by hash and the map entry by entry, so only hot rows go to the map.
+    salts = F.when(key.isin(*hot), of_key[key]).otherwise(1)
+    salt = unused_name()
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
