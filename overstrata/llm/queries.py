@@ -11,13 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from overstrata.llm import bpe
+from overstrata.llm.class_lm import fit_class_model, score_texts
+from overstrata.llm.embedding_dedup import near_duplicate_vectors
+from overstrata.llm.language_id import fit_identifier, identify
 from overstrata.llm.mixing import Mix
 from overstrata.llm.quality import QualityFilter
 from overstrata.llm.simhash import near_duplicate_groups
 from overstrata.llm.substring_dedup import remove_repeated_passages
+from overstrata.llm.url_filter import UrlRule, judge_urls, looks_like_junk
 from overstrata.llm.words import single_spaced
 
 TRAINING_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_copies=2)
+URL_RULES = (
+    UrlRule("block", "net", "/"),
+    UrlRule("allow", "example.net", "/en/"),
+    UrlRule("block", "example.com", "/de/"),
+    UrlRule("allow", "org", "/fr/"),
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -45,6 +55,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's verdict by the URL rules, or else by how often its host serves junk."""
+    pages = read(spark, data_dir, "pages")
+    judged = judge_urls(pages, looks_like_junk(F.col("html")), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, predicted from its text. A quarter is held out of training."""
+    docs = _with_held_out(read(spark, data_dir, "documents"), folds=4)
+    identifier = fit_identifier(docs.where("NOT held_out"))
+    return identify(docs, identifier).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and those learned here keep it."""
     docs = read(spark, data_dir, "documents")
@@ -64,3 +88,18 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near duplicates of the same label, and whether it heads its group."""
+    return near_duplicate_vectors(read(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class bigram model. A seventh is held out of training."""
+    docs = _with_held_out(read(spark, data_dir, "documents").select("doc_id", "text"), folds=7)
+    return score_texts(docs, fit_class_model(docs.where("NOT held_out")))
+
+
+def _with_held_out(docs: DataFrame, folds: int) -> DataFrame:
+    return docs.withColumn("held_out", F.expr(f"crc32(string(doc_id)) % {folds} <=> 2"))
