@@ -1,14 +1,21 @@
-"""Joining a large, skewed table to a table that is usually small."""
+"""Joining a large table, in which a few keys may hold most rows, to a table of those keys."""
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from overstrata.functions.sql import array_of, quoted
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
+_HOT_KEYS = 1000
+_ROWS_PER_SALT = 200
+_MAX_SALTS = 4096
 
 
 def join_lookup(
@@ -18,22 +25,45 @@ def join_lookup(
     how: str = "inner",
     *,
     broadcast_bytes: int = BROADCAST_BYTES,
-    salts: int = 64,
 ) -> DataFrame:
     """Join rows to a lookup table without sending all rows of one key to one task.
 
     The lookup is measured first. If it fits in ``broadcast_bytes`` it is broadcast and the rows
-    stay where they are. Otherwise each key's rows are spread over ``salts`` partitions, and each
-    partition gets a copy of that key's lookup rows. Both ways give the same result.
+    stay where they are. Otherwise it is ``join_salted``. Both ways give the same result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is inner or left, not {how!r}")
     if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, how, spread_by=F.expr("xxhash64(*)"))
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, spread_by: Column | str
+) -> DataFrame:
+    """An inner or left join that spreads the rows of frequent keys by a hash of ``spread_by``.
+
+    The keys of ``rows`` are counted first, which reads it once more. Only the lookup rows of the
+    thousand most frequent keys are copied; any other key has under a thousandth of the rows.
+    """
+    key = F.xxhash64(*map(quoted, on))
+    counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > _ROWS_PER_SALT)
+    hot = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS))
+    if not hot:
+        return rows.join(lookup, list(on), how)
+
+    # Equal keys hash alike only if they have the same type.
+    for name, kind in set(rows.select(*map(quoted, on)).dtypes) - set(lookup.dtypes):
+        lookup = lookup.withColumn(name, F.col(quoted(name)).try_cast(kind))
+    n_salts = [min(math.ceil(count / _ROWS_PER_SALT), _MAX_SALTS) for count in hot.values()]
+    of_key = F.expr(f"map_from_arrays(CAST({array_of(hot)} AS array<long>), {array_of(n_salts)})")
+    # The set is searched by hash and the map entry by entry, so only hot rows go to the map.
+    salts = F.when(key.isin(*hot), of_key[key]).otherwise(1)
     # The salt depends on the row alone, so a task that is run again routes it the same way.
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS _salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    salt = f"_salt_{uuid.uuid4().hex}"
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), salts))
+    copies = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def _size_in_bytes(table: DataFrame) -> int:

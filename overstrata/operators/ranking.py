@@ -1,12 +1,19 @@
-"""Numbering and top-k within a scope."""
+"""Numbering, running totals and top-k within a scope."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from overstrata.functions.sql import over, quoted
+from overstrata.functions.sql import column_list, named, over, quoted
+from overstrata.operators.aggregation import aggregate
+from overstrata.operators.lookup import join_lookup
+from overstrata.session import stage
+
+_PRECEDING = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_COMBINED = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
 
 
 def numbered(
@@ -21,6 +28,57 @@ def numbered(
     return rows.selectExpr(*map(quoted, scope), number, *others)
 
 
+def numbered_across_tasks(
+    rows: DataFrame, scope: Sequence[str], order: Sequence[str], maxima: Mapping[str, str]
+) -> DataFrame:
+    """Add ``row_no``, counted from 1 in each scope by ascending columns with nulls last.
+
+    ``maxima`` are named ``max`` aggregates that every row gets for its whole scope. A large scope
+    is sorted in ranges by many tasks, and then each range is told how many rows precede it.
+    """
+    ascending = [F.col(quoted(name)).asc_nulls_last() for name in (*scope, *order)]
+    ranges = stage(rows, "unnumbered").repartitionByRange(*ascending).sortWithinPartitions(*ascending)
+    placed = ranges.selectExpr(
+        "*",
+        f"struct({column_list(scope)}) AS _scope",
+        "spark_partition_id() AS _range",
+        "monotonically_increasing_id() AS _serial",
+    )
+    placed, piece = stage(placed, "sorted"), ["_scope", "_range"]
+    sizes = aggregate(placed, piece, {"_first": "min(_serial)", "_size": "count(*)", **maxima})
+    shifts = sizes.selectExpr(
+        *piece,
+        f"sum(_size) {over(['_scope'], '_range')} - _size - _first + 1 AS _shift",
+        *named({name: f"max({quoted(name)}) {over(['_scope'])}" for name in maxima}),
+    )
+    return join_lookup(placed, stage(shifts, "shifts"), piece).selectExpr(
+        *map(quoted, [*rows.columns, *maxima]), "int(_serial + _shift) AS row_no"
+    )
+
+
+def with_preceding(
+    rows: DataFrame,
+    scope: Sequence[str],
+    chunk: str,
+    order: str,
+    totals: Mapping[str, tuple[str, str]],
+) -> DataFrame:
+    """Add named totals, each ``("sum" or "max", SQL)``, over the rows before each in its scope.
+
+    ``chunk`` is SQL that never falls along ``order``. Totals run within each chunk and over one row
+    per chunk, so no task gets a whole scope. Neither scope nor chunk may be null.
+    """
+    chunked, keys = rows.selectExpr("*", f"{chunk} AS _chunk"), [*scope, "_chunk"]
+    across, within = over(scope, f"_chunk {_PRECEDING}"), over(keys, f"{order} {_PRECEDING}")
+    own, carried, running = {}, {}, {}
+    for name, (function, value) in totals.items():
+        own[name] = f"{function}({value})"
+        carried[f"_{name}"] = f"{function}({quoted(name)}) {across}"
+        running[name] = _COMBINED[function].format(quoted(f"_{name}"), f"{own[name]} {within}")
+    carries = aggregate(chunked, keys, own).selectExpr(*map(quoted, keys), *named(carried))
+    return chunked.join(carries, keys).selectExpr(*map(quoted, rows.columns), *named(running))
+
+
 def top_k(
     rows: DataFrame, scope: Sequence[str], order: str, k: int, name: str = "position"
 ) -> DataFrame:

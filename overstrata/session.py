@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from overstrata.sinks.folders import locate
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CONCURRENT_ACTIONS = 8
+_staged_paths: ContextVar[list[str]] = ContextVar("staged_paths")
 
 
 def build_session(
@@ -35,28 +41,58 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="overstrata-"))
-        shared = context.getCheckpointDir()
+        shared = _local_folder()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(table: DataFrame, purpose: str) -> DataFrame:
+def stage(table: DataFrame, purpose: str, *, keep: bool = False) -> DataFrame:
     """Compute a table once into the shared folder and return the stored copy.
 
     The copy outlives any executor, and its readers still get column pruning and real statistics.
+    Inside ``temporary_stages`` it lasts until the block ends, unless ``keep`` is set.
     """
     spark = table.sparkSession
     path = scratch_folder(spark, purpose)
     table.write.parquet(path)
+    if not keep:
+        _staged_paths.get([]).append(path)
     return spark.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``stage`` made within it, and no others."""
+    made: list[str] = []
+    outer = _staged_paths.set(made)
+    try:
+        yield
+    finally:
+        _staged_paths.reset(outer)
+        for path in made:
+            files, location = locate(spark, path)
+            files.delete(location, True)
+
+
+def source_bytes(table: DataFrame) -> int:
+    """The size of the files and other sources behind a table, as Spark knows it without a job."""
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions side by side, so that one's last tasks leave no cores idle.
 
     All of them finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     for action in running:
         action.result()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="overstrata-")

@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The write option without which a cluster may be set to leave no mark of success.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in Hadoop's form."""
@@ -24,7 +27,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
+def entries(spark: SparkSession, parent: str, pattern: str) -> list[tuple[str, str]]:
+    """The subfolders of a folder, each with the name of an entry in it that matches the glob."""
+    files, wanted = locate(spark, f"{parent}/*/{pattern}")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.globStatus(wanted))
+    # Fetching the names one by one would take a round trip to the JVM for each.
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return [tuple(path.split("/")[-2:]) for path in listed.split("\n") if path]
+
+
 def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the subfolders that Spark has marked as successfully written."""
-    files, markers = locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in files.globStatus(markers) or []]
+    return [folder for folder, _ in entries(spark, parent, "_SUCCESS")]

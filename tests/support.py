@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import inspect
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from importlib import import_module
 from pathlib import Path
 from types import ModuleType
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -113,6 +115,22 @@ def queries_with_sql(module: ModuleType) -> dict[str, tuple[Callable, str]]:
     }
 
 
+@contextmanager
+def stage_metrics(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """Gives a list that afterwards holds one of Spark's metrics for each stage of the block."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    counts.extend(getattr(status.lastStageAttempt(stage), metric)() for stage in stages)
+
+
 def plan_of(table: DataFrame) -> str:
     """The text of the table's physical plan."""
     return table._jdf.queryExecution().executedPlan().toString()

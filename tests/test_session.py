@@ -1,10 +1,11 @@
 """Where intermediate tables go, and how concurrent actions fail."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from overstrata.session import CHECKPOINT_DIR, run_together, scratch_folder, stage
+from overstrata.session import CHECKPOINT_DIR, run_together, scratch_folder, stage, temporary_stages
 
 
 def cluster_session(settings):
@@ -29,6 +30,15 @@ def test_a_staged_table_is_computed_once(spark):
     assert sorted(staged.collect()) == sorted(staged.select("seen").collect())
 
 
+def test_a_block_removes_the_tables_staged_in_it_and_no_others(spark):
+    tables = [stage(spark.range(1), "before")]
+    with temporary_stages(spark):
+        tables.append(stage(spark.range(1), "kept", keep=True))
+        run_together(spark, [lambda: tables.append(stage(spark.range(1), "temporary"))])
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    assert [file.exists() for file in files] == [True, True, False]
+
+
 def test_a_failing_action_is_raised_after_the_others_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
