@@ -18,15 +18,17 @@ from overstrata.analyses.features import NET_ITEMS, RiskLimits
 from overstrata.analyses.reports import ELIGIBLE_STATUSES
 from overstrata.cohorts import ANY_CODES, Cohort
 from overstrata.functions.numeric import ratio
-from overstrata.functions.sql import literal, named, one_of
+from overstrata.functions.sql import literal, one_of
 from overstrata.functions.text import parse_opt_in
 from overstrata.operators.aggregation import aggregate
-from overstrata.session import run_together, stage
+from overstrata.operators.ranking import with_preceding
+from overstrata.session import run_together, stage, temporary_stages
 from overstrata.sinks.store import ReportStore
 
 MODEL = "model"
 HOLDOUT_QUALITY = "holdout_quality"
 
+_MAX_ITERATIONS = 500
 _FOLDS = 1000
 # All rows of an account share a fold, so a repeated row cannot leak from training into the holdout.
 _FOLD = f"pmod(xxhash64(client_id, acct_no, IF(acct_no IS NULL, row_id, NULL)), {_FOLDS})"
@@ -52,9 +54,9 @@ class Target:
     def features(self) -> list[str]:
         """The SQL for the model's inputs, none of them ever null.
 
-        Amounts have long tails, so they enter as logarithms, with flags for what those hide.
+        Amounts have long tails, so they enter as signed logarithms, with flags for what those hide.
         """
-        logs = [f"log1p(greatest({amount}, 0))" for amount in self.amounts]
+        logs = [f"coalesce(signum({a}) * log1p(abs(double({a}))), 0)" for a in self.amounts]
         flags = [f"{amount} {test}" for amount in self.amounts for test in ("<= 0", "IS NULL")]
         return logs + [f"IF({flag}, 1D, 0D)" for flag in (*flags, *self.traits)]
 
@@ -80,12 +82,18 @@ OPT_IN = Target(
 
 
 def train_and_score(
-    accounts: DataFrame, target: Target, output: str, holdout_share: float = 0.2
+    accounts: DataFrame,
+    target: Target,
+    output: str,
+    holdout_share: float = 0.2,
+    max_training_rows: int = 5_000_000,
 ) -> DataFrame:
     """Learn one model over all clients, and return the cohort's rows scored by it.
 
     The rows gain ``label``, ``is_holdout`` and ``probability``. Under ``output`` go the ``model``,
-    for ``score``, and its ``holdout_quality``.
+    for ``score``, and its ``holdout_quality``. If more than ``max_training_rows`` labelled rows are
+    left for training, about that many are drawn from them by a hash of ``row_id``. All rows are
+    scored, and the whole holdout is measured. A fit that does not converge raises an error.
     """
     spark = accounts.sparkSession
     rows = accounts.where(target.cohort.condition).selectExpr("*", f"{target.label} AS label")
@@ -95,7 +103,9 @@ def train_and_score(
     # With one outcome or none there is nothing to tell apart, and the base rate is the model.
     formula = literal(base_rate)
     if 0 < positives < trained_on:
-        formula = _fit(rows.where("label IS NOT NULL AND NOT is_holdout"), target)
+        drawn = f"pmod(xxhash64(row_id), {trained_on}) < {max_training_rows}"
+        with temporary_stages(spark):
+            formula = _fit(rows.where(f"label IS NOT NULL AND NOT is_holdout AND {drawn}"), target)
     model = SQLTransformer(statement=f"SELECT *, {formula} AS probability FROM __THIS__")
 
     scored = model.transform(rows)
@@ -119,12 +129,11 @@ def score(accounts: DataFrame, output: str) -> DataFrame:
 def holdout_quality(scored: DataFrame, base_rate: float) -> DataFrame:
     """One row: the holdout's size, its ROC AUC, and its log loss beside that of the base rate.
 
-    The AUC counts probabilities that agree to four decimals as tied, so the ranking is done on at
-    most 10,001 rows.
+    The AUC is exact: only equal probabilities count as tied.
     """
     levels = aggregate(
-        scored.where("is_holdout").selectExpr("*", "rint(probability * 1e4) AS level"),
-        ["level"],
+        scored.where("is_holdout"),
+        ["probability"],
         {
             "positives": "count_if(label)",
             "negatives": "count_if(NOT label)",
@@ -132,11 +141,12 @@ def holdout_quality(scored: DataFrame, base_rate: float) -> DataFrame:
             "base_loss": f"sum({_log_loss(literal(base_rate))})",
         },
     )
-    outranked = "sum(negatives) OVER (ORDER BY level) - negatives / 2"
+    below = {"below": ("sum", "negatives")}
+    ranked = with_preceding(levels, [], "floor(probability * 1e5)", "probability", below)
     size = "sum(positives + negatives)"
     pairs = "double(sum(positives)) * sum(negatives)"
     return aggregate(
-        levels.selectExpr("*", f"{outranked} AS outranked"),
+        ranked.selectExpr("*", "below + negatives / 2 AS outranked"),
         [],
         {
             "row_count": f"coalesce({size}, 0)",
@@ -190,21 +200,14 @@ def _split(rows: DataFrame, share: float) -> tuple[list[int], int, int]:
 
 
 def _fit(training: DataFrame, target: Target) -> str:
-    """Fit the regression, and return the SQL for its probability.
-
-    Rows whose logarithms agree to the nearest whole number become one weighted example. Every row
-    counts, but the accounts are read once and the optimiser iterates over a small table.
-    """
+    """Fit the regression on the very features that are scored, and return its probability's SQL."""
     features = target.features()
-    grid = {f"x{number}": f"rint({feature})" for number, feature in enumerate(features)}
-    examples = aggregate(
-        training.selectExpr("double(label) AS label", *named(grid)),
-        ["label", *grid],
-        {"weight": "count(*)", "x": f"array({', '.join(grid)})"},
-    )
+    examples = training.selectExpr("double(label) AS label", f"array({', '.join(features)}) AS x")
     # MLlib evaluates its input several times.
-    examples = stage(examples.drop(*grid), "examples")
-    regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=20)
+    examples = stage(examples, "examples")
+    regression = LogisticRegression(regParam=1e-4, tol=1e-5, maxIter=_MAX_ITERATIONS)
     fitted = regression.fit(examples.withColumn("features", array_to_vector("x")))
+    if fitted.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the regression did not converge in {_MAX_ITERATIONS} iterations")
     terms = [f"{literal(float(weight))} * {x}" for weight, x in zip(fitted.coefficients, features)]
     return f"1 / (1 + exp(-({' + '.join([literal(fitted.intercept), *terms])})))"

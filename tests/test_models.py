@@ -88,13 +88,43 @@ def test_a_model_beats_the_base_rate_and_a_rule_of_thumb_on_the_holdout(
 
     reported = pd.read_parquet(tmp_path / "holdout_quality").iloc[0]
     assert reported.row_count == len(holdout)
-    assert (reported.log_loss, reported.roc_auc) == pytest.approx((loss, auc), abs=1e-4)
+    assert (reported.log_loss, reported.roc_auc) == pytest.approx((loss, auc), abs=1e-12)
 
     later_extract = table.where(target.cohort.condition).drop("acct_no", *hidden)
     rescored = propensity.score(later_extract, str(tmp_path))
     assert rows_of(rescored, "row_id", "probability") == rows_of(scored, "row_id", "probability")
 
 
+@pytest.mark.parametrize(
+    ("target", "column", "values", "outcomes"),
+    [
+        (propensity.FREQUENT_USER, "avg_bal", range(649, 249, -1), {"paid_items": (0, 9)}),
+        (propensity.OPT_IN, "swipes", range(12, 32), {"reg_e_flag": "NY"}),
+    ],
+)
+def test_a_model_learns_from_inputs_that_span_a_narrow_range(
+    spark, tmp_path, target, column, values, outcomes
+):
+    random = np.random.default_rng(1)
+    places = random.integers(len(values), size=8000)
+    labels = random.logistic(size=8000) < 12 * (places / len(values) - 0.5)
+    changes = [
+        {column: values[place], **{name: cells[label] for name, cells in outcomes.items()}}
+        for place, label in zip(places, labels.astype(int))
+    ]
+    rows = propensity.train_and_score(accounts(spark, *changes), target, str(tmp_path)).toPandas()
+    holdout = rows[rows.is_holdout]
+    plain_ranking = holdout[column] * values.step
+    assert roc_auc(holdout.label, holdout.probability) > roc_auc(holdout.label, plain_ranking) - 1e-3
+    assert log_loss(holdout.label, holdout.probability) < 0.5 * log_loss(holdout.label, labels.mean())
+
+
+def test_a_fit_that_does_not_converge_is_not_used(spark, odd_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(propensity, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        propensity.train_and_score(read_accounts(spark, odd_dir), propensity.OPT_IN, str(tmp_path))
+
+
 def test_the_holdout_share_survives_a_placeholder_account_number(spark, tmp_path):
     changes = [{"paid_items": n % 9, "acct_no": str(n) if n % 3 else "X"} for n in range(1500)]
     rows = accounts(spark, *changes)
