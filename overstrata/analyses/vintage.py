@@ -20,6 +20,8 @@ from overstrata.operators.declarations import GRAND_TOTAL, Key, Stratification
 from overstrata.operators.measures import Count
 from overstrata.operators.summaries import crosstab
 
+_YEAR_FIGURES = ["accounts", "opt_in_flag", "opt_in_pct"]
+
 
 def opt_in_by_year(
     cohort: Cohort, vintages: Vintages = Vintages(), opt_in_flag: str | None = None
@@ -33,18 +35,36 @@ def vintage_by_flag(
 ) -> Stratification:
     """One row per year and each flag that the client uses, with 0 in the gaps.
 
-    An empty cohort gives no rows. ``flags_as_columns`` turns the result into a cross-tab.
+    An empty cohort gives no rows. ``flags_as_arrays`` turns the result into cross-tabs.
     """
     return _by_year_and_flag(cohort, vintages, opt_in_flag, _one_row_per_year_and_flag)
 
 
+def flags_as_arrays(vintage: DataFrame) -> DataFrame:
+    """The wide form of ``vintage_by_flag`` tables: one row per year, for any number of clients.
+
+    ``flags`` lists the client's own flags in code point order, and ``flag_accounts`` their counts.
+    """
+    first = _leading_columns(vintage)
+    cells = {"cells": "sort_array(collect_list(struct(reg_e_flag, flag_accounts)))"}
+    return aggregate(vintage, first + _YEAR_FIGURES, cells).selectExpr(
+        *map(quoted, first), "cells.reg_e_flag AS flags", "cells.flag_accounts", *_YEAR_FIGURES
+    )
+
+
 def flags_as_columns(vintage: DataFrame, flags: Sequence[str] | None = None) -> DataFrame:
-    """The wide form of a ``vintage_by_flag`` table: one ``flag_...`` column per flag, sorted."""
-    last = ["accounts", "opt_in_flag", "opt_in_pct"]
-    first = [name for name in vintage.columns if name not in ("reg_e_flag", "flag_accounts", *last)]
-    wide = crosstab(vintage, first + last, "reg_e_flag", "flag_accounts", flags, prefix="flag_")
-    counts = wide.columns[len(first + last) :]
-    return wide.selectExpr(*map(quoted, first + counts + last))
+    """One client's ``vintage_by_flag`` table, with a ``flag_...`` column for each of its flags."""
+    if flags is None:
+        flags = vintage.selectExpr("sort_array(collect_set(reg_e_flag))").first()[0]
+    first = _leading_columns(vintage)
+    rows = first + _YEAR_FIGURES
+    wide = crosstab(vintage, rows, "reg_e_flag", "flag_accounts", flags, prefix="flag_")
+    return wide.selectExpr(*map(quoted, first + wide.columns[len(rows) :] + _YEAR_FIGURES))
+
+
+def _leading_columns(vintage: DataFrame) -> list[str]:
+    others = ("reg_e_flag", "flag_accounts", *_YEAR_FIGURES)
+    return [name for name in vintage.columns if name not in others]
 
 
 def _by_year_and_flag(

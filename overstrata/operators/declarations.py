@@ -34,6 +34,7 @@ class Key:
             a group get no table row.
         total_label: The label on the total row. With None it is null and labels keep their type.
         blank_repeats: Show the label only on the first row of its group, as a heading.
+        bounded: Whether there are few groups whatever the data, as there are with bands.
     """
 
     name: str
@@ -43,11 +44,12 @@ class Key:
     null_label: str | None = None
     total_label: str | None = GRAND_TOTAL
     blank_repeats: bool = False
+    bounded: bool = False
 
     @classmethod
     def banded(cls, name: str, column: str, bands: Bands) -> Key:
         """One row per occupied band of a numeric column."""
-        return cls(name, column, group=bands.number, label=bands.label_of)
+        return cls(name, column, group=bands.number, label=bands.label_of, bounded=True)
 
     def value(self, group: str, scope: Sequence[str]) -> str:
         """What a table row shows, from its group, ``row_no`` and ``is_total``."""

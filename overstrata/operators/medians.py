@@ -1,87 +1,113 @@
 """Exact medians of groups of any size.
 
 Spark's ``median`` keeps all distinct values of a group in the memory of one task. Here the middle
-is narrowed down instead, in at most two scans that both combine rows before they shuffle:
+is narrowed down instead, by scans that all combine rows before they shuffle:
 
 1. Count each group's values in buckets of geometrically growing width. Running totals over those
    counts tell which buckets hold the middle ranks. A bucket with one distinct value is the answer,
    as it always is for small whole numbers.
-2. Count the distinct values of any other such buckets, and read the middle off the running total.
-
-A bucket spans 0.4% of its values' magnitude, so one around $10,000 holds at most 4,000 different
-amounts, whether the group has a thousand rows or a trillion.
+2. While such a bucket has more values than one task should sort, cut the span from its least to its
+   greatest into equal parts, and keep the parts that hold the middle ranks.
+3. Count the distinct values of what is still open, and read the middle off the running total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from overstrata.functions.sql import column_list, over
+from overstrata.functions.sql import column_list, over, quoted
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
 from overstrata.session import stage
 
 # Visibly never null, so that Spark does not work it out a second time for a null check.
 _BUCKET = "coalesce(floor(signum(_value) * log1p(abs(_value)) * 256), 0)"
+_PART = "floor((_value - _least) / (_greatest - _least) * 4096)"
 _SERIES = ["_group", "_column"]
+_CONTENTS = {"_count": "count(*)", "_least": "min(_value)", "_greatest": "max(_value)"}
 # Of n values the middle ranks are (n + 1) div 2 and n div 2 + 1, the same one when n is odd.
-_HOLDS_MIDDLE = "_through >= (_size + 1) DIV 2 AND _through - _count <= _size DIV 2"
+_HOLDS_MIDDLE = "_before + _count >= (_size + 1) DIV 2 AND _before <= _size DIV 2"
+
+Cells = tuple[Sequence[str], Callable[[DataFrame], DataFrame]]
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+def exact_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, str],
+    cells: Cells | None = None,
+    *,
+    sorted_at_once: int = 100_000,
+) -> DataFrame:
     """The median of each named SQL expression per key, with the middle two averaged.
 
     Null values are skipped and null keys form groups. A group with no values at all has no row.
-    The first scan runs when this function is called.
+    All scans but the last run when this function is called.
+
+    If a row counts in several groups, ``cells`` gives the columns that decide which, and a function
+    that repeats a row once per group and adds the keys. The first scan is then counted per cell,
+    and only those counts are repeated.
     """
-    buckets = stage(_middle_buckets(_points(rows, keys, values.values())), "median-buckets")
-    middles = buckets.where("_least = _greatest").selectExpr(*_SERIES, "_least AS _value")
-    mixed = buckets.where("_least < _greatest").drop("_least", "_greatest")
-    if open_columns := mixed.selectExpr("collect_set(_column)").first()[0]:
-        still_open = (v if n in open_columns else "NULL" for n, v in enumerate(values.values()))
-        candidates = join_lookup(_points(rows, keys, still_open), mixed, [*_SERIES, "_bucket"])
-        middles = middles.union(_middle_values(candidates))
-    medians = {name: f"avg(_value) FILTER (WHERE _column = {n})" for n, name in enumerate(values)}
-    return aggregate(middles, ["_group"], medians).selectExpr("_group.*", "* EXCEPT (_group)")
-
-
-def _points(rows: DataFrame, keys: Sequence[str], values: Iterable[str]) -> DataFrame:
-    """Every non-null value with its group, the number of its column and its bucket."""
+    cell, to_groups = cells or (keys, lambda table: table)
+
+    def grouped(table: DataFrame) -> DataFrame:
+        return to_groups(table).selectExpr("*", f"struct({column_list(keys)}) AS _group")
+
+    points = _points(rows, cell, values.values())
+    histogram = aggregate(points, [*cell, "_column", "_bucket"], _CONTENTS)
+    spans = stage(_middle_buckets(grouped(histogram)), "median-spans")
+    while True:
+        unsettled = spans.where("_least < _greatest")
+        columns, largest = unsettled.selectExpr("collect_set(_column)", "max(_count)").first()
+        if not columns:
+            break
+        still_open = (v if n in columns else "NULL" for n, v in enumerate(values.values()))
+        points = grouped(_points(rows, cell, still_open))
+        candidates = join_lookup(points, unsettled, [*_SERIES, "_bucket"])
+        part = f"IF(_count > {sorted_at_once}, {_PART}, _value)"
+        spans = spans.where("_least = _greatest").unionByName(_middle_parts(candidates, part))
+        if largest <= sorted_at_once:
+            break
+        spans = stage(spans, "median-spans")
+    medians = {name: f"avg(_least) FILTER (WHERE _column = {n})" for n, name in enumerate(values)}
+    return aggregate(spans, ["_group"], medians).selectExpr("_group.*", "* EXCEPT (_group)")
+
+
+def _points(rows: DataFrame, cell: Sequence[str], values: Iterable[str]) -> DataFrame:
+    """Every non-null value with its cell, the number of its column and its bucket."""
     series = ", ".join(f"double({value})" for value in values)
     return (
-        rows.selectExpr(
-            f"struct({column_list(keys)}) AS _group",
-            f"posexplode(array({series})) AS (_column, _value)",
-        )
+        rows.selectExpr(*map(quoted, cell), f"posexplode(array({series})) AS (_column, _value)")
         .where("_value IS NOT NULL")
         .selectExpr("*", f"{_BUCKET} AS _bucket")
     )
 
 
-def _middle_buckets(points: DataFrame) -> DataFrame:
+def _middle_buckets(histogram: DataFrame) -> DataFrame:
     """The one or two buckets per series that hold its middle, and how many values precede each."""
-    contents = {"_count": "count(*)", "_least": "min(_value)", "_greatest": "max(_value)"}
+    merged = {"_count": "sum(_count)", "_least": "min(_least)", "_greatest": "max(_greatest)"}
     return (
-        aggregate(points, [*_SERIES, "_bucket"], contents)
+        aggregate(histogram.repartition(*_SERIES), [*_SERIES, "_bucket"], merged)
         .selectExpr(
             "*",
-            f"sum(_count) {over(_SERIES, '_bucket')} AS _through",
+            f"sum(_count) {over(_SERIES, '_bucket')} - _count AS _before",
             f"sum(_count) {over(_SERIES)} AS _size",
         )
         .where(_HOLDS_MIDDLE)
-        .selectExpr("* EXCEPT (_through, _count)", "_through - _count AS _before")
     )
 
 
-def _middle_values(candidates: DataFrame) -> DataFrame:
-    """The distinct values in those buckets that hold a middle rank."""
-    running = f"sum(_count) {over([*_SERIES, '_bucket'], '_value')}"
-    keys = [*_SERIES, "_bucket", "_size", "_before", "_value"]
+def _middle_parts(candidates: DataFrame, part: str) -> DataFrame:
+    """The parts of the open spans that hold a middle rank, as narrower spans."""
+    span = [*_SERIES, "_bucket", "_size", "_start"]
+    inside = candidates.where("_value BETWEEN _least AND _greatest").selectExpr(
+        *span[:-1], "_before AS _start", f"{part} AS _part", "_value"
+    )
+    before = f"_start + sum(_count) {over(span, '_part')} - _count AS _before"
     return (
-        aggregate(candidates, keys, {"_count": "count(*)"})
-        .selectExpr("*", f"_before + {running} AS _through")
+        aggregate(inside, [*span, "_part"], _CONTENTS)
+        .selectExpr("* EXCEPT (_start, _part)", before)
         .where(_HOLDS_MIDDLE)
-        .selectExpr(*_SERIES, "_value")
     )

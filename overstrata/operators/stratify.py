@@ -5,13 +5,15 @@
 2. Each cell is addressed to its own table row and to the total row. A *roll call* cell for every
    scope sees to it that an empty cohort still has a total row.
 3. The cells of each table row are merged. A window over one table numbers its rows and hands them
-   the totals for their shares.
+   the totals for their shares. Raw codes and limits can give a table any number of rows, so unless
+   the input is small, such tables are sorted and numbered by many tasks instead.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +23,14 @@ from overstrata.operators.declarations import Stratification
 from overstrata.operators.groupings import Groupings
 from overstrata.operators.measures import IN_COHORT, IN_ROW, Measure, Median
 from overstrata.operators.medians import exact_medians
+from overstrata.operators.ranking import numbered_across_tasks
 from overstrata.schema import PER_CLIENT, require_columns
-from overstrata.session import stage
+from overstrata.session import source_bytes, stage
 
 # The tag of a roll call cell, which belongs to no grouping.
 _ROLL_CALL = -1
+# An input of this size cannot give a table more rows than one task sorts in a moment.
+SMALL_INPUT_BYTES = 16 * 1024 * 1024
 
 
 def stratify(
@@ -109,13 +114,18 @@ def _table_rows(
     row = [*table, "is_total", *groupings.keys]
     parts = _addressed(cells, groupings)
     if any(isinstance(measure, Median) for measure in measures):
-        parts = parts.unionByName(_medians(groupings, reports, row), allowMissingColumns=True)
+        medians = _medians(groupings, reports, scope, row)
+        parts = parts.unionByName(medians, allowMissingColumns=True)
+    merged = _combined(measure.merged() for measure in measures)
+    totals = _combined(measure.table_totals() for measure in measures)
+    bounded = all(key.bounded for report in reports for key in report.keys)
+    if not bounded and source_bytes(groupings.accounts) > SMALL_INPUT_BYTES:
+        return numbered_across_tasks(aggregate(parts, row, merged), table, row[len(table) :], totals)
     if scope:
         # One shuffle then serves the merge, the windows and whatever follows per client.
         parts = parts.repartition(quoted(scope[0]))
     order = ", ".join(["is_total", *(f"{key} NULLS LAST" for key in groupings.keys)])
-    totals = _combined(measure.table_totals() for measure in measures)
-    return aggregate(parts, row, _combined(measure.merged() for measure in measures)).selectExpr(
+    return aggregate(parts, row, merged).selectExpr(
         "*",
         f"row_number() {over(table, order)} AS row_no",
         *named({name: f"{total} {over(table)}" for name, total in totals.items()}),
@@ -144,7 +154,10 @@ def _addressed(tagged: DataFrame, groupings: Groupings) -> DataFrame:
 
 
 def _medians(
-    groupings: Groupings, reports: Sequence[Stratification], row: Sequence[str]
+    groupings: Groupings,
+    reports: Sequence[Stratification],
+    scope: Sequence[str],
+    row: Sequence[str],
 ) -> DataFrame:
     """The medians of each table row, from just the groupings that show them."""
     shown_in = defaultdict(set)
@@ -153,11 +166,12 @@ def _medians(
             if isinstance(measure, Median):
                 shown_in[measure.slot, measure.column].add(groupings.tag_of(report))
     values = {
-        slot: f"IF({one_of('_grouping', sorted(tags))}, {quoted(column)}, NULL)"
+        slot: f"IF({one_of('_tag', sorted(tags))}, {quoted(column)}, NULL)"
         for (slot, column), tags in shown_in.items()
     }
     members = groupings.members(sorted(set().union(*shown_in.values())))
-    return exact_medians(_addressed(members, groupings), row, values)
+    cell = [*scope, "_tag", *groupings.keys]
+    return exact_medians(members, row, values, (cell, partial(_addressed, groupings=groupings)))
 
 
 def _table(

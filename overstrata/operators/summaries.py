@@ -12,8 +12,6 @@ from overstrata.functions.sql import literal, one_of, quoted
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.declarations import GRAND_TOTAL
 
-MAX_CROSSTAB_COLUMNS = 1000
-
 
 def detail_rows(summary: DataFrame) -> DataFrame:
     """All rows but the totals, of a summary with an ``is_total`` column."""
@@ -50,16 +48,14 @@ def crosstab(
     rows: Sequence[str],
     column: str,
     count: str,
-    values: Sequence[str] | None = None,
+    values: Sequence[str],
     prefix: str = "",
 ) -> DataFrame:
-    """Spread counts into one column per value of a text column, with 0 in the gaps.
+    """Spread counts into one column per given value of a text column, with 0 in the gaps.
 
-    Without ``values`` the non-null values are looked up first, in code point order. Spark matches
-    names without regard to case, so a name that repeats an earlier one is numbered: ``y (2)``.
+    Spark matches names without regard to case, so a name that repeats an earlier one is numbered:
+    ``y (2)``.
     """
-    if values is None:
-        values = _column_values(cells, column)
     uses = Counter(name.lower() for name in rows)
     counts = {}
     for value in values:
@@ -70,12 +66,3 @@ def crosstab(
         uses[name.lower()] += 1
         counts[name] = total(f"IF({quoted(column)} = {literal(value)}, {quoted(count)}, NULL)")
     return aggregate(cells, rows, counts)
-
-
-def _column_values(cells: DataFrame, column: str) -> list[str]:
-    found = cells.select(quoted(column)).dropna().distinct().take(MAX_CROSSTAB_COLUMNS + 1)
-    if len(found) > MAX_CROSSTAB_COLUMNS:
-        raise ValueError(
-            f"{column} has over {MAX_CROSSTAB_COLUMNS} values: name some, or keep the long form"
-        )
-    return sorted(row[0] for row in found)

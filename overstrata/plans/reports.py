@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from overstrata.analyses import reports, vintage
+from overstrata.analyses import products, reports, vintage
 from overstrata.analyses.own_codes import OWN_CODES, with_own_codes
 from overstrata.cohorts import (
     ANY_CODES,
@@ -19,7 +19,6 @@ from overstrata.cohorts import (
 )
 from overstrata.operators.declarations import Stratification
 from overstrata.operators.stratify import stratify
-from overstrata.session import stage
 from overstrata.sources.tables import read_accounts, read_table
 
 
@@ -183,8 +182,13 @@ def reg_e_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reg_e_vintage_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``reg_e_vintage`` as a cross-tab, with one column per flag that any client uses."""
-    return vintage.flags_as_columns(stage(reg_e_vintage(spark, data_dir), "vintage"))
+    """``reg_e_vintage`` as cross-tabs: a row per year, with each client's own flags as arrays."""
+    return vintage.flags_as_arrays(reg_e_vintage(spark, data_dir))
+
+
+def product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open accounts, frequent users, items and pay ratio by deposit product."""
+    return products.product_summary(read_accounts(spark, data_dir), ANY_CODES.open)
 
 
 def custom_band_stratification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from overstrata.plans.common_sql import (
     DIGIT_OPEN,
     ITEMS,
     LETTER_OPEN,
+    NET_OR_ZERO,
     NSF_BAND,
     NSF_LABELS,
     PAID,
@@ -249,3 +250,14 @@ SELECT client_id, row_no, year_opened, reg_e_flag, coalesce(n, 0) AS flag_accoun
     opt_in_flag, opt_in_pct
 FROM years JOIN (SELECT DISTINCT client_id, reg_e_flag FROM cohort) USING (client_id)
 LEFT JOIN cells USING (client_id, year_opened, reg_e_flag)"""
+
+PRODUCT_SUMMARY = f"""
+SELECT client_id, (row_number() OVER (PARTITION BY client_id
+        ORDER BY code IS NULL, try_cast(code AS DOUBLE), code))::INT AS row_no,
+    coalesce(code, 'Grand Total') AS product_code, * EXCLUDE (client_id, code),
+    if(items > 0, paid / items, NULL) AS pay_ratio
+FROM (
+    SELECT client_id, product_code AS code, count(acct_no) AS accounts,
+        count(*) FILTER ({NET_OR_ZERO} > 6) AS frequent_users, {ITEMS} AS items, {PAID} AS paid
+    FROM deposit_accounts WHERE {ANY_OPEN} AND product_code IS NOT NULL
+    GROUP BY client_id, ROLLUP (product_code))"""

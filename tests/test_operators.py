@@ -11,11 +11,17 @@ from overstrata.functions.formats import Kind
 from overstrata.operators import summaries
 from overstrata.operators.lookup import join_lookup
 from overstrata.operators.medians import exact_medians
-from overstrata.operators.ranking import latest_per_key, numbered, numeric_label_order
-from tests.support import accounts, frame, plan_of, rows_of
+from overstrata.operators.ranking import (
+    latest_per_key,
+    numbered,
+    numeric_label_order,
+    with_preceding,
+)
+from tests.support import accounts, frame, plan_of, rows_of, stage_metrics
 
 
-def test_medians_are_exact(spark):
+@pytest.mark.parametrize("sorted_at_once", [1, 1000])
+def test_medians_are_exact(spark, sorted_at_once):
     random = Random(3)
     groups = {
         None: [None, 1.0, 2.0],
@@ -29,7 +35,8 @@ def test_medians_are_exact(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in values] + [("none", None)]
     table = frame(spark, rows, "key string, x double").repartition(5)
-    found = exact_medians(table, ["key"], {"middle": "x", "of_positive": "IF(x > 0, x, NULL)"})
+    series = {"middle": "x", "of_positive": "IF(x > 0, x, NULL)"}
+    found = exact_medians(table, ["key"], series, sorted_at_once=sorted_at_once)
     expected = {}
     for key, values in groups.items():
         known = [value for value in values if value is not None]
@@ -38,6 +45,13 @@ def test_medians_are_exact(spark):
     assert {row.key: row[1:] for row in found.collect()} == expected
 
 
+def test_a_million_distinct_values_in_one_bucket_are_never_sorted(spark):
+    table = spark.range(1_000_000).selectExpr("'all' AS key", "1000 + id / 1048576 AS x")
+    with stage_metrics(spark, "shuffleWriteRecords") as shuffled:
+        (found,) = exact_medians(table, ["key"], {"middle": "x"}).collect()
+    assert found.middle == 1000 + 499_999.5 / 1048576 and max(shuffled) < 10_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -53,9 +67,10 @@ def test_salting_spreads_a_hot_key(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
     rows = spark.range(6000).selectExpr("id", "id DIV 6000 AS key")
-    joined = join_lookup(rows, frame(spark, [(0,), (1,)], "key long"), ["key"], broadcast_bytes=0)
+    joined = join_lookup(rows, frame(spark, [(0,), (1,)], "key int"), ["key"], broadcast_bytes=0)
     loads = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(load["count"] for load in loads) < 2000
+    sizes = [load["count"] for load in loads]
+    assert sum(sizes) == 6000 and max(sizes) < 2000
 
 
 def test_latest_per_key(spark):
@@ -85,18 +100,21 @@ def test_an_appended_total_sums_only_the_additive_columns(spark):
     ]
 
 
-def test_crosstab_sorts_its_columns_fills_gaps_and_keeps_names_apart(spark):
+def test_crosstab_fills_gaps_and_keeps_names_apart(spark):
     rows = [(1, "y", 2), (1, "Y", 3), (2, "ROW", 4), (2, None, 5)]
     cells = frame(spark, rows, "row int, flag string, n long")
-    wide = summaries.crosstab(cells, ["row"], "flag", "n")
+    wide = summaries.crosstab(cells, ["row"], "flag", "n", ["ROW", "Y", "y"])
     assert wide.columns == ["row", "ROW (2)", "Y", "y (2)"]
     assert rows_of(wide) == [(1, 0, 3, 2), (2, 4, 0, 0)]
 
 
-def test_crosstab_refuses_more_columns_than_a_table_can_have(spark):
-    cells = spark.range(summaries.MAX_CROSSTAB_COLUMNS + 1).selectExpr("string(id) AS flag", "id")
-    with pytest.raises(ValueError, match="long form"):
-        summaries.crosstab(cells, [], "flag", "id")
+def test_totals_run_across_chunks(spark):
+    rows = spark.range(40).selectExpr("id", "id % 2 AS side", "id * 7 % 11 AS x")
+    totals = {"total": ("sum", "x"), "peak": ("max", "x")}
+    found = with_preceding(rows, ["side"], "id DIV 6", "id", totals)
+    earlier = [[m * 7 % 11 for m in range(n % 2, n, 2)] for n in range(40)]
+    expected = [(sum(values), max(values, default=None)) for values in earlier]
+    assert rows_of(found, "total", "peak", order="id") == expected
 
 
 def test_key_metrics_cover_the_columns_that_are_there(spark):

@@ -14,8 +14,9 @@ from overstrata.operators.stratify import stratify, stratify_all
 from overstrata.operators.summaries import detail_rows, total_rows
 from overstrata.plans import reports as report_queries
 from overstrata.schema import ColumnError
+from overstrata.sinks.books import Book
 from overstrata.sources.tables import read_accounts
-from tests.support import accounts, assert_same_rows, rows_of
+from tests.support import accounts, assert_same_rows, plan_of, rows_of
 
 
 def test_the_total_sums_the_shown_rows_but_averages_the_whole_cohort(spark):
@@ -169,11 +170,36 @@ def test_the_opt_in_flag_is_guessed_unless_it_is_named(spark):
 
 
 def test_the_wide_vintage_holds_the_cells_of_the_long_one(spark, data_dir):
-    cells = report_queries.reg_e_vintage(spark, data_dir).collect()
-    flags = sorted({cell.reg_e_flag for cell in cells})
-    counts = {(cell.client_id, cell.row_no, cell.reg_e_flag): cell.flag_accounts for cell in cells}
-    expected = {
-        (*cell[:3], *(counts.get((*cell[:2], flag), 0) for flag in flags), *cell[5:])
-        for cell in cells
-    }
-    assert_same_rows(rows_of(report_queries.reg_e_vintage_wide(spark, data_dir)), expected)
+    wide = report_queries.reg_e_vintage_wide(spark, data_dir).collect()
+    cells = [(*row[:3], *cell, *row[5:]) for row in wide for cell in zip(*row[3:5])]
+    assert all(row.flags == sorted(row.flags) for row in wide)
+    assert_same_rows(cells, rows_of(report_queries.reg_e_vintage(spark, data_dir)))
+
+
+def test_each_clients_cross_tab_has_only_its_own_flags(spark):
+    opened = {"open_date": date(2015, 1, 1)}
+    flags = ({"client_id": f"{n % 200:04}", "reg_e_flag": f"{n:04}", **opened} for n in range(1200))
+    table = stratify(accounts(spark, *flags), vintage.vintage_by_flag(LETTER_CODES.personal))
+    wide = vintage.flags_as_arrays(table).collect()
+    assert len(wide) == 400 and all(row.flag_accounts == [1] * 6 for row in wide)
+    one_client = vintage.flags_as_columns(table.where("client_id = '0007'"))
+    assert one_client.columns[3:-3] == [f"flag_{n:04}" for n in range(7, 1200, 200)]
+    assert rows_of(one_client)[0] == ("0007", 1, "2015", *[1] * 6, 6, "0007", 16.7)
+
+
+def test_a_million_limits_of_one_client_are_numbered_across_tasks(spark):
+    rows = spark.range(3_000_000).selectExpr("'0001' AS client_id", "double(id DIV 3) AS od_limit")
+    count = Count("accounts", "od_limit")
+    limits = Key("od_limit", "od_limit", total_label=None)
+    table = stratify(rows, Stratification(Cohort(), [limits], [count, Share("pct", count)]))
+    assert "Window" not in plan_of(table)
+    exceptions = table.where("NOT (row_no - 1 <=> od_limit AND abs(pct - 1e-4) < 1e-12)")
+    assert rows_of(exceptions) == [("0001", 1_000_001, None, 3_000_000, 100.0)]
+
+
+def test_numbering_across_tasks_gives_the_same_tables(spark, odd_dir, configure, monkeypatch):
+    rows, declared = read_accounts(spark, odd_dir), reports.data_book_tables()
+    by_window = rows_of(Book.of(stratify_all(rows, declared), "client_id").cells())
+    monkeypatch.setattr("overstrata.operators.stratify.SMALL_INPUT_BYTES", 0)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_same_rows(rows_of(Book.of(stratify_all(rows, declared), "client_id").cells()), by_window)
