@@ -6,6 +6,7 @@ what is readable and the cast only converts. Anything unreadable gives null, nev
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from overstrata.functions.sql import literal, one_of
@@ -23,6 +24,9 @@ _TIME_OF_DAY = "(?:[01]?[0-9]|2[0-3]):[0-5][0-9]"
 _ISO_DATE = literal(rf"^ *+{_YEAR}-[0-9]{{2}}-[0-9]{{2}} *+\z")
 _US_DATE = literal(rf"^ *+([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR})(?: {_TIME_OF_DAY})? *+\z")
 
+# What the fields of a datetime pattern may look like. Spark itself takes further digits and signs.
+_DATE_FIELDS = {"yyyy": _YEAR, "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
+
 
 def is_missing(cell: str) -> str:
     """Whether the cell is null, empty or a missing-value marker."""
@@ -58,15 +62,20 @@ def parse_double(cell: str) -> str:
 def parse_long(cell: str) -> str:
     """The cell as a bigint, truncated toward zero.
 
-    Digits are read as written, so long values stay exact. Only exponent notation goes through a
-    double.
+    Digits are read as written, and an exponent only moves the point among them, so the result is
+    exact wherever it fits.
     """
     whole_part = f"regexp_replace({cell}, '([0-9]*+)[.].*', '0$1')"
-    value = f"try_cast({cell} AS DOUBLE)"
+    digits = f"regexp_replace({cell}, '^[ +0.-]++|[.]|[eE].*', '')"
+    decimals = f"length(regexp_extract({cell}, '[.]([0-9]*+)'))"
+    exponent = f"double(regexp_extract({cell}, '[eE](.*)'))"
+    # No bigint has twenty digits, so more need not be written out.
+    whole_digits = f"int(least(greatest(length({digits}) - {decimals} + {exponent}, 0), 20))"
+    shifted = f"IF(startswith(ltrim({cell}), '-'), '-0', '0') || rpad({digits}, {whole_digits}, '0')"
     return (
-        f"CASE WHEN {is_integer(cell)} THEN try_cast({cell} AS BIGINT)"
-        f" WHEN {cell} RLIKE {_FIXED_POINT} THEN try_cast({whole_part} AS BIGINT)"
-        f" WHEN {is_number(cell)} AND abs({value}) < {literal(2.0**63)} THEN bigint({value}) END"
+        f"try_cast(CASE WHEN {is_integer(cell)} THEN {cell}"
+        f" WHEN {cell} RLIKE {_FIXED_POINT} THEN {whole_part}"
+        f" WHEN {is_number(cell)} THEN {shifted} END AS BIGINT)"
     )
 
 
@@ -80,5 +89,15 @@ def parse_date(cell: str, other_formats: Sequence[str] = ()) -> str:
         f" WHEN {cell} RLIKE {_US_DATE} THEN regexp_replace({cell}, {_US_DATE}, '$3-$1-$2')"
         " END AS DATE)"
     )
-    others = [f"try_to_date(trim({cell}), {literal(pattern)})" for pattern in other_formats]
+    others = [parse_date_as(cell, pattern) for pattern in other_formats]
     return f"coalesce({', '.join([usual, *others])})"
+
+
+def parse_date_as(cell: str, pattern: str) -> str:
+    """The real date that the cell writes in one Spark datetime pattern, in any case."""
+    shape = "".join(
+        _DATE_FIELDS.get(part[0], ".*?" if part["open"] else re.escape(part[0]))
+        for part in re.finditer(r"(?P<open>([A-Za-z])\2*|'[^']*'|\[.*\])|.", pattern)
+    )
+    fits = f"{cell} RLIKE {literal(rf'^ *+{shape} *+\z')}"
+    return f"IF({fits}, try_to_date(trim({cell}), {literal(pattern)}), NULL)"

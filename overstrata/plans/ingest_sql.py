@@ -20,8 +20,10 @@ def typed(column: str, cell: str) -> str:
         "string": f"if({cell} IN {MARKERS}, NULL, {cell})",
         "double": f"if(isfinite({number}), {number}, NULL)",
         "bigint": f"""CASE
-            WHEN contains(lower({cell}), 'e') THEN try_cast(trunc({number}) AS BIGINT)
-            WHEN {number} IS NOT NULL THEN try_cast({digits} AS BIGINT) END""",
+            WHEN {number} IS NULL THEN NULL
+            WHEN contains(lower({cell}), 'e')
+                THEN try_cast(trunc(try_cast({cell} AS DECIMAL(38, 19))) AS BIGINT)
+            ELSE try_cast({digits} AS BIGINT) END""",
         "date": f"if(regexp_full_match({cell}, {_DATE}) AND year({day}) > 0, {day}, NULL)",
     }[ACCOUNT_TYPES[column]]
 

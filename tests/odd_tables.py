@@ -45,7 +45,7 @@ _VALUES = {
 }
 _NUMBER_CELLS = (
     "0|1|2|7|13|49|-1| 6 |12.0|2.9|-0.5|.5|750.|+5|1e1|1.5E3|1e-3|1e999|007|1,024|$500|12d|0x1A|inf"
-    "|NaN|NA|| |-|.|e5|１２|3\t7|\t4|x\t2| NA"
+    "|NaN|NA|| |-|.|e5|１２|3\t7|\t4|x\t2| NA|0.99999999999999999e0"
 ).split("|")
 _DATE_CELLS = (
     "2019-03-07| 2009-12-31 |3/7/2026|03/07/2010 9:05|12/31/2025 23:59|2/29/2020|2/29/2023|3/7/19"

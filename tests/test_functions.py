@@ -223,3 +223,26 @@ def test_every_style_shows_every_kind():
 def test_period_labels(spark):
     labels = spark.range(1).selectExpr(*period_labels("DATE '2026-09-04'").values()).first()
     assert list(labels) == ["September 04, 2026", "September 2026", "SEP 2026", "SEP26"]
+
+
+def test_exponents_move_the_point_without_rounding(spark):
+    expected = {
+        "0.99999999999999999999999e0": 0,
+        "9007199254740993e0": 9007199254740993,
+        "9.223372036854775807e18": 2**63 - 1,
+        "9.223372036854775808e18": None,
+        "-9223372036854775808.9E+0": -(2**63),
+        " -00.0120e3 ": -12,
+        "+1500e-2": 15,
+        "5.e1": 50,
+        ".5e-999999999999999999999": 0,
+        "0e999999999999999999999": 0,
+        "1e999999999999999999999": None,
+    }
+    assert_maps(spark, cells.parse_long("x"), "string", expected)
+
+
+def test_a_named_date_format_takes_any_case_but_only_four_digit_years(spark):
+    expected = dict.fromkeys(["March 7, 2019", " MARCH 07, 2019 "], date(2019, 3, 7))
+    expected |= dict.fromkeys(["March 7, 19", "March 7, +12019", "February 30, 2019", "7", None])
+    assert_maps(spark, cells.parse_date_as("x", "MMMM d, yyyy"), "string", expected)
