@@ -11,8 +11,10 @@ from overstrata.functions.cells import is_integer, is_missing, is_number
 from overstrata.functions.numeric import percent, round_even, total
 from overstrata.functions.sql import compiled_apart, literal, named, over, quoted, stacked
 from overstrata.operators.aggregation import aggregate, value_counts
+from overstrata.operators.lookup import join_lookup
 from overstrata.operators.ranking import numbered, top_k
 from overstrata.schema import ACCOUNT_COLUMNS, ACCOUNT_TYPES, PER_CLIENT, renamings
+from overstrata.session import stage
 from overstrata.sources.cleaning import typed_value
 
 _CELL_KINDS = ("missing_cells", "integer_cells", "decimal_cells")
@@ -28,19 +30,32 @@ def cell_profile(cells: DataFrame, columns: Sequence[str], scope: Sequence[str])
 
     A column of integers with a missing cell is a ``double``, as in a spreadsheet or pandas.
     """
-    kinds = {column: compiled_apart(_cell_kind(quoted(column))) for column in columns}
-    counts = {
-        column: f"array({', '.join(f'count_if({quoted(column)} = {kind})' for kind in range(3))})"
-        for column in columns
-    }
+    classified = cells.selectExpr(*map(quoted, scope), *named(cell_kinds(columns)))
+    return cell_types(aggregate(classified, scope, cell_counts(columns)), columns, scope)
+
+
+def cell_kinds(columns: Sequence[str]) -> dict[str, str]:
+    """The first step of ``cell_profile``: working columns that classify each cell."""
+    return {f"{column}_kind": compiled_apart(_cell_kind(quoted(column))) for column in columns}
+
+
+def cell_counts(columns: Sequence[str]) -> dict[str, str]:
+    """Its second step: aggregates over those, which can share a pass with others."""
+    counts = {"row_count": "count(*)"}
+    for name in cell_kinds(columns):
+        by_kind = (f"count_if({quoted(name)} = {kind})" for kind in range(len(_CELL_KINDS)))
+        counts[name] = f"array({', '.join(by_kind)})"
+    return counts
+
+
+def cell_types(counts: DataFrame, columns: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    """Its last step: from one row of those aggregates per scope to one row per column."""
     by_column = [
-        (literal(column), str(position), *(f"{quoted(column)}[{kind}]" for kind in range(3)))
-        for position, column in enumerate(columns, 1)
+        (literal(column), str(position), *(f"{quoted(name)}[{kind}]" for kind in range(3)))
+        for position, (column, name) in enumerate(zip(columns, cell_kinds(columns)), 1)
     ]
-    classified = cells.selectExpr(*map(quoted, scope), *named(kinds))
     return (
-        aggregate(classified, scope, {"row_count": "count(*)", **counts})
-        .selectExpr("*", stacked(by_column, ["column_name", "position", *_CELL_KINDS]))
+        counts.selectExpr("*", stacked(by_column, ["column_name", "position", *_CELL_KINDS]))
         .selectExpr(
             *map(quoted, scope),
             "column_name",
@@ -68,11 +83,20 @@ def _cell_kind(cell: str) -> str:
 def null_profile(accounts: DataFrame, scope: Sequence[str] = PER_CLIENT) -> DataFrame:
     """The account columns that have nulls in each scope, with their count and percentage."""
     columns = [column for column in ACCOUNT_COLUMNS if column in accounts.columns]
-    filled = {column: f"count({column})" for column in columns}
+    return null_counts(aggregate(accounts, scope, filled_counts(columns)), columns, scope)
+
+
+def filled_counts(columns: Sequence[str]) -> dict[str, str]:
+    """The aggregates of ``null_profile``, which can share a pass with others."""
+    return {"row_count": "count(*)", **{column: f"count({column})" for column in columns}}
+
+
+def null_counts(counts: DataFrame, columns: Sequence[str], scope: Sequence[str]) -> DataFrame:
+    """``null_profile`` from one row of its aggregates per scope."""
     nulls = [(literal(column), f"row_count - {column}") for column in columns]
+    by_column = stacked(nulls, ["column_name", "null_count"])
     return (
-        aggregate(accounts, scope, {"row_count": "count(*)", **filled})
-        .selectExpr(*map(quoted, scope), stacked(nulls, ["column_name", "null_count"]), "row_count")
+        counts.selectExpr(*map(quoted, scope), by_column, "row_count")
         .where("null_count > 0")
         .selectExpr("*", f"{round_even(percent('null_count', 'row_count'), 1)} AS null_pct")
     )
@@ -82,17 +106,19 @@ def key_metrics(
     accounts: DataFrame, scope: Sequence[str] = PER_CLIENT, active_status: str = "Open"
 ) -> DataFrame:
     """Rows, rows with items, total spend and active accounts, each if its column is there."""
+    return aggregate(accounts, scope, key_measures(accounts.columns, active_status))
+
+
+def key_measures(columns: Sequence[str], active_status: str = "Open") -> dict[str, str]:
+    """The aggregates of ``key_metrics``, which can share a pass with others."""
+    is_active = f"account_status = {literal(active_status)}"
     metrics = [
         ("accounts_with_items", "total_items", "count_if(total_items > 0)"),
         ("total_spend", "spend", total("spend")),
-        (
-            "active_accounts",
-            "account_status",
-            f"count_if(account_status = {literal(active_status)})",
-        ),
+        ("active_accounts", "account_status", f"count_if({is_active})"),
     ]
-    available = {name: sql for name, column, sql in metrics if column in accounts.columns}
-    return aggregate(accounts, scope, {"row_count": "count(*)", **available})
+    available = {name: sql for name, column, sql in metrics if column in columns}
+    return {"row_count": "count(*)", **available}
 
 
 def code_domains(accounts: DataFrame, scope: Sequence[str] = PER_CLIENT) -> DataFrame:
@@ -152,32 +178,32 @@ def count_reconciliation(accounts: DataFrame, scope: Sequence[str] = PER_CLIENT)
     """Why the counts on the cover (rows), in reports (numbered rows) and in KPIs (numbers) differ.
 
     Also counts the rows whose paid and returned items do not add up to their total, or cannot be
-    checked. An account's rows are compared by a 64-bit hash, so that whole rows are never shuffled.
-    Only rows of one account meet, so the chance of missing a given conflict is 1 in 2**64.
+    checked. Only account numbers are shuffled to find the repeated ones, and only the rows of those
+    are then compared, value by value.
     """
-    compared = [name for name in accounts.columns if name not in (*scope, "row_id", "acct_no")]
-    # The hash passes over nulls, so it is also told where they are.
-    content = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, compared))
+    account = [*scope, "acct_no"]
     adds_up = "(paid_items + returned_items = total_items)"
     per_number = aggregate(
-        accounts.selectExpr("*", f"xxhash64({content}) AS _content"),
-        [*scope, "acct_no"],
+        accounts,
+        account,
         {
             "copies": "count(*)",
-            "differs": "min(_content) != max(_content)",
             "unchecked": f"count_if({adds_up} IS NULL)",
             "mismatched": f"count_if(NOT {adds_up})",
         },
     )
+    per_number = stage(per_number, "account-numbers")
+    repeated = join_lookup(accounts, per_number.where("copies > 1").select(*account), account)
+    conflicts = aggregate(repeated.drop("row_id").distinct(), account, {"versions": "count(*)"})
     return aggregate(
-        per_number,
+        per_number.unionByName(conflicts.drop("acct_no"), allowMissingColumns=True),
         scope,
         {
             "row_count": "sum(copies)",
             "numbered_rows": "sum(IF(acct_no IS NULL, 0, copies))",
             "distinct_accounts": "count(acct_no)",
             "repeated_accounts": "count(acct_no) FILTER (WHERE copies > 1)",
-            "conflicting_accounts": "count(acct_no) FILTER (WHERE differs)",
+            "conflicting_accounts": "count_if(versions > 1)",
             "unchecked_rows": "sum(unchecked)",
             "mismatched_rows": "sum(mismatched)",
         },
