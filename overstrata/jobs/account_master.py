@@ -17,16 +17,19 @@ class AccountMaster:
 
     Which row of an account wins is decided by the rows alone: the latest month, then the latest
     arrival, and the last row of the first extract if there is no refresh. So batches may be cut
-    anywhere, merged in any order and repeated after a stop.
+    anywhere, merged in any order and repeated after a stop. Accounts lie in ``buckets`` partitions
+    by a hash of their key, and a batch disturbs only those that it has accounts in.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         refresh = StructType.fromDDL(SCHEMAS["account_refreshes"])
         stored = StructType([*refresh]).add("row_id", "long")
         precedence = ["as_of", *ARRIVAL_ORDER, "row_id"]
         self._spark = spark
-        self._accounts = UpsertTable(spark, f"{root}/accounts", stored, ACCOUNT, precedence)
-        self._set_aside = UpsertTable(spark, f"{root}/set_aside", refresh, ["refresh_id"])
+        self._accounts = UpsertTable(
+            spark, f"{root}/accounts", stored, ACCOUNT, precedence, buckets=buckets
+        )
+        self._set_aside = UpsertTable(spark, f"{root}/set_aside", refresh, ["refresh_id"], buckets=1)
 
     def load_extract(self, accounts: DataFrame) -> None:
         """Add the numbered accounts of a first extract."""
@@ -57,12 +60,19 @@ class AccountMaster:
             span = (last - first) // batches + 1
             for start in range(first, last + 1, span):
                 bounds = f"timestamp_micros({start}) AND timestamp_micros({start + span - 1})"
-                self.merge(refreshes.where(f"received_at BETWEEN {bounds}"))
+                arrived = refreshes.where(f"received_at BETWEEN {bounds}")
+                self._accounts.upsert(arrived.where(IDENTIFIED))
+            self._set_aside.upsert(refreshes.where(f"NOT ({IDENTIFIED})"))
         self.compact()
 
-    def compact(self) -> None:
-        """Store the master as one row per account, after which reading it is a plain scan."""
+    def compact(self, *, retire: bool = False) -> None:
+        """Rewrite the buckets that batches have touched, after which reading is a plain scan.
+
+        ``retire`` then removes the folders that this object wrote and no read needs any more.
+        """
         self._accounts.compact()
+        if retire:
+            self._accounts.retire()
 
     def read(self) -> DataFrame:
         """Every account with its ``as_of`` and ``refresh_id``, both null if never refreshed."""

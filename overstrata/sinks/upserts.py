@@ -1,39 +1,56 @@
 """A keyed Parquet table that takes upserts in batches.
 
-    <root>/batches/<version>-<attempt>     the rows of one batch, one per key
-    <root>/snapshots/<version>-<attempt>   the whole table as of that version
-
-An upsert writes only its own rows, so it costs the size of the batch and not that of the table.
-A read takes the newest snapshot and the batches after it, and keeps each key's winning row. Every
-write goes to a new folder, which counts only once Spark has marked it as successful, so a stop at
-any point leaves the table as it was.
+    <root>/batches/<version>-<attempt>/_part=<partition>     the rows of one batch, one per key
+    <root>/snapshots/<version>-<attempt>/_part=<partition>   a whole partition as of that version
+
+A key always lies in the same partition. An upsert writes only its own rows, looking up keys opens
+only their partitions, and compaction rewrites only the partitions that have gathered batches. A
+read takes each partition's newest snapshot as it is, and resolves just the keys of later batches.
+Every write goes to a new folder, which counts only once Spark has marked it as successful, so a
+stop at any point leaves the table as it was.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from overstrata.functions.sql import column_list, quoted
 from overstrata.operators.aggregation import aggregate
+from overstrata.operators.lookup import join_lookup
 from overstrata.operators.ranking import latest_per_key
-from overstrata.sinks.folders import completed_folders
+from overstrata.sinks.folders import MARK_SUCCESS, completed_folders, entries, locate
 
 _BATCHES, _SNAPSHOTS = "batches", "snapshots"
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class _Piece(NamedTuple):
+    """One partition of one write. A snapshot sorts after the batch of the same version."""
+
+    version: int
+    kind: str
+    partition: str
+    folder: str
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """One row per key, for one writer at a time.
+    """One row per key, for one writer at a time. No key column may be null.
 
     A key's winner has the greatest ``precedence`` columns, and then the greatest version. If
     precedence alone decides, batches may come in any order and any number of times.
+
+    A partition is one value of the ``split_by`` key columns, such as a month, and one of ``buckets``
+    hash buckets of the others. A new table has by default one bucket per core, and a stored one
+    keeps the number that it began with.
     """
 
     spark: SparkSession
@@ -41,42 +58,41 @@ class UpsertTable:
     schema: StructType
     keys: Sequence[str]
     precedence: Sequence[str] = ()
+    split_by: Sequence[str] = ()
+    buckets: int | None = None
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    @property
+    def version(self) -> int:
+        """The version of the last batch, or -1."""
+        return max((version for version, _ in self._writes(_BATCHES)), default=-1)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add a batch as the next version, or as the given one unless the table has reached it."""
-        latest = self._latest_version()
+        latest = self.version
         version = latest + 1 if version is None else version
         if version > latest:
             batch = rows.to(self.schema).selectExpr("*", f"{version}L AS _version")
-            self._write(_BATCHES, version, self._winners(batch))
-
-    def read(
-        self, through: float = math.inf, key_range: str = "true", matching: DataFrame | None = None
-    ) -> DataFrame:
-        """The table now, or as of a version.
-
-        ``key_range`` is a condition on key columns, which reaches the file scan. ``matching`` has
-        some of the key columns, and limits the result to the keys found in it.
-        """
-        folders = self._live_folders(through)
-        rows = self._scan(folders).where(key_range)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi")
-        return (self._winners(rows) if len(folders) > 1 else rows).to(self.schema)
-
-    def batch(self, version: int) -> DataFrame:
-        """The rows that one version brought, whether or not they won."""
-        return self._scan([self._stored(_BATCHES)[version]]).drop("_version")
-
-    def changes(self, version: int, key_range: str = "true") -> DataFrame:
+            self._write(_BATCHES, version, self._gathered(self._winners(batch)))
+
+    def read(self, through: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
+        """The table now or as of a version, whole or just for the keys that ``matching`` has."""
+        if matching is None:
+            settled, contested = self._resolve(self._live(through).values())
+            return (settled if contested is None else settled.union(contested)).to(self.schema)
+        wanted = aggregate(matching.to(self.schema), self.keys, {})
+        partitions = self._placed(wanted).selectExpr("collect_set(_part)").first()[0]
+        return self._winners(self._history(wanted, partitions, through)).to(self.schema)
+
+    def changes(self, version: int) -> DataFrame:
         """For each key of a batch, its row before (``weight`` -1) and after (``weight`` 1)."""
-        keys = list(self.keys)
-        history = self._scan(self._live_folders(version)).where(key_range)
+        batch = [p for p in self._pieces() if (p.version, p.kind) == (version, _BATCHES)]
+        wanted = self._scan(p.folder for p in batch).selectExpr(*map(quoted, self.keys))
         row, order = column_list(self.schema.names), column_list(self._order)
         winner = f"max_by(struct({row}), struct({order}))"
         states = aggregate(
-            history.join(self.batch(version).select(*keys), keys, "semi"),
-            keys,
+            self._history(wanted, {p.partition for p in batch}, version),
+            self.keys,
             {"_before": f"{winner} FILTER (WHERE _version < {version})", "_after": winner},
         )
         return (
@@ -86,16 +102,27 @@ class UpsertTable:
         )
 
     def compact(self, beyond: int = 1) -> None:
-        """Write a snapshot if a read has to open more than ``beyond`` folders."""
-        folders = self._live_folders()
-        if len(folders) > max(beyond, 1):
-            self._write(_SNAPSHOTS, self._latest_version(), self._winners(self._scan(folders)))
+        """Write a snapshot of each partition for which a read opens over ``beyond`` folders."""
+        crowded = [folders for folders in self._live().values() if len(folders) > max(beyond, 1)]
+        if crowded:
+            settled, contested = self._resolve(crowded)
+            rows = self._placed(settled).union(self._gathered(contested))
+            self._write(_SNAPSHOTS, self.version, rows)
 
     def superseded(self) -> list[str]:
-        """The folders that current reads no longer open. Retiring them is left to their owner."""
-        live = self._live_folders()
-        stored = [*self._stored(_BATCHES).values(), *self._stored(_SNAPSHOTS).values()]
-        return [folder for folder in stored if folder not in live]
+        """The folders that current reads no longer open."""
+        live = {folder for folders in self._live().values() for folder in folders}
+        return [piece.folder for piece in self._pieces() if piece.folder not in live]
+
+    def retire(self) -> None:
+        """Remove the superseded folders that this very object wrote, and with them old versions.
+
+        Those of earlier runs are left to the table's owner. Do not call this while others read.
+        """
+        for folder in self.superseded():
+            if folder.rpartition("/")[0] in self._written:
+                files, location = locate(self.spark, folder)
+                files.delete(location, True)
 
     @property
     def _order(self) -> list[str]:
@@ -104,28 +131,72 @@ class UpsertTable:
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self._order)
 
-    def _stored(self, kind: str) -> dict[int, str]:
-        """The completed folders of one kind, by version."""
-        parent = f"{self.root}/{kind}"
-        names = sorted(completed_folders(self.spark, parent))
-        return {int(name.partition("-")[0]): f"{parent}/{name}" for name in names}
-
-    def _latest_version(self) -> int:
-        return max(self._stored(_BATCHES) | self._stored(_SNAPSHOTS), default=-1)
-
-    def _live_folders(self, through: float = math.inf) -> list[str]:
-        snapshots, batches = self._stored(_SNAPSHOTS), self._stored(_BATCHES)
-        base = max((version for version in snapshots if version <= through), default=-1)
-        later = [folder for version, folder in batches.items() if base < version <= through]
-        return [snapshots[base], *later] if base in snapshots else later
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _resolve(self, partitions: Collection[list[str]]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows whose key no later batch has, and the winners of the other keys, if any."""
+        settled = self._scan(first for first, *later in partitions if not later)
+        deltas = [folder for _, *later in partitions for folder in later]
+        if not deltas:
+            return settled, None
+        newer = self._scan(deltas)
+        bases = join_lookup(
+            self._scan(first for first, *later in partitions if later),
+            aggregate(newer, self.keys, {"_contested": "true"}),
+            self.keys,
+            "left",
+        )
+        untouched = bases.where("_contested IS NULL").drop("_contested")
+        contested = newer.unionByName(bases.where("_contested").drop("_contested"))
+        return settled.unionByName(untouched), self._winners(contested)
+
+    def _history(self, keys: DataFrame, partitions: Iterable[str], through: float) -> DataFrame:
+        """All live rows of some distinct keys, which lie in these partitions."""
+        live = self._live(through)
+        stored = self._scan(folder for name in partitions for folder in live.get(name, []))
+        return join_lookup(stored, keys, self.keys)
+
+    def _writes(self, kind: str) -> list[tuple[int, str]]:
+        names = completed_folders(self.spark, f"{self.root}/{kind}")
+        return [(int(name.partition("-")[0]), name) for name in names]
+
+    def _pieces(self) -> list[_Piece]:
+        pieces = []
+        for kind in (_BATCHES, _SNAPSHOTS):
+            versions = {name: version for version, name in self._writes(kind)}
+            for write, part in entries(self.spark, f"{self.root}/{kind}", "_part=*"):
+                if write in versions:
+                    name, folder = part.removeprefix("_part="), f"{self.root}/{kind}/{write}/{part}"
+                    pieces.append(_Piece(versions[write], kind, unquote(name), folder))
+        return sorted(pieces)
+
+    def _live(self, through: float = math.inf) -> dict[str, list[str]]:
+        """The folders that make up each partition, oldest first."""
+        live = defaultdict(list)
+        for piece in self._pieces():
+            if piece.version <= through:
+                if piece.kind == _SNAPSHOTS:
+                    live[piece.partition].clear()
+                live[piece.partition].append(piece.folder)
+        return live
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField("_version", LongType())])
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
+        if paths := list(folders):
+            return self.spark.read.schema(schema).parquet(*paths)
         nulls = [f"NULL AS {quoted(name)}" for name in schema.names]
         return self.spark.range(0).selectExpr(*nulls).to(schema)
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add each row's partition. Its name ends in the number of buckets, which so is stored."""
+        stored = (int(piece.partition.rpartition("of")[2]) for piece in self._pieces())
+        buckets = next(stored, self.buckets or self.spark.sparkContext.defaultParallelism)
+        hashed = column_list(key for key in self.keys if key not in self.split_by)
+        parts = [*map(quoted, self.split_by), f"pmod(xxhash64({hashed}), {buckets})"]
+        return rows.selectExpr("*", f"concat_ws('_', {', '.join(parts)}) || 'of{buckets}' AS _part")
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return self._placed(rows).hint("rebalance", "_part")
+
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         folder = f"{self.root}/{kind}/{version}-{uuid.uuid4().hex}"
-        rows.write.option(_MARK_SUCCESS, True).parquet(folder)
+        rows.write.option(MARK_SUCCESS, True).parquet(folder, partitionBy="_part")
+        self._written.add(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,12 @@ class ExtractIngest:
     spark: SparkSession
     root: str
     zero_fill: bool = True
+    date_formats: Sequence[str] = ()
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start following the inbox, or resume where the last run stopped."""
-        cleaned = clean_accounts(inbox.read(self.spark, "raw_accounts"), zero_fill=self.zero_fill)
+        cells = inbox.read(self.spark, "raw_accounts")
+        cleaned = clean_accounts(cells, zero_fill=self.zero_fill, date_formats=self.date_formats)
         writer = cleaned.writeStream.format("parquet").option("path", f"{self.root}/accounts")
         return inbox.start(writer, self.root)
 

@@ -2,9 +2,11 @@
 
 A correction may come any time later and must still replace what it corrects, so no watermark
 could ever expire state. What a stream has seen is therefore kept in a Parquet ledger, with the
-row that counts for each account and month, instead of in executor memory. A batch first extends
-the ledger and then rewrites the rows of the view that it affects. Both writes carry the batch's
-number, so a batch that is replayed after a stop adds nothing twice.
+row that counts for each account and month, instead of in executor memory. The ledger is split by
+month and account bucket, and a batch opens only the parts that it has rows for, so its cost does
+not grow with the months gone by. A batch first extends the ledger and then rewrites the rows of the
+view that it affects. Both writes carry the batch's number, so a batch that is replayed after a stop
+adds nothing twice.
 """
 
 from __future__ import annotations
@@ -16,19 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from overstrata.analyses.features import RiskLimits
-from overstrata.analyses.refreshes import (
-    ACCOUNT,
-    ACCOUNT_MONTH,
-    ARRIVAL_ORDER,
-    IDENTIFIED,
-    NSF_BIN,
-    usage_history,
-)
+from overstrata.analyses.features import NET_ITEMS_OR_ZERO, RiskLimits
+from overstrata.analyses.refreshes import ACCOUNT, ACCOUNT_MONTH, ARRIVAL_ORDER, IDENTIFIED, NSF_BIN
 from overstrata.cohorts import ANY_CODES, Cohort
 from overstrata.functions.numeric import Guard, ratio, total
-from overstrata.functions.sql import literal, one_of
 from overstrata.operators.aggregation import aggregate
+from overstrata.session import stage, temporary_stages
 from overstrata.sinks.upserts import UpsertTable
 from overstrata.sources.tables import SCHEMAS
 from overstrata.streaming.files import Inbox
@@ -37,19 +32,23 @@ from overstrata.streaming.files import Inbox
 class RefreshView(ABC):
     """A view under ``root`` that is updated after each batch of refreshes."""
 
-    # The ledger and the view are compacted when a read has to open more folders than this.
+    # A part of the ledger or the view is compacted when a read has to open more folders than this.
     compact_beyond = 24
+    # Whether a running stream removes the folders that it wrote and compaction has superseded.
+    retires_folders = False
 
     def __init__(
-        self, spark: SparkSession, root: str, reads: Sequence[str], schema: str, keys: Sequence[str]
+        self, spark: SparkSession, root: str, reads: Sequence[str], view: UpsertTable
     ) -> None:
         kept = {*ACCOUNT_MONTH, *ARRIVAL_ORDER, *reads}
         refresh = StructType.fromDDL(SCHEMAS["account_refreshes"])
         entry = StructType([column for column in refresh if column.name in kept])
         self._spark = spark
         self._root = root
-        self._ledger = UpsertTable(spark, f"{root}/ledger", entry, ACCOUNT_MONTH, ARRIVAL_ORDER)
-        self._view = UpsertTable(spark, f"{root}/view", StructType.fromDDL(schema), keys)
+        self._ledger = UpsertTable(
+            spark, f"{root}/ledger", entry, ACCOUNT_MONTH, ARRIVAL_ORDER, split_by=["as_of"]
+        )
+        self._view = view
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start following the inbox, or resume where the last run stopped."""
@@ -67,20 +66,13 @@ class RefreshView(ABC):
 
     def _apply(self, entries: DataFrame, batch_id: int) -> None:
         self._ledger.upsert(entries, batch_id)
-        self._view.upsert(self._affected_rows(batch_id), batch_id)
-        self._ledger.compact(self.compact_beyond)
-        self._view.compact(self.compact_beyond)
-
-    def _reach(self, batch_id: int) -> tuple[str, str]:
-        """Conditions for a batch's clients and for its months, so that no others are read.
-
-        Client ids have four digits, so the list of them is short.
-        """
-        batch = self._ledger.batch(batch_id)
-        ids, first, last = batch.selectExpr(
-            "collect_set(client_id)", "min(as_of)", "max(as_of)"
-        ).first()
-        return one_of("client_id", ids), f"as_of BETWEEN {literal(first)} AND {literal(last)}"
+        if self._view.version < batch_id:
+            with temporary_stages(self._spark):
+                self._view.upsert(self._affected_rows(batch_id), batch_id)
+        for table in (self._ledger, self._view):
+            table.compact(self.compact_beyond)
+            if self.retires_folders:
+                table.retire()
 
 
 class MonthlyStratification(RefreshView):
@@ -91,7 +83,9 @@ class MonthlyStratification(RefreshView):
 
     def __init__(self, spark: SparkSession, root: str, cohort: Cohort = ANY_CODES.personal) -> None:
         reads = [*cohort.columns, "total_items", "paid_items"]
-        super().__init__(spark, root, reads, self._SCHEMA, self._KEYS)
+        schema = StructType.fromDDL(self._SCHEMA)
+        view = UpsertTable(spark, f"{root}/view", schema, self._KEYS, split_by=["as_of"], buckets=1)
+        super().__init__(spark, root, reads, view)
         self._cohort = cohort
 
     def read(self) -> DataFrame:
@@ -100,9 +94,8 @@ class MonthlyStratification(RefreshView):
 
     def _affected_rows(self, batch_id: int) -> DataFrame:
         """Withdraw what each replaced row contributed, and add what its successor does."""
-        reach = " AND ".join(self._reach(batch_id))
-        differences = (
-            self._ledger.changes(batch_id, reach)
+        contributions = (
+            self._ledger.changes(batch_id)
             .where(self._cohort.condition)
             .selectExpr(
                 "client_id",
@@ -111,46 +104,57 @@ class MonthlyStratification(RefreshView):
                 "weight AS accounts",
                 "weight * total_items AS items",
                 "weight * paid_items AS paid",
-                "true AS affected",
             )
             .where("nsf_bin IS NOT NULL")
         )
-        before = self._view.read(batch_id - 1, reach)
         sums = {name: total(name) for name in ("accounts", "items", "paid")}
-        return aggregate(
-            differences.unionByName(before, allowMissingColumns=True),
-            self._KEYS,
-            {**sums, "affected": "bool_or(affected)"},
-        ).where("affected")
+        differences = stage(aggregate(contributions, self._KEYS, sums), "differences")
+        before = self._view.read(batch_id - 1, matching=differences)
+        return aggregate(differences.unionByName(before), self._KEYS, sums)
 
 
 class Watchlist(RefreshView):
-    """The accounts that were frequent overdraft users in at least one month."""
+    """The accounts that were frequent overdraft users in at least one month.
 
-    _SCHEMA = (
-        "client_id string, acct_no string, first_flagged date, last_flagged date,"
-        " months_flagged long, peak_net_items long, still_flagged boolean"
-    )
-    _LISTED = "months_flagged > 0"
+    Every account has one stored row, with its latest month and the net items of its flagged months.
+    A batch updates that row without looking at the ledger's other months.
+    """
+
+    _SCHEMA = "client_id string, acct_no string, latest_month date, flagged map<date, long>"
 
     def __init__(self, spark: SparkSession, root: str, limits: RiskLimits = RiskLimits()) -> None:
-        super().__init__(spark, root, ["paid_items", "returned_items"], self._SCHEMA, ACCOUNT)
+        view = UpsertTable(spark, f"{root}/view", StructType.fromDDL(self._SCHEMA), ACCOUNT)
+        super().__init__(spark, root, ["paid_items", "returned_items"], view)
         self._limits = limits
 
     def read(self) -> DataFrame:
-        return self._view.read().where(self._LISTED)
+        listed = self._view.read().where("size(flagged) > 0")
+        return listed.selectExpr(
+            *ACCOUNT,
+            "array_min(map_keys(flagged)) AS first_flagged",
+            "array_max(map_keys(flagged)) AS last_flagged",
+            "bigint(size(flagged)) AS months_flagged",
+            "array_max(map_values(flagged)) AS peak_net_items",
+            "map_contains_key(flagged, latest_month) AS still_flagged",
+        )
 
     def _affected_rows(self, batch_id: int) -> DataFrame:
-        """Go over the months of the batch's accounts that it flags or that are already listed.
+        """Put what now counts for the batch's months in place of what the accounts had for them.
 
-        An account whose flagged months were all corrected away gets a row with none, which takes
-        it off the list.
+        An account whose flagged months were all corrected away is left with none, which takes it
+        off the list.
         """
-        clients, _ = self._reach(batch_id)
-        affected = (
-            self._ledger.batch(batch_id)
-            .join(self._view.read(batch_id - 1, clients), list(ACCOUNT), "left")
-            .where(f"{self._LISTED} OR {self._limits.frequent_user}")
-            .selectExpr(*ACCOUNT)
+        flag = f"IF({self._limits.frequent_user}, struct(as_of, {NET_ITEMS_OR_ZERO}), NULL)"
+        restated = aggregate(
+            self._ledger.changes(batch_id).where("weight = 1"),
+            ACCOUNT,
+            {"months": "collect_list(as_of)", "now_flagged": f"collect_list({flag})"},
+        )
+        restated = stage(restated, "restated")
+        before = self._view.read(batch_id - 1, matching=restated)
+        kept = "coalesce(map_filter(flagged, (day, net) -> NOT array_contains(months, day)), map())"
+        return restated.join(before, list(ACCOUNT), "left").selectExpr(
+            *ACCOUNT,
+            "greatest(latest_month, array_max(months)) AS latest_month",
+            f"map_concat({kept}, map_from_entries(now_flagged)) AS flagged",
         )
-        return usage_history(self._ledger.read(batch_id, clients, affected), self._limits)

@@ -1,5 +1,6 @@
 """Streams, fed file by file and stopped in between."""
 
+from collections import defaultdict
 from datetime import date
 from uuid import uuid4
 
@@ -104,9 +105,15 @@ def test_batches_and_compactions_end_in_the_batch_answer(spark, odd_dir, inbox,
     for start in reversed(range(0, len(arrivals), 170)):
         land(inbox, arrivals[start : start + 170])
     view = Watchlist(spark, root)
-    view.compact_beyond = 2
+    view.compact_beyond, view.retires_folders = 2, True
     view.start(inbox).awaitTermination()
 
-    table = read_table(spark, odd_dir, "account_refreshes")
-    history = refreshes.usage_history(refreshes.month_ends(table))
-    assert rows_of(view.read()) == rows_of(history.where("months_flagged > 0"))
+    net_items = defaultdict(dict)
+    for row in refreshes.month_ends(read_table(spark, odd_dir, "account_refreshes")).collect():
+        net = (row.paid_items or 0) + (row.returned_items or 0)
+        net_items[row.client_id, row.acct_no][row.as_of] = net
+    assert sorted(rows_of(view.read())) == sorted(
+        (*account, min(months), max(months), len(months), max(nets.values()), max(nets) in months)
+        for account, nets in net_items.items()
+        if (months := [month for month, net in nets.items() if net > 6])
+    )
