@@ -28,16 +28,16 @@ def extract_size(codes: Profile) -> Stratification:
 
 
 def report_manifest(
-    row_counts: DataFrame, report_date: date, bank_profiles: DataFrame | None = None
+    row_counts: DataFrame, report_date: date | str, bank_profiles: DataFrame | None = None
 ) -> DataFrame:
     """Describe each extract, given its ``source_file`` and ``row_count``.
 
-    The date is the client's own in ``bank_profiles`` if it has one, else ``report_date``. It never
-    comes from the clock, so a rerun writes the same cover.
+    The date is the client's own in ``bank_profiles`` if it has one, else ``report_date``, which may
+    also be SQL over ``row_counts``. It never comes from the clock, so a rerun writes the same cover.
     """
     carried = [quoted(name) for name in row_counts.columns if name != "row_count"]
     extracts = row_counts.selectExpr("*", f"{client_of('source_file')} AS client_id")
-    day = literal(report_date)
+    day = report_date if isinstance(report_date, str) else literal(report_date)
     if bank_profiles is not None:
         dates = bank_profiles.selectExpr("client_id", "report_date AS client_date")
         extracts = extracts.join(dates, "client_id", "left")

@@ -75,6 +75,30 @@ TITLES = {
     "reg_e_by_year_opened": "Reg E Opt-In by Year Opened",
 }
 
+# The headings that sheets have in place of those above: in any table, and in tables whose name
+# holds the given text.
+_SHEET_HEADINGS = {
+    "": {
+        "account_type": "Business Flag",
+        "deposit_bin": "Deposit Bin",
+        "nsf_bin": "NSF Bin",
+        "items": "Total OD/NSF Items",
+        "avg_dep_count": "Avg # Dep/Month",
+        "avg_dep_amount": "Avg $$ Dep/Month",
+        "avg_od_limit": "Average of OD Limit",
+        "avg_swipes": "Average of Swipes",
+    },
+    "account_status_summary": {"items": "# of Items"},
+    "account_type_summary": {"items": "# of Items", "paid": "# of Paid Items"},
+    "_deposit_distribution": {
+        "accounts": "Accounts",
+        "avg_dep_count": "Avg # Deposits",
+        "avg_dep_amount": "Avg $$ Deposits",
+    },
+    "_nsf_": {"pct_items": "% of Items Presented"},
+    "_od_status": {"pct_items": "% of Items Presented"},
+}
+
 _IDENTIFIERS = ("row_no", "row_id", "file_id", "position")
 
 
@@ -83,6 +107,12 @@ def heading(column: str) -> str:
     return COLUMNS.get(column, Display(column)).heading
 
 
+def sheet_headings(table: str) -> dict[str, str]:
+    """The headings that differ from the usual ones when the named table is delivered as a sheet."""
+    applying = (headings for part, headings in _SHEET_HEADINGS.items() if part in table)
+    return {column: text for headings in applying for column, text in headings.items()}
+
+
 def display_text(column: StructField, value: str, style: str, kind: Kind | None = None) -> str:
     """SQL for a numeric column's value as text. Without a known kind, its type decides."""
     by_type = Kind.COUNT if isinstance(column.dataType, IntegralType) else Kind.OTHER
@@ -102,10 +132,19 @@ def format_columns(
     return table.selectExpr(*named(texts))
 
 
-def present(table: DataFrame, style: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """The chosen columns, in that order, as display text under their headings."""
-    shown = format_columns(table, style).selectExpr(*map(quoted, columns or table.columns))
-    return shown.toDF(*map(heading, shown.columns))
+def present(
+    table: DataFrame,
+    style: str | None,
+    columns: Sequence[str] | None = None,
+    headings: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The chosen columns, in that order, under their usual or given headings.
+
+    Figures become display text in the ``style``, or stay numbers without one.
+    """
+    shown = format_columns(table, style) if style else table
+    shown = shown.selectExpr(*map(quoted, columns or table.columns))
+    return shown.toDF(*((headings or {}).get(name, heading(name)) for name in shown.columns))
 
 
 def headline_figures(accounts: DataFrame, scope: Sequence[str] = PER_CLIENT) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -17,12 +17,16 @@ from overstrata.jobs.data_book import export_accounts, export_data_books
 from overstrata.jobs.deck import write_deck_tables
 from overstrata.jobs.master_report import run_master_report
 from overstrata.jobs.overdraft_report import run_overdraft_report
+from overstrata.jobs.report_archive import ReportArchive
 from overstrata.jobs.risk_kpis import run_risk_kpis
+from overstrata.jobs.vintage_report import run_vintage_report
+from overstrata.jobs.workbook import deliver_workbook
 from overstrata.plans import ingest, insights, jobs, kpis, models, portfolio, quality, reports
 from overstrata.session import build_session
-from overstrata.sinks.books import Book
+from overstrata.sinks.books import Book, revise
 from overstrata.sinks.store import FORMATS, ReportStore
-from overstrata.sources.csv_files import read_standard_extracts
+from overstrata.sources.date_formats import DATE_FORMATS
+from overstrata.sources.tables import read_aliases, read_table
 from overstrata.streaming.files import Inbox
 from overstrata.streaming.ingest import ExtractIngest
 from overstrata.streaming.refresh_views import MonthlyStratification, Watchlist
@@ -32,11 +36,7 @@ _CODE_SETS = {
     "digit": cohorts.DIGIT_CODES,
     "any": cohorts.ANY_CODES,
 }
-_STREAMS = {
-    "ingest": ExtractIngest,
-    "stratification": MonthlyStratification,
-    "watchlist": Watchlist,
-}
+_VIEWS = {"stratification": MonthlyStratification, "watchlist": Watchlist}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,23 +59,49 @@ def _overdraft_report(spark: SparkSession, args: Namespace) -> None:
     """Write fifteen tables and a cover for each CSV extract with the standard headers."""
     run_overdraft_report(
         spark,
-        read_standard_extracts(spark, args.input, multiline=args.multiline),
+        args.input,
         args.output,
         args.report_date,
         bank_profiles=spark.read.parquet(args.bank_profiles) if args.bank_profiles else None,
         codes=_CODE_SETS[args.codes],
+        **_reading(args),
     )
 
 
 def _master_report(spark: SparkSession, args: Namespace) -> None:
     """Check CSV files with a bank's own headers, and write nine tables and a cover for each."""
     codes = _CODE_SETS[args.codes]
-    run_master_report(spark, args.input, args.output, args.report_date, codes=codes)
+    run_master_report(
+        spark, args.input, args.output, args.report_date, codes=codes, **_reading(args)
+    )
 
 
 def _risk_kpis(spark: SparkSession, args: Namespace) -> None:
     """Write account features, KPIs and risk flag counts for each CSV file."""
-    run_risk_kpis(spark, args.input, args.output)
+    run_risk_kpis(spark, args.input, args.output, **_reading(args))
+
+
+def _vintage_report(spark: SparkSession, args: Namespace) -> None:
+    """Find the date format of each standard CSV extract, and write its table by year opened."""
+    formats, codes = args.date_format or DATE_FORMATS, _CODE_SETS[args.codes]
+    run_vintage_report(spark, args.input, args.output, formats, codes=codes)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Add the new files of a stored delivery to an archive of one report per client and month."""
+    archive = ReportArchive(spark, args.output, codes=_CODE_SETS[args.codes])
+    files, lines = (read_table(spark, args.input, f"extract_{part}") for part in ("files", "lines"))
+    archive.add(files, lines, read_aliases(spark, args.input))
+
+
+def _revise(spark: SparkSession, args: Namespace) -> None:
+    """Put a Parquet table into a stored report, in place of the dataset of that name if any."""
+    revise(ReportStore(spark, args.output), args.name, spark.read.parquet(args.input))
+
+
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Write the tables of a stored report as CSV sheets with readable headings."""
+    deliver_workbook(ReportStore(spark, args.input), args.output, only=args.only, style=args.style)
 
 
 def _data_book(spark: SparkSession, args: Namespace) -> None:
@@ -99,13 +125,12 @@ def _export_accounts(spark: SparkSession, args: Namespace) -> None:
 
 def _export_tables(spark: SparkSession, args: Namespace) -> None:
     """Write each dataset in the books of a stored report as a folder of its own."""
-    book = Book.read(ReportStore(spark, args.input))
-    ReportStore(spark, args.output, args.format).write_summaries(book.datasets(), book.owner)
+    Book.read(ReportStore(spark, args.input)).export(ReportStore(spark, args.output, args.format))
 
 
 def _update_master(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet table of refreshes, or a first extract, into the account master."""
-    master, rows = AccountMaster(spark, args.output), spark.read.parquet(args.input)
+    master, rows = AccountMaster(spark, args.output, args.buckets), spark.read.parquet(args.input)
     if args.first_extract:
         master.load_extract(rows)
     else:
@@ -117,7 +142,12 @@ def _update_master(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table up to date from a folder in which Parquet files land."""
     inbox = Inbox(args.input, interval=args.interval)
-    _STREAMS[args.table](spark, args.output).start(inbox).awaitTermination()
+    if args.table == "ingest":
+        table = ExtractIngest(spark, args.output, date_formats=args.date_format)
+    else:
+        table = _VIEWS[args.table](spark, args.output)
+        table.retires_folders = args.retire
+    table.start(inbox).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +156,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     ReportStore(spark, args.output, args.format).write(args.name, result)
 
 
+def _reading(args: Namespace) -> dict[str, object]:
+    return {"multiline": args.multiline, "date_formats": args.date_format}
+
+
+def _add_reading_options(options: ArgumentParser, *, multiline: bool) -> None:
+    breaks = "whether quoted cells may hold line breaks"
+    options.add_argument("--multiline", action=BooleanOptionalAction, default=multiline, help=breaks)
+    _add_date_formats(options, "a further pattern for opening dates, such as dd-MMM-yyyy")
+
+
+def _add_date_formats(options: ArgumentParser, meaning: str) -> None:
+    options.add_argument("--date-format", action="append", default=[], help=f"{meaning}; repeatable")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="overstrata", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -141,13 +185,27 @@ def _parser() -> ArgumentParser:
     options.add_argument("--report-date", type=date.fromisoformat, required=True)
     options.add_argument("--bank-profiles", help="a Parquet table with each client's report date")
     options.add_argument("--codes", choices=_CODE_SETS, default="letter")
-    options.add_argument("--multiline", action="store_true", help="allow line breaks in quotes")
+    _add_reading_options(options, multiline=True)
 
     options = command("master-report", _master_report)
     options.add_argument("--report-date", type=date.fromisoformat, required=True)
     options.add_argument("--codes", choices=_CODE_SETS, default="digit")
+    _add_reading_options(options, multiline=False)
+
+    _add_reading_options(command("risk-kpis", _risk_kpis), multiline=False)
+
+    options = command("vintage-report", _vintage_report)
+    options.add_argument("--codes", choices=_CODE_SETS, default="letter")
+    _add_date_formats(options, "a pattern to try instead of the usual five")
+
+    options = command("archive", _archive)
+    options.add_argument("--codes", choices=_CODE_SETS, default="digit")
+
+    command("revise", _revise).add_argument("--name", required=True, help="the dataset's name")
 
-    command("risk-kpis", _risk_kpis)
+    options = command("deliver", _deliver)
+    options.add_argument("--only", action="append", default=[], help="a dataset; repeatable")
+    options.add_argument("--style", choices=STYLES, help="show figures as text in this style")
 
     options = command("data-book", _data_book)
     options.add_argument("--codes", choices=_CODE_SETS)
@@ -165,10 +223,13 @@ def _parser() -> ArgumentParser:
 
     options = command("update-master", _update_master)
     options.add_argument("--first-extract", action="store_true")
+    options.add_argument("--buckets", type=int, help="the partitions of a new master")
     options.add_argument("--compact", action="store_true", help="then store one row per account")
 
     options = command("stream", _stream)
-    options.add_argument("--table", choices=_STREAMS, required=True)
+    options.add_argument("--table", choices=["ingest", *_VIEWS], required=True)
+    options.add_argument("--retire", action="store_true", help="remove what this run supersedes")
+    _add_date_formats(options, "for ingest, a further pattern for opening dates")
     options.add_argument("--interval", help="keep running and look this often, e.g. '5 minutes'")
 
     options = command("query", _query)

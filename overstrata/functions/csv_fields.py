@@ -13,6 +13,8 @@ _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
 _BARE = '[^",]*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|{_BARE})'
 _RECORD = literal(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+_OPENING = literal(rf'^(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+_CLOSING = literal(rf'^{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
 _FIELD_AND_COMMA = literal(f'"?+((?<="){_INSIDE_QUOTES}|{_BARE})"?+,')
 _BYTE_ORDER_MARK = literal("^\N{BYTE ORDER MARK}")
 _QUOTE = literal('"')
@@ -36,6 +38,21 @@ def split_fields(line: str) -> str:
     )
 
 
+def has_odd_quotes(line: str) -> str:
+    """Whether the line has an odd number of quotes, and so cannot be a whole record."""
+    return f"(octet_length({line}) - octet_length(replace({line}, {_QUOTE}))) % 2 = 1"
+
+
+def opens_quote(line: str) -> str:
+    """Whether the line is the start of a record that breaks off inside a quoted field."""
+    return f"{line} RLIKE {_OPENING}"
+
+
+def closes_quote(line: str) -> str:
+    """Whether the line, read from inside a quoted field, is the end of a record."""
+    return f"{line} RLIKE {_CLOSING}"
+
+
 def unescape(field: str) -> str:
     """The text of one field from ``split_fields``."""
     return f"replace({field}, {_DOUBLED_QUOTE}, {_QUOTE})"

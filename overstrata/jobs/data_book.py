@@ -10,7 +10,7 @@ from overstrata.functions.numeric import total
 from overstrata.functions.sql import array_of, literal
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.stratify import stratify_all
-from overstrata.session import run_together
+from overstrata.session import run_together, temporary_stages
 from overstrata.sinks.books import Book
 from overstrata.sinks.store import ReportStore
 
@@ -43,7 +43,8 @@ def export_data_books(
     def write_rows() -> None:
         store.write_rows(RAW_DATA, accounts, "client_id", keep_others=True)
 
-    run_together(spark, [write_books, write_rows])
+    with temporary_stages(spark):
+        run_together(spark, [write_books, write_rows])
     store.write(INDEX, _index(store.read(RAW_DATA), Book.read(store)))
     return store
 

@@ -10,6 +10,7 @@ from overstrata.analyses import display, reports
 from overstrata.cohorts import LETTER_CODES, Codes
 from overstrata.functions.sql import look_up
 from overstrata.operators.stratify import stratify_all
+from overstrata.session import temporary_stages
 from overstrata.sinks.books import Book
 from overstrata.sinks.store import ReportStore
 
@@ -20,10 +21,11 @@ def write_deck_tables(
     accounts: DataFrame, output: str, *, codes: Codes = LETTER_CODES, style: str = "deck"
 ) -> ReportStore:
     """Write ``deck``: one file per client, with its table cells by slide, row and column."""
-    book = Book.of(stratify_all(accounts, reports.overdraft_tables(codes)), "client_id")
     store = ReportStore(accounts.sparkSession, output)
     order = ["slide_no", "row_no", "column_no"]
-    store.write_summary(DECK, slide_cells(book, style), book.owner, order, keep_others=True)
+    with temporary_stages(store.spark):
+        book = Book.of(stratify_all(accounts, reports.overdraft_tables(codes)), "client_id")
+        store.write_summary(DECK, slide_cells(book, style), book.owner, order, keep_others=True)
     return store
 
 

@@ -2,23 +2,48 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from overstrata.session import run_together
+from overstrata.sinks.books import Book
+from overstrata.sinks.store import ReportStore
 from overstrata.sources.csv_files import read_delivery
 from overstrata.sources.deliveries import Delivery
 from overstrata.sources.headers import header_mapping, rejected_files
 
+INTAKE = "intake"
+QUARANTINE = "quarantine"
+
 
-def open_delivery(spark: SparkSession, files: str | Delivery) -> Delivery:
+def open_delivery(spark: SparkSession, files: str | Delivery, multiline: bool = False) -> Delivery:
     """The files, with their lines parsed just once however many outputs read them."""
-    return read_delivery(spark, files) if isinstance(files, str) else files.staged()
+    if isinstance(files, str):
+        return read_delivery(spark, files, multiline=multiline)
+    return files.staged()
+
 
+def write_intake(store: ReportStore, delivery: Delivery, checks: Mapping[str, DataFrame]) -> None:
+    """Account for every header, file and line that came in, leaving other deliveries' logs alone.
 
-def intake_log(delivery: Delivery) -> dict[str, DataFrame]:
-    """The datasets that account for every header, file and line that came in."""
-    return {
+    Each file gets an ``intake`` book with its ``header_mapping``, its entry in ``rejected_files``
+    and the given checks. Its malformed lines go to ``quarantine``.
+    """
+    logs = {
         "header_mapping": header_mapping(delivery.layouts),
         "rejected_files": rejected_files(delivery.layouts),
-        "validation": delivery.validation(),
-        "quarantine": delivery.quarantine(),
+        **checks,
     }
+    run_together(
+        store.spark,
+        [
+            lambda: Book.of(logs, "file_id").write(store, INTAKE, keep_others=True),
+            lambda: write_quarantine(store, delivery, "file_id"),
+        ],
+    )
+
+
+def write_quarantine(store: ReportStore, delivery: Delivery, owner: str) -> None:
+    """Store the malformed lines of each file, in place of those from an earlier run on it."""
+    store.replace_rows(QUARANTINE, delivery.quarantine(), delivery.layouts.select(owner))

@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from overstrata.analyses import cover, quality, reports
+from overstrata.analyses import cover, reports
+from overstrata.analyses.load_checks import LoadChecks
 from overstrata.cohorts import DIGIT_CODES, Profile
-from overstrata.functions.sql import array_of, literal, stacked
-from overstrata.jobs.intake import intake_log, open_delivery
-from overstrata.operators.aggregation import aggregate
+from overstrata.functions.sql import array_of, literal
+from overstrata.jobs.intake import open_delivery, write_intake
 from overstrata.operators.declarations import Stratification
 from overstrata.operators.measures import Average
 from overstrata.operators.stratify import stratify_all
-from overstrata.schema import ACCOUNT_COLUMNS, PER_FILE, REQUIRED_COLUMNS
-from overstrata.session import run_together
+from overstrata.schema import PER_FILE, REQUIRED_COLUMNS
+from overstrata.session import run_together, temporary_stages
 from overstrata.sinks.books import Book
+from overstrata.sinks.revisions import OMITTED
 from overstrata.sinks.store import ReportStore
 from overstrata.sources.cleaning import clean_accounts
 from overstrata.sources.deliveries import Delivery
-from overstrata.sources.headers import header_mapping
 
 TITLE = "Master Report"
-OMITTED_MEASURES = "omitted_measures"
 
 
 def run_master_report(
@@ -35,80 +33,63 @@ def run_master_report(
     report_date: date,
     *,
     codes: Profile = DIGIT_CODES,
+    multiline: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> ReportStore:
     """Read, check and report on CSV files, given by their path or already parsed.
 
-    Every file with rows gets a book of its ``cover`` and nine datasets. It goes without a dataset
-    that needs a column it lacks, and ``omitted_measures`` lists the means and medians that it
-    cannot give. Beside the books go the intake log and three profiles per file: ``column_types``,
-    ``null_counts`` and ``key_metrics``. Running again replaces each of these.
+    Every file with rows gets a ``master_book``. Every file gets an ``intake`` book, which here also
+    has its ``validation``, ``column_types``, ``null_counts`` and ``key_metrics``. Running again
+    replaces all that is stored for these files, and leaves other files in the folder alone.
     """
-    delivery = open_delivery(spark, files)
-    cells = delivery.cells()
-    accounts = clean_accounts(cells, zero_fill=codes.zero_fill)
-    declared = reports.master_tables(codes)
     store = ReportStore(spark, output)
+    with temporary_stages(spark):
+        delivery = open_delivery(spark, files, multiline)
+        checks = LoadChecks.of(delivery, zero_fill=codes.zero_fill, date_formats=date_formats)
+
+        def write_books() -> None:
+            manifest = cover.report_manifest(checks.sizes(), report_date)
+            book = master_book(delivery, manifest, codes, date_formats)
+            book.replace(store, delivery.layouts.select("file_id"))
+
+        def write_logs() -> None:
+            write_intake(store, delivery, {"validation": checks.validation(), **checks.profiles()})
 
-    def write_books() -> None:
-        sizes = aggregate(cells, ["file_id", "source_file"], {"row_count": "count(*)"})
-        datasets = {cover.COVER: cover.titled(cover.report_manifest(sizes, report_date), TITLE)}
-        for name, table in stratify_all(accounts, declared, PER_FILE).items():
-            datasets[name] = _where_possible(table, declared[name], delivery.layouts)
-        Book.of(datasets, "file_id").write(store)
-
-    logs = {
-        **intake_log(delivery),
-        **_profiles(cells, accounts, delivery.layouts),
-        OMITTED_MEASURES: _omitted_measures(declared, delivery.layouts),
-    }
-    run_together(spark, [write_books, *(partial(store.write, *log) for log in logs.items())])
+        run_together(spark, [write_books, write_logs])
     return store
 
 
-def master_cells(store: ReportStore) -> DataFrame:
-    """The figures of a stored master report in long form, without the omitted measures."""
-    book = Book.read(store)
-    cells = book.cells([name for name in book.names if name != cover.COVER])
-    kept = cells.join(store.read(OMITTED_MEASURES), ["file_id", "dataset", "measure"], "anti")
-    return kept.select(cells.columns)
-
-
-def _profiles(cells: DataFrame, accounts: DataFrame, layouts: DataFrame) -> dict[str, DataFrame]:
-    """The load checks of each file, covering just the columns that it has a header for."""
-    column = ["file_id", "column_name"]
-    bound = header_mapping(layouts).select(*column, "position")
-    types = quality.cell_profile(cells, ACCOUNT_COLUMNS, PER_FILE).drop("position")
-    spend = layouts.selectExpr("file_id", "array_contains(columns, 'spend') AS has_spend")
-    metrics = quality.key_metrics(accounts, PER_FILE).join(spend, "file_id")
-    return {
-        "column_types": bound.join(types, column),
-        "null_counts": quality.null_profile(accounts, PER_FILE).join(bound, column, "semi"),
-        "key_metrics": metrics.selectExpr(
-            "* EXCEPT (total_spend, has_spend)", "IF(has_spend, total_spend, NULL) AS total_spend"
-        ),
-    }
-
-
-def _where_possible(table: DataFrame, report: Stratification, layouts: DataFrame) -> DataFrame:
-    """The table for those files that have every column it cannot do without."""
-    needed = sorted(report.required_columns - set(REQUIRED_COLUMNS))
-    if not needed:
-        return table
-    able = layouts.where(f"size(array_except({array_of(needed)}, columns)) = 0")
-    return table.join(able, "file_id", "semi")
+def master_book(
+    delivery: Delivery,
+    manifest: DataFrame,
+    codes: Profile = DIGIT_CODES,
+    date_formats: Sequence[str] = (),
+) -> Book:
+    """The ``cover`` and nine datasets of each file with rows.
 
+    A file goes without a dataset that needs a column it lacks, and its datasets go without the means
+    and medians of such columns.
+    """
+    accounts = clean_accounts(delivery.cells(), zero_fill=codes.zero_fill, date_formats=date_formats)
+    declared = reports.master_tables(codes)
+    datasets = {cover.COVER: cover.titled(manifest, TITLE)}
+    for name, table in stratify_all(accounts, declared, PER_FILE).items():
+        datasets[name] = _fitted_to_headers(table, declared[name], delivery.layouts)
+    return Book.of(datasets, "file_id")
 
-def _omitted_measures(declared: Mapping[str, Stratification], layouts: DataFrame) -> DataFrame:
-    optional = [
-        map(literal, (name, measure.name, measure.column))
-        for name, report in declared.items()
+
+def _fitted_to_headers(table: DataFrame, report: Stratification, layouts: DataFrame) -> DataFrame:
+    """The table for the files that can give it, with the measures that each of them omits."""
+    needed = sorted(report.required_columns - set(REQUIRED_COLUMNS))
+    if needed:
+        able = layouts.where(f"size(array_except({array_of(needed)}, columns)) = 0")
+        table = table.join(able, "file_id", "semi")
+    absences = [
+        f"IF(array_position(columns, {literal(measure.column)}) = 0, {literal(measure.name)}, NULL)"
         for measure in report.measures
         if isinstance(measure, Average) and measure.optional
     ]
-    measures = stacked(optional, ["dataset", "measure", "absent_column"])
-    return (
-        layouts.where("accepted")
-        .selectExpr("file_id", "columns", measures)
-        .where("array_position(columns, absent_column) = 0")
-        .drop("columns")
-    )
+    if absences:
+        omitted = f"array_compact(array({', '.join(absences)})) AS {OMITTED}"
+        table = table.join(layouts.selectExpr("file_id", omitted), "file_id")
+    return table

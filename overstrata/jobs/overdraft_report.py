@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import ArithmeticException
 from pyspark.sql import DataFrame, SparkSession
 
 from overstrata.analyses import cover, reports
 from overstrata.cohorts import LETTER_CODES, Profile
+from overstrata.functions.sql import column_list, literal
+from overstrata.jobs.intake import QUARANTINE, write_quarantine
+from overstrata.operators.aggregation import aggregate
+from overstrata.operators.declarations import Stratification
+from overstrata.operators.lookup import join_lookup
+from overstrata.operators.measures import Sum
 from overstrata.operators.stratify import stratify_all
 from overstrata.schema import PER_EXTRACT, STANDARD_ALIASES, canonicalize, require_columns
+from overstrata.session import run_together, stage, temporary_stages
 from overstrata.sinks.books import Book
 from overstrata.sinks.store import ReportStore
 from overstrata.sources.cleaning import clean_accounts
 from overstrata.sources.csv_files import read_standard_extracts
+from overstrata.sources.headers import rejected_files
 
 TITLE = "Overdraft Report"
+RUN_LOG = "run_log"
+
+_CONTROL_TOTALS = "control_totals"
+_OVERSIZED = "item counts too large to add up"
 
 
 def run_overdraft_report(
@@ -26,29 +41,106 @@ def run_overdraft_report(
     *,
     bank_profiles: DataFrame | None = None,
     codes: Profile = LETTER_CODES,
+    multiline: bool = True,
+    date_formats: Sequence[str] = (),
 ) -> ReportStore:
     """Clean the extracts and write one book per extract, with its ``cover`` and fifteen datasets.
 
-    The rows are read and cleaned once for all sixteen. Running again replaces the books of these
-    extracts, and leaves those of other extracts in the same folder alone.
+    The rows are cleaned once for all sixteen. Running again replaces what is stored for these
+    extracts, and leaves other extracts in the same folder alone.
+
+    A bad file or record stops no other. Overlong and badly quoted records go to ``quarantine``. A
+    file is rejected if it lacks or doubles a header, or if its item counts overflow, and
+    ``run_log`` has a row for every file, with the reason or with its control totals. For a table of
+    cells, that log has only the rejected extracts.
 
     Args:
         extracts: The path of CSV files with the 16 standard headers, or their text cells with a
-            ``source_file`` column. A missing header raises a ColumnError before any output.
+            ``source_file`` column. A table that lacks a column raises a ColumnError.
         output: The folder for the report.
         report_date: The date on the cover, unless ``bank_profiles`` gives the client another.
         codes: The codes to read as open, personal and business, and the rule for missing numbers.
+        multiline: Whether quoted cells may hold line breaks. Ruling that out saves a pass.
+        date_formats: Further Spark datetime patterns to accept for the opening date.
     """
-    cells = read_standard_extracts(spark, extracts) if isinstance(extracts, str) else extracts
-    cells = canonicalize(cells, STANDARD_ALIASES)
-    require_columns(cells, [*PER_EXTRACT, *STANDARD_ALIASES.values()])
-    accounts = clean_accounts(cells, zero_fill=codes.zero_fill)
-
+    store = ReportStore(spark, output)
     declared = {cover.COVER: cover.extract_size(codes), **reports.overdraft_tables(codes)}
-    datasets = stratify_all(accounts, declared, PER_EXTRACT)
-    manifest = cover.report_manifest(datasets[cover.COVER], report_date, bank_profiles)
-    datasets[cover.COVER] = cover.titled(manifest, TITLE)
 
-    store = ReportStore(spark, output)
-    Book.of(datasets, "source_file").write(store, keep_others=True)
+    def cleaned(cells: DataFrame) -> DataFrame:
+        return clean_accounts(cells, zero_fill=codes.zero_fill, date_formats=date_formats)
+
+    def bound(tables: Mapping[str, DataFrame]) -> Book:
+        manifest = cover.report_manifest(tables[cover.COVER], report_date, bank_profiles)
+        datasets = {name: tables[name] for name in declared}
+        return Book.of(datasets | {cover.COVER: cover.titled(manifest, TITLE)}, "source_file")
+
+    def report_on_cells(cells: DataFrame) -> None:
+        cells = canonicalize(cells, STANDARD_ALIASES)
+        require_columns(cells, [*PER_EXTRACT, *STANDARD_ALIASES.values()])
+        tables, oversized = _tables(cleaned(cells), declared)
+        bound(tables).write(store, keep_others=True)
+        if oversized is not None:
+            log = oversized.selectExpr("source_file", "false AS accepted", "reason")
+            store.write_summary(RUN_LOG, log, "source_file", keep_others=True)
+
+    def report_on_files(path: str) -> None:
+        delivery = read_standard_extracts(spark, path, multiline=multiline)
+        broken = rf"contains(concat_ws('', {column_list(STANDARD_ALIASES.values())}), '\n')"
+        cells = delivery.cells().selectExpr("*", f"bigint({broken}) AS multiline_rows")
+        size = declared[cover.COVER]
+        sums = [*size.measures, *(Sum(name, name) for name in ("multiline_rows", "spend"))]
+        controlled = {**declared, _CONTROL_TOTALS: replace(size, measures=sums)}
+        tables, oversized = _tables(cleaned(cells), controlled)
+
+        files = delivery.layouts.select("source_file")
+        rejected = rejected_files(delivery.layouts).select("source_file", "reason")
+        rejected = rejected if oversized is None else rejected.union(oversized)
+        run_together(
+            spark,
+            [
+                lambda: bound(tables).replace(store, files),
+                lambda: write_quarantine(store, delivery, "source_file"),
+            ],
+        )
+        log = _run_log(store, files.join(rejected, "source_file", "left"), tables[_CONTROL_TOTALS])
+        store.write_summary(RUN_LOG, log, "source_file", keep_others=True)
+
+    with temporary_stages(spark):
+        if isinstance(extracts, str):
+            report_on_files(extracts)
+        else:
+            report_on_cells(extracts)
     return store
+
+
+def _tables(
+    accounts: DataFrame, declared: Mapping[str, Stratification]
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """The tables of the extracts, and those left out because their sums overflow, if there are any.
+
+    They are only looked for once a sum has overflowed, so that the usual run needs no second pass.
+    """
+    try:
+        return stratify_all(accounts, declared, PER_EXTRACT), None
+    except ArithmeticException:
+        magnitude = "greatest(sum(abs(double(total_items))), sum(abs(double(paid_items))))"
+        reason = f"IF({magnitude} >= {literal(2.0**62)}, {literal(_OVERSIZED)}, NULL)"
+        oversized = stage(aggregate(accounts, PER_EXTRACT, {"reason": reason}).dropna(), "oversized")
+        others = join_lookup(accounts, oversized, PER_EXTRACT, "left").where("reason IS NULL")
+        return stratify_all(others, declared, PER_EXTRACT), oversized
+
+
+def _run_log(store: ReportStore, files: DataFrame, control_totals: DataFrame) -> DataFrame:
+    """Each file's verdict and figures. Accounts, items and quarantine are counted as stored."""
+    totals = {name: f"max_by({name}, row_no)" for name in ("accounts", "items")}
+    stored = aggregate(Book.read(store).dataset("account_status_summary"), PER_EXTRACT, totals)
+    set_aside = aggregate(store.read(QUARANTINE), PER_EXTRACT, {"quarantined": "count(*)"})
+    for figures in (control_totals, set_aside, stored):
+        files = files.join(figures, "source_file", "left")
+    names = ("row_count", "multiline_rows", "quarantined", "accounts", "items", "spend")
+    return files.selectExpr(
+        "source_file",
+        "reason IS NULL AS accepted",
+        "reason",
+        *(f"IF(reason IS NULL, coalesce({name}, 0), NULL) AS {name}" for name in names),
+    )

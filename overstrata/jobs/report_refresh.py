@@ -1,7 +1,6 @@
 """Reports that are kept up to date one dataset at a time.
 
-Here each dataset has a folder per client, so that one of them can be replaced on its own. Rows
-carry the ``as_of`` of the refresh they were made from, or null for the first extract.
+Rows carry the ``as_of`` of the refresh they were made from, or null for the first extract.
 """
 
 from __future__ import annotations
@@ -15,17 +14,19 @@ from overstrata.operators.declarations import Stratification
 from overstrata.operators.lookup import join_lookup
 from overstrata.operators.stratify import stratify, stratify_all
 from overstrata.schema import PER_CLIENT
-from overstrata.session import stage
+from overstrata.session import stage, temporary_stages
+from overstrata.sinks.books import Book, revise
 from overstrata.sinks.store import ReportStore
 
 
 def publish(store: ReportStore, accounts: DataFrame, reports: Mapping[str, Stratification]) -> None:
-    """Write the named reports of every client from its first extract."""
-    tables = {
-        name: table.selectExpr("*", "CAST(NULL AS DATE) AS as_of")
-        for name, table in stratify_all(accounts, reports).items()
-    }
-    store.write_summaries(tables, "client_id")
+    """Write a book of the named reports for every client, from its first extract."""
+    with temporary_stages(store.spark):
+        tables = {
+            name: table.selectExpr("*", "CAST(NULL AS DATE) AS as_of")
+            for name, table in stratify_all(accounts, reports).items()
+        }
+        Book.of(tables, "client_id").write(store, keep_others=True)
 
 
 def refresh_dataset(
@@ -33,12 +34,12 @@ def refresh_dataset(
 ) -> None:
     """Rewrite one dataset for the clients that have refreshes, from their latest month alone.
 
-    No other dataset or client is touched. The new rows depend only on the refreshes and replace a
-    client's folder whole, so after a stop at any point, running again gives the same result.
+    The store may hold any books per client, such as data books. No other dataset or client is
+    touched. A rewrite that is stopped changes nothing, and is simply run again.
     """
-    table = stratify(latest_month(refreshes), report, [*PER_CLIENT, "as_of"])
-    dated = table.selectExpr("* EXCEPT (as_of)", "as_of")
-    store.write_summary(name, dated, "client_id", keep_others=True)
+    with temporary_stages(store.spark):
+        table = stratify(latest_month(refreshes), report, [*PER_CLIENT, "as_of"])
+        revise(store, name, table.selectExpr("* EXCEPT (as_of)", "as_of"))
 
 
 def latest_month(refreshes: DataFrame) -> DataFrame:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from overstrata.analyses.features import RiskLimits, with_features
 from overstrata.analyses.kpis import Portfolio
-from overstrata.jobs.intake import intake_log, open_delivery
+from overstrata.jobs.intake import open_delivery, write_intake
 from overstrata.schema import PER_FILE
-from overstrata.session import run_together
+from overstrata.session import run_together, temporary_stages
 from overstrata.sinks.books import Book
 from overstrata.sinks.store import ReportStore
 from overstrata.sources.cleaning import clean_accounts
@@ -20,31 +20,44 @@ FEATURES = "account_features"
 
 
 def run_risk_kpis(
-    spark: SparkSession, files: str | Delivery, output: str, *, limits: RiskLimits = RiskLimits()
+    spark: SparkSession,
+    files: str | Delivery,
+    output: str,
+    *,
+    limits: RiskLimits = RiskLimits(),
+    multiline: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> ReportStore:
     """Write the features of every account row, and a book of seven summaries, for each file.
 
     ``files`` is the path of CSV files or a parsed delivery. A column that a file lacks is all
-    null. Unusable files and lines go to the intake log. Running again replaces each dataset.
+    null. Unusable files and lines go to ``intake`` and ``quarantine``. Running again replaces all
+    that is stored for these files, and leaves other files in the folder alone.
     """
-    delivery = open_delivery(spark, files)
     store = ReportStore(spark, output)
-
-    def write_features_and_books() -> None:
-        features = with_features(clean_accounts(delivery.cells()), limits)
-        store.write_rows(FEATURES, features, "file_id")
-        portfolio = Portfolio.of(store.read(FEATURES), PER_FILE).condensed()
-        summaries = {
-            "portfolio_kpis": portfolio.kpis(),
-            "segment_kpis": portfolio.kpis(by="segment"),
-            "frequency_band_kpis": portfolio.kpis(by="od_frequency_band"),
-            "risk_flag_summary": portfolio.risk_flags(),
-            "od_frequency_distribution": portfolio.frequency_distribution(),
-            "paid_vs_returned": portfolio.paid_vs_returned(),
-            "frequent_user_rate": portfolio.frequent_user_rate(),
-        }
-        Book.of(summaries, "file_id").write(store)
-
-    logs = [partial(store.write, *log) for log in intake_log(delivery).items()]
-    run_together(spark, [write_features_and_books, *logs])
+    with temporary_stages(spark):
+        delivery = open_delivery(spark, files, multiline)
+        owners = delivery.layouts.select("file_id")
+        features = with_features(clean_accounts(delivery.cells(), date_formats=date_formats), limits)
+        run_together(
+            spark,
+            [
+                lambda: store.replace_rows(FEATURES, features, owners),
+                lambda: Book.of(_summaries(features), "file_id").replace(store, owners),
+                lambda: write_intake(store, delivery, {"validation": delivery.validation()}),
+            ],
+        )
     return store
+
+
+def _summaries(features: DataFrame) -> dict[str, DataFrame]:
+    portfolio = Portfolio.of(features, PER_FILE).condensed()
+    return {
+        "portfolio_kpis": portfolio.kpis(),
+        "segment_kpis": portfolio.kpis(by="segment"),
+        "frequency_band_kpis": portfolio.kpis(by="od_frequency_band"),
+        "risk_flag_summary": portfolio.risk_flags(),
+        "od_frequency_distribution": portfolio.frequency_distribution(),
+        "paid_vs_returned": portfolio.paid_vs_returned(),
+        "frequent_user_rate": portfolio.frequent_user_rate(),
+    }

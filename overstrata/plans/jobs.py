@@ -8,27 +8,58 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from overstrata.analyses import reports
+from overstrata.analyses.cover import COVER
+from overstrata.functions.sql import one_of
 from overstrata.jobs import data_book, deck, master_report
 from overstrata.jobs.account_master import AccountMaster
 from overstrata.jobs.overdraft_report import run_overdraft_report
+from overstrata.jobs.report_revision import REVISED, revise_overdraft_reports
 from overstrata.jobs.risk_kpis import run_risk_kpis
+from overstrata.jobs.workbook import deliver_workbook
 from overstrata.plans.ingest import DEFAULT_REPORT_DATE
 from overstrata.session import scratch_folder
 from overstrata.sinks.books import Book
+from overstrata.sinks.store import ReportStore
+from overstrata.sources.cleaning import clean_accounts
 from overstrata.sources.tables import read_accounts, read_stored_delivery, read_table
 
 
-def overdraft_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every figure of the fifteen overdraft tables that are written for each raw extract."""
-    store = run_overdraft_report(
+def _overdraft_reports(spark: SparkSession, data_dir: str) -> ReportStore:
+    return run_overdraft_report(
         spark,
         read_table(spark, data_dir, "raw_accounts"),
         scratch_folder(spark, "overdraft-report"),
         DEFAULT_REPORT_DATE,
         bank_profiles=read_table(spark, data_dir, "bank_profiles"),
     )
-    return Book.read(store).cells(list(reports.overdraft_tables())).drop("column_no")
+
+
+def _figures(store: ReportStore) -> DataFrame:
+    book = Book.read(store)
+    return book.cells([name for name in book.names if name != COVER]).drop("column_no")
+
+
+def overdraft_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the fifteen overdraft tables that are written for each raw extract."""
+    return _figures(_overdraft_reports(spark, data_dir))
+
+
+def report_revision_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of those reports after one table was replaced and another added in place."""
+    store = _overdraft_reports(spark, data_dir)
+    accounts = clean_accounts(read_table(spark, data_dir, "raw_accounts"), zero_fill=True)
+    revise_overdraft_reports(store, accounts)
+    return _figures(store).selectExpr("*", f"{one_of('dataset', REVISED)} AS revised")
+
+
+def workbook_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of those reports, with its heading, as it reads back from delivered CSV sheets."""
+    workbook = deliver_workbook(_overdraft_reports(spark, data_dir), scratch_folder(spark, "sheets"))
+    return workbook.cells().selectExpr(
+        "* EXCEPT (text)",
+        "IF(column_no = 1, text, NULL) AS label",
+        "IF(column_no = 1, NULL, double(text)) AS value",
+    )
 
 
 def aliased_master_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +70,7 @@ def aliased_master_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "master-report"),
         DEFAULT_REPORT_DATE,
     )
-    return master_report.master_cells(store).drop("column_no")
+    return _figures(store)
 
 
 def risk_kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,65 @@ WITH deposit_accounts AS MATERIALIZED (
     SELECT source_file AS client_id, * FROM ({CLEAN_ACCOUNTS_ZERO_FILL}))
 SELECT client_id AS source_file, dataset, row_no, label, measure, value FROM ({_SLIDE_CELLS})"""
 
+_OPT_IN = "CASE reg_e_opt_in WHEN true THEN 'Y' WHEN false THEN 'N' END"
+_REVISED_TABLES = {
+    **_statements(reports_sql, "reg_e_distribution"),
+    **_statements(kpis_sql, "od_frequency_distribution"),
+}
+
+REPORT_REVISION_JOB = f"""
+SELECT *, false AS revised FROM ({OVERDRAFT_REPORT_JOB}) WHERE dataset != 'reg_e_distribution'
+UNION ALL (
+    WITH cleaned AS MATERIALIZED (
+        SELECT source_file AS client_id, * FROM ({CLEAN_ACCOUNTS_ZERO_FILL})),
+    choices AS (WITH deposit_accounts AS (FROM cleaned)
+        SELECT row_id, {_OPT_IN} AS choice FROM ({kpis_sql.ACCOUNT_FEATURES})),
+    deposit_accounts AS (
+        SELECT * REPLACE (choice AS reg_e_flag) FROM cleaned JOIN choices USING (row_id))
+    SELECT client_id, dataset, row_no, label, measure, value, true
+    FROM ({_long_form(_REVISED_TABLES)}))"""
+
+_VOLUME, _SHARES = "accounts pct_accounts items pct_items", "pct_accounts pct_items"
+_MEANS = "avg_dep_count avg_dep_amount"
+_BEHAVIOR = f"{_MEANS} avg_od_limit avg_swipes"
+# The first heading and the measures of each sheet.
+_SHEETS = [
+    ("Account Status", f"{_VOLUME} paid pay_ratio"),
+    ("Business Flag", f"accounts items paid {_SHARES} pay_ratio"),
+    *2 * [("Deposit Bin", "accounts avg_dep_amount avg_dep_count pct_accounts")],
+    *2 * [("NSF Bin", _VOLUME)],
+    *2 * [("NSF Bin", f"accounts items paid {_SHARES} pay_rate_pct")],
+    *2 * [("NSF Bin", f"accounts items paid {_BEHAVIOR} {_SHARES} pay_rate_pct")],
+    *2 * [("OD Status", f"accounts items paid {_SHARES} pay_ratio")],
+    ("Reg E Flag", "accounts pct_accounts"),
+    ("OD Limit", f"{_VOLUME} paid pay_ratio {_MEANS} avg_swipes"),
+    ("Year Opened", "flag_n flag_y flag_other accounts opt_in_pct"),
+]
+
+WORKBOOK_DELIVERY_JOB = f"""
+WITH figures AS MATERIALIZED (
+    SELECT *, list_position({list(_SLIDES)}, dataset) AS sheet_no FROM ({OVERDRAFT_REPORT_JOB}))
+SELECT DISTINCT source_file, sheet_no, row_no, 1 AS column_no,
+    {[first for first, _ in _SHEETS]}[sheet_no] AS heading, label, NULL::DOUBLE AS value
+FROM figures
+UNION ALL
+SELECT source_file, sheet_no, row_no,
+    1 + list_position({[measures.split() for _, measures in _SHEETS]}[sheet_no], measure),
+    CASE measure
+        WHEN 'accounts' THEN if(sheet_no IN (3, 4), 'Accounts', '# of Accounts')
+        WHEN 'pct_accounts' THEN '% of Accounts'
+        WHEN 'items' THEN if(sheet_no <= 2, '# of Items', 'Total OD/NSF Items')
+        WHEN 'pct_items' THEN if(sheet_no BETWEEN 5 AND 12, '% of Items Presented', '% of Items')
+        WHEN 'paid' THEN if(sheet_no = 2, '# of Paid Items', '# of Items Paid')
+        WHEN 'pay_ratio' THEN 'Pay Ratio' WHEN 'pay_rate_pct' THEN '% Pay Rate'
+        WHEN 'avg_dep_count' THEN if(sheet_no IN (3, 4), 'Avg # Deposits', 'Avg # Dep/Month')
+        WHEN 'avg_dep_amount' THEN if(sheet_no IN (3, 4), 'Avg $$ Deposits', 'Avg $$ Dep/Month')
+        WHEN 'avg_od_limit' THEN 'Average of OD Limit' WHEN 'avg_swipes' THEN 'Average of Swipes'
+        WHEN 'flag_n' THEN 'N' WHEN 'flag_y' THEN 'Y' WHEN 'flag_other' THEN 'Other'
+        WHEN 'opt_in_pct' THEN 'Opt In %' END,
+    NULL, value
+FROM figures"""
+
 DECK_TABLES_JOB = f"""
 SELECT client_id, list_position({list(_SLIDES)}, dataset) AS slide_no, row_no, label, measure,
     coalesce(CASE

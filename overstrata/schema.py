@@ -58,7 +58,7 @@ STANDARD_HEADERS = {
 }
 
 # Header spellings that banks use for each account column, in the form that `header_key` gives.
-_SPELLINGS = {
+SPELLINGS = {
     "acct_no": ("acctno", "accountnumber", "accountno"),
     "account_status": ("accountstatus", "acctstat", "opstatus"),
     "business_flag": ("businessflag", "business?", "business"),
@@ -84,7 +84,7 @@ _SPELLINGS = {
     "segment": ("segment",),
 }
 
-HEADER_ALIASES = {key: column for column, keys in _SPELLINGS.items() for key in keys}
+HEADER_ALIASES = {key: column for column, keys in SPELLINGS.items() for key in keys}
 STANDARD_ALIASES = {header.lower(): column for header, column in STANDARD_HEADERS.items()}
 
 

@@ -3,19 +3,22 @@
 A report has a dozen datasets of a dozen rows each. A file for every one of them, for thousands of
 extracts, would swamp the file system and every later listing. In a book a row names its dataset
 and holds its columns in the struct of that name, so each dataset keeps its own columns, types and
-order, and all of them are committed together.
+order, and all of them are committed together. ``revise`` replaces one of them alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from overstrata.functions.sql import column_list, literal, named, quoted
+from overstrata.functions.sql import array_of, column_list, literal, named, quoted
+from overstrata.schema import ColumnError, require_columns
+from overstrata.session import run_together
+from overstrata.sinks.revisions import OMITTED, add_revision, current_pages
 from overstrata.sinks.store import ReportStore
 
 BOOK = "book"
@@ -33,7 +36,10 @@ class Book:
 
     @classmethod
     def of(cls, datasets: Mapping[str, DataFrame], owner: str) -> Book:
-        """Bind datasets that all have the owner column."""
+        """Bind datasets that all have the owner column.
+
+        In an ``OMITTED`` column, a dataset may list the columns that an owner does not have.
+        """
         pages = []
         for name, table in datasets.items():
             content = f"struct({column_list(c for c in table.columns if c != owner)})"
@@ -42,14 +48,19 @@ class Book:
         return cls(reduce(lambda bound, page: bound.union(page), pages))
 
     @classmethod
-    def read(cls, store: ReportStore, owner: str | int | None = None) -> Book:
-        """Open all the books of a store, or that of one owner."""
-        return cls(store.read(BOOK, owner))
+    def read(cls, store: ReportStore, owner: str | int | None = None, *, kind: str = BOOK) -> Book:
+        """Open all the books of a store, or that of one owner, as they were last revised."""
+        return cls(current_pages(store, kind, owner))
 
-    def write(self, store: ReportStore, *, keep_others: bool = False) -> None:
+    def write(self, store: ReportStore, kind: str = BOOK, *, keep_others: bool = False) -> None:
         """Store one file per owner, in place of all earlier books or just those of these owners."""
         order = ["dataset", *self.names]
-        store.write_summary(BOOK, self.pages, self.owner, order, keep_others=keep_others)
+        store.write_summary(kind, self.pages, self.owner, order, keep_others=keep_others)
+
+    def replace(self, store: ReportStore, owners: DataFrame) -> None:
+        """Store these books in place of those of ``owners``, even of one that now has no pages."""
+        with store.replacing(BOOK, owners):
+            self.write(store, keep_others=True)
 
     @property
     def owner(self) -> str:
@@ -63,7 +74,7 @@ class Book:
 
     def columns(self, name: str) -> StructType:
         """A dataset's columns, apart from the owner."""
-        return self.pages.schema[name].dataType
+        return StructType([field for field in self._page(name) if field.name != OMITTED])
 
     def label_column(self, name: str) -> str | None:
         """The column that labels a dataset's rows: its first text column."""
@@ -71,17 +82,27 @@ class Book:
         return next(texts, None)
 
     def dataset(self, name: str) -> DataFrame:
-        """One dataset, as it was bound."""
-        rows = self.pages.where(f"dataset = {literal(name)}")
-        return rows.selectExpr(quoted(self.owner), f"{quoted(name)}.*")
+        """One dataset, without the columns that none of these owners has."""
+        omitted = [set(columns) for columns in self._omissions(name)]
+        return self._without(name, set.intersection(*omitted))
+
+    def variants(self, name: str) -> list[DataFrame]:
+        """One dataset as a table for each set of columns that its owners have, for exporting."""
+        omissions = self._omissions(name)
+        if len(omissions) == 1:
+            return [self._without(name, omissions[0])]
+        return [
+            self._without(name, omitted, f"{self._omitted(name)} = {array_of(omitted)}")
+            for omitted in omissions
+        ]
 
     def datasets(self) -> dict[str, DataFrame]:
-        """All datasets by name, for instance to store each as CSV with ``write_summaries``."""
+        """All datasets by name."""
         return {name: self.dataset(name) for name in self.names}
 
     def field(self, column: str) -> str:
         """SQL over ``pages`` for a column of the row's dataset, null if that has no such column."""
-        having = [name for name in self.names if column in self.columns(name).names]
+        having = [name for name in self.names if column in self._page(name).names]
         return f"coalesce({''.join(f'{quoted(name)}.{quoted(column)}, ' for name in having)}NULL)"
 
     def cells(
@@ -96,12 +117,40 @@ class Book:
         a value from its column and the SQL for its number.
         """
         cases = [f"WHEN {literal(n)} THEN {self._figures(n, render)}" for n in names or self.names]
-        return self.pages.selectExpr(
+        cells = self.pages.selectExpr(
             quoted(self.owner),
             "dataset",
             f"int({self.field('row_no')}) AS row_no",
             f"inline(CASE dataset {' '.join(cases)} END)",
+            f"coalesce({self.field(OMITTED)}, array('')) AS {OMITTED}",
         )
+        return cells.where(f"NOT array_contains({OMITTED}, measure)").drop(OMITTED)
+
+    def export(self, store: ReportStore) -> None:
+        """Store each dataset in a folder of its own, every owner's with just its own columns."""
+
+        def export_dataset(name: str) -> None:
+            for table in self.variants(name):
+                store.write_summary(name, table, self.owner, keep_others=True)
+
+        run_together(store.spark, [partial(export_dataset, name) for name in self.names])
+
+    def _page(self, name: str) -> StructType:
+        return self.pages.schema[name].dataType
+
+    def _omitted(self, name: str) -> str:
+        return f"coalesce({quoted(name)}.{OMITTED}, array())"
+
+    def _omissions(self, name: str) -> list[list[str]]:
+        """The different lists of omitted columns. They are few, being subsets of one schema."""
+        if OMITTED not in self._page(name).names:
+            return [[]]
+        rows = self.pages.where(f"dataset = {literal(name)}")
+        return rows.selectExpr(f"collect_set({self._omitted(name)})").first()[0] or [[]]
+
+    def _without(self, name: str, omitted: Collection[str], condition: str = "true") -> DataFrame:
+        rows = self.pages.where(f"dataset = {literal(name)} AND {condition}")
+        return rows.selectExpr(quoted(self.owner), f"{quoted(name)}.*").drop(OMITTED, *omitted)
 
     def _figures(self, name: str, render: Callable[[StructField, str], str]) -> str:
         """SQL for the array of figures on one row of a dataset."""
@@ -119,3 +168,18 @@ class Book:
                 }
                 figures.append(f"struct({', '.join(named(figure))})")
         return f"array({', '.join(figures)})"
+
+
+def revise(store: ReportStore, name: str, table: DataFrame) -> None:
+    """Replace one dataset, or add it, in the stored books of the owners that the table has.
+
+    No other dataset or owner is written. The revision takes effect for all of these owners or, if
+    it is stopped, for none. Its columns may differ from the old ones, but not in type.
+    """
+    book = Book.read(store)
+    require_columns(table, [book.owner])
+    old_columns = book.columns(name) if name in book.names else []
+    old_types = {column.name: column.dataType.simpleString() for column in old_columns}
+    if retyped := [column for column, kind in table.dtypes if old_types.get(column, kind) != kind]:
+        raise ColumnError(f"{name} is stored with other types for: {', '.join(retyped)}")
+    add_revision(store, BOOK, Book.of({name: table}, book.owner).pages)

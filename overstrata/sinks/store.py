@@ -15,16 +15,17 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from overstrata.functions.sql import literal, quoted
 from overstrata.functions.text import file_name
-from overstrata.session import run_together
-from overstrata.sinks.folders import exists, make_folder
+from overstrata.session import run_together, stage
+from overstrata.sinks.folders import MARK_SUCCESS, exists, make_folder
 
 FORMATS = ("parquet", "csv")
 
@@ -55,6 +56,10 @@ class ReportStore:
             raise ValueError(f"a dataset name has only letters, digits, _ and -: {name!r}")
         return f"{self.root}/{name}"
 
+    def below(self, folder: str) -> ReportStore:
+        """Another store like this one, in a subfolder of it."""
+        return type(self)(self.spark, f"{self.root}/{folder}", self.file_format)
+
     def claim(self, name: str) -> str:
         """The folder of a dataset, for writing. A FileExistsError if it holds something else."""
         folder, record = self.path(name), f"{self.root}/_datasets/{name}"
@@ -78,6 +83,28 @@ class ReportStore:
         files = _with_folder(rows, owner).hint("rebalance", _FOLDER)
         self._save(name, files, [_FOLDER], keep_others)
 
+    def replace_rows(self, name: str, rows: DataFrame, owners: DataFrame) -> None:
+        """``write_rows`` in place of all rows of ``owners``, a table of just the owner column."""
+        with self.replacing(name, owners):
+            self.write_rows(name, rows, owners.columns[0], keep_others=True)
+
+    @contextmanager
+    def replacing(self, name: str, owners: DataFrame) -> Iterator[None]:
+        """Around a write with ``keep_others``, empty those of ``owners`` that get no rows from it.
+
+        Spark leaves their folders alone, which shows in files that are there before and after.
+        """
+        if not exists(self.spark, self.path(name)):
+            yield
+            return
+        folders = _with_folder(owners, owners.columns[0]).select(_FOLDER)
+        earlier = stage(self._files(name).join(folders, _FOLDER, "semi"), "earlier-files")
+        yield
+        outlasting = earlier.join(self._files(name), "path", "semi")
+        nothing = self.spark.createDataFrame([], self._schemas[name]).limit(0)
+        for folder in outlasting.selectExpr(f"collect_set({_FOLDER})").first()[0]:
+            self._writer(nothing).save(f"{self.claim(name)}/{_FOLDER}={folder}")
+
     def write_summary(
         self,
         name: str,
@@ -86,14 +113,19 @@ class ReportStore:
         order: Sequence[str] | None = None,
         *,
         keep_others: bool = False,
+        hidden: Sequence[str] = (),
     ) -> None:
-        """Store a summary as one file per owner, sorted by ``order`` or else by its ``row_no``."""
+        """Store a summary as one file per owner, sorted by ``order`` or else by its ``row_no``.
+
+        The ``hidden`` columns may decide the file and the order, but are not written.
+        """
         if order is None:
             order = ["row_no"] if "row_no" in table.columns else []
         # A summary is small, so without a task count Spark would write all files from one task.
         tasks = self.spark.sparkContext.defaultParallelism
         files = _with_folder(table, owner).repartition(tasks, _FOLDER)
-        self._save(name, files.sortWithinPartitions(_FOLDER, *order), [_FOLDER], keep_others)
+        in_order = files.sortWithinPartitions(_FOLDER, *order).drop(*hidden)
+        self._save(name, in_order, [_FOLDER], keep_others)
 
     def write_summaries(self, tables: Mapping[str, DataFrame], owner: str) -> None:
         """Store each summary as a dataset of its own."""
@@ -101,41 +133,63 @@ class ReportStore:
         run_together(self.spark, writes)
 
     def read(
-        self, name: str, owner: str | int | None = None, schema: StructType | None = None
+        self,
+        name: str,
+        owner: str | int | None = None,
+        schema: StructType | None = None,
+        *,
+        file_column: str | None = None,
     ) -> DataFrame:
         """Open a dataset, or just one owner's folder of it.
 
         A store knows the schemas of what it wrote. Otherwise CSV comes back as text, and a dataset
-        without any rows cannot be opened, unless ``schema`` is given.
+        without any rows cannot be opened, unless ``schema`` is given. ``file_column`` adds the name
+        of each row's file.
         """
-        reader = self.spark.read.format(self.file_format)
-        if self.file_format == "csv":
-            # With a null marker that no text equals, only a bare empty field is null; "" is text.
-            reader = reader.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
+        is_csv = self.file_format == "csv"
+        reader = csv_reader(self.spark) if is_csv else self.spark.read.format(self.file_format)
         schema = schema or self._schemas.get(name)
         if schema is None:
             schema = reader.load(self.path(name), recursiveFileLookup=True).schema
         with_folder = StructType([*schema, StructField(_FOLDER, StringType())])
         stored = reader.load(self.path(name), schema=with_folder, recursiveFileLookup=False)
         if owner is not None:
-            stored = stored.where(f"{_FOLDER} = {_folder_name(literal(owner))}")
+            stored = stored.where(f"{_FOLDER} = {folder_name(literal(owner))}")
+        if file_column:
+            stored = stored.selectExpr("*", f"_metadata.file_name AS {quoted(file_column)}")
         return stored.drop(_FOLDER)
 
+    def _files(self, name: str) -> DataFrame:
+        """The path and owner's folder of every file of a dataset. No file is opened."""
+        listed = self.spark.read.load(self.path(name), "binaryFile", recursiveFileLookup=True)
+        folder = f"regexp_extract(path, '/{_FOLDER}=([^/]*)/[^/]*$') AS {_FOLDER}"
+        return listed.selectExpr("path", folder)
+
+    def _writer(self, table: DataFrame) -> DataFrameWriter:
+        writer = table.write.format(self.file_format).mode("overwrite").option(MARK_SUCCESS, True)
+        if self.file_format == "csv":
+            writer = writer.options(**_CSV_WRITING, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+        return writer
+
     def _save(
         self, name: str, table: DataFrame, folders: Sequence[str] = (), keep_others: bool = False
     ) -> None:
-        writer = table.write.format(self.file_format).mode("overwrite").partitionBy(*folders)
-        if self.file_format == "csv":
-            writer = writer.options(**_CSV_WRITING, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+        writer = self._writer(table).partitionBy(*folders)
         writer.save(self.claim(name), partitionOverwriteMode="dynamic" if keep_others else "static")
         self._schemas[name] = StructType([f for f in table.schema if f.name not in folders])
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for the CSV that a store writes."""
+    # With a null marker that no text equals, only a bare empty field is null; "" is text.
+    return spark.read.format("csv").options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex)
+
+
 def _with_folder(table: DataFrame, owner: str) -> DataFrame:
-    return table.selectExpr("*", f"{_folder_name(quoted(owner))} AS {_FOLDER}")
+    return table.selectExpr("*", f"{folder_name(quoted(owner))} AS {_FOLDER}")
 
 
-def _folder_name(owner: str) -> str:
+def folder_name(owner: str) -> str:
     """Numbers name their folder as they are. Other text gets a safe stem and a distinct hash."""
     text = f"string({owner})"
     stem = f"left(regexp_replace({file_name(text)}, '[^A-Za-z0-9]+', '_'), 60)"

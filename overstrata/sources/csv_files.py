@@ -1,72 +1,61 @@
 """Reading extracts from UTF-8 CSV files with a header line, with or without a byte order mark.
 
-A path may be a file, a folder (read with its subfolders) or a glob. A first scan, which parses
-nothing, finds each file's header. The second splits large files over many tasks and binds every
-line by the header of its own file.
+A path may be a file, a folder (read with its subfolders) or a glob. Tasks first fetch just the first
+line of each file. One scan then splits large files over many tasks, and binds every record by the
+header of its own file. Lines may end in LF, CRLF or CR.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from overstrata.functions.sql import named, over
+from overstrata.functions.sql import one_of, over
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
-from overstrata.schema import HEADER_ALIASES, PER_FILE, STANDARD_ALIASES, ColumnError
+from overstrata.schema import HEADER_ALIASES, PER_FILE, REQUIRED_COLUMNS, STANDARD_ALIASES
 from overstrata.session import stage
 from overstrata.sources.deliveries import Delivery
-from overstrata.sources.headers import field_of, file_layouts, rejected_files
+from overstrata.sources.records import records_of
 
-_FILES_NAMED_IN_ERROR = 20
+_HEAD_BYTES = 16 * 1024
+# Compressed forms that Hadoop frames in its own way.
+_HADOOP_SUFFIXES = (".deflate", ".lz4", ".snappy")
 
 
 def read_delivery(
-    spark: SparkSession, path: str, aliases: Mapping[str, str] = HEADER_ALIASES
+    spark: SparkSession,
+    path: str,
+    aliases: Mapping[str, str] = HEADER_ALIASES,
+    *,
+    required: Sequence[str] = REQUIRED_COLUMNS,
+    multiline: bool = False,
 ) -> Delivery:
-    """Parse and stage files that have a bank's own headers, one record per line.
+    """Parse and stage files that have a bank's own headers.
 
-    Unusable files and malformed lines stop nothing: the result lists them. A file's ``file_id``
-    is a hash of its path, and so the same in every run.
+    A record is one line, or with ``multiline`` as many as its quoted cells span. Unusable files and
+    malformed records stop nothing: the result lists them. A file's ``file_id`` is a hash of its
+    path, and so the same in every run.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
-    # A line's number is only known once all blocks are counted, so its place stands in for it.
-    placed = _lines(text).selectExpr("file_id", "struct(block, serial) AS line_no", "line")
-    parsed = Delivery.parse(_files(text), placed, aliases).staged()
+    files = _files(text)
+    if multiline:
+        lines = _with_line_numbers(stage(_lines_with_returns(path, files), "lines"))
+        records = records_of(lines.where("line_no > 1"))
+        return Delivery.parse(files, records, aliases, required).staged()
+    parsed = Delivery.parse(files, _lines(text), aliases, required).staged()
     return Delivery(parsed.layouts, _with_line_numbers(parsed.lines).where("line_no > 1"))
 
 
-def read_standard_extracts(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Read files that have the 16 standard headers, in any order, as ``source_file`` and cells.
-
-    A file that lacks or doubles a header raises a ColumnError, and a line with more fields than
-    its header fails the job, because its cells would be misplaced. ``multiline`` allows line
-    breaks inside quotes, at the price of one task per file.
-    """
-    files = _files(spark.read.text(path, recursiveFileLookup=True))
-    layouts = file_layouts(files, STANDARD_ALIASES, required=list(STANDARD_ALIASES.values()))
-    if rejected := rejected_files(layouts).orderBy("source_file").take(_FILES_NAMED_IN_ERROR):
-        raise ColumnError("\n".join(f"{file.source_file}: {file.reason}" for file in rejected))
-    widest = layouts.selectExpr("max(size(headers))").first()[0] or 0
-    # The spare slot catches overlong lines. Spark logs a harmless warning that it has no header.
-    slots = [f"field_{number}" for number in range(widest + 1)]
-    records = spark.read.csv(
-        path,
-        schema=", ".join(f"{slot} string" for slot in slots),
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        recursiveFileLookup=True,
-    ).selectExpr(_file_id("_metadata.file_path"), f"array({', '.join(slots)}) AS fields")
-    bindings = layouts.selectExpr("file_id", "source_file", "positions", "size(headers) AS width")
-    fits = "assert_true(get(fields, width) IS NULL, 'more fields than headers in ' || source_file)"
-    cells = {header: field_of(column, "fields") for header, column in STANDARD_ALIASES.items()}
-    return (
-        join_lookup(records, bindings, PER_FILE)
-        .where(f"{fits} IS NULL")
-        .selectExpr("source_file", *named(cells))
-    )
+def read_standard_extracts(spark: SparkSession, path: str, *, multiline: bool = True) -> Delivery:
+    """``read_delivery`` for files that must have each of the 16 standard headers, in any order."""
+    required = list(STANDARD_ALIASES.values())
+    return read_delivery(spark, path, STANDARD_ALIASES, required=required, multiline=multiline)
 
 
 def _plain(uri: str) -> str:
@@ -75,27 +64,75 @@ def _plain(uri: str) -> str:
 
 
 def _file_id(uri: str) -> str:
-    return f"shiftrightunsigned(xxhash64({_plain(uri)}), 1) AS file_id"
+    return f"shiftrightunsigned(xxhash64({_plain(uri)}), 1)"
 
 
 def _lines(text: DataFrame) -> DataFrame:
-    """Every line with its file, the block it was read from and a serial that counts up in it."""
+    """Every line with its file and, until all blocks are counted, its place for a ``line_no``."""
+    place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial)"
     return text.selectExpr(
-        _file_id("_metadata.file_path"),
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        "value AS line",
+        f"{_file_id('_metadata.file_path')} AS file_id", f"{place} AS line_no", "value AS line"
     )
 
 
+def _lines_with_returns(path: str, files: DataFrame) -> DataFrame:
+    """Lines cut only at their own file's line end, so that other breaks stay in their cells."""
+
+    def cut_at(line_end: str, condition: str) -> DataFrame:
+        text = files.sparkSession.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+        return _lines(text.where(condition))
+
+    ending_in_return = files.where("bare_returns").selectExpr("collect_list(file_id)").first()[0]
+    listed = one_of(_file_id("_metadata.file_path"), ending_in_return)
+    lines = cut_at("\n", f"NOT ({listed})")
+    return lines.union(cut_at("\r", listed)) if ending_in_return else lines
+
+
 def _files(text: DataFrame) -> DataFrame:
     """Every file with its readable path and its first line, which is null if it is empty."""
-    listed = text.sparkSession.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string")
     source_file = f"url_decode(replace({_plain('uri')}, '+', '%2B')) AS source_file"
-    opening = _lines(text).where("block = 0")
-    headers = aggregate(opening, PER_FILE, {"header_line": "min_by(line, serial)"})
-    files = listed.selectExpr(_file_id("uri"), source_file).join(headers, "file_id", "left")
-    return stage(files, "files")
+    files = _with_first_lines(_listing(text))
+    files = stage(files.selectExpr("*", f"{_file_id('uri')} AS file_id", source_file), "files")
+    if files.where("NOT opened").isEmpty():
+        return files
+    # Spark can read more stores than PyArrow, but cannot stop after a file's first line.
+    scanned = aggregate(_lines(text), PER_FILE, {"header_line": "min_by(line, line_no)"})
+    return stage(files.drop("header_line").join(scanned, "file_id", "left"), "files")
+
+
+def _listing(text: DataFrame) -> DataFrame:
+    """The ``uri`` of every file, empty ones too. The list does not pass through Python."""
+    spark, jvm = text.sparkSession, text.sparkSession._jvm
+    uris = jvm.scala.Predef.genericWrapArray(text._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def _with_first_lines(listing: DataFrame) -> DataFrame:
+    """Add ``header_line``, whether it ends in ``bare_returns``, and whether the file ``opened``."""
+
+    def first_line(uri: str) -> tuple[str | None, bool, bool]:
+        if uri.endswith(_HADOOP_SUFFIXES):
+            return None, False, False
+        head = b""
+        try:
+            store, name = fs.FileSystem.from_uri(quote(uri, "%/:@").replace("s3a:", "s3:", 1))
+            with store.open_input_stream(name) as file:
+                while not re.search(rb"\n|\r.", head) and (more := file.read(len(head) + _HEAD_BYTES)):
+                    head += more
+        except (OSError, pa.ArrowException):
+            return None, False, False
+        line, line_end = re.match(rb"([^\r\n]*)(\r?\n?)", head).groups()
+        return line.decode(errors="replace") if head else None, line_end == b"\r", True
+
+    def read_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, returns, opened = zip(*map(first_line, batch["uri"].to_pylist()))
+            columns = [batch["uri"], pa.array(lines, pa.string()), returns, opened]
+            yield pa.record_batch(columns, ["uri", "header_line", "bare_returns", "opened"])
+
+    schema = "uri string, header_line string, bare_returns boolean, opened boolean"
+    return listing.mapInArrow(read_heads, schema)
 
 
 def _with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from overstrata.functions.csv_fields import split_fields, unescape
 from overstrata.functions.sql import compiled_apart, named
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
-from overstrata.schema import ACCOUNT_COLUMNS, HEADER_ALIASES, PER_FILE
+from overstrata.schema import ACCOUNT_COLUMNS, HEADER_ALIASES, PER_FILE, REQUIRED_COLUMNS
 from overstrata.session import stage
 from overstrata.sources.headers import field_of, file_layouts
 
@@ -21,6 +21,10 @@ _LINE_KIND = """CASE WHEN width IS NULL THEN 'unlisted_file' WHEN line = '' THEN
     WHEN size(fields) < width THEN 'short' ELSE 'complete' END"""
 _MALFORMED = "kind IN ('unlisted_file', 'badly_quoted', 'long')"
 
+# Over parsed lines: whether one is an account row, and the aggregates that count each kind.
+IS_ROW = "accepted AND kind IN ('short', 'complete')"
+LINE_COUNTS = {f"{kind}_lines": f"count_if(kind = '{kind}')" for kind in _LINE_KINDS}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -36,14 +40,18 @@ class Delivery:
 
     @classmethod
     def parse(
-        cls, files: DataFrame, lines: DataFrame, aliases: Mapping[str, str] = HEADER_ALIASES
+        cls,
+        files: DataFrame,
+        lines: DataFrame,
+        aliases: Mapping[str, str] = HEADER_ALIASES,
+        required: Sequence[str] = REQUIRED_COLUMNS,
     ) -> Delivery:
         """Bind files (``file_id``, ``source_file``, ``header_line``) to their lines.
 
         Lines have ``file_id``, ``line_no`` and ``line``. They are parsed where they lie, with the
         layouts brought to them, so the size of any one file does not matter.
         """
-        layouts = file_layouts(files, aliases)
+        layouts = file_layouts(files, aliases, required)
         unknown = "(header, index) -> IF(columns[index] IS NULL, struct(header, index), NULL)"
         bindings = layouts.selectExpr(
             "file_id",
@@ -84,7 +92,7 @@ class Delivery:
         With ``keep_unknown``, ``unknown_cells`` lists the header and cell of each other column.
         """
         extra = ["unknown_cells"] if keep_unknown else []
-        return self.lines.where("accepted AND kind IN ('short', 'complete')").selectExpr(
+        return self.lines.where(IS_ROW).selectExpr(
             "file_id", "line_no", "source_file", "client_id", *ACCOUNT_COLUMNS, *extra
         )
 
@@ -94,12 +102,15 @@ class Delivery:
             "file_id", "line_no", "source_file", "kind AS reason", "malformed_line AS line"
         )
 
-    def validation(self) -> DataFrame:
-        """One row per file: whether it is accepted, why not, and its lines counted by kind."""
-        counts = {f"{kind}_lines": f"count_if(kind = '{kind}')" for kind in _LINE_KINDS}
+    def validation(self, counted: DataFrame | None = None) -> DataFrame:
+        """One row per file: whether it is accepted, why not, and its lines counted by kind.
+
+        A caller that already has each file's ``LINE_COUNTS`` passes them as ``counted``.
+        """
+        if counted is None:
+            counted = aggregate(self.lines, PER_FILE, LINE_COUNTS)
         verdicts = self.layouts.select("file_id", "accepted", "missing_columns", "doubled_columns")
-        counted = aggregate(self.lines, PER_FILE, counts)
-        return verdicts.join(counted, "file_id", "left").fillna(0, list(counts))
+        return verdicts.join(counted, "file_id", "left").fillna(0, list(LINE_COUNTS))
 
 
 def _cell(field: str) -> str:

@@ -1,20 +1,25 @@
 """Jobs that start from real CSV files. Every extract here, and its damage, is made up."""
 
+import csv
 import gzip
+import io
 from datetime import date
+from pathlib import Path
+from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 
 from overstrata import cli
 from overstrata.analyses import reports
-from overstrata.jobs.master_report import master_cells, run_master_report
+from overstrata.jobs.master_report import run_master_report
 from overstrata.jobs.overdraft_report import run_overdraft_report
 from overstrata.schema import ColumnError
+from overstrata.session import scratch_folder
 from overstrata.sinks.books import Book
 from overstrata.sinks.store import ReportStore
+from overstrata.sources import csv_files, records
 from overstrata.sources.csv_files import read_delivery, read_standard_extracts
-from tests.support import rows_of
+from tests.support import frame, rows_of, stage_metrics
 
 REPORT_DATE = date(2026, 5, 4)
 
@@ -102,26 +107,89 @@ def test_a_stored_report_exports_as_one_csv_folder_per_dataset(overdraft_report,
     ]
 
 
-def test_a_missing_standard_header_stops_the_run_before_any_output(spark, tmp_path):
-    short = HEADER.removesuffix(",swipes,spend")
-    extracts = write_files(tmp_path, {"good.csv": EDGE_EXTRACT, "short.csv": short, "none.csv": ""})
-    reasons = "none.csv: no readable header line\n.*short.csv: missing columns: spend, swipes"
-    with pytest.raises(ColumnError, match=reasons):
-        run_overdraft_report(spark, extracts, str(tmp_path / "out"), REPORT_DATE)
-    assert not (tmp_path / "out").exists()
-
+def test_sheets_have_headings_and_one_can_be_delivered_again_alone(overdraft_report, tmp_path):
+    deliver = ["deliver", overdraft_report.root, str(tmp_path), "--only", "reg_e_distribution"]
+    cli.main([*deliver, "--only", "cover"])
+    covers = list(tmp_path.glob("00_cover/*/*.csv"))
+    cli.main([*deliver, "--style", "deck"])
+    (file,) = tmp_path.glob("13_reg_e_distribution/belongs_to=1234_extract_csv-*/*.csv")
+    assert file.read_text().splitlines() == [
+        "Reg E Flag,# of Accounts,% of Accounts",
+        "N,4,57.1%",
+        "Y,3,42.9%",
+        "Grand Total,7,100.0%",
+    ]
+    assert len(covers) == 2 and all(cover.exists() for cover in covers)
+
+
+def test_bad_files_and_records_are_named_and_stop_no_others(spark, tmp_path):
+    overlong = "1,O,P,10,ODP Account,500,Y,2019-03-07,1,024,3,2,1,4,900,7,"
+    unclosed = '2,O,P,10,"ODP Account,500,Y,2019-03-07,1,3,2,1,4,900,7,8'
+    broken_note = '3,O,P,10,"see\nmore",500,Y,07-Mar-2019,1,3,2,1,4,900,7,8.5'
+    files = {
+        "good.csv": "\n".join([HEADER, overlong, unclosed, broken_note]),
+        "huge.csv": HEADER + "\n1,O,P,10,,,,,,9e18" * 2,
+        "none.csv": "",
+        **{f"short{n}.csv": HEADER.removesuffix(",swipes,spend") for n in range(25)},
+    }
+    scratch = Path(scratch_folder(spark, "probe")).parent
+    staged_before = set(scratch.iterdir())
+    options = ["--report-date", "2026-05-04", "--date-format", "dd-MMM-yyyy"]
+    cli.main(["overdraft-report", write_files(tmp_path, files), str(tmp_path / "out"), *options])
+    assert set(scratch.iterdir()) == staged_before
 
-def test_misplaced_cells_in_a_standard_extract_are_not_read_silently(spark, tmp_path):
-    extracts = write_files(tmp_path, {"a.csv": EDGE_EXTRACT.replace('"1,200"', "1,200")})
-    with pytest.raises(PySparkException, match="more fields than headers in .*a.csv"):
-        read_standard_extracts(spark, extracts).collect()
+    store = ReportStore(spark, str(tmp_path / "out"))
+    log = {file.rpartition("/")[2]: rest for file, *rest in store.read("run_log").collect()}
+    assert log.pop("good.csv") == [True, None, 1, 1, 2, 1, 3, 8.5]
+    assert log.pop("huge.csv")[:3] == [False, "item counts too large to add up", None]
+    assert log.pop("none.csv")[1] == "no readable header line"
+    assert [entry[1] for entry in log.values()] == ["missing columns: spend, swipes"] * 25
+    quarantine = rows_of(store.read("quarantine"), "line_no", "reason", "line")
+    assert quarantine == [(2, "long", overlong), (3, "badly_quoted", unclosed)]
+    years = Book.read(store).dataset("reg_e_by_year_opened")
+    assert rows_of(years, "year_opened", "accounts") == [("2019", 1), ("Grand Total", 1)]
+
+
+def test_a_table_of_cells_must_have_every_standard_column(spark, tmp_path):
+    cells = frame(spark, [], "source_file string, acctno string")
+    with pytest.raises(ColumnError, match="spend, swipes"):
+        run_overdraft_report(spark, cells, str(tmp_path / "out"), REPORT_DATE)
+    assert not (tmp_path / "out").exists()
 
 
-def test_standard_extracts_may_have_line_breaks_in_quotes(spark, tmp_path):
-    content = f'{HEADER}\n1,O,P,10,"see\n""note"""\n'
-    extracts = write_files(tmp_path, {"a.csv": content}, "utf-8-sig")
-    cells = read_standard_extracts(spark, extracts, multiline=True)
-    assert rows_of(cells, "acctno", "odstatus", "spend") == [("1", 'see\n"note"', None)]
+def test_quoted_line_breaks_are_read_as_by_one_reader_across_splits(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure("spark.sql.files.maxPartitionBytes", "1500")
+    monkeypatch.setattr(records, "_CHUNK", "line_no DIV 7")
+    random = Random(8)
+    cells = ["plain", "a\nb", "\n", "ends\n", "\n,starts", 'say\n\n""\n"so"', "a\r\nb\r", "," * 20 + "\n"]
+    rows = [(str(n), *random.choices(cells, [9] + [1] * 7, k=3)) for n in range(300)]
+
+    def written(some_rows, line_end):
+        text = io.StringIO()
+        csv.writer(text, lineterminator=line_end).writerows([HEADER.split(","), *some_rows])
+        return text.getvalue()
+
+    simple = [row for row in rows if "\r" not in "".join(row)]
+    swallowed = ['a,"open', 'b,"x","y"', 'c,closed"']
+    files = {"lf.csv": written(rows, "\n") + "\n".join(swallowed), "cr.csv": written(simple, "\r")}
+    folder = write_files(tmp_path, files | {"crlf.csv": written(rows, "\r\n")}, "utf-8-sig")
+    delivery = read_standard_extracts(spark, folder)
+    found = rows_of(delivery.cells(), "acct_no", "account_status", "business_flag", "product_code")
+    assert sorted(found) == sorted([*rows, *rows, *simple, ("b", "x", "y", None)])
+    assert rows_of(delivery.quarantine(), "line") == [(swallowed[0],), (swallowed[2],)]
+
+
+def test_finding_headers_scans_no_lines_unless_only_spark_can_open_the_file(
+    spark, monkeypatch, tmp_path
+):
+    folder = write_files(tmp_path, {"a.csv": "first\n" + "more\n" * 50_000, "b.csv.gz": "only"})
+    for unopenable, scanned in [((), False), ((".csv",), True)]:
+        monkeypatch.setattr(csv_files, "_HADOOP_SUFFIXES", unopenable)
+        with stage_metrics(spark, "inputRecords") as counts:
+            headers = rows_of(csv_files._files(spark.read.text(folder)), "header_line")
+        assert headers == [("first",), ("only",)] and (max(counts) > 2) == scanned
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
@@ -158,8 +226,9 @@ def test_unknown_columns_stay_available(spark, tmp_path):
 def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     files, output = write_files(tmp_path, DELIVERED), str(tmp_path / "out")
     store = run_master_report(spark, files, output, REPORT_DATE)
+    intake = Book.read(store, kind="intake")
     missing = "missing columns: account_status, business_flag, paid_items"
-    assert rows_of(store.read("rejected_files"), "client_id", "reason") == [
+    assert rows_of(intake.dataset("rejected_files"), "client_id", "reason") == [
         ("0003", f"{missing}; doubled columns: acct_no"),
         ("0004", "no readable header line"),
     ]
@@ -169,33 +238,40 @@ def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
     ]
     covers = Book.read(store).dataset("cover")
     assert rows_of(covers, "client_id", "row_count") == [("0001", 2), ("0002", 1)]
-    metrics = store.read("key_metrics")
+    metrics = intake.dataset("key_metrics")
     figures = rows_of(metrics, "row_count", "accounts_with_items", "active_accounts", "total_spend")
     assert figures == [(1, 1, 0, None), (2, 1, 0, None)]
-    nulls = store.read("null_counts")
+    nulls = intake.dataset("null_counts")
     assert rows_of(nulls, "column_name", "null_pct") == [("deposit_count", 50.0)]
-    types = store.read("column_types").where("column_name LIKE 'deposit%'")
+    types = intake.dataset("column_types").where("column_name LIKE 'deposit%'")
     assert rows_of(types, "column_name", "position", "inferred_type") == [
         ("deposit_amount", 7, "double"),
         ("deposit_count", 6, "bigint"),
         ("deposit_count", 7, "double"),
     ]
 
-    cells = master_cells(store).join(covers.where("client_id = '0001'"), "file_id")
-    figures = set(rows_of(cells, "dataset", "measure"))
+    terse = Book.read(store, covers.where("client_id = '0001'").first().file_id)
+    figures = set(rows_of(terse.cells(terse.names[1:]), "dataset", "measure"))
     assert len({dataset for dataset, _ in figures}) == 7
     averages = {measure for _, measure in figures if measure.startswith(("avg", "med"))}
     assert averages == {"avg_dep_count", "med_dep_count"}
+    profile = "account_type_deposit_profile"
+    assert terse.dataset(profile).columns[-1] == "med_dep_count"
+    cli.main(["export-tables", output, str(tmp_path / "csv")])
+    headers = [file.read_text().splitlines()[0] for file in tmp_path.glob(f"csv/{profile}/*/*.csv")]
+    assert sorted(line.split(",")[-1] for line in headers) == ["med_dep_amount", "med_dep_count"]
 
     write_files(tmp_path, {"0001 terse.csv": DELIVERED["0002 relevé #2.csv"]})
-    cli.main(["master-report", files, output, "--report-date", "2026-06-01"])
+    cli.main(["master-report", f"{files}/0001*", output, "--report-date", "2026-06-01"])
     assert rows_of(store.read("quarantine")) == []
     covers = Book.read(store).dataset("cover")
-    assert rows_of(covers, "row_count", "period") == [(1, "JUN 2026")] * 2
+    assert rows_of(covers, "row_count", "period") == [(1, "JUN 2026"), (1, "MAY 2026")]
+    assert Book.read(store, kind="intake").dataset("rejected_files").count() == 2
 
 
-def test_the_risk_run_writes_features_and_all_summaries(spark, tmp_path):
-    cli.main(["risk-kpis", write_files(tmp_path, DELIVERED), str(tmp_path / "out")])
+def test_two_risk_runs_into_one_folder_keep_all_features_and_summaries(spark, tmp_path):
+    for files in ("0001*", "000[2-4]*"):
+        cli.main(["risk-kpis", f"{write_files(tmp_path, DELIVERED)}/{files}", str(tmp_path / "out")])
     store = ReportStore(spark, str(tmp_path / "out"))
     features = store.read("account_features")
     assert rows_of(features, "acct_no", "net_od_items", "low_bal_od", "od_frequency_band") == [
@@ -213,3 +289,30 @@ def test_the_risk_run_writes_features_and_all_summaries(spark, tmp_path):
         "paid_vs_returned": 4,
         "frequent_user_rate": 0,
     }
+
+
+def test_each_extract_is_read_by_the_date_format_that_fits_it_best(spark, tmp_path):
+    dates = {
+        "tie.csv": ["3/7/2019", "NA"],
+        "day_first.csv": ["3/7/2019", "13/07/2020", "2021-01-01", "31/2/2020", "3/7/19"],
+        "months.csv": [" 07-MAR-2019 ", "07-mar-2019"],
+        "serials.csv": ["43831"],
+    }
+    files = {
+        name: "\n".join([HEADER, *(f"1,O,P,,,,Y,{day}" for day in days)])
+        for name, days in dates.items()
+    }
+    cli.main(["vintage-report", write_files(tmp_path, files), str(tmp_path / "out")])
+    book = Book.read(ReportStore(spark, str(tmp_path / "out")))
+    assert rows_of(book.dataset("date_reading"), "date_format", "dated_rows") == [
+        ("M/d/yyyy", 1),
+        ("d/M/yyyy", 2),
+        ("dd-MMM-yyyy", 2),
+        (None, 0),
+    ]
+    assert rows_of(book.dataset("warnings"), "warning") == [
+        ("1 of 1 opening dates could not be read in any format",),
+        ("3 of 5 opening dates could not be read as d/M/yyyy",),
+    ]
+    years = book.dataset("reg_e_by_year_opened").where("source_file LIKE '%day_first.csv'")
+    assert rows_of(years, "year_opened", "accounts") == [("2019", 1), ("2020", 1), ("Grand Total", 2)]

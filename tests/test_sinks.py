@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from overstrata.sinks.books import Book
+from overstrata.schema import ColumnError
+from overstrata.sinks.books import Book, revise
 from overstrata.sinks.store import FORMATS, ReportStore
 from overstrata.sinks.upserts import UpsertTable
-from tests.support import accounts, frame, rows_of
+from tests.support import accounts, frame, plan_of, rows_of, stage_metrics
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -97,13 +98,59 @@ def test_a_book_keeps_each_datasets_columns_types_and_row_order(spark, tmp_path)
     ]
 
 
+def test_a_revision_replaces_one_dataset_until_the_book_is_written_anew(spark, tmp_path):
+    old = frame(spark, [("1", 1, 5), ("1", 2, 6), ("2", 1, 7)], "bank string, row_no int, n int")
+    store = ReportStore(spark, str(tmp_path))
+    Book.of({"first": old, "second": old}, "bank").write(store)
+    bound_files = set(tmp_path.glob("book/*/*"))
+    new = frame(spark, [("1", 1, 0.5), ("3", 1, 0.25)], "bank string, row_no int, rate double")
+    for name, table in [("first", old), ("first", new), ("third", new), ("second", new.limit(0))]:
+        revise(store, name, table)
+    with pytest.raises(ColumnError, match="other types for: n"):
+        revise(store, "second", new.withColumnRenamed("rate", "n"))
+
+    book = Book.read(ReportStore(spark, str(tmp_path)))
+    assert set(tmp_path.glob("book/*/*")) == bound_files
+    assert rows_of(book.cells(["first"]), "bank", "measure", "value") == [
+        ("1", "rate", 0.5),
+        ("2", "n", 7.0),
+        ("3", "rate", 0.25),
+    ]
+    assert [rows_of(book.dataset(name)) for name in book.names[1:]] == [rows_of(old), rows_of(new)]
+
+    Book.of({"first": old, "second": old}, "bank").write(store, keep_others=True)
+    assert rows_of(Book.read(store, "1").dataset("first")) == rows_of(old.where("bank = '1'"))
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id % 2 AS month", "id DIV 2 AS key", "0 AS value")
+    layout = (spark, str(tmp_path), rows.schema, ["month", "key"])
+    UpsertTable(*layout, split_by=["month"], buckets=4).upsert(rows)
+    table = UpsertTable(*layout, split_by=["month"], buckets=99)
+    batch = rows.where("month = 1 AND key = 7").selectExpr("month", "key", "1 AS value")
+    table.upsert(batch)
+
+    for lookup in (table.changes(1), table.read(matching=batch)):
+        assert len({Path(file).parent.name for file in lookup.inputFiles()}) == 1
+    with stage_metrics(spark, "shuffleWriteRecords") as shuffled:
+        assert table.read().selectExpr("count(*)", "sum(value)").first()[:] == (4000, 1)
+    assert sum(shuffled) < 40
+
+    table.compact()
+    assert len(list(tmp_path.glob("snapshots/*/_part=*"))) == 1
+    assert "Exchange" not in plan_of(table.read())
+    table.retire()
+    assert [Path(folder).parent.name[:2] for folder in table.superseded()] == ["0-"]
+    assert table.read().selectExpr("count(*)", "sum(value)").first()[:] == (4000, 1)
+
+
 class TestUpsertTable:
     SCHEMA = "key string, month int, value int"
 
     @pytest.fixture
     def table(self, spark, tmp_path):
         schema = StructType.fromDDL(self.SCHEMA)
-        table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["month"])
+        table = UpsertTable(spark, str(tmp_path), schema, ["key"], ["month"], buckets=1)
         assert rows_of(table.read()) == []
         table.upsert(frame(spark, [("a", 2, 1), ("a", 1, 0), ("b", 1, 2)], self.SCHEMA))
         table.upsert(frame(spark, [("a", 1, 3), ("b", 1, None), ("c", 1, 5)], self.SCHEMA))
@@ -128,8 +175,8 @@ class TestUpsertTable:
         failing = spark.range(1).selectExpr("'a' AS key", "9 AS month", "int(1 DIV id) AS value")
         with pytest.raises(PySparkException):
             table.upsert(failing)
-        half_written = Path(table.root, "batches", "2-stopped")
-        half_written.mkdir()
+        half_written = Path(table.root, "batches", "2-stopped", "_part=0of1")
+        half_written.mkdir(parents=True)
         (half_written / "part-0.parquet").write_text("made up: a file that was cut short")
         assert rows_of(table.read()) == before
         table.upsert(frame(spark, [("d", 1, 1)], self.SCHEMA))
@@ -140,7 +187,7 @@ class TestUpsertTable:
         table.compact(beyond=2)
         assert table.superseded() == []
         table.compact()
-        assert [Path(folder).name[:2] for folder in table.superseded()] == ["0-", "1-"]
+        assert [Path(folder).parent.name[:2] for folder in table.superseded()] == ["0-", "1-"]
         assert rows_of(table.read()) == before
         table.upsert(frame(spark, [("c", 1, 6)], self.SCHEMA))
         assert rows_of(table.read()) == [*before[:2], ("c", 1, 6)]

@@ -1,7 +1,7 @@
 """Jobs that start from stored tables: what they write, and what a rerun or a stop does to it."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +11,12 @@ from overstrata import cli
 from overstrata.analyses import display, reports
 from overstrata.jobs.account_master import AccountMaster
 from overstrata.jobs.data_book import export_data_books
+from overstrata.jobs.report_archive import ReportArchive
 from overstrata.jobs.report_refresh import publish, refresh_dataset
 from overstrata.plans import jobs_sql, quality_sql
+from overstrata.sinks.books import Book
 from overstrata.sinks.store import ReportStore
+from overstrata.sinks.upserts import UpsertTable
 from overstrata.sources.tables import SCHEMAS, read_accounts, read_table
 from tests.odd_tables import write_tables
 from tests.support import (
@@ -42,6 +45,12 @@ def test_a_data_book_holds_one_client_and_a_new_export_replaces_only_that(spark,
     sizes = dict(rows_of(store.read("index").where("client_id = '0001'"), "dataset", "row_count"))
     assert (len(sizes), sizes["raw_data"], sizes["reg_e_vintage"]) == (12, 1, 0)
 
+    closed = frame(spark, [refresh(1, account_status="C")], SCHEMAS["account_refreshes"])
+    refresh_dataset(store, STATUS, reports.data_book_tables()[STATUS], closed)
+    statuses = Book.read(store).dataset(STATUS).where("row_no = 1")
+    assert rows_of(statuses, "client_id", "account_status") == [("0001", "C"), ("0002", "O")]
+    assert all(file.exists() for file in files)
+
 
 def test_a_deck_is_stored_in_slide_order_with_titles_and_headings(spark, odd_dir, tmp_path):
     cli.main(["deck", f"{odd_dir}/deposit_accounts.parquet", str(tmp_path)])
@@ -72,8 +81,8 @@ def test_a_refresh_replaces_one_dataset_of_the_refreshed_clients_even_after_a_st
     declared = {name: reports.overdraft_tables()[name] for name in (STATUS, REG_E)}
     store = ReportStore(spark, str(tmp_path))
     publish(store, accounts(spark, {}, {"account_status": "D"}, {"client_id": "0002"}), declared)
-    published = rows_of(store.read(STATUS))
-    untouched = [*tmp_path.glob(f"{REG_E}/*/*"), *tmp_path.glob(f"{STATUS}/belongs_to=0002/*")]
+    published = rows_of(Book.read(store).dataset(STATUS))
+    untouched = list(tmp_path.glob("book/*/*"))
 
     latest = refresh(2, month=6, account_status="C")
     arrivals = [refresh(1, month=5), latest, latest, refresh(3, month=6, account_status="C")]
@@ -86,11 +95,17 @@ def test_a_refresh_replaces_one_dataset_of_the_refreshed_clients_even_after_a_st
     stopping = replace(declared[STATUS], reshape=stop_at_the_last_client)
     with pytest.raises(PySparkException, match="stopped"):
         refresh_dataset(store, STATUS, stopping, refreshes)
-    assert rows_of(store.read(STATUS)) == published
+    assert rows_of(Book.read(store).dataset(STATUS)) == published
+
+    # A stop in the middle of the commit: one client's file is in place, and the mark is not.
+    refresh_dataset(store, STATUS, declared[STATUS], refreshes)
+    for file in [*tmp_path.glob("revisions*/*/_SUCCESS"), *tmp_path.glob("revisions*/*/*=0003/*")]:
+        file.unlink()
+    assert rows_of(Book.read(store).dataset(STATUS)) == published
 
     for _ in range(2):
         refresh_dataset(store, STATUS, declared[STATUS], refreshes)
-    shown = store.read(STATUS).where("account_status != 'Grand Total'")
+    shown = Book.read(store).dataset(STATUS).where("account_status != 'Grand Total'")
     assert rows_of(shown, "client_id", "account_status", "accounts", "as_of") == [
         ("0001", "C", 2, latest["as_of"]),
         ("0002", "O", 1, None),
@@ -99,6 +114,37 @@ def test_a_refresh_replaces_one_dataset_of_the_refreshed_clients_even_after_a_st
     assert all(file.exists() for file in untouched)
 
 
+def test_a_resent_extract_wholly_replaces_its_months_report_even_after_a_stop(
+    spark, monkeypatch, tmp_path
+):
+    terse = "acctno,opstatus,business,items,paid"
+    arrivals = [
+        (1, "0001_a.csv", datetime(2026, 4, 2, tzinfo=UTC), f"{terse},deps,depsamt"),
+        (2, "0001_b.csv", datetime(2026, 5, 1, tzinfo=UTC), terse),
+        (3, "0001_c.csv", datetime(2026, 4, 2, tzinfo=UTC), terse),
+        (4, "0001_d.csv", datetime(2026, 4, 30, 23, tzinfo=UTC), "acctno"),
+    ]
+    files = frame(spark, arrivals, SCHEMAS["extract_files"])
+    lines = frame(spark, [(n, 2, f"7,0,P,{n},1") for n in range(1, 5)], SCHEMAS["extract_lines"])
+    ReportArchive(spark, str(tmp_path)).add(files.where("file_id <= 2"), lines)
+    (may,) = tmp_path.glob("book/*MAY*/*.parquet")
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(UpsertTable, "upsert", lambda *arguments: 1 / 0)
+        ReportArchive(spark, str(tmp_path)).add(files, lines)
+    archive = ReportArchive(spark, str(tmp_path))
+    for _ in range(2):
+        archive.add(files, lines)
+
+    assert rows_of(archive.log(), "status", "period", "datasets", "items", order="file_id") == [
+        ("superseded", "APR 2026", None, None),
+        ("current", "MAY 2026", 7, 2),
+        ("current", "APR 2026", 7, 3),
+        ("unusable", "APR 2026", None, None),
+    ]
+    assert may.exists() and len(list(tmp_path.glob("log/batches/*"))) == 2
+
+
 def test_the_master_does_not_depend_on_the_order_or_repetition_of_batches(spark, odd_dir, tmp_path):
     refreshes = read_table(spark, odd_dir, "account_refreshes")
     early, late = refreshes.where("refresh_id < 350"), refreshes.where("refresh_id >= 250")
