@@ -12,8 +12,8 @@ words travels with each task. The counts of all others stay in a table and are j
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from overstrata.llm import arrays, exchange
 from overstrata.llm.columns import column, with_computed
-from overstrata.llm.joins import join_salted
 from overstrata.llm.words import Words
-from overstrata.session import stage
+from overstrata.operators.lookup import join_salted
+from overstrata.session import stage, temporary_stages
 
 _N_ENDINGS = 4096
 _ENDING_BYTES = 3
@@ -47,6 +47,11 @@ class Lexicon:
         """The boundary, the clustered words and the endings."""
         return 1 + self.n_clustered + _N_ENDINGS
 
+    def of_units(self) -> Lexicon:
+        """The small part of the list that decides a word's unit."""
+        places = np.arange(self.n_clustered)
+        return Lexicon(self.words.take(places), self.counts[places], self.n_clustered)
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each word, and its count, or 0 if it is not listed."""
         places = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
@@ -112,11 +117,11 @@ def fit_class_model(
     vocabulary = stage(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     lexicon = _most_frequent(vocabulary, listed_words, clustered_words)
 
-    own = slice(lexicon.n_clustered)
-    units = replace(lexicon, words=pa.concat_arrays([lexicon.words[own]]), counts=lexicon.counts[own])
-    partial = texts.mapInArrow(lambda batches: _count_pairs(batches, units), exchange.NEIGHBOUR_SCHEMA)
-    neighbours = stage(exchange.merge_neighbours(partial), "bigrams")
-    classes, class_pairs = exchange.cluster(neighbours, lexicon.n_units, n_classes, rounds)
+    units = lexicon.of_units()
+    pairs = texts.mapInArrow(lambda rows: _count_pairs(rows, units), exchange.NEIGHBOUR_SCHEMA)
+    with temporary_stages(docs.sparkSession):
+        neighbours = stage(exchange.merge_neighbours(pairs), "bigrams")
+        classes, class_pairs = exchange.cluster(neighbours, lexicon.n_units, n_classes, rounds)
 
     classified = with_computed(
         vocabulary, F.col("word"), lambda words: {"of": classes[units.look_up(words)[0]]}, "of long"
@@ -203,7 +208,7 @@ def _most_frequent(vocabulary: DataFrame, n_listed: int, n_clustered: int) -> Le
     return Lexicon(words, table["count"].to_numpy(), min(n_clustered, len(words)))
 
 
-def _scorer(model: ClassModel):
+def _scorer(model: ClassModel) -> Callable[[pa.Array], arrays.Columns]:
     """The function that scores a chunk of texts, holding no more of the model than a task needs."""
     lexicon, classes = model.lexicon, model.classes
     log_transitions = np.log10(model.transitions())

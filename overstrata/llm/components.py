@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from overstrata.llm.joins import join_salted
+from overstrata.operators.lookup import join_salted
 from overstrata.session import stage
 
 LINKS_PER_TASK = 1_000_000

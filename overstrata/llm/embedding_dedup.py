@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from overstrata.llm import arrays
 from overstrata.llm.columns import column, with_computed
 from overstrata.llm.components import Forest, with_component_ids
-from overstrata.llm.joins import join_salted
 from overstrata.llm.quantisation import BinaryCoder
 from overstrata.llm.sampling import bounded_sample
 from overstrata.llm.tiles import PART_ROWS, Pairs, compare_within_buckets
+from overstrata.operators.lookup import join_salted
 from overstrata.session import stage
 
 # Spark ranks NaN above infinity, so one comparison rules out both.

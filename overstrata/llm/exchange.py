@@ -86,7 +86,8 @@ def placement_gains(
     ``after`` and ``before`` count the classes of the other units around it, and ``doubled`` how
     often it follows itself.
     """
-    rest = pairs.copy()
+    rest, sizes, count = pairs.copy(), pairs.sum(axis=1), after.sum() + doubled
+    sizes[present] -= count
     rest[present] -= after
     rest[:, present] -= before
     rest[present, present] -= doubled
@@ -96,7 +97,7 @@ def placement_gains(
 
     between = growth(rest, after) + growth(rest.T, before)
     np.fill_diagonal(between, growth(rest.diagonal(), after + before + doubled))
-    return between.sum(axis=1) - 2 * growth(rest.sum(axis=1), after.sum() + doubled)
+    return between.sum(axis=1) - 2 * growth(sizes, count)
 
 
 def _after_moves(movable: DataFrame, classes: np.ndarray, pairs: np.ndarray) -> np.ndarray:

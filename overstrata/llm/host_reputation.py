@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from overstrata.functions.sql import literal, one_of
-from overstrata.llm.joins import join_salted
+from overstrata.operators.lookup import join_salted
 from overstrata.session import stage
 
 # Labels that make a public suffix together with a country code, as in co.uk.

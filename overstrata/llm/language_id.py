@@ -33,7 +33,7 @@ _BUCKET_BITS = 16
 _N_BUCKETS = 1 << _BUCKET_BITS
 # The share of every language's n-grams that is expected to come from the others, as in quotations.
 _FOREIGN_SHARE = 0.01
-# Evidence stops growing at about this many letters, so that a long, mixed text stays ambiguous.
+# Evidence stops growing at about this many letters, because n-grams are not independent.
 _DECISIVE_LETTERS = 20
 _CHUNK_BYTES = 1 << 18
 
@@ -57,13 +57,15 @@ class LanguageIdentifier:
         return evidence * damping[:, None] / _LONGEST_NGRAM
 
     def decode(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest language to each row of margins, ties to the first, and its probability."""
+        """The nearest language to each row of margins, ties to the first, and its score.
+
+        The score is its share of all inverse distances: 1 on a codeword, and 1/2 between two.
+        """
         if_set, if_clear = np.logaddexp(0, -margins), np.logaddexp(0, margins)
         distances = np.einsum("tb,lb->tl", if_set, self.reliability * (self.codewords > 0))
         distances += np.einsum("tb,lb->tl", if_clear, self.reliability * (self.codewords < 0))
-        # Two codewords differ in about half of their bits, so twice a gap is about its log odds.
-        gaps = distances - distances.min(axis=1, keepdims=True)
-        return distances.argmin(axis=1), 1 / np.exp(-2 * gaps).sum(axis=1)
+        nearness = 1 / (distances + 1e-12)
+        return nearness.argmax(axis=1), nearness.max(axis=1) / nearness.sum(axis=1)
 
     def predict(self, texts: pa.Array) -> arrays.Columns:
         """The language and score of texts in valid UTF-8."""

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from overstrata.llm import arrays
 from overstrata.llm.columns import column, unused_name, with_computed
 from overstrata.llm.components import Forest, with_component_ids
-from overstrata.llm.joins import join_salted
 from overstrata.llm.tiles import PART_ROWS, Pairs, compare_within_buckets
 from overstrata.llm.words import Words
+from overstrata.operators.lookup import join_salted
 from overstrata.session import stage
 
 _SEED = 42

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from overstrata.llm import arrays
 from overstrata.llm.columns import column, with_computed
+from overstrata.operators.ranking import with_preceding
 from overstrata.session import stage
 
 _BLOCKS_PER_TASK = 8
-_BLOCKS_PER_STRETCH = 256
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,12 @@ class TokenFormat:
 
 
 def count_tokens(
-    spark: SparkSession, path: str, token_format: TokenFormat, *, block_tokens: int = 1 << 22
+    spark: SparkSession,
+    path: str,
+    token_format: TokenFormat,
+    *,
+    block_tokens: int = 1 << 22,
+    stretch: int = 256,
 ) -> DataFrame:
     """One row per document in the files at ``path``.
 
@@ -52,6 +57,9 @@ def count_tokens(
     document that is not terminated. Bytes too few for a last id are ignored, and empty files and
     folders give no rows. Equal documents each count, and a document may span any number of blocks.
     The files must lie in a store that PyArrow can open: HDFS, S3, GCS or a mounted folder.
+
+    The prefix scan runs within each ``stretch`` of blocks and over one row per stretch, so that no
+    task handles the whole of a large file.
     """
     blocks = (
         spark.read.format("binaryFile")
@@ -66,10 +74,12 @@ def count_tokens(
         lambda batches: _scan(batches, token_format, block_tokens),
         "file string, file_tokens long, block long, ends array<long>",
     )
-    previous_ends = "slice(array_prepend(ends, end_before), 1, size(ends)) AS previous_ends"
+    scanned = stage(scanned, "separators").where("size(ends) > 0")
+    prefixes = {"docs_before": ("sum", "size(ends)"), "end_before": ("max", "element_at(ends, -1)")}
+    previous_ends = "slice(array_prepend(ends, coalesce(end_before, -1)), 1, size(ends))"
     return (
-        _with_prefixes(stage(scanned, "separators"))
-        .selectExpr("*", previous_ends)
+        with_preceding(scanned, ["file"], f"block DIV {stretch}", "block", prefixes)
+        .selectExpr("*", f"{previous_ends} AS previous_ends")
         .selectExpr("*", "posexplode(arrays_zip(previous_ends, ends)) AS (place, doc)")
         .selectExpr(
             "file",
@@ -128,34 +138,3 @@ def _read_range(path: str, offset: int, length: int) -> bytes:
     store, name = fs.FileSystem.from_uri(uri)
     with store.open_input_file(name) as file:
         return file.read_at(length, offset)
-
-
-def _with_prefixes(scanned: DataFrame) -> DataFrame:
-    """Add ``docs_before`` and ``end_before``, scanning first over stretches and then within them.
-
-    However large a file is, the task that sees all of it gets one short row per stretch of blocks.
-    """
-    preceding = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    across = f"OVER (PARTITION BY file ORDER BY stretch {preceding})"
-    within = f"OVER (PARTITION BY file, stretch ORDER BY block {preceding})"
-    blocks = scanned.where("size(ends) > 0").selectExpr(
-        "*",
-        f"block DIV {_BLOCKS_PER_STRETCH} AS stretch",
-        "size(ends) AS docs",
-        "element_at(ends, -1) AS last_end",
-    )
-    carried = (
-        blocks.groupBy("file", "stretch")
-        .agg(F.sum("docs").alias("docs"), F.max("last_end").alias("last_end"))
-        .selectExpr(
-            "file",
-            "stretch",
-            f"coalesce(sum(docs) {across}, 0) AS carried_docs",
-            f"coalesce(max(last_end) {across}, -1) AS carried_end",
-        )
-    )
-    return blocks.join(carried, ["file", "stretch"]).selectExpr(
-        "*",
-        f"carried_docs + coalesce(sum(docs) {within}, 0) AS docs_before",
-        f"coalesce(max(last_end) {within}, carried_end) AS end_before",
-    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from overstrata.llm.columns import column, unused_name
 from overstrata.llm.host_reputation import host_reputation
-from overstrata.llm.joins import join_salted
+from overstrata.operators.lookup import join_salted
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<[^<>]*>"
