@@ -15,7 +15,7 @@ from overstrata.llm.quality import QualityFilter
 from overstrata.llm.queries import TRAINING_MIX, read
 from overstrata.llm.simhash import drop_near_duplicates
 from overstrata.llm.substring_dedup import remove_repeated_passages
-from overstrata.session import stage
+from overstrata.session import stage, temporary_stages
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,5 +72,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the stored, tokenised corpus."""
     docs = read(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir), name)
+        with temporary_stages(spark):
+            docs = stage(apply_stage(spark, docs, sf_dir), name, keep=True)
     return docs
