@@ -102,7 +102,7 @@ class Book:
 
     def field(self, column: str) -> str:
         """SQL over ``pages`` for a column of the row's dataset, null if that has no such column."""
-        having = [name for name in self.names if column in self._page(name).names]
+        having = [name for name in self.names if column in self.columns(name).names]
         return f"coalesce({''.join(f'{quoted(name)}.{quoted(column)}, ' for name in having)}NULL)"
 
     def cells(
@@ -122,9 +122,8 @@ class Book:
             "dataset",
             f"int({self.field('row_no')}) AS row_no",
             f"inline(CASE dataset {' '.join(cases)} END)",
-            f"coalesce({self.field(OMITTED)}, array('')) AS {OMITTED}",
         )
-        return cells.where(f"NOT array_contains({OMITTED}, measure)").drop(OMITTED)
+        return cells.where("measure IS NOT NULL")
 
     def export(self, store: ReportStore) -> None:
         """Store each dataset in a folder of its own, every owner's with just its own columns."""
@@ -153,7 +152,7 @@ class Book:
         return rows.selectExpr(quoted(self.owner), f"{quoted(name)}.*").drop(OMITTED, *omitted)
 
     def _figures(self, name: str, render: Callable[[StructField, str], str]) -> str:
-        """SQL for the array of figures on one row of a dataset."""
+        """SQL for the array of figures on one row of a dataset. Omitted ones have no measure."""
         key = self.label_column(name)
         label = f"{quoted(name)}.{quoted(key)}" if key else "'All'"
         shown = [column for column in self.columns(name) if column.name != "row_no"]
@@ -166,6 +165,9 @@ class Book:
                     "measure": literal(column.name),
                     "value": render(column, f"{quoted(name)}.{quoted(column.name)}"),
                 }
+                if OMITTED in self._page(name).names:
+                    omitted = f"array_contains({self._omitted(name)}, {figure['measure']})"
+                    figure["measure"] = f"IF({omitted}, NULL, {figure['measure']})"
                 figures.append(f"struct({', '.join(named(figure))})")
         return f"array({', '.join(figures)})"
 

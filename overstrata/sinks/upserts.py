@@ -62,6 +62,9 @@ class UpsertTable:
     buckets: int | None = None
     _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "schema", self.schema.toNullable())
+
     @property
     def version(self) -> int:
         """The version of the last batch, or -1."""
