@@ -21,6 +21,7 @@ from overstrata.llm.components import Forest, with_component_ids
 from overstrata.llm.quantisation import BinaryCoder
 from overstrata.llm.sampling import bounded_sample
 from overstrata.llm.tiles import PART_ROWS, Pairs, compare_within_buckets
+from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_salted
 from overstrata.session import stage
 
@@ -64,9 +65,7 @@ def near_duplicate_vectors(
         column(vector_col).alias("vector"),
     )
     comparable = rows.where(_COMPARABLE)
-    points = comparable.groupBy("label", "vector").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies")
-    )
+    points = aggregate(comparable, ["label", "vector"], {"id": "min(id)", "copies": "count(*)"})
     points = stage(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
     coder = _fit_coder(points, threshold, recall, sample_size)
@@ -75,7 +74,8 @@ def near_duplicate_vectors(
     linked = (
         with_component_ids(points, found.selectExpr("root AS a", "node AS b"))
         .join(degrees, "node", "left")
-        .selectExpr("label", "vector", "coalesce(n_links, 0) + copies - 1 AS n_links", "component_id")
+        .withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
+        .select("label", "vector", "n_links", "component_id")
     )
     alone = rows.where(f"NOT {_COMPARABLE}").selectExpr("id", "0L AS n_links", "id AS component_id")
     return (
@@ -89,16 +89,17 @@ def near_duplicate_vectors(
 
 def _fit_coder(points: DataFrame, threshold: float, recall: float, sample_size: int) -> BinaryCoder:
     """Keys grow with the largest label, so that its buckets stay small."""
-    labels = points.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("d"))
+    labels = aggregate(points, ["label"], {"n": "count(*)", "d": "max(size(vector))"})
     largest, n_dimensions = labels.selectExpr("coalesce(max(n), 1)", "coalesce(max(d), 1)").first()
-    key_bits = min(max(math.ceil(math.log2(largest / _BUCKET_ROWS)), _LEAST_KEY_BITS), _MOST_KEY_BITS)
+    wanted_bits = math.ceil(math.log2(largest / _BUCKET_ROWS))
+    key_bits = min(max(wanted_bits, _LEAST_KEY_BITS), _MOST_KEY_BITS)
     sample = bounded_sample(points.select("vector"), sample_size, "vector").toArrow()
     vectors = _unit_rows(sample["vector"].combine_chunks(), n_dimensions)
     return BinaryCoder.fit(vectors, threshold, key_bits, recall)
 
 
 def _search(points: DataFrame, coder: BinaryCoder, threshold: float, part_rows: int) -> DataFrame:
-    """Per tile, each linked ``node`` with the ``root`` of its tree and the rows it links to there."""
+    """Per tile, each linked ``node`` with the ``root`` of its tree and its ``n_links`` there."""
     n_dimensions = len(coder.centre)
 
     def encode(vectors: pa.Array) -> arrays.Columns:

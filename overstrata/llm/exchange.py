@@ -38,7 +38,7 @@ def count_neighbours(sequence: np.ndarray) -> pa.RecordBatch:
 
 
 def merge_neighbours(partial: DataFrame) -> DataFrame:
-    """Add up the rows of each unit. They are streamed, so a task holds one unit's sums at a time."""
+    """Add up the rows of each unit. They are streamed, so a task sums one unit at a time."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = []

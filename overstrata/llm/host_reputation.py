@@ -55,7 +55,8 @@ def host_reputation(outcomes: DataFrame, public_suffixes: Sequence[str] = ()) ->
             .selectExpr("*", "total - weight * n AS rest")
             .selectExpr("*", "(alpha - weight * bad) / rest AS prior_mean")
             .selectExpr("*", f"{strength} * rest / ({strength} + rest + 1) AS prior")
-            .withColumns({"alpha": F.expr("bad + prior * prior_mean"), "total": F.expr("n + prior")})
+            .withColumn("alpha", F.expr("bad + prior * prior_mean"))
+            .withColumn("total", F.expr("n + prior"))
         )
     return posterior.selectExpr(
         *_LEVELS[:-1],

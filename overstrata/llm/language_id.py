@@ -72,7 +72,8 @@ class LanguageIdentifier:
         letters = _Letters(texts)
         nearest, scores = self.decode(self.margins(letters))
         names = np.where(letters.present, np.array(self.languages, object)[nearest], UNDETERMINED)
-        return {"lang_pred": pa.array(names, pa.string()), "score": scores * (names != UNDETERMINED)}
+        scores[names == UNDETERMINED] = 0
+        return {"lang_pred": pa.array(names, pa.string()), "score": scores}
 
 
 def fit_identifier(
@@ -83,7 +84,8 @@ def fit_identifier(
     Languages weigh the same however many texts they have. Without any such row, the result calls
     every text undetermined. More than ``MAX_LANGUAGES`` labels are taken for a wrong column.
     """
-    labelled = docs.select(_valid(text_col).alias("text"), column(lang_col).cast("string").alias("lang"))
+    lang = column(lang_col).cast("string")
+    labelled = docs.select(_valid(text_col).alias("text"), lang.alias("lang"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = [row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)]
     if len(found) > MAX_LANGUAGES:
@@ -95,8 +97,8 @@ def fit_identifier(
         for buckets, bounds in letters.ngrams():
             np.add.at(counts.ravel(), np.repeat(labels * _N_BUCKETS, np.diff(bounds)) + buckets, 1)
 
-    counts = _sum_by_language(labelled, languages, _N_BUCKETS, count_ngrams)
-    unweighted = LanguageIdentifier(languages, code, _bit_weights(counts, code), np.ones(code.shape))
+    weights = _bit_weights(_sum_by_language(labelled, languages, _N_BUCKETS, count_ngrams), code)
+    unweighted = LanguageIdentifier(languages, code, weights, np.ones(code.shape))
 
     def count_right_bits(letters: _Letters, labels: np.ndarray, counts: np.ndarray) -> None:
         np.add.at(counts, labels, unweighted.margins(letters) * code[labels] > 0)
@@ -106,7 +108,11 @@ def fit_identifier(
 
 
 def identify(
-    docs: DataFrame, identifier: LanguageIdentifier, *, text_col: str = "text", sure_from: float = 0.9
+    docs: DataFrame,
+    identifier: LanguageIdentifier,
+    *,
+    text_col: str = "text",
+    sure_from: float = 0.9,
 ) -> DataFrame:
     """Add each whole text's ``lang_pred``, its ``score`` from 0 to 1, and ``ambiguous``.
 
@@ -165,7 +171,7 @@ class _Letters:
         for _ in range(_LONGEST_NGRAM):
             hashes = (hashes + last_points) * np.uint32(0x9E3779B1)
             yield (hashes >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp), bounds
-            # A text has one longer n-gram less: its last cannot grow, and its first point ends none.
+            # A text's last n-gram cannot grow, and no longer one ends where its first one does.
             filled = np.flatnonzero(np.diff(bounds))
             hashes = np.delete(hashes, bounds[filled + 1] - 1)
             last_points = np.delete(last_points, bounds[filled])
@@ -180,8 +186,8 @@ def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
     """Each n-gram's log ratio between the two sides of every bit. Unseen ones weigh nothing."""
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     shares += _FOREIGN_SHARE * (shares.mean(axis=0) + 1 / _N_BUCKETS)
-    set_side, clear_side = (side.T @ shares / side.sum(axis=0)[:, None] for side in (code > 0, code < 0))
-    return np.log(set_side / clear_side)
+    if_set, if_clear = ((side / side.sum(axis=0)).T @ shares for side in (code > 0, code < 0))
+    return np.log(if_set / if_clear)
 
 
 def _sum_by_language(

@@ -65,8 +65,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, predicted from its text. A quarter is held out of training."""
     docs = _with_held_out(read(spark, data_dir, "documents"), folds=4)
-    identifier = fit_identifier(docs.where("NOT held_out"))
-    return identify(docs, identifier).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+    predicted = identify(docs, fit_identifier(docs.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from overstrata.llm import arrays, count_min
@@ -73,7 +73,7 @@ def remove_repeated_passages(
     rows = rows.withColumn("block", F.pmod("tie", F.lit(layout.n_blocks)).cast("int"))
     crowded = _crowded_anchors(rows, layout)
 
-    def with_blocks(messages: DataFrame):
+    def with_blocks(messages: DataFrame) -> PandasCogroupedOps:
         return rows.groupBy("block").cogroup(messages.groupBy("block"))
 
     sketches = rows.groupBy("block").applyInArrow(
@@ -168,7 +168,7 @@ class _Block:
         return pa.table({"anchor": crowded.view(np.int64)})
 
     def excerpts(self, repeats: pa.Table, crowded: np.ndarray) -> pa.Table:
-        """The runs of suspect windows: with their text, or without if the block has them earlier."""
+        """The runs of suspect windows, with their text unless the block has them earlier."""
         window = self.layout.window
         suspected = count_min.among(self.hashes[self.starts], repeats, self.layout.n_shards)
         suspects = self.starts[suspected]

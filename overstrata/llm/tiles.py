@@ -12,9 +12,9 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from overstrata.llm import arrays
+from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
 from overstrata.session import stage
 
@@ -35,7 +35,7 @@ def compare_within_buckets(
     ``entries`` has a ``node`` that is unique within a bucket. ``compare`` gets a batch of entries
     and the positions of its pairs, and returns rows of ``schema``.
     """
-    sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("parts"))
+    sizes = aggregate(entries, bucket, {"parts": f"int(ceil(count(*) / {part_rows}))"})
     large = stage(sizes.where("parts > 1"), "large-buckets")
     tile = [*bucket, "low", "high"]
     tiled = (

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from overstrata.llm import arrays
 from overstrata.llm.columns import column, with_computed

@@ -24,7 +24,7 @@ _MARKUP = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<[^<>]*>"
 
 @dataclass(frozen=True)
 class UrlRule:
-    """A verdict for a host in lower case and all its subdomains, on paths that start with ``path``."""
+    """A verdict for a lower-case host and its subdomains, on paths that start with ``path``."""
 
     verdict: Literal["allow", "block"]
     host: str
@@ -56,20 +56,19 @@ def judge_urls(
     reviews or from a content filter such as ``looks_like_junk``, and null where there is none.
 
     The host is what follows the first ``://``, with A-Z in lower case. A null URL, or one without
-    ``://``, has an empty host and path, and is judged by the reputation of that empty host. Repeated
-    rows each count and are each returned. Columns with the name of an added one are replaced.
+    ``://``, has an empty host and path, and is judged by the reputation of that empty host.
+    Repeated rows each count and are each returned. Columns named like an added one are replaced.
     """
     url = F.coalesce(column(url_col).cast("string"), F.lit(""))
     host = F.regexp_extract(url, _HOST_AND_PATH, 1)
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    reputation = host_reputation(pages.select(host.alias("host"), is_bad.alias("bad")), public_suffixes)
+    outcomes = pages.select(host.alias("host"), is_bad.alias("bad"))
+    reputation = host_reputation(outcomes, public_suffixes)
     bound = F.greatest(F.col("bad_rate") - z * F.col("bad_rate_sd"), F.lit(0.0))
     bounds = reputation.select("host", "bad_rate", bound.alias("bad_rate_bound"))
 
-    spread = unused_name()
-    located = pages.withColumns(
-        {"host": host, "path": F.regexp_extract(url, _HOST_AND_PATH, 2), spread: _spread(pages, url)}
-    )
+    path, spread = F.regexp_extract(url, _HOST_AND_PATH, 2), unused_name()
+    located = pages.withColumns({"host": host, "path": path, spread: _spread(pages, url)})
     judged = join_salted(
         located.drop("bad_rate", "bad_rate_bound"), bounds, ["host"], "inner", spread_by=spread
     )
@@ -90,7 +89,7 @@ def looks_like_junk(html: Column, max_sign_share: float = 0.08) -> Column:
 
 
 def _spread(pages: DataFrame, url: Column) -> Column:
-    """A hash that also tells rows of one URL apart by their ids, but does not read their content."""
+    """A hash that tells even rows of one URL apart by their ids, without reading their content."""
     ids = [column(name) for name, kind in pages.dtypes if kind in ("int", "bigint")]
     return F.hash(url, *ids)
 

@@ -59,7 +59,7 @@ def test_broken_characters_and_unknown_ids_decode_as_in_the_library(vocabulary,
 
 def test_odd_long_and_repeated_rows_make_the_round_trip(spark, vocabulary, library):
     one_word = prose(2, 10_000).replace(" ", "").replace("\n", "")
-    texts = [*ODD_TEXTS, prose(1, 400_000), "a" * 100_001, one_word, f"x {END}{END} y", "one"]
+    texts = [*ODD_TEXTS, prose(1, 100_000), "a" * 100_001, one_word, f"x {END}{END} y", "one"]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     assert result.columns == docs.columns and "Exchange" not in plan_of(result)

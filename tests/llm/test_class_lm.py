@@ -51,7 +51,8 @@ def test_scores_of_seen_unseen_odd_and_long_texts(spark, model):
 
     training = [token for text in TRAINING for token in [*brute_force.lower_words(text), ""]]
     counts, class_counts = Counter(training), Counter(map(class_of, training))
-    pairs, class_sizes = Counter(pairwise(map(class_of, ["", *training]))), Counter(map(class_of, counts))
+    pairs = Counter(pairwise(map(class_of, ["", *training])))
+    class_sizes, base_total = Counter(map(class_of, counts)), len(training) + len(counts) + 1
 
     def probability(previous, token):
         before, after = class_of(previous), class_of(token)
@@ -65,7 +66,7 @@ def test_scores_of_seen_unseen_odd_and_long_texts(spark, model):
     rows = score_texts(docs, model).orderBy("doc_id").collect()
     for row, text in zip(rows, texts, strict=True):
         tokens = [*brute_force.lower_words(text), ""]
-        base = sum(log10((counts[token] + 1) / (len(training) + len(counts) + 1)) for token in tokens)
+        base = sum(log10((counts[token] + 1) / base_total) for token in tokens)
         score = sum(log10(probability(*pair)) for pair in pairwise(["", *tokens]))
         assert (row.n_tokens, row.train_tokens, row.word) == (len(tokens), len(training), "mine")
         assert row.n_known == sum(token in counts for token in tokens)

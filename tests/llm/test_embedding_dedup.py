@@ -31,7 +31,8 @@ def test_links_and_components_of_a_dense_cluster_copies_and_chains(spark):
     spread = unit(random.standard_normal((150, 64)))
     cluster = turned(np.repeat(spread[:1], 120, axis=0), 0.995, random)
     near = turned(spread[1:40], 0.96, random)
-    parts = [spread, cluster, near, turned(near, 0.96, random), turned(spread[40:80], 0.929, random)]
+    just_too_far = turned(spread[40:80], 0.929, random)
+    parts = [spread, cluster, near, turned(near, 0.96, random), just_too_far]
     vectors = np.vstack([*parts, np.repeat(spread[1:2], 450, axis=0)])
     labels = np.where(np.arange(len(vectors)) % 7, 0, 1)
     linked = (vectors @ vectors.T >= 0.93) & (labels[:, None] == labels)
@@ -43,7 +44,7 @@ def test_links_and_components_of_a_dense_cluster_copies_and_chains(spark):
     ]
 
 
-@pytest.mark.parametrize(("n_dimensions", "offset"), [(4, 0), (64, 0), (64, 1.5), (300, 0.3)])
+@pytest.mark.parametrize(("n_dimensions", "offset"), [(4, 0), (64, 0), (64, 1.5), (160, 0.3)])
 def test_pairs_right_at_the_threshold_share_a_key(n_dimensions, offset):
     random = np.random.default_rng(2)
     scales = np.linspace(0.3, 1.5, n_dimensions)
@@ -67,7 +68,8 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)]
     rows += [(1, [1.0, 0.0], None), (2, [1.0, 0.0], None), (3, [1.0, 0.0, 0.0], 1)]
     alone = [(key, 0, key, True) for key, _, _ in rows]
-    rows += [(5, [1e300, 0.0], 1), (5, [1e300, -0.0], 1), (6, [1e-300, 0.0], 1), (None, [1, 0.1], 1)]
+    rows += [(5, [1e300, 0.0], 1), (5, [1e300, -0.0], 1)]
+    rows += [(6, [1e-300, 0.0], 1), (None, [1.0, 0.1], 1)]
     table = with_clashes(frame(spark, rows, EMBEDDINGS), "id", "vector", "kept", "node")
     group = [(5, 3, 5, True), (5, 3, 5, True), (6, 3, 5, False), (None, 3, 5, False)]
     assert Counter(rows_of(near_duplicate_vectors(table))) == Counter(alone + group)

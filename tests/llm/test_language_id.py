@@ -10,8 +10,9 @@ from overstrata.llm.language_id import codewords, fit_identifier, identify
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import rows_of
 
-ALPHABETS = {f"l{n}": "".join(Random(n).sample("abcdefghijklmnopqrstuvwxyzéñß", 9)) for n in range(11)}
-ALPHABETS["han"] = "中文字山水火木金土"
+LETTERS = "abcdefghijklmnopqrstuvwxyzéñß"
+ALPHABETS = {f"l{n}": "".join(Random(n).sample(LETTERS, 9)) for n in range(10)}
+ALPHABETS |= {"han": "中文字山水火木金土", "cyrillic": "абвгдежзи"}
 
 
 @pytest.fixture(scope="module")
@@ -33,15 +34,15 @@ def test_unseen_texts_get_their_language(spark, identifier):
 
 
 def test_odd_rows_and_mixed_texts(spark, identifier):
-    first, second = (prose(1, 500, ALPHABETS[lang]) for lang in ("l3", "han"))
-    long_text = f"{second} {prose(2, 100_000, ALPHABETS['l3'])}"
+    first, second = (prose(1, 500, ALPHABETS[lang]) for lang in ("cyrillic", "han"))
+    long_text = f"{second} {prose(2, 100_000, ALPHABETS['cyrillic'])}"
     texts = [None, "", " 12 ½ 😀 \u0301", "ελληνικά", f"{first} {second}", long_text, first, first]
     docs = with_clashes(documents(spark, texts), "score", "lang_pred")
     rows = rows_of(identify(docs, identifier), "lang_pred", "score", "ambiguous", order="doc_id")
     assert rows[:3] == [("und", 0.0, True)] * 3
     assert all(lang in ALPHABETS and 0 < score <= 1 for lang, score, _ in rows[3:])
     assert [ambiguous for _, _, ambiguous in rows[3:]] == [True, True, False, False, False]
-    assert rows[5][0] == rows[6][0] == "l3" and rows[6] == rows[7]
+    assert rows[5][0] == rows[6][0] == "cyrillic" and rows[6] == rows[7]
     assert identify(docs.limit(0), identifier).collect() == []
 
 

@@ -6,7 +6,7 @@ from overstrata.llm.decision_list import first_match, learn_rules
 from overstrata.llm.quality import QualityFilter
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of
 
 LABELS = "doc_id long, quality int"
 

@@ -30,7 +30,8 @@ def test_short_windows_over_few_different_words(spark, window):
 
 def test_copies_shared_passages_and_stock_phrases_across_blocks(spark):
     passage, phrase = prose(0, 60), prose(1, 12)
-    texts = [f"{prose(n, 30)} {passage if n % 3 else phrase} {prose(n + 500, 30)}" for n in range(2, 200)]
+    shared = {n: passage if n % 3 else phrase for n in range(2, 200)}
+    texts = [f"{prose(n, 30)} {middle} {prose(n + 500, 30)}" for n, middle in shared.items()]
     edges = [" ".join(passage.split()[5 : 5 + n]) for n in (19, 20, 21)]
     long_text = f"{prose(999, 60_000)}\n{passage.upper()} {prose(999, 25)}"
     assert_like_brute_force(spark, [*texts, *texts[::2], *edges, long_text], 20, block_bytes=60_000)

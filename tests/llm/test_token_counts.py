@@ -33,7 +33,8 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, dtype, block_toke
         "empty.bin": [],
     }
     for name, tokens in files.items():
-        (tmp_path / name).write_bytes(np.array(tokens, dtype).tobytes() + b"\x50" * (len(tokens) % 2))
+        stray_byte = b"\x50" * (len(tokens) % 2)
+        (tmp_path / name).write_bytes(np.array(tokens, dtype).tobytes() + stray_byte)
     token_format = TokenFormat(SEPARATOR, dtype)
     counted = count_tokens(spark, str(tmp_path), token_format, block_tokens=block_tokens, stretch=4)
     assert sorted((file.rpartition("/")[2], *rest) for file, *rest in counted.collect()) == sorted(

@@ -32,9 +32,11 @@ def test_rules_decide_first_and_reputation_for_the_rest(spark):
         "http://fine.org/": ("fine.org", "/", None, "allow"),
         "http://unlucky.org/": ("unlucky.org", "/", None, "allow"),
     }
-    seen = {"http://junk.org/": (45, 50), "http://fine.org/": (9, 900), "http://unlucky.org/": (1, 1)}
+    seen = {"http://junk.org/": (45, 50), "http://fine.org/": (9, 900)}
+    seen["http://unlucky.org/"] = (1, 1)
     rows = [*((url, None) for url in expected), *outcomes_of(seen)]
-    pages = frame(spark, [(n, *row) for n, row in enumerate(rows)], "n long, url string, bad boolean")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    pages = frame(spark, numbered, "n long, url string, bad boolean")
     pages = with_clashes(pages, "host", "rule", "bad_rate", "domain")
     rules = [*URL_RULES, UrlRule("allow", "tie.test", "/x"), UrlRule("block", "tie.test", "/x")]
 
@@ -48,7 +50,8 @@ def test_hosts_with_little_evidence_take_after_their_relatives(spark):
     counts = {f"h{n}.farm.co.uk": (18, 20) for n in range(8)}
     counts |= {f"h{n}.site{site}.co.uk": (n % 3, 20) for n in range(8) for site in range(8)}
     counts |= {"honest.farm.co.uk": (0, 5000), "once.site0.co.uk": (1, 1)}
-    unseen = ["me@new.farm.co.uk.:8080", "new.site0.co.uk", "10.0.0.1", "a.b.pages.test", "x.y.test"]
+    unseen = ["me@new.farm.co.uk.:8080", "new.site0.co.uk"]
+    unseen += ["10.0.0.1", "a.b.pages.test", "x.y.test"]
     rows = [*outcomes_of(counts), *((host, None) for host in unseen)]
     table = frame(spark, rows, "host string, bad boolean")
     hosts = {row.host: row for row in host_reputation(table, ["pages.test"]).collect()}
