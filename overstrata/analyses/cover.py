@@ -33,7 +33,7 @@ def report_manifest(
     """Describe each extract, given its ``source_file`` and ``row_count``.
 
     The date is the client's own in ``bank_profiles`` if it has one, else ``report_date``, which may
-    also be SQL over ``row_counts``. It never comes from the clock, so a rerun writes the same cover.
+    also be SQL over ``row_counts``. It never comes from the clock, so reruns write the same cover.
     """
     carried = [quoted(name) for name in row_counts.columns if name != "row_count"]
     extracts = row_counts.selectExpr("*", f"{client_of('source_file')} AS client_id")

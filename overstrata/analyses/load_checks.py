@@ -19,7 +19,7 @@ from overstrata.sources.headers import header_mapping
 
 @dataclass(frozen=True)
 class LoadChecks:
-    """A delivery with its ``counts``: per file, one row for its account rows and one for the rest."""
+    """A delivery with its ``counts``: per file, a row for its account rows and one for the rest."""
 
     delivery: Delivery
     counts: DataFrame

@@ -23,8 +23,8 @@ def product_summary(
 ) -> DataFrame:
     """Accounts, frequent users, items and pay ratio of each known product, and a total row.
 
-    Product codes are text but mostly numbers, so they are listed as the bank would: 9 before 10, and
-    other codes after those. A scope with no such member has no rows.
+    Product codes are text but mostly numbers, so they are listed as the bank would: 9 before 10,
+    and other codes after those. A scope with no such member has no rows.
     """
     sums = {
         "accounts": "count(acct_no)",
@@ -35,6 +35,7 @@ def product_summary(
     members = accounts.where(cohort.with_known("product_code").condition)
     products = aggregate(members, [*scope, "product_code"], sums)
     with_total = append_total(products, "product_code", list(sums), scope)
-    in_order = numbered(with_total, scope, f"is_total, {numeric_label_order('product_code')}", "row_no")
+    order = f"is_total, {numeric_label_order('product_code')}"
+    in_order = numbered(with_total, scope, order, "row_no")
     pay_ratio = ratio("paid", "items", Guard.NULL_UNLESS_POSITIVE)
     return in_order.selectExpr("* EXCEPT (is_total)", f"{pay_ratio} AS pay_ratio")

@@ -161,13 +161,13 @@ def _reading(args: Namespace) -> dict[str, object]:
 
 
 def _add_reading_options(options: ArgumentParser, *, multiline: bool) -> None:
-    breaks = "whether quoted cells may hold line breaks"
-    options.add_argument("--multiline", action=BooleanOptionalAction, default=multiline, help=breaks)
+    text = "whether quoted cells may hold line breaks"
+    options.add_argument("--multiline", action=BooleanOptionalAction, default=multiline, help=text)
     _add_date_formats(options, "a further pattern for opening dates, such as dd-MMM-yyyy")
 
 
-def _add_date_formats(options: ArgumentParser, meaning: str) -> None:
-    options.add_argument("--date-format", action="append", default=[], help=f"{meaning}; repeatable")
+def _add_date_formats(options: ArgumentParser, text: str) -> None:
+    options.add_argument("--date-format", action="append", default=[], help=f"{text}; repeatable")
 
 
 def _parser() -> ArgumentParser:

@@ -71,7 +71,8 @@ def parse_long(cell: str) -> str:
     exponent = f"double(regexp_extract({cell}, '[eE](.*)'))"
     # No bigint has twenty digits, so more need not be written out.
     whole_digits = f"int(least(greatest(length({digits}) - {decimals} + {exponent}, 0), 20))"
-    shifted = f"IF(startswith(ltrim({cell}), '-'), '-0', '0') || rpad({digits}, {whole_digits}, '0')"
+    sign = f"IF(startswith(ltrim({cell}), '-'), '-0', '0')"
+    shifted = f"{sign} || rpad({digits}, {whole_digits}, '0')"
     return (
         f"try_cast(CASE WHEN {is_integer(cell)} THEN {cell}"
         f" WHEN {cell} RLIKE {_FIXED_POINT} THEN {whole_part}"

@@ -29,7 +29,9 @@ class AccountMaster:
         self._accounts = UpsertTable(
             spark, f"{root}/accounts", stored, ACCOUNT, precedence, buckets=buckets
         )
-        self._set_aside = UpsertTable(spark, f"{root}/set_aside", refresh, ["refresh_id"], buckets=1)
+        self._set_aside = UpsertTable(
+            spark, f"{root}/set_aside", refresh, ["refresh_id"], buckets=1
+        )
 
     def load_extract(self, accounts: DataFrame) -> None:
         """Add the numbered accounts of a first extract."""

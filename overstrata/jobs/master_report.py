@@ -67,10 +67,11 @@ def master_book(
 ) -> Book:
     """The ``cover`` and nine datasets of each file with rows.
 
-    A file goes without a dataset that needs a column it lacks, and its datasets go without the means
-    and medians of such columns.
+    A file goes without a dataset that needs a column it lacks, and its datasets go without the
+    means and medians of such columns.
     """
-    accounts = clean_accounts(delivery.cells(), zero_fill=codes.zero_fill, date_formats=date_formats)
+    cells = delivery.cells()
+    accounts = clean_accounts(cells, zero_fill=codes.zero_fill, date_formats=date_formats)
     declared = reports.master_tables(codes)
     datasets = {cover.COVER: cover.titled(manifest, TITLE)}
     for name, table in stratify_all(accounts, declared, PER_FILE).items():

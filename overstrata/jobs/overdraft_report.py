@@ -125,7 +125,8 @@ def _tables(
     except ArithmeticException:
         magnitude = "greatest(sum(abs(double(total_items))), sum(abs(double(paid_items))))"
         reason = f"IF({magnitude} >= {literal(2.0**62)}, {literal(_OVERSIZED)}, NULL)"
-        oversized = stage(aggregate(accounts, PER_EXTRACT, {"reason": reason}).dropna(), "oversized")
+        verdicts = aggregate(accounts, PER_EXTRACT, {"reason": reason})
+        oversized = stage(verdicts.dropna(), "oversized")
         others = join_lookup(accounts, oversized, PER_EXTRACT, "left").where("reason IS NULL")
         return stratify_all(others, declared, PER_EXTRACT), oversized
 

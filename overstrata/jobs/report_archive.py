@@ -35,9 +35,9 @@ _ARRIVAL_DAY = "date_from_unix_date(int(floor(unix_seconds(received_at) / 86400)
 class ReportArchive:
     """The archive under one folder: a book per ``report`` (client and period), and a log of files.
 
-    A report is made from the last file to arrive in its month that yields rows, ties to the greatest
-    ``file_id``. A run replaces whole books first and logs its files last, so after a stop they are
-    handled again. How files are cut into runs, their order and repeats do not change the outcome.
+    A report is made from the last file to arrive in its month that yields rows, ties to the
+    greatest ``file_id``. A run replaces whole books first and logs its files last, so after a stop
+    they are handled again. How files are cut into runs, their order and repeats change nothing.
     """
 
     def __init__(
@@ -50,7 +50,9 @@ class ReportArchive:
     ) -> None:
         self._spark = spark
         self._store = ReportStore(spark, root)
-        self._log = UpsertTable(spark, f"{root}/log", StructType.fromDDL(_ENTRY), PER_FILE, buckets=1)
+        self._log = UpsertTable(
+            spark, f"{root}/log", StructType.fromDDL(_ENTRY), PER_FILE, buckets=1
+        )
         self._codes = codes
         self._date_formats = date_formats
 
@@ -75,11 +77,11 @@ class ReportArchive:
             self._log.compact(beyond=24)
 
     def books(self) -> Book:
-        """The current reports. Each ``cover`` names the ``file_id`` that its report was made from."""
+        """The current reports. Each ``cover`` names the ``file_id`` behind its report."""
         return Book.read(self._store)
 
     def log(self) -> DataFrame:
-        """Every file handled, with its ``status``: current, superseded, or unusable for a ``reason``.
+        """Every file handled, with its ``status``: current, superseded or unusable, and why.
 
         A current file also has the number of ``datasets`` that are stored for it, and their total
         ``accounts`` and ``items``.

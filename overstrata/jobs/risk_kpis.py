@@ -38,7 +38,8 @@ def run_risk_kpis(
     with temporary_stages(spark):
         delivery = open_delivery(spark, files, multiline)
         owners = delivery.layouts.select("file_id")
-        features = with_features(clean_accounts(delivery.cells(), date_formats=date_formats), limits)
+        accounts = clean_accounts(delivery.cells(), date_formats=date_formats)
+        features = with_features(accounts, limits)
         run_together(
             spark,
             [

@@ -37,8 +37,8 @@ def numbered_across_tasks(
     is sorted in ranges by many tasks, and then each range is told how many rows precede it.
     """
     ascending = [F.col(quoted(name)).asc_nulls_last() for name in (*scope, *order)]
-    ranges = stage(rows, "unnumbered").repartitionByRange(*ascending).sortWithinPartitions(*ascending)
-    placed = ranges.selectExpr(
+    ranges = stage(rows, "unnumbered").repartitionByRange(*ascending)
+    placed = ranges.sortWithinPartitions(*ascending).selectExpr(
         "*",
         f"struct({column_list(scope)}) AS _scope",
         "spark_partition_id() AS _range",

@@ -120,7 +120,8 @@ def _table_rows(
     totals = _combined(measure.table_totals() for measure in measures)
     bounded = all(key.bounded for report in reports for key in report.keys)
     if not bounded and source_bytes(groupings.accounts) > SMALL_INPUT_BYTES:
-        return numbered_across_tasks(aggregate(parts, row, merged), table, row[len(table) :], totals)
+        rows = aggregate(parts, row, merged)
+        return numbered_across_tasks(rows, table, ["is_total", *groupings.keys], totals)
     if scope:
         # One shuffle then serves the merge, the windows and whatever follows per client.
         parts = parts.repartition(quoted(scope[0]))

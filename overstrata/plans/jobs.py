@@ -54,7 +54,8 @@ def report_revision_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of those reports, with its heading, as it reads back from delivered CSV sheets."""
-    workbook = deliver_workbook(_overdraft_reports(spark, data_dir), scratch_folder(spark, "sheets"))
+    reports = _overdraft_reports(spark, data_dir)
+    workbook = deliver_workbook(reports, scratch_folder(spark, "sheets"))
     return workbook.cells().selectExpr(
         "* EXCEPT (text)",
         "IF(column_no = 1, text, NULL) AS label",

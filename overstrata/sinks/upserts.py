@@ -48,9 +48,9 @@ class UpsertTable:
     A key's winner has the greatest ``precedence`` columns, and then the greatest version. If
     precedence alone decides, batches may come in any order and any number of times.
 
-    A partition is one value of the ``split_by`` key columns, such as a month, and one of ``buckets``
-    hash buckets of the others. A new table has by default one bucket per core, and a stored one
-    keeps the number that it began with.
+    A partition is one value of the ``split_by`` key columns, such as a month, and one of
+    ``buckets`` hash buckets of the others. A new table has by default one bucket per core, and a
+    stored one keeps the number that it began with.
     """
 
     spark: SparkSession

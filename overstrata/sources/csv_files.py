@@ -1,8 +1,8 @@
 """Reading extracts from UTF-8 CSV files with a header line, with or without a byte order mark.
 
-A path may be a file, a folder (read with its subfolders) or a glob. Tasks first fetch just the first
-line of each file. One scan then splits large files over many tasks, and binds every record by the
-header of its own file. Lines may end in LF, CRLF or CR.
+A path may be a file, a folder (read with its subfolders) or a glob. Tasks first fetch just the
+first line of each file. One scan then splits large files over many tasks, and binds every record by
+the header of its own file. Lines may end in LF, CRLF or CR.
 """
 
 from __future__ import annotations
@@ -118,8 +118,10 @@ def _with_first_lines(listing: DataFrame) -> DataFrame:
         try:
             store, name = fs.FileSystem.from_uri(quote(uri, "%/:@").replace("s3a:", "s3:", 1))
             with store.open_input_stream(name) as file:
-                while not re.search(rb"\n|\r.", head) and (more := file.read(len(head) + _HEAD_BYTES)):
+                while more := file.read(len(head) + _HEAD_BYTES):
                     head += more
+                    if re.search(rb"\n|\r.", head):
+                        break
         except (OSError, pa.ArrowException):
             return None, False, False
         line, line_end = re.match(rb"([^\r\n]*)(\r?\n?)", head).groups()

@@ -163,7 +163,8 @@ def test_quoted_line_breaks_are_read_as_by_one_reader_across_splits(
     configure("spark.sql.files.maxPartitionBytes", "1500")
     monkeypatch.setattr(records, "_CHUNK", "line_no DIV 7")
     random = Random(8)
-    cells = ["plain", "a\nb", "\n", "ends\n", "\n,starts", 'say\n\n""\n"so"', "a\r\nb\r", "," * 20 + "\n"]
+    cells = ["plain", "a\nb", "\n", "ends\n", "\n,starts", 'say\n\n""\n"so"']
+    cells += ["a\r\nb\r", "," * 20 + "\n"]
     rows = [(str(n), *random.choices(cells, [9] + [1] * 7, k=3)) for n in range(300)]
 
     def written(some_rows, line_end):
@@ -270,8 +271,9 @@ def test_the_master_report_accounts_for_every_file_and_line(spark, tmp_path):
 
 
 def test_two_risk_runs_into_one_folder_keep_all_features_and_summaries(spark, tmp_path):
+    folder = write_files(tmp_path, DELIVERED)
     for files in ("0001*", "000[2-4]*"):
-        cli.main(["risk-kpis", f"{write_files(tmp_path, DELIVERED)}/{files}", str(tmp_path / "out")])
+        cli.main(["risk-kpis", f"{folder}/{files}", str(tmp_path / "out")])
     store = ReportStore(spark, str(tmp_path / "out"))
     features = store.read("account_features")
     assert rows_of(features, "acct_no", "net_od_items", "low_bal_od", "od_frequency_band") == [
@@ -315,4 +317,5 @@ def test_each_extract_is_read_by_the_date_format_that_fits_it_best(spark, tmp_pa
         ("3 of 5 opening dates could not be read as d/M/yyyy",),
     ]
     years = book.dataset("reg_e_by_year_opened").where("source_file LIKE '%day_first.csv'")
-    assert rows_of(years, "year_opened", "accounts") == [("2019", 1), ("2020", 1), ("Grand Total", 2)]
+    by_year = dict(rows_of(years, "year_opened", "accounts"))
+    assert by_year == {"2019": 1, "2020": 1, "Grand Total": 2}

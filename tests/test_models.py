@@ -114,9 +114,9 @@ def test_a_model_learns_from_inputs_that_span_a_narrow_range(
     ]
     rows = propensity.train_and_score(accounts(spark, *changes), target, str(tmp_path)).toPandas()
     holdout = rows[rows.is_holdout]
-    plain_ranking = holdout[column] * values.step
-    assert roc_auc(holdout.label, holdout.probability) > roc_auc(holdout.label, plain_ranking) - 1e-3
-    assert log_loss(holdout.label, holdout.probability) < 0.5 * log_loss(holdout.label, labels.mean())
+    truth, plain_ranking = holdout.label, holdout[column] * values.step
+    assert roc_auc(truth, holdout.probability) > roc_auc(truth, plain_ranking) - 1e-3
+    assert log_loss(truth, holdout.probability) < 0.5 * log_loss(truth, labels.mean())
 
 
 def test_a_fit_that_does_not_converge_is_not_used(spark, odd_dir, monkeypatch, tmp_path):
