@@ -169,6 +169,7 @@ class _Letters:
         hashes, bounds = np.zeros(len(self.points), np.uint32), self.bounds
         last_points = self.points
         for _ in range(_LONGEST_NGRAM):
+            hashes ^= hashes >> np.uint32(15)
             hashes = (hashes + last_points) * np.uint32(0x9E3779B1)
             yield (hashes >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp), bounds
             # A text's last n-gram cannot grow, and no longer one ends where its first one does.
