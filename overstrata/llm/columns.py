@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from overstrata.functions.sql import quoted
 from overstrata.llm.arrays import CHUNK_SIZE, Columns, chunks
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -33,6 +35,8 @@ def with_computed(
     """Add the columns in ``schema``, which ``compute`` derives from chunks of texts or lists.
 
     Only ``source`` is sent to Python. Columns that have the name of a new one are replaced.
+    A batch is held several times over on its way there, so unless the session sets their size,
+    batches are limited to 8 MB from here on.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -41,6 +45,8 @@ def with_computed(
                 computed = compute(batch[chunk])
                 yield pa.StructArray.from_arrays(list(computed.values()), list(computed))
 
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
     function = F.arrow_udf(apply, schema)
     record = unused_name()
     # Behind a generator the function runs once, however many filters and columns use its result.
