@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from overstrata.llm import arrays, exchange
-from overstrata.llm.columns import column, with_computed
+from overstrata.llm.columns import column, unused_name, with_computed
 from overstrata.llm.words import Words
 from overstrata.operators.lookup import join_salted
 from overstrata.session import stage, temporary_stages
@@ -141,7 +141,7 @@ def score_texts(docs: DataFrame, model: ClassModel, *, text_col: str = "text") -
     """
     others = [name for name in docs.columns if name != text_col]
     rows = docs.select(
-        F.struct(F.lit(0), *map(column, others)).alias("row"),
+        F.struct(F.lit(0).alias(unused_name()), *map(column, others)).alias("row"),
         column(text_col).cast("string").alias("text"),
     )
     schema = "n_tokens long, n_known long, base_score double, score double, unlisted array<binary>"

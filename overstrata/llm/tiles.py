@@ -52,7 +52,8 @@ def compare_within_buckets(
         for batch, bounds in _whole_tiles(batches, tile):
             yield compare(batch, _pairs(batch, bounds))
 
-    ordered = tiled.repartition(*tile).sortWithinPartitions(*tile, "part")
+    # With the nodes in order too, a task that is run again returns the very same rows.
+    ordered = tiled.repartition(*tile).sortWithinPartitions(*tile, "part", "node")
     return ordered.mapInArrow(compare_tiles, schema)
 
 
