@@ -7,8 +7,10 @@ the sorted pair keys, and only beside the symbols that changed. Nothing is shuff
 
 from __future__ import annotations
 
+import base64
 import json
 import os
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -82,41 +84,55 @@ class Vocabulary:
     pair_ranks: np.ndarray  # in the order of the keys
     merged_ids: np.ndarray  # in the order of the ranks
     joinable: np.ndarray  # whether two bytes stand side by side in any token
+    in_order: bool  # whether no merge can open a pair of better rank
+    whole_first: bool  # whether a piece that is a token is taken as it is, without merging
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> Vocabulary:
-        """Read a ``tokenizers`` JSON file, by default ``$TOKENIZER_DIR/byte_bpe_50k.json``."""
+        """Read a ``tokenizers`` JSON file or a ``.tiktoken`` file of ranks.
+
+        The default is ``$TOKENIZER_DIR/byte_bpe_50k.json``. A file of ranks names no pattern, so it
+        must have been made with the one in ``pieces``.
+        """
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
-        config = json.loads(path.read_text(encoding="utf-8"))
-        _require_plain_byte_level(config)
-        ids = config["model"]["vocab"]
-        added = {token["content"]: token["id"] for token in config["added_tokens"]}
-        alphabet = _byte_alphabet()
-
-        spellings = [b""] * (max([*ids.values(), *added.values()]) + 1)
-        for token, number in (ids | added).items():
-            is_added = token in added
-            spellings[number] = token.encode() if is_added else bytes(map(alphabet.get, token))
-
-        merges = [m.split(" ") if isinstance(m, str) else m for m in config["model"]["merges"]]
-        triples = [(ids[left], ids[right], ids[left + right]) for left, right in merges]
-        lefts, rights, merged = np.array(triples, np.int64).reshape(-1, 3).T
-        _require_ascending_ranks(lefts, rights, merged, len(spellings))
+        content = path.read_text(encoding="utf-8")
+        return _from_ranks(content) if path.suffix == ".tiktoken" else _from_json(content)
+
+    @classmethod
+    def of(
+        cls,
+        ids: Mapping[bytes, int],
+        merges: Sequence[tuple[bytes, bytes, int]],
+        added: Mapping[str, int],
+        whole_first: bool,
+    ) -> Vocabulary:
+        """Build the tables from the tokens' ids, and from the two tokens and rank of each merge."""
+        tokens = {number: token for token, number in ids.items()}
+        tokens |= {number: token.encode() for token, number in added.items()}
+        spellings = [tokens.get(number) for number in range(max(tokens) + 1)]
+
+        rows = [(ids[a], ids[b], ids[a + b], rank, a[-1], b[0]) for a, b, rank in merges]
+        lefts, rights, merged, ranks, *meeting_bytes = np.array(rows, np.int64).reshape(-1, 6).T
+        merged_ids = np.zeros(ranks.max(initial=0) + 1, np.int32)
+        merged_ids[ranks] = merged
         joinable = np.zeros((256, 256), bool)
-        for left, right in merges:
-            joinable[alphabet[left[-1]], alphabet[right[0]]] = True
+        joinable[*meeting_bytes] = True
+        made_at = np.full(len(spellings), -1)
+        np.maximum.at(made_at, merged, ranks)
 
         keys = lefts << 32 | rights
         order = np.argsort(keys)
         return cls(
             spellings=pa.array(spellings, pa.large_binary()),
-            added=added,
-            byte_ids=np.array([ids[letter] for letter in alphabet], np.int32),
+            added=dict(added),
+            byte_ids=np.array([ids[bytes([byte])] for byte in range(256)], np.int32),
             # A last key above all others gives every search a place to land.
             pair_keys=np.append(keys[order], np.iinfo(np.int64).max),
-            pair_ranks=np.append(order, _NO_MERGE).astype(np.int32),
-            merged_ids=merged.astype(np.int32),
+            pair_ranks=np.append(ranks[order], _NO_MERGE).astype(np.int32),
+            merged_ids=merged_ids,
             joinable=joinable,
+            in_order=bool((np.maximum(made_at[lefts], made_at[rights]) < ranks).all()),
+            whole_first=whole_first,
         )
 
     def encode(self, texts: pa.Array, match_added: bool = True) -> pa.Array:
@@ -126,10 +142,12 @@ class Vocabulary:
         pieces = pieces.dictionary_encode()
         data, bounds = arrays.flat_bytes(pieces.dictionary)
         tokens = self._merge(data, bounds)
-        for spelling, number in added.items():
-            if (piece := pc.index(pieces.dictionary, spelling.encode()).as_py()) >= 0:
-                tokens[bounds[piece] : bounds[piece + 1]] = -1
-                tokens[bounds[piece]] = number
+
+        own_ids = pc.index_in(pieces.dictionary, self.spellings).fill_null(-1).to_numpy()
+        whole = own_ids >= 0 if self.whole_first else np.isin(own_ids, list(added.values()))
+        tokens[np.repeat(whole, np.diff(bounds))] = -1
+        tokens[bounds[:-1][whole]] = own_ids[whole]
+
         begins = np.flatnonzero(tokens >= 0)
         of_piece = arrays.lists_of(tokens[begins], np.searchsorted(begins, bounds))
         ids, id_bounds = arrays.flat_items(of_piece.take(pieces.indices))
@@ -165,7 +183,9 @@ class Vocabulary:
             going = lowest != _NO_MERGE
             tokens[places[~going]] = symbols[~going]
 
-            merging = _without_overlaps(np.flatnonzero(going & (ranks == lowest)))
+            merging = np.flatnonzero(going & (ranks == lowest))
+            # Where a merge can open a better pair, the other places of this one have to wait.
+            merging = _without_overlaps(merging) if self.in_order else _leftmost(merging, cuts)
             symbols[merging] = self.merged_ids[ranks[merging]]
             closes[merging] = closes[merging + 1]
             going[merging + 1] = False
@@ -189,6 +209,40 @@ def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
     return pairs[(pairs - np.repeat(pairs[runs[:-1]], np.diff(runs))) % 2 == 0]
 
 
+def _leftmost(pairs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The first pair of every piece."""
+    return pairs[arrays.run_bounds(np.searchsorted(cuts, pairs, "right"))[:-1]]
+
+
+def _from_json(content: str) -> Vocabulary:
+    config, alphabet = json.loads(content), _byte_alphabet()
+    _require_plain_byte_level(config)
+    model = config["model"]
+    added = {token["content"]: token["id"] for token in config["added_tokens"]}
+    ordinary = (token for token in model["vocab"] if alphabet.keys() >= set(token))
+    spelled = {token: bytes(map(alphabet.get, token)) for token in ordinary}
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    return Vocabulary.of(
+        {spelling: model["vocab"][token] for token, spelling in spelled.items()},
+        [(spelled[left], spelled[right], rank) for rank, (left, right) in enumerate(pairs)],
+        added,
+        whole_first=bool(model.get("ignore_merges")),
+    )
+
+
+def _from_ranks(content: str) -> Vocabulary:
+    """A token's id is its rank, and any two tokens that spell it merge into it."""
+    lines = map(str.split, content.splitlines())
+    ids = {base64.b64decode(token): int(rank) for token, rank in lines}
+    merges = [
+        (token[:cut], token[cut:], rank)
+        for token, rank in ids.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ids and token[cut:] in ids
+    ]
+    return Vocabulary.of(ids, merges, added={}, whole_first=True)
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The letter that stands for each byte in the file: itself if visible, else one from U+0100."""
     stand_ins = map(chr, range(0x100, 0x200))
@@ -205,7 +259,7 @@ def _require_plain_byte_level(config: dict) -> None:
     options = [
         (config, ["normalizer"]),
         (splitter, ["add_prefix_space"]),
-        (model, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]),
+        (model, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]),
         *((token, ["single_word", "lstrip", "rstrip"]) for token in config["added_tokens"]),
     ]
     unsupported = {name for section, names in options for name in names if section.get(name)}
@@ -213,14 +267,3 @@ def _require_plain_byte_level(config: dict) -> None:
         unsupported.add("use_regex")
     if unsupported:
         raise ValueError(f"unsupported tokenizer settings: {', '.join(sorted(unsupported))}")
-
-
-def _require_ascending_ranks(
-    lefts: np.ndarray, rights: np.ndarray, merged: np.ndarray, n_ids: int
-) -> None:
-    """Merging all places of a pair at once is right only if that opens no better-ranked pair."""
-    ranks = np.arange(len(merged))
-    made_at = np.full(n_ids, -1)
-    np.maximum.at(made_at, merged, ranks)
-    if (np.maximum(made_at[lefts], made_at[rights]) > ranks).any():
-        raise ValueError("a merge uses a token that only a later merge makes")

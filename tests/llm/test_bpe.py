@@ -1,11 +1,13 @@
 """Encoding and decoding, against the tokenizers library."""
 
+import base64
 import json
 import os
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -16,6 +18,8 @@ from tests.support import frame, plan_of, rows_of
 
 END = "<|endoftext|>"
 FRAGMENTS = [*"' s t re ve m ll d S a aa 1 ½ Ⅷ ! é 中 😀 <| |>".split(), *" \t\n\xa0\x85\x1c", END]
+MIXED_TEXTS = [*ODD_TEXTS[1:], prose(3, 3000), prose(4, 3000, "aeé.0 ").replace(" ", ""), "привет"]
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 @pytest.fixture(scope="module")
@@ -82,11 +86,26 @@ def test_added_tokens_can_be_taken_for_ordinary_text(vocabulary):
     assert vocabulary.decode(encoded).to_pylist() == [f"a{END}b"]
 
 
-def test_tokenizers_that_would_be_encoded_wrongly_are_refused(path, tmp_path):
-    with pytest.raises(ValueError, match="byte-level"):
-        bpe.Vocabulary.load(path.with_name("word_bpe_49k.json"))
+def test_merges_may_come_in_any_order(path, tmp_path):
     config = json.loads(path.read_text(encoding="utf-8"))
     config["model"]["merges"].reverse()
     (tmp_path / "reversed.json").write_text(json.dumps(config))
-    with pytest.raises(ValueError, match="later merge"):
-        bpe.Vocabulary.load(tmp_path / "reversed.json")
+    reversed_library = Tokenizer.from_file(str(tmp_path / "reversed.json"))
+    encoded = bpe.Vocabulary.load(tmp_path / "reversed.json").encode(pa.array(MIXED_TEXTS))
+    assert encoded.to_pylist() == [ids_of(reversed_library, text) for text in MIXED_TEXTS]
+
+
+def test_a_file_of_ranks_is_encoded_as_tiktoken_would(path):
+    ranks_file = path.with_name("byte_bpe_multi_50k.tiktoken")
+    lines = map(bytes.split, ranks_file.read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    expected = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    vocabulary = bpe.Vocabulary.load(ranks_file)
+    encoded = vocabulary.encode(pa.array(MIXED_TEXTS))
+    assert encoded.to_pylist() == [expected.encode_ordinary(text) for text in MIXED_TEXTS]
+    assert vocabulary.decode(encoded).to_pylist() == MIXED_TEXTS
+
+
+def test_a_tokenizer_of_another_kind_is_refused(path):
+    with pytest.raises(ValueError, match="byte-level"):
+        bpe.Vocabulary.load(path.with_name("word_bpe_49k.json"))
