@@ -27,7 +27,7 @@ def sentences(seed, count):
     return " ".join(random.choice(part) for _ in range(count) for part in PARTS_OF_SPEECH)
 
 
-TRAINING = [*(sentences(n, 20) for n in range(60)), *ODD_TEXTS * 2, "coin coin coin", "x" * 99]
+TRAINING = [*(sentences(n, 20) for n in range(60)), *ODD_TEXTS * 2, "b b b", "x" * 99]
 
 
 @pytest.fixture(scope="module")

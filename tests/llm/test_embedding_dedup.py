@@ -55,6 +55,14 @@ def test_pairs_right_at_the_threshold_share_a_key(n_dimensions, offset):
     assert found.mean() >= 0.98
 
 
+def test_a_code_may_have_fewer_bits_than_the_vectors_have_dimensions():
+    random = np.random.default_rng(4)
+    vectors = unit(random.standard_normal((500, 768)))
+    coder = BinaryCoder.fit(vectors, threshold=0.98, key_bits=8, recall=0.99)
+    shared = coder.keys(vectors) == coder.keys(turned(vectors, 0.98, random))
+    assert coder.planes.shape == (768, 8 * coder.n_tables) and shared.any(axis=1).mean() >= 0.98
+
+
 def test_the_learned_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     points = np.random.default_rng(3).normal(0, np.geomspace(3, 0.1, 16), (3000, 16))
     rotation = learn_rotation(points)
