@@ -16,7 +16,6 @@ MISSING_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan",
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _INTEGER = literal(r"^ *+[+-]?[0-9]++ *+\z")
-_FIXED_POINT = literal(rf"^ *+{_MANTISSA} *+\z")
 _NUMBER = literal(rf"^ *+{_MANTISSA}(?:[eE][+-]?[0-9]++)? *+\z")
 
 _YEAR = "(?!0000)[0-9]{4}"
@@ -62,21 +61,18 @@ def parse_double(cell: str) -> str:
 def parse_long(cell: str) -> str:
     """The cell as a bigint, truncated toward zero.
 
-    Digits are read as written, and an exponent only moves the point among them, so the result is
-    exact wherever it fits.
+    The result is exact wherever it fits. A number with a point or exponent goes through a decimal
+    of 19 places, and a double only rules out exponents that would be costly to expand.
     """
-    whole_part = f"regexp_replace({cell}, '([0-9]*+)[.].*', '0$1')"
-    digits = f"regexp_replace({cell}, '^[ +0.-]++|[.]|[eE].*', '')"
-    decimals = f"length(regexp_extract({cell}, '[.]([0-9]*+)'))"
-    exponent = f"double(regexp_extract({cell}, '[eE](.*)'))"
-    # No bigint has twenty digits, so more need not be written out.
-    whole_digits = f"int(least(greatest(length({digits}) - {decimals} + {exponent}, 0), 20))"
-    sign = f"IF(startswith(ltrim({cell}), '-'), '-0', '0')"
-    shifted = f"{sign} || rpad({digits}, {whole_digits}, '0')"
+    # Rounding to those places could carry over a run of 19 nines. In a value that fits, the last of
+    # them lies after the point, so lowering it changes nothing that is kept.
+    carry_free = f"regexp_replace({cell}, '((?:9[.]?){{18}})9', '$18')"
+    size = f"abs(try_cast({cell} AS DOUBLE))"
     return (
-        f"try_cast(CASE WHEN {is_integer(cell)} THEN {cell}"
-        f" WHEN {cell} RLIKE {_FIXED_POINT} THEN {whole_part}"
-        f" WHEN {is_number(cell)} THEN {shifted} END AS BIGINT)"
+        f"CASE WHEN {is_integer(cell)} THEN try_cast({cell} AS BIGINT)"
+        f" WHEN NOT {is_number(cell)} THEN NULL WHEN {size} < 0.5D THEN 0"
+        f" WHEN {size} < 1e19 THEN try_cast(try_cast({carry_free} AS DECIMAL(38, 19)) AS BIGINT)"
+        " END"
     )
 
 

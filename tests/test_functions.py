@@ -228,6 +228,8 @@ def test_period_labels(spark):
 def test_exponents_move_the_point_without_rounding(spark):
     expected = {
         "0.99999999999999999999999e0": 0,
+        "99999999.9999999999999999999999999999999999e3": 99_999_999_999,
+        "1." + "9" * 60: 1,
         "9007199254740993e0": 9007199254740993,
         "9.223372036854775807e18": 2**63 - 1,
         "9.223372036854775808e18": None,
