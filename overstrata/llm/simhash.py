@@ -64,11 +64,13 @@ def drop_near_duplicates(
 
     Of repeated rows one stays. Rows without an id can stand for no group, and go.
     """
-    key = unused_name()
     groups = _grouped(docs, shingle, radius, id_col, text_col)
-    keepers = groups.where("row.id = component_id").select(F.col("row").alias(key)).distinct()
-    keyed = docs.withColumn(key, _row_key(id_col, text_col))
-    return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    row = _row_key(id_col, text_col)
+    # Flat keys need no cast, so that one shuffle of the texts serves the join and the repeats.
+    key = {unused_name(): row[field] for field in ("id", "text_hash")}
+    keepers = groups.where("row.id = component_id").select("row.*").toDF(*key)
+    kept = docs.withColumns(key).join(keepers, list(key), "left_semi")
+    return kept.dropDuplicates(list(key)).drop(*key)
 
 
 def covering_masks(radius: int) -> list[int]:
