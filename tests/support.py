@@ -127,7 +127,8 @@ def stage_metrics(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
+    # In a long session Spark soon forgets the stages that it skipped.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
     counts.extend(getattr(status.lastStageAttempt(stage), metric)() for stage in stages)
 
 
