@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, found through a multi-index over learned binary codes.
 
-Equal vectors are reduced to one weighted point. Every point is filed under each key of its code
-(``quantisation``). Points that share a key and whose whole codes are close are compared by the
-cosine of their original vectors, once, in the first table in which they meet. A bucket gives back
-each point's number of links and a spanning forest, so even a dense cluster emits no pairs.
+Equal vectors are reduced to one weighted point. Every point's code (``quantisation``) is filed,
+without the vector, under each of its keys. Two points are candidates in the first table in which
+they share a key, if their whole codes are close. A vector then travels only to the tables in which
+it has a candidate, and is compared there by cosine. A bucket gives back each point's number of
+links and a spanning forest, so even a dense cluster emits no pairs.
 """
 
 from __future__ import annotations
@@ -22,13 +23,14 @@ from overstrata.llm.quantisation import BinaryCoder
 from overstrata.llm.sampling import bounded_sample
 from overstrata.llm.tiles import PART_ROWS, Pairs, compare_within_buckets
 from overstrata.operators.aggregation import aggregate
-from overstrata.operators.lookup import join_salted
+from overstrata.operators.lookup import join_lookup
 from overstrata.session import stage
 
 # Spark ranks NaN above infinity, so one comparison rules out both.
 _COMPARABLE = """coalesce(label IS NOT NULL
     AND forall(vector, x -> abs(x) < double('Infinity'))
     AND exists(vector, x -> x != 0), false)"""
+_BUCKET = ("key", "table_no", "label", "length")
 _BUCKET_ROWS = 64
 _LEAST_KEY_BITS, _MOST_KEY_BITS = 8, 30
 _NUMBERS_AT_ONCE = 1 << 20
@@ -69,18 +71,18 @@ def near_duplicate_vectors(
     points = stage(points.withColumn("node", F.monotonically_increasing_id()), "points")
 
     coder = _fit_coder(points, threshold, recall, sample_size)
-    found = stage(_search(points, coder, threshold, part_rows), "neighbours")
+    shortlist = stage(_shortlist(points, coder, part_rows), "shortlist")
+    found = stage(_rerank(shortlist, coder, threshold, part_rows), "neighbours")
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    links = found.selectExpr("root AS a", "node AS b")
     linked = (
-        with_component_ids(points, found.selectExpr("root AS a", "node AS b"))
+        with_component_ids(points.select("node", "id", "copies"), links)
         .join(degrees, "node", "left")
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
-        .select("label", "vector", "n_links", "component_id")
     )
     alone = rows.where(f"NOT {_COMPARABLE}").selectExpr("id", "0L AS n_links", "id AS component_id")
     return (
-        join_salted(comparable, linked, ["label", "vector"], "inner", spread_by="id")
-        .select(*alone.columns)
+        _for_each_row(comparable, points, stage(linked, "linked-points"))
         .union(alone)
         .selectExpr("*", "coalesce(id = component_id, false) AS kept")
         .withColumnRenamed("id", id_col)
@@ -98,36 +100,73 @@ def _fit_coder(points: DataFrame, threshold: float, recall: float, sample_size:
     return BinaryCoder.fit(vectors, threshold, key_bits, recall)
 
 
-def _search(points: DataFrame, coder: BinaryCoder, threshold: float, part_rows: int) -> DataFrame:
-    """Per tile, each linked ``node`` with the ``root`` of its tree and its ``n_links`` there."""
-    n_dimensions = len(coder.centre)
+def _shortlist(points: DataFrame, coder: BinaryCoder, part_rows: int) -> DataFrame:
+    """The points that have a candidate, with their ``code`` and the ``tables`` in which they do."""
 
     def encode(vectors: pa.Array) -> arrays.Columns:
-        keys = coder.keys(_unit_rows(vectors, n_dimensions))
+        keys = coder.keys(_unit_rows(vectors, len(coder.centre)))
         return {"code": arrays.lists_of(keys.ravel(), np.arange(len(keys) + 1) * coder.n_tables)}
 
-    def rerank(batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
-        nodes, copies, tables = (batch[name].to_numpy() for name in ("node", "copies", "table_no"))
-        codes = batch["code"].flatten().to_numpy().reshape(len(batch), -1)
-        vectors = _scaled_rows(batch["vector"], n_dimensions)
+    def with_candidates(batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+        listed = np.zeros(len(batch), bool)
+        for left, right in pairs:
+            undecided = ~(listed[left] & listed[right])
+            left, right = _candidates(batch, left[undecided], right[undecided], coder)
+            listed[left] = listed[right] = True
+        return batch.select(["node", "table_no"]).filter(listed)
+
+    coded = with_computed(points, F.col("vector"), encode, "code array<int>")
+    codes = stage(coded.selectExpr("node", "label", "size(vector) AS length", "code"), "codes")
+    entries = codes.selectExpr("*", "posexplode(code) AS (table_no, key)")
+    schema = "node long, table_no int"
+    hits = compare_within_buckets(entries, _BUCKET, with_candidates, schema, part_rows)
+    tables = hits.groupBy("node").agg(F.collect_set("table_no").alias("tables"))
+    return tables.join(codes, "node").join(points.select("node", "copies", "vector"), "node")
+
+
+def _rerank(
+    shortlist: DataFrame, coder: BinaryCoder, threshold: float, part_rows: int
+) -> DataFrame:
+    """Per tile, each linked ``node`` with the ``root`` of its tree and its ``n_links`` there."""
+
+    def link(batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+        nodes, copies = batch["node"].to_numpy(), batch["copies"].to_numpy()
+        vectors = _scaled_rows(batch["vector"], len(coder.centre))
         forest, n_links = Forest(len(batch)), np.zeros(len(batch), np.int64)
         for left, right in pairs:
-            distances = np.bitwise_count(codes[left] ^ codes[right])
-            due = distances.argmin(axis=1) == tables[left]
-            due &= distances.sum(axis=1) <= coder.max_distance
-            due[due] = _cosines(vectors, left[due], right[due]) >= threshold
-            left, right = left[due], right[due]
+            left, right = _candidates(batch, left, right, coder)
+            close = _cosines(vectors, left, right) >= threshold
+            left, right = left[close], right[close]
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
             forest.link(left, right)
         result = {"node": nodes, "root": nodes[forest.roots], "n_links": n_links}
         return pa.record_batch(result).filter(n_links > 0)
 
-    coded = with_computed(points.drop("id"), F.col("vector"), encode, "code array<int>")
-    entries = coded.selectExpr("*", "size(vector) AS length", "posexplode(code) AS (table_no, key)")
-    bucket = ["key", "table_no", "label", "length"]
+    entries = shortlist.selectExpr("*", "explode(tables) AS table_no").drop("tables")
+    entries = entries.selectExpr("*", "code[table_no] AS key")
     schema = "node long, root long, n_links long"
-    return compare_within_buckets(entries, bucket, rerank, schema, part_rows)
+    return compare_within_buckets(entries, _BUCKET, link, schema, part_rows)
+
+
+def _candidates(
+    entries: pa.RecordBatch, left: np.ndarray, right: np.ndarray, coder: BinaryCoder
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose codes are close and that share no key in an earlier table."""
+    codes = entries["code"].flatten().to_numpy().reshape(len(entries), coder.n_tables)
+    distances = np.bitwise_count(codes[left] ^ codes[right])
+    due = distances.argmin(axis=1) == entries["table_no"].to_numpy()[left]
+    due &= distances.sum(axis=1) <= coder.max_distance
+    return left[due], right[due]
+
+
+def _for_each_row(rows: DataFrame, points: DataFrame, linked: DataFrame) -> DataFrame:
+    """The result of every row's point. Only points that stand for several rows are looked up."""
+    result = ["id", "n_links", "component_id"]
+    shared = points.where("copies > 1").join(linked.where("copies > 1"), "node")
+    shared = shared.select("label", "vector", "n_links", "component_id")
+    copies = join_lookup(rows, shared, ["label", "vector"])
+    return linked.where("copies = 1").select(*result).union(copies.select(*result))
 
 
 def _scaled_rows(vectors: pa.Array, n_dimensions: int) -> np.ndarray:
