@@ -1,8 +1,7 @@
-"""Byte-level BPE encoding and decoding, by merge rounds over many words at once.
+"""BPE encoding and decoding, for byte-level, word-end and SentencePiece vocabularies.
 
-Texts are split into pieces, and the distinct pieces of a chunk are laid end to end as one array of
-symbols. A round merges the lowest-ranked pair in every piece. Ranks are found by binary search in
-the sorted pair keys, and only beside the symbols that changed. Nothing is shuffled.
+Each task splits its texts into pieces (``alphabets``), merges the distinct pieces of a chunk all
+at once (``merges``), and hands their ids back to the texts. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -10,8 +9,9 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -21,14 +21,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from overstrata.functions.sql import quoted
-from overstrata.llm import arrays
+from overstrata.llm import alphabets, arrays
 from overstrata.llm.columns import column, with_computed
-from overstrata.llm.pieces import split
+from overstrata.llm.merges import Merges
+from overstrata.llm.pieces import SPACE_MARK, WORD_PATTERN
 
 DEFAULT_FILE = "byte_bpe_50k.json"
-_NO_MERGE = np.iinfo(np.int32).max
 _ENCODE_CHUNK_BYTES = 2 << 20
 
+# How a JSON file states the steps that ``alphabets.WordEnds`` takes before it merges.
+_FOLDING = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORDS = dict(type="Split", pattern={"Regex": WORD_PATTERN}, behavior="Removed", invert=True)
+
 
 def encode(
     docs: DataFrame,
@@ -63,7 +71,8 @@ def decode(
     """Add the text of every list of ids as ``text_col``, replacing a column of that name.
 
     Null and empty lists give the empty text. Null and unknown ids are skipped, added tokens are
-    spelled out, and bytes that are not valid UTF-8 become U+FFFD.
+    spelled out, and bytes that are not valid UTF-8 become U+FFFD. A word-end vocabulary gives
+    lower-case words with single spaces between them. SentencePiece's control ids give no text.
     """
     return with_computed(
         docs,
@@ -75,73 +84,33 @@ def decode(
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tables of a byte-level BPE tokenizer. They travel with each task, at about 2 MB."""
+    """The tables of a BPE tokenizer. They travel with each task, at about 2 MB."""
 
     spellings: pa.Array  # the bytes of every id
+    alphabet: alphabets.Bytes
+    merges: Merges
     added: dict[str, int]  # tokens that are matched whole, before a text is split
-    byte_ids: np.ndarray
-    pair_keys: np.ndarray  # left id << 32 | right id of every merge, ascending
-    pair_ranks: np.ndarray  # in the order of the keys
-    merged_ids: np.ndarray  # in the order of the ranks
-    joinable: np.ndarray  # whether two bytes stand side by side in any token
-    in_order: bool  # whether no merge can open a pair of better rank
-    whole_first: bool  # whether a piece that is a token is taken as it is, without merging
+    whole_first: bool = False  # whether a piece that is a token is taken as it is, without merging
 
     @classmethod
     def load(cls, path: str | Path | None = None) -> Vocabulary:
-        """Read a ``tokenizers`` JSON file or a ``.tiktoken`` file of ranks.
+        """Read a ``tokenizers`` JSON file, ``.tiktoken`` ranks or a SentencePiece ``.model``.
 
         The default is ``$TOKENIZER_DIR/byte_bpe_50k.json``. A file of ranks names no pattern, so it
-        must have been made with the one in ``pieces``.
+        must have been made with that of ``pieces.split``. Other files are refused if they ask for
+        steps that are not taken here.
         """
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
-        content = path.read_text(encoding="utf-8")
-        return _from_ranks(content) if path.suffix == ".tiktoken" else _from_json(content)
-
-    @classmethod
-    def of(
-        cls,
-        ids: Mapping[bytes, int],
-        merges: Sequence[tuple[bytes, bytes, int]],
-        added: Mapping[str, int],
-        whole_first: bool,
-    ) -> Vocabulary:
-        """Build the tables from the tokens' ids, and from the two tokens and rank of each merge."""
-        tokens = {number: token for token, number in ids.items()}
-        tokens |= {number: token.encode() for token, number in added.items()}
-        spellings = [tokens.get(number) for number in range(max(tokens) + 1)]
-
-        rows = [(ids[a], ids[b], ids[a + b], rank, a[-1], b[0]) for a, b, rank in merges]
-        lefts, rights, merged, ranks, *meeting_bytes = np.array(rows, np.int64).reshape(-1, 6).T
-        merged_ids = np.zeros(ranks.max(initial=0) + 1, np.int32)
-        merged_ids[ranks] = merged
-        joinable = np.zeros((256, 256), bool)
-        joinable[*meeting_bytes] = True
-        made_at = np.full(len(spellings), -1)
-        np.maximum.at(made_at, merged, ranks)
-
-        keys = lefts << 32 | rights
-        order = np.argsort(keys)
-        return cls(
-            spellings=pa.array(spellings, pa.large_binary()),
-            added=dict(added),
-            byte_ids=np.array([ids[bytes([byte])] for byte in range(256)], np.int32),
-            # A last key above all others gives every search a place to land.
-            pair_keys=np.append(keys[order], np.iinfo(np.int64).max),
-            pair_ranks=np.append(ranks[order], _NO_MERGE).astype(np.int32),
-            merged_ids=merged_ids,
-            joinable=joinable,
-            in_order=bool((np.maximum(made_at[lefts], made_at[rights]) < ranks).all()),
-            whole_first=whole_first,
-        )
+        readers = {".tiktoken": _from_ranks, ".model": _from_sentencepiece}
+        return readers.get(path.suffix, _from_json)(path.read_bytes())
 
     def encode(self, texts: pa.Array, match_added: bool = True) -> pa.Array:
         """The list of ids of every text, which must be valid UTF-8."""
         added = self.added if match_added else {}
-        pieces, piece_bounds = split(texts, added)
+        pieces, piece_bounds = self.alphabet.split(texts, added)
         pieces = pieces.dictionary_encode()
         data, bounds = arrays.flat_bytes(pieces.dictionary)
-        tokens = self._merge(data, bounds)
+        tokens = self.merges.apply(data, bounds, self.alphabet.symbols(data, bounds))
 
         own_ids = pc.index_in(pieces.dictionary, self.spellings).fill_null(-1).to_numpy()
         whole = own_ids >= 0 if self.whole_first else np.isin(own_ids, list(added.values()))
@@ -160,90 +129,78 @@ class Vocabulary:
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings)))
         data, bounds = arrays.flat_bytes(self.spellings.take(known))
         texts = arrays.byte_strings(data, bounds[id_bounds]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
-
-    def _merge(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For every byte of the pieces, the id of the token that begins there, or -1."""
-        tokens = np.full(len(data), -1, np.int32)
-        symbols, places = self.byte_ids[data], np.arange(len(data), dtype=np.int32)
-        # A piece is also cut where no token could span, which spares long ones most of the rounds.
-        closes = np.ones(len(data), bool)
-        closes[:-1] = ~self.joinable[data[:-1], data[1:]]
-        closes[bounds[1:] - 1] = True
-        ranks, changed = np.empty(len(data), np.int32), np.ones(len(data), bool)
-
-        while len(symbols):
-            changed[:-1] |= changed[1:]
-            ranks[changed] = _NO_MERGE
-            pairs = np.flatnonzero(changed & ~closes)
-            ranks[pairs] = self._ranks(symbols[pairs], symbols[pairs + 1])
-
-            cuts = np.append(0, np.flatnonzero(closes) + 1)
-            lowest = np.repeat(np.minimum.reduceat(ranks, cuts[:-1]), np.diff(cuts))
-            going = lowest != _NO_MERGE
-            tokens[places[~going]] = symbols[~going]
-
-            merging = np.flatnonzero(going & (ranks == lowest))
-            # Where a merge can open a better pair, the other places of this one have to wait.
-            merging = _without_overlaps(merging) if self.in_order else _leftmost(merging, cuts)
-            symbols[merging] = self.merged_ids[ranks[merging]]
-            closes[merging] = closes[merging + 1]
-            going[merging + 1] = False
-            changed[:] = False
-            changed[merging] = True
-            left = np.flatnonzero(going)
-            symbols, places, closes, ranks, changed = (
-                values[left] for values in (symbols, places, closes, ranks, changed)
-            )
-        return tokens
-
-    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        keys = lefts.astype(np.int64) << 32 | rights
-        found = np.searchsorted(self.pair_keys, keys)
-        return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], _NO_MERGE)
-
-
-def _without_overlaps(pairs: np.ndarray) -> np.ndarray:
-    """Of neighbouring pairs, as in ``aaaa``, keep every other one from the left."""
-    runs = arrays.run_bounds(pairs - np.arange(len(pairs)))
-    return pairs[(pairs - np.repeat(pairs[runs[:-1]], np.diff(runs))) % 2 == 0]
-
-
-def _leftmost(pairs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The first pair of every piece."""
-    return pairs[arrays.run_bounds(np.searchsorted(cuts, pairs, "right"))[:-1]]
-
-
-def _from_json(content: str) -> Vocabulary:
-    config, alphabet = json.loads(content), _byte_alphabet()
-    _require_plain_byte_level(config)
+        return pa.array([self.alphabet.text(spelled) for spelled in texts], pa.string())
+
+
+def _from_json(content: bytes) -> Vocabulary:
+    config, letters = json.loads(content), _byte_letters()
+    _require_known_steps(config)
     model = config["model"]
+    word_end = model.get("end_of_word_suffix") or ""
+
+    def spell(token: str) -> bytes:
+        stem = token.removesuffix(word_end)
+        return bytes(map(letters.get, stem)) + (b"" if stem == token else b" ")
+
+    spelled = {token: spell(token) for token in model["vocab"] if letters.keys() >= set(token)}
+    ids = {spelling: model["vocab"][token] for token, spelling in spelled.items()}
     added = {token["content"]: token["id"] for token in config["added_tokens"]}
-    ordinary = (token for token in model["vocab"] if alphabet.keys() >= set(token))
-    spelled = {token: bytes(map(alphabet.get, token)) for token in ordinary}
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    return Vocabulary.of(
-        {spelling: model["vocab"][token] for token, spelling in spelled.items()},
-        [(spelled[left], spelled[right], rank) for rank, (left, right) in enumerate(pairs)],
-        added,
-        whole_first=bool(model.get("ignore_merges")),
+    merges = [(spelled[left], spelled[right], rank) for rank, (left, right) in enumerate(pairs)]
+    if word_end:
+        alphabet = alphabets.WordEnds(_byte_ids(ids), closing_ids=_byte_ids(ids, b" "))
+    else:
+        alphabet = alphabets.Bytes(_byte_ids(ids))
+    spellings = _spellings(ids, {token.encode(): number for token, number in added.items()})
+    whole_first = bool(model.get("ignore_merges"))
+    return Vocabulary(spellings, alphabet, Merges.listed(ids, merges), added, whole_first)
+
+
+def _from_ranks(content: bytes) -> Vocabulary:
+    """A token's id is also its rank."""
+    lines = map(bytes.split, content.splitlines())
+    ids = {base64.b64decode(token): int(rank) for token, rank in lines}
+    alphabet, merges = alphabets.Bytes(_byte_ids(ids)), Merges.implied(ids, ranks=ids)
+    return Vocabulary(_spellings(ids), alphabet, merges, added={}, whole_first=True)
+
+
+def _from_sentencepiece(content: bytes) -> Vocabulary:
+    """Pieces of a higher score merge first. Only reading the file needs ``sentencepiece``."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_proto=content)
+    kinds = (model.is_byte, model.is_control, model.is_unknown)
+    numbers = [number for number in range(len(model)) if not any(kind(number) for kind in kinds)]
+    texts = [piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(numbers)]
+    ids = dict(zip(map(str.encode, texts), numbers))
+    _, ranks = np.unique([-model.get_score(number) for number in numbers], return_inverse=True)
+    fallback = {bytes([byte]): model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)}
+    characters = [text.encode() for text in texts if len(text) == 1]
+    alphabet = alphabets.Characters(
+        _byte_ids(fallback),
+        pa.array(characters, pa.large_binary()),
+        pa.array([ids[character] for character in characters], pa.int32()),
     )
+    merges = Merges.implied(ids, dict(zip(ids, ranks)))
+    vocabulary = Vocabulary(_spellings(ids, fallback), alphabet, merges, added={})
 
+    # The reader does not tell a model's kind or normalisation, so they are told by their effect.
+    probes = [*map("".join, pairwise(texts)), "  A  \N{LATIN SMALL LIGATURE FI}\t\U0010ffff "]
+    if vocabulary.encode(pa.array(probes)).to_pylist() != model.encode(probes):
+        raise ValueError("the model is not BPE with byte fallback over unchanged text")
+    return vocabulary
 
-def _from_ranks(content: str) -> Vocabulary:
-    """A token's id is its rank, and any two tokens that spell it merge into it."""
-    lines = map(str.split, content.splitlines())
-    ids = {base64.b64decode(token): int(rank) for token, rank in lines}
-    merges = [
-        (token[:cut], token[cut:], rank)
-        for token, rank in ids.items()
-        for cut in range(1, len(token))
-        if token[:cut] in ids and token[cut:] in ids
-    ]
-    return Vocabulary.of(ids, merges, added={}, whole_first=True)
+
+def _byte_ids(ids: Mapping[bytes, int], suffix: bytes = b"") -> np.ndarray:
+    return np.array([ids[bytes([byte]) + suffix] for byte in range(256)], np.int32)
 
 
-def _byte_alphabet() -> dict[str, int]:
+def _spellings(*id_tables: Mapping[bytes, int]) -> pa.Array:
+    tokens = {number: token for ids in id_tables for token, number in ids.items()}
+    return pa.array([tokens.get(number) for number in range(max(tokens) + 1)], pa.large_binary())
+
+
+def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the file: itself if visible, else one from U+0100."""
     stand_ins = map(chr, range(0x100, 0x200))
     return {
@@ -252,18 +209,23 @@ def _byte_alphabet() -> dict[str, int]:
     }
 
 
-def _require_plain_byte_level(config: dict) -> None:
+def _require_known_steps(config: dict) -> None:
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
-    if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel":
+    *splits, byte_level = splitter.get("pretokenizers") or [splitter]
+    if model.get("type") != "BPE" or byte_level.get("type") != "ByteLevel":
         raise ValueError("the file does not hold a byte-level BPE tokenizer")
-    options = [
-        (config, ["normalizer"]),
-        (splitter, ["add_prefix_space"]),
-        (model, ["dropout", "continuing_subword_prefix", "end_of_word_suffix"]),
-        *((token, ["single_word", "lstrip", "rstrip"]) for token in config["added_tokens"]),
-    ]
-    unsupported = {name for section, names in options for name in names if section.get(name)}
-    if not splitter.get("use_regex", True):
-        unsupported.add("use_regex")
-    if unsupported:
-        raise ValueError(f"unsupported tokenizer settings: {', '.join(sorted(unsupported))}")
+    word_ends = bool(model.get("end_of_word_suffix"))
+    folding = {"type": "Sequence", "normalizers": _FOLDING} if word_ends else None
+    unsupported = {
+        "normalizer": config.get("normalizer") != folding,
+        "pre_tokenizer": splits != ([_WORDS] if word_ends else []),
+        "use_regex": byte_level.get("use_regex", True) == word_ends,
+        "add_prefix_space": byte_level.get("add_prefix_space"),
+        "dropout": model.get("dropout"),
+        "continuing_subword_prefix": model.get("continuing_subword_prefix"),
+        "ignore_merges": word_ends and model.get("ignore_merges"),
+    }
+    for option in ("single_word", "lstrip", "rstrip", *(["normalized"] if word_ends else [])):
+        unsupported[option] = any(token.get(option) for token in config["added_tokens"])
+    if names := [name for name, is_set in unsupported.items() if is_set]:
+        raise ValueError(f"unsupported tokenizer settings: {', '.join(names)}")

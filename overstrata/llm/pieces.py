@@ -1,13 +1,12 @@
-r"""Splitting texts into the pieces within which byte-level BPE merges.
+"""Splitting texts into the pieces within which BPE merges, a whole batch at a time.
 
-The pieces are the matches of the usual pattern, found for a whole batch from character classes:
-
-    's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+Patterns are not run as regular expressions. Their matches are found from character classes.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterable
 from itertools import pairwise
 
@@ -17,31 +16,78 @@ import pyarrow.compute as pc
 
 from overstrata.llm import arrays
 
+Pieces = tuple[pa.Array, np.ndarray]
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+
 # What may follow the apostrophe of a contraction.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
 
 
-def split(texts: pa.Array, added: Iterable[str] = ()) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of texts in valid UTF-8, as byte strings, and the bounds of each text in them.
+def split(texts: pa.Array, added: Iterable[str] = ()) -> Pieces:
+    r"""The pieces of texts in valid UTF-8, as byte strings, and the bounds of each text in them.
+
+    An ``added`` token is one piece, and the text on either side of it is split on its own, by
 
-    An ``added`` token is one piece, and the text on either side of it is split on its own.
+        's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
     """
     data, text_bounds = arrays.flat_bytes(texts)
-    places = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+    return _by_class(data, text_bounds, _find_added(data, text_bounds, added), bare_words=False)
+
+
+def split_folded_words(texts: pa.Array, added: Iterable[str] = ()) -> Pieces:
+    """Like ``split``, but by ``WORD_PATTERN``, in text that is composed and in lower case."""
+    data, text_bounds = arrays.flat_bytes(texts)
+    spans = _find_added(data, text_bounds, added)
+    cuts = np.union1d(text_bounds, spans)
+    stretches = arrays.as_text(arrays.byte_strings(data, cuts))
+    # Each letter is lowered alone, so a closing sigma does not take its final form.
+    composed = (unicodedata.normalize("NFC", text) for text in stretches.to_pylist())
+    folded = pa.array([text.replace("Σ", "σ").lower() for text in composed], pa.string())
+    data, moved = arrays.flat_bytes(pc.if_else(np.isin(cuts[:-1], spans[0]), stretches, folded))
+    text_bounds, spans = (moved[np.searchsorted(cuts, places)] for places in (text_bounds, spans))
+    return _by_class(data, text_bounds, spans, bare_words=True)
+
+
+def split_before_spaces(texts: pa.Array) -> Pieces:
+    """Pieces that each begin with their spaces. A text gets one in front unless it is empty."""
+    data, bounds = arrays.flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
+    filled = np.diff(bounds) > 0
+    data, bounds = np.insert(data, bounds[:-1][filled], ord(" ")), bounds + arrays.bounds_of(filled)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+    begins[bounds] = True
+    cuts = np.flatnonzero(begins)
+    return arrays.byte_strings(data, cuts), np.searchsorted(cuts, bounds)
+
+
+def character_bounds(data: np.ndarray) -> np.ndarray:
+    """The bounds of the characters in valid UTF-8."""
+    return np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+
+
+def _by_class(
+    data: np.ndarray, text_bounds: np.ndarray, added_spans: np.ndarray, *, bare_words: bool
+) -> Pieces:
+    """Runs of one class. With ``bare_words``, digits stand alone and white space is dropped."""
+    places = character_bounds(data)
     leads, classes = data[places[:-1]], _character_classes(data, places)
-    token_starts, token_ends = np.searchsorted(places, _find_added(data, text_bounds, added))
+    token_starts, token_ends = np.searchsorted(places, added_spans)
 
     walls = np.zeros(len(places), bool)
     walls[np.concatenate([np.searchsorted(places, text_bounds), token_starts, token_ends])] = True
     begins = walls.copy()
     begins[1:-1] |= classes[1:] != classes[:-1]
 
-    # The last white space before other text leaves its run. A plain space joins what follows.
     white = classes == _WHITE
-    last_white = white[:-1] & ~white[1:] & ~walls[1:-1]
-    begins[:-2] |= last_white
-    begins[1:-1] &= ~(last_white & (leads[:-1] == ord(" ")))
+    if bare_words:
+        begins[:-1] |= classes == _NUMBER
+    else:
+        # The last white space before other text leaves its run. A plain space joins what follows.
+        last_white = white[:-1] & ~white[1:] & ~walls[1:-1]
+        begins[:-2] |= last_white
+        begins[1:-1] &= ~(last_white & (leads[:-1] == ord(" ")))
 
     apostrophes = np.flatnonzero((leads == ord("'")) & begins[:-1])
     for ending in _CONTRACTIONS:
@@ -53,8 +99,12 @@ def split(texts: pa.Array, added: Iterable[str] = ()) -> tuple[pa.Array, np.ndar
         begins[found + 1 + len(ending)] = True
 
     begins[arrays.ranges(token_starts + 1, token_ends - token_starts - 1)] = False
-    bounds = places[begins]
-    return arrays.byte_strings(data, bounds), np.searchsorted(bounds, text_bounds)
+    cuts = places[begins]
+    pieces, bounds = arrays.byte_strings(data, cuts), np.searchsorted(cuts, text_bounds)
+    if bare_words:
+        kept = ~white[begins[:-1]]
+        return pieces.filter(kept), arrays.bounds_of(kept)[bounds]
+    return pieces, bounds
 
 
 def _character_classes(data: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -1,18 +1,22 @@
-"""Encoding and decoding, against the tokenizers library."""
+"""Encoding and decoding, against the library of each kind of file."""
 
 import base64
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from overstrata.llm import bpe
+from overstrata.llm import arrays, bpe
+from overstrata.llm.merges import Merges
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, plan_of, rows_of
 
@@ -20,6 +24,8 @@ END = "<|endoftext|>"
 FRAGMENTS = [*"' s t re ve m ll d S a aa 1 ½ Ⅷ ! é 中 😀 <| |>".split(), *" \t\n\xa0\x85\x1c", END]
 MIXED_TEXTS = [*ODD_TEXTS[1:], prose(3, 3000), prose(4, 3000, "aeé.0 ").replace(" ", ""), "привет"]
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+TRICKY = st.sampled_from([*FRAGMENTS, "Σ", "İ", "e\u0301", "▁", "<s>", "the", END.upper()])
+TRICKY_TEXTS = st.lists(st.lists(TRICKY, max_size=30).map("".join))
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +43,18 @@ def library(path):
     return Tokenizer.from_file(str(path))
 
 
+@pytest.fixture(scope="module")
+def word_ends(path):
+    file = path.with_name("word_bpe_49k.json")
+    return bpe.Vocabulary.load(file), Tokenizer.from_file(str(file))
+
+
+@pytest.fixture(scope="module")
+def sentence_pieces(path):
+    file = path.with_name("piece_bpe_32k.model")
+    return bpe.Vocabulary.load(file), SentencePieceProcessor(model_file=str(file))
+
+
 def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
@@ -106,6 +124,70 @@ def test_a_file_of_ranks_is_encoded_as_tiktoken_would(path):
     assert vocabulary.decode(encoded).to_pylist() == MIXED_TEXTS
 
 
-def test_a_tokenizer_of_another_kind_is_refused(path):
-    with pytest.raises(ValueError, match="byte-level"):
-        bpe.Vocabulary.load(path.with_name("word_bpe_49k.json"))
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.dictionaries(st.text("ab", min_size=2, max_size=4).map(str.encode), st.integers(0, 4)),
+    st.lists(st.text("ab", min_size=1, max_size=40)),
+)
+def test_rounds_equal_single_merges_whatever_the_ranks_and_ties(ranks, words):
+    ids = {token: number for number, token in enumerate([b"a", b"b", *ranks])}
+    expected = []
+    for word in words:
+        tokens = [letter.encode() for letter in word]
+        while pairs := [
+            (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(tokens)) if a + b in ranks
+        ]:
+            _, at = min(pairs)
+            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+        expected += map(ids.get, tokens)
+    data, bounds = arrays.flat_bytes(pa.array(words, pa.string()))
+    merged = Merges.implied(ids, ranks).apply(data, bounds, data.astype(np.int32) - ord("a"))
+    assert merged[merged >= 0].tolist() == expected
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(TRICKY_TEXTS)
+def test_word_ends_are_encoded_as_the_library_would(word_ends, texts):
+    vocabulary, library = word_ends
+    encoded = vocabulary.encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == [ids_of(library, text) for text in texts]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(TRICKY_TEXTS | st.lists(st.text()))
+def test_sentence_pieces_are_encoded_and_decoded_as_the_library_would(sentence_pieces, texts):
+    vocabulary, library = sentence_pieces
+    encoded = vocabulary.encode(pa.array(texts, pa.string()))
+    expected = [library.encode(text) for text in texts]
+    assert encoded.to_pylist() == expected
+    assert vocabulary.decode(encoded).to_pylist() == [library.decode(ids) for ids in expected]
+
+
+def test_odd_and_long_rows_with_word_ends_and_sentence_pieces(spark, word_ends, sentence_pieces):
+    texts = ["It's  12\nO'CLOCK!", None, *MIXED_TEXTS, "a" * 100_001, " " * 500]
+    docs = documents(spark, texts)
+
+    def round_trip(vocabulary):
+        result = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+        return rows_of(result, "token_ids", "decoded", order="doc_id")
+
+    vocabulary, library = sentence_pieces
+    assert round_trip(vocabulary) == [(library.encode(text or ""), text or "") for text in texts]
+    vocabulary, library = word_ends
+    ids, decoded = zip(*round_trip(vocabulary))
+    assert list(ids) == [ids_of(library, text) for text in texts]
+    assert decoded[:2] == ("it 's 1 2 o ' clock !", "")
+
+
+@pytest.mark.parametrize(
+    ("change", "reason"),
+    [
+        ({"pre_tokenizer": {"type": "Whitespace"}}, "byte-level"),
+        ({"normalizer": {"type": "NFKC"}}, "normalizer"),
+    ],
+)
+@pytest.mark.parametrize("name", [bpe.DEFAULT_FILE, "word_bpe_49k.json"])
+def test_a_tokenizer_of_another_kind_is_refused(path, tmp_path, name, change, reason):
+    (tmp_path / name).write_text(json.dumps(json.loads(path.with_name(name).read_bytes()) | change))
+    with pytest.raises(ValueError, match=reason):
+        bpe.Vocabulary.load(tmp_path / name)
