@@ -44,14 +44,36 @@ class NumberFormat:
     def text(self, value: str) -> str:
         """The value as text. Null gives empty text, and a zero never has a minus sign."""
         number = self.shown.format(value)
-        digits = f"format_number({number}, {literal(self.pattern)})"
-        if self.whole_from is not None:
-            whole = f"format_number({number}, 0)"
-            digits = f"IF(abs({number}) >= {self.whole_from}, {whole}, {digits})"
+        if self.whole_from is None:
+            digits = _exact_digits(number, self.pattern)
+        else:
+            small = f"format_number({number}, {literal(self.pattern)})"
+            whole = _exact_digits(number, "#,##0")
+            digits = f"IF(abs(double({number})) >= {self.whole_from}, {whole}, {small})"
         digits = f"regexp_replace({digits}, '^-(?=[0.]+$)', '')"
         return f"coalesce(concat({literal(self.prefix)}, {digits}, {literal(self.suffix)}), '')"
 
 
+def _exact_digits(number: str, pattern: str) -> str:
+    """``format_number`` of a double's exact value, up to 2 ** 124, which a decimal still holds.
+
+    Spark formats and casts the shortest digits that identify a double, which from 2 ** 43 on can be
+    fewer than are shown. Such a value is therefore put together from parts that convert exactly.
+    """
+    value, size, base = f"({number})", f"abs(double({number}))", f"{1 << 62}L"
+    whole_and_fraction = f"bigint({value}) + CAST({value} % 1 AS decimal(10, 9))"
+    high, low = f"bigint(({value} - {value} % {base}) / {base})", f"bigint({value} % {base})"
+    high_and_low = f"CAST({high} AS decimal(19, 0)) * {base} + {low}"
+    plain, large, huge = (
+        f"format_number({form}, {literal(pattern)})"
+        for form in (value, whole_and_fraction, high_and_low)
+    )
+    return (
+        f"CASE WHEN {size} < {1 << 43}D OR {size} >= {1 << 124}D THEN {plain}"
+        f" WHEN {size} < {base} THEN {large} ELSE {huge} END"
+    )
+
+
 WHOLE = NumberFormat("#,##0")
 _TRUNCATED = NumberFormat("#,##0", shown=truncate("{0}"))
 _ONE_DECIMAL = NumberFormat("0.0")

@@ -193,6 +193,9 @@ def test_very_long_lines_are_split_whole(spark):
 )
 def test_number_text_is_pythons(spark, pattern, spec):
     values = [n / 200 for n in range(-700, 700)] + [1e7, 1234567.5, -0.0, 1e-9, 0.15, 2.675]
+    large = [2.0**power + n / 32 for power in range(41, 54) for n in range(-32, 32)]
+    large += [2.0**62, 2.0**63, 1e22, 1e23, *(1.7**power for power in range(60, 162))]
+    values += [*large, *(-value for value in large)]
     shown = evaluate(spark, NumberFormat(pattern).text("x"), values, "double")
     assert shown == [format(value, spec) for value in values]
 
