@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from overstrata.llm import arrays, count_min
 from overstrata.llm.columns import column
 from overstrata.llm.words import Words, over_windows, window_hashes, window_ids
+from overstrata.operators.aggregation import aggregate
+from overstrata.session import stage
 
 _RANGE_SCHEMA = "block int, start int, end int"
 _COUNTS = ("n_words", "n_removed")
@@ -56,7 +58,8 @@ def remove_repeated_passages(
 
     Null, empty and short texts are returned unchanged. Null ids come last. Rows that share an id
     count as separate documents, ordered by a hash of their text, so that of repeated rows exactly
-    one keeps its words. A text of any length is handled whole, by one task.
+    one keeps its words, however many tasks they fill. A text of any length is handled whole, by one
+    task.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
@@ -68,9 +71,8 @@ def remove_repeated_passages(
     result_schema = rows.withColumns({name: F.lit(None).cast("long") for name in _COUNTS}).schema
     id_type = rows.schema["id"].dataType.simpleString()
 
-    layout = _Layout(window, _count_blocks(rows, block_bytes))
-    rows = rows.withColumn("tie", F.xxhash64("id", "text"))
-    rows = rows.withColumn("block", F.pmod("tie", F.lit(layout.n_blocks)).cast("int"))
+    rows, n_blocks = _deal(rows.withColumn("tie", F.xxhash64("id", "text")), block_bytes)
+    layout = _Layout(window, n_blocks)
     crowded = _crowded_anchors(rows, layout)
 
     def with_blocks(messages: DataFrame) -> PandasCogroupedOps:
@@ -115,11 +117,22 @@ class _Layout:
         return self.window - self.phrase + 1
 
 
-def _count_blocks(rows: DataFrame, block_bytes: int) -> int:
-    """Enough blocks to keep each within its size, and to occupy the cores unless text is short."""
-    size = rows.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES})").first()[0] or 0
+def _deal(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with their ``block``, and the number of blocks.
+
+    There are enough to keep each within its size, and to occupy the cores unless text is short.
+    """
+    row_bytes = f"coalesce(octet_length(text), 0) + {_ROW_BYTES}"
+    alike = aggregate(rows, ["tie"], {"total": f"sum({row_bytes})", "one": f"max({row_bytes})"})
+    size, repeated = alike.selectExpr("sum(total)", "max(total - one)").fillna(0).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(size / block_bytes), min(size // _SMALLEST_BLOCK_BYTES, 4 * cores), 1)
+    n_blocks = max(math.ceil(size / block_bytes), min(size // _SMALLEST_BLOCK_BYTES, 4 * cores), 1)
+    if repeated <= block_bytes:
+        return rows.selectExpr("*", f"int(pmod(tie, {n_blocks})) AS block"), n_blocks
+    # The repeats of one row would overfill a block, and nothing but their place tells them apart.
+    # Places may change when a task is run again, so the outcome is stored.
+    by_place = f"int(pmod(xxhash64(monotonically_increasing_id()), {n_blocks})) AS block"
+    return stage(rows.selectExpr("*", by_place), "blocks"), n_blocks
 
 
 def _crowded_anchors(rows: DataFrame, layout: _Layout) -> np.ndarray:
@@ -227,7 +240,7 @@ def _later_ranges(routed: pa.Table, window: int) -> pa.Table:
     """The word ranges of all windows but the first of their kind. Equal windows share a route."""
     settled = routed.filter(routed["text"].is_null()).select(["block", "start", "end"])
     excerpts = routed.filter(routed["text"].is_valid())
-    excerpts = excerpts.sort_by([*_CORPUS_ORDER, ("start", "ascending")])
+    excerpts = excerpts.sort_by([*_CORPUS_ORDER, ("block", "ascending"), ("start", "ascending")])
     words = Words(excerpts["text"].combine_chunks())
     starts = words.window_starts(window)
     later = starts[arrays.seen_before(window_ids(words.ids, window)[starts])]

@@ -54,6 +54,16 @@ def test_layout_and_other_columns_stay_and_repeated_rows_keep_one_text(spark):
     assert Counter(found) == Counter((*row, "mine") for row in left)
 
 
+def test_a_row_with_very_many_repeats_is_spread_and_keeps_one_whole_text(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    repeated, other = prose(0, 80), prose(1, 80)
+    docs = documents(spark, [other, *[repeated] * 300], doc_id=[1, *[7] * 300])
+    result = remove_repeated_passages(docs, block_bytes=8000)
+    rows = result.selectExpr("doc_id", "text", "spark_partition_id() AS task").collect()
+    assert Counter(row.text for row in rows) == {other: 1, repeated: 1, "": 299}
+    assert max(Counter(row.task for row in rows).values()) < 150
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_documents_or_no_words(spark, texts):
     result = remove_repeated_passages(documents(spark, texts))
