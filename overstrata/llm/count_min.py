@@ -9,6 +9,8 @@ is above one. Estimates are never too low, and nothing is collected or broadcast
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +23,6 @@ PART_SCHEMA = "block int, shard int, keys array<int>"
 # One odd multiplier for each row of counters. At four counters to a key, three rows take about one
 # single item in a hundred for a repeated one.
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)
-_COUNTERS_PER_KEY = 4
 
 
 class CountMin:
@@ -65,9 +66,30 @@ def sketch_parts(block: int, hashes: np.ndarray, n_shards: int) -> pa.Table:
     )
 
 
-def estimated_repeats(parts: DataFrame) -> DataFrame:
-    """Merge the parts of each shard, and keep of every part the keys that may be repeated."""
-    return parts.groupBy("shard").applyInArrow(_merge_and_answer, PART_SCHEMA)
+def estimated_repeats(parts: DataFrame, width: int) -> DataFrame:
+    """Merge the parts of each shard into rows of ``width`` counters, and keep the repeated keys."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return merge_and_answer(batches, width)
+
+    return parts.groupBy("shard").applyInArrow(answer, PART_SCHEMA)
+
+
+def merge_and_answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """The parts of one shard, reduced to the keys that may be repeated. No part comes back empty.
+
+    Estimates never fall, so a key that is known to be repeated is answered at once. Only the first
+    of its kind waits for the end, and a key that every block sends takes no more room than others.
+    """
+    merged, waiting = CountMin(width), []
+    for parts in batches:
+        for portion in _portions(parts):
+            merged.add(portion)
+        repeated = _is_repeated(parts, merged)
+        yield _with_keys(parts, repeated)
+        waiting.append(_with_keys(parts, ~repeated))
+    for parts in waiting:
+        yield _with_keys(parts, _is_repeated(parts, merged))
 
 
 def among(hashes: np.ndarray, parts: pa.Table, n_shards: int) -> np.ndarray:
@@ -83,13 +105,18 @@ def _addresses(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     return hashes % np.uint64(n_shards << 32)
 
 
-def _merge_and_answer(parts: pa.Table) -> pa.Table:
-    keys, bounds = arrays.flat_items(parts["keys"].combine_chunks())
-    keys = keys.to_numpy()
-    portions = np.array_split(keys, len(keys) // arrays.CHUNK_SIZE + 1)
-    merged = CountMin(_COUNTERS_PER_KEY * len(keys))
-    for portion in portions:
-        merged.add(portion)
-    repeated = np.flatnonzero(np.concatenate([merged.estimate(p) > 1 for p in portions]))
-    answers = arrays.lists_of(keys[repeated], np.searchsorted(repeated, bounds))
-    return pa.table({"block": parts["block"], "shard": parts["shard"], "keys": answers})
+def _portions(parts: pa.RecordBatch) -> list[np.ndarray]:
+    keys = parts["keys"].flatten().to_numpy()
+    return np.array_split(keys, len(keys) // arrays.CHUNK_SIZE + 1)
+
+
+def _is_repeated(parts: pa.RecordBatch, sketch: CountMin) -> np.ndarray:
+    return np.concatenate([sketch.estimate(portion) > 1 for portion in _portions(parts)])
+
+
+def _with_keys(parts: pa.RecordBatch, chosen: np.ndarray) -> pa.RecordBatch:
+    """The parts that have one of the chosen keys, with only those."""
+    keys, bounds = arrays.flat_items(parts["keys"])
+    counts = arrays.sums(chosen, bounds)
+    lists = arrays.lists_of(keys.filter(chosen), arrays.bounds_of(counts))
+    return parts.select(["block", "shard"]).append_column("keys", lists).filter(counts > 0)

@@ -10,12 +10,14 @@ Documents are dealt once into blocks of a few megabytes, and every step works on
    neighbours, which therefore travel as one excerpt instead of repeating each other's words.
 4. The ranges of all later occurrences go back to their blocks and are cut out.
 
-Hashes only choose what is compared and where, so no collision can change the result.
+Hashes only choose what is compared and where, so no collision can change the result. Steps 1 and 3
+settle repeats as they arrive, so no task holds all occurrences of a passage, however common it is.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -34,6 +36,7 @@ from overstrata.session import stage
 _RANGE_SCHEMA = "block int, start int, end int"
 _COUNTS = ("n_words", "n_removed")
 _CORPUS_ORDER = [("id", "ascending"), ("tie", "ascending")]
+_EXCERPT_ORDER = [*_CORPUS_ORDER, ("block", "ascending"), ("start", "ascending")]
 _ROW_BYTES = 64
 _SMALLEST_BLOCK_BYTES = 256 << 10
 _BLOCKS_PER_SHARD = 4
@@ -71,38 +74,72 @@ def remove_repeated_passages(
     result_schema = rows.withColumns({name: F.lit(None).cast("long") for name in _COUNTS}).schema
     id_type = rows.schema["id"].dataType.simpleString()
 
-    rows, n_blocks = _deal(rows.withColumn("tie", F.xxhash64("id", "text")), block_bytes)
-    layout = _Layout(window, n_blocks)
+    rows, layout = _deal(rows.withColumn("tie", F.xxhash64("id", "text")), window, block_bytes)
     crowded = _crowded_anchors(rows, layout)
 
     def with_blocks(messages: DataFrame) -> PandasCogroupedOps:
         return rows.groupBy("block").cogroup(messages.groupBy("block"))
 
+    def compare(routed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return later_ranges(routed, window)
+
     sketches = rows.groupBy("block").applyInArrow(
         lambda block: _Block(block, layout).sketch(), count_min.PART_SCHEMA
     )
-    excerpts = with_blocks(count_min.estimated_repeats(sketches)).applyInArrow(
+    excerpts = with_blocks(count_min.estimated_repeats(sketches, layout.sketch_width)).applyInArrow(
         lambda block, repeats: _Block(block, layout).excerpts(repeats, crowded),
         f"{_RANGE_SCHEMA}, id {id_type}, tie long, route int, text binary",
     )
-    later = excerpts.groupBy("route").applyInArrow(
-        lambda routed: _later_ranges(routed, window), _RANGE_SCHEMA
-    )
+    later = excerpts.groupBy("route").applyInArrow(compare, _RANGE_SCHEMA)
     result = with_blocks(later).applyInArrow(
         lambda block, ranges: _Block(block, layout).without(ranges), result_schema
     )
     return result.toDF(*aliases, *_COUNTS)
 
 
+def later_ranges(routed: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The word ranges of all windows in one route's excerpts but the first of their kind.
+
+    An excerpt without a text, or with that of an earlier one, goes whole and is not held.
+    """
+    held = None
+    for batch in routed:
+        excerpts = batch if held is None else pa.concat_batches([held, batch])
+        excerpts = excerpts.sort_by(_EXCERPT_ORDER)
+        texts = excerpts["text"]
+        goes_whole = pc.or_(texts.is_null(), arrays.seen_before(texts.fill_null(b"")))
+        settled = excerpts.select(["block", "start", "end"]).filter(goes_whole)
+        held = excerpts.filter(pc.invert(goes_whole))
+        yield settled
+    if held is None:
+        return
+
+    words = Words(held["text"])
+    starts = words.window_starts(window)
+    later = starts[arrays.seen_before(window_ids(words.ids, window)[starts])]
+    bounds = arrays.run_bounds(later - np.arange(len(later)), words.owners[later])
+    first, last = later[bounds[:-1]], later[bounds[1:] - 1]
+    owners = words.owners[first]
+    to_block = held["start"].to_numpy()[owners] - words.bounds[owners]
+    found = [held["block"].take(owners), first + to_block, last + to_block + window]
+    yield pa.record_batch(found, schema=settled.schema)
+
+
 @dataclass(frozen=True)
 class _Layout:
     window: int
     n_blocks: int
+    n_bytes: int
 
     @property
     def n_shards(self) -> int:
         return math.ceil(self.n_blocks / _BLOCKS_PER_SHARD)
 
+    @property
+    def sketch_width(self) -> int:
+        """A counter for each byte of text makes about six for each window of prose."""
+        return self.n_bytes // self.n_shards
+
     @property
     def n_routes(self) -> int:
         return self.n_blocks * _ROUTES_PER_BLOCK
@@ -117,8 +154,8 @@ class _Layout:
         return self.window - self.phrase + 1
 
 
-def _deal(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The rows with their ``block``, and the number of blocks.
+def _deal(rows: DataFrame, window: int, block_bytes: int) -> tuple[DataFrame, _Layout]:
+    """The rows with their ``block``, and the layout of the blocks.
 
     There are enough to keep each within its size, and to occupy the cores unless text is short.
     """
@@ -127,12 +164,13 @@ def _deal(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     size, repeated = alike.selectExpr("sum(total)", "max(total - one)").fillna(0).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(size / block_bytes), min(size // _SMALLEST_BLOCK_BYTES, 4 * cores), 1)
+    layout = _Layout(window, n_blocks, size)
     if repeated <= block_bytes:
-        return rows.selectExpr("*", f"int(pmod(tie, {n_blocks})) AS block"), n_blocks
+        return rows.selectExpr("*", f"int(pmod(tie, {n_blocks})) AS block"), layout
     # The repeats of one row would overfill a block, and nothing but their place tells them apart.
     # Places may change when a task is run again, so the outcome is stored.
     by_place = f"int(pmod(xxhash64(monotonically_increasing_id()), {n_blocks})) AS block"
-    return stage(rows.selectExpr("*", by_place), "blocks"), n_blocks
+    return stage(rows.selectExpr("*", by_place), "blocks"), layout
 
 
 def _crowded_anchors(rows: DataFrame, layout: _Layout) -> np.ndarray:
@@ -234,20 +272,3 @@ class _Block:
                 "route": routes[first].astype(np.int32),
             }
         )
-
-
-def _later_ranges(routed: pa.Table, window: int) -> pa.Table:
-    """The word ranges of all windows but the first of their kind. Equal windows share a route."""
-    settled = routed.filter(routed["text"].is_null()).select(["block", "start", "end"])
-    excerpts = routed.filter(routed["text"].is_valid())
-    excerpts = excerpts.sort_by([*_CORPUS_ORDER, ("block", "ascending"), ("start", "ascending")])
-    words = Words(excerpts["text"].combine_chunks())
-    starts = words.window_starts(window)
-    later = starts[arrays.seen_before(window_ids(words.ids, window)[starts])]
-
-    bounds = arrays.run_bounds(later - np.arange(len(later)), words.owners[later])
-    first, last = later[bounds[:-1]], later[bounds[1:] - 1]
-    owners = words.owners[first]
-    to_block = excerpts["start"].to_numpy()[owners] - words.bounds[owners]
-    found = [excerpts["block"].take(owners), first + to_block, last + to_block + window]
-    return pa.concat_tables([settled, pa.table(found, schema=settled.schema)])

@@ -3,11 +3,12 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from overstrata.llm import words
-from overstrata.llm.count_min import CountMin
-from overstrata.llm.substring_dedup import remove_repeated_passages
+from overstrata.llm.count_min import CountMin, merge_and_answer
+from overstrata.llm.substring_dedup import later_ranges, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows_of
@@ -37,6 +38,13 @@ def test_copies_shared_passages_and_stock_phrases_across_blocks(spark):
     assert_like_brute_force(spark, [*texts, *texts[::2], *edges, long_text], 20, block_bytes=60_000)
 
 
+def test_shards_and_routes_that_arrive_in_many_batches(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    passage = prose(0, 30)
+    texts = [f"{prose(n % 40 + 1, 9)} {passage} {prose(n + 100, 9, 'a')}" for n in range(90)]
+    assert_like_brute_force(spark, texts, 5, block_bytes=2000)
+
+
 def test_colliding_hashes_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(words, "_mix", lambda left, right: (left + right) % np.uint64(3))
     assert_like_brute_force(spark, [prose(n, 50, "a") for n in range(60)], 5, block_bytes=3000)
@@ -78,3 +86,23 @@ def test_a_sketch_never_estimates_too_low(width, false_alarms):
     sketch.add(keys[51:100])
     assert (sketch.estimate(keys[:100]) == 2).all() and (sketch.estimate(keys) >= 1).all()
     assert (sketch.estimate(keys[100:]) == 2).mean() <= false_alarms
+
+
+def test_a_key_that_every_block_sends_is_answered_as_it_arrives():
+    def part(block):
+        keys = pa.array([[7, 1000 + block]], pa.list_(pa.int32()))
+        return pa.record_batch({"block": [block], "shard": [0], "keys": keys})
+
+    answers = [batch.to_pylist() for batch in merge_and_answer(map(part, range(50)), 1 << 16)]
+    expected = [[{"block": block, "shard": 0, "keys": [7]}] for block in range(50)]
+    assert answers[:50] == [[], *expected[1:]]
+    assert [rows for rows in answers[50:] if rows] == expected[:1]
+
+
+def test_a_passage_that_every_block_sends_is_settled_as_it_arrives():
+    def excerpt(block):
+        row = {"block": block, "start": 0, "end": 3, "id": -block, "tie": 0, "text": b"a b c"}
+        return pa.RecordBatch.from_pylist([row])
+
+    settled = [batch["block"].to_pylist() for batch in later_ranges(map(excerpt, range(50)), 3)]
+    assert settled == [[], *([block] for block in range(49)), []]
