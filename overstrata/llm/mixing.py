@@ -6,11 +6,13 @@ A source whose target is 1.4 times its size gives one certain copy of every docu
 sampling with probability proportional to size", 1997).
 
 No source is ever sorted. The rank at which its sample is full is narrowed down by histograms, which
-are summed inside each task, and then every document compares its own rank with that one.
+are summed inside each task, and then every document compares its own rank with that one. Nor does
+any task see all sources, so there may be as many of them as there are web sites.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -22,7 +24,9 @@ from overstrata.functions.sql import array_of, literal
 from overstrata.llm.columns import column
 from overstrata.llm.sampling import uniform
 from overstrata.llm.words import word_count
+from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
+from overstrata.operators.ranking import numbered_across_tasks
 from overstrata.session import stage
 
 _OUTPUTS = ("size", "source_size", "target", "inclusion", "copies", "taken")
@@ -102,7 +106,7 @@ class Mix:
 
     def _plan(self, sized: DataFrame) -> DataFrame:
         """Per source its target, and the ``last_rank`` in its sample, or null if that is empty."""
-        targets = stage(self._targets(sized), "mix-targets")
+        targets = self._targets(sized)
         amount = "size" if self.fixed == "words" else "1"
         # The boundary lies among the ranks that start with `prefix`; those below it hold `filled`.
         search = targets.selectExpr("*", "0L AS prefix", "0L AS filled", "double(NULL) AS quota")
@@ -125,40 +129,49 @@ class Mix:
         return stage(plan, "mix-plan")
 
     def _targets(self, sized: DataFrame) -> DataFrame:
-        """Fill all sources up to one level of words per weight, but none beyond its own limit.
-
-        Taking the sources in the order in which they fill up, the level is worked out as if just
-        those before each were full. The highest of these levels is the true one.
-        """
+        """Fill all sources up to one level of words per weight, but none beyond its own limit."""
         # Decimal sums do not depend on their order, so that reruns rank alike to the last bit.
         preferred = "double(sum(CAST(preference * size AS decimal(28, 12))))"
         sources = sized.groupBy("source").agg(
             F.sum("size").alias("source_size"),
             F.expr(f"{preferred} / greatest(sum(size), 1) AS mean_preference"),
         )
-        filling = "ORDER BY try_divide(most, weight), source ROWS BETWEEN"
-        words_left = (
-            f"{literal(float(self.budget))} * sum(source_size) OVER ()"
-            f" - coalesce(sum(most) OVER ({filling} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-        )
-        weight_left = f"sum(weight) OVER ({filling} CURRENT ROW AND UNBOUNDED FOLLOWING)"
-        target = "least(double(most), weight * max(level) OVER ()) AS target"
-        return (
-            sources.selectExpr("*", f"{self._weight()} AS weight")
-            .selectExpr("*", f"if(weight > 0, {self.max_copies} * source_size, 0) AS most")
-            .selectExpr("*", f"try_divide({words_left}, {weight_left}) AS level")
-            .selectExpr("source", "source_size", "mean_preference", target)
-        )
+        most = f"if(weight > 0, {self.max_copies} * source_size, 0) AS most"
+        sources = stage(self._weighted(sources).selectExpr("*", most), "mix-sources")
+        target = f"least(double(most), weight * {literal(self._level(sources))}) AS target"
+        return sources.selectExpr("source", "source_size", "mean_preference", target)
 
-    def _weight(self) -> str:
+    def _weighted(self, sources: DataFrame) -> DataFrame:
         if isinstance(self.weights, Mapping):
             branches = [
                 f"WHEN source.name <=> {literal(name)} THEN {literal(float(weight))}"
                 for name, weight in self.weights.items()
             ]
-            return f"CASE {' '.join(branches)} ELSE 0D END"
-        place = "row_number() OVER (ORDER BY source.name NULLS LAST) - 1"
-        return f"{array_of(map(float, self.weights))}[({place}) % {len(self.weights)}]"
+            return sources.selectExpr("*", f"CASE {' '.join(branches)} ELSE 0D END AS weight")
+        named = sources.selectExpr("*", "source.name", "0 AS corpus")
+        weight = f"{array_of(map(float, self.weights))}[(row_no - 1) % {len(self.weights)}]"
+        in_order = numbered_across_tasks(named, ["corpus"], ["name"], {})
+        return in_order.selectExpr(*sources.columns, f"{weight} AS weight")
+
+    def _level(self, sources: DataFrame) -> float:
+        """Share what the full sources leave among the others, until that fills no further one.
+
+        Each round collects one row of sums for every distinct weight.
+        """
+        level = 0.0
+        while True:
+            is_full = f"most <= weight * {literal(level)}"
+            measures = {
+                "words": "sum(source_size)",
+                "given": f"sum(if({is_full}, most, 0))",
+                "n_open": f"count_if(NOT {is_full})",
+            }
+            sums = aggregate(sources, ["weight"], measures).collect()
+            words_left = self.budget * sum(s.words for s in sums) - sum(s.given for s in sums)
+            weight_left = math.fsum(s.weight * s.n_open for s in sums)
+            if not weight_left or words_left / weight_left <= level:
+                return level
+            level = words_left / weight_left
 
     def _ranked(self, sized: DataFrame, sources: DataFrame) -> DataFrame:
         """Add each row's ``certain`` copies, ``inclusion`` probability and Pareto ``rank``."""

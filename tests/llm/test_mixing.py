@@ -58,6 +58,29 @@ def test_targets_are_capped_and_reshared_over_odd_rows(spark):
     )
 
 
+def test_many_sources_get_their_weights_and_targets_across_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    random = Random(4)
+    names = [*sorted(f"{random.choice('aZé😀\uffee')}{n}" for n in range(900)), None]
+    sizes = np.array([int(random.lognormvariate(2, 1.5)) for _ in names])
+    docs = documents(spark, ["w " * size for size in sizes], source=names)
+    rows = Mix((3, 1, 2), budget=1.8).allocate(docs.repartition(4)).collect()
+
+    weights, low, high = np.resize([3, 1, 2], len(names)), 0, 2 * sizes.sum()
+    for _ in range(100):
+        level = (low + high) / 2
+        targets = np.minimum(2 * sizes, weights * level)
+        low, high = (level, high) if targets.sum() < 1.8 * sizes.sum() else (low, level)
+    assert {row.source: row.target for row in rows} == pytest.approx(dict(zip(names, targets)))
+
+
+def test_a_budget_beyond_all_limits_fills_only_the_sources_with_a_weight(spark):
+    docs = documents(spark, ["a b c", "d e", "f"], source=["web", "books", None])
+    rows = Mix({"web": 0.1, None: 5}, budget=9).allocate(docs).collect()
+    expected = {"web": (6, 6), "books": (0, 0), None: (2, 2)}
+    assert {row.source: (row.target, row.taken) for row in rows} == expected
+
+
 def test_no_documents_give_no_rows(spark):
     assert Mix((1,)).allocate(documents(spark, [])).collect() == []
 
