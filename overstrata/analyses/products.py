@@ -9,10 +9,18 @@ from pyspark.sql import DataFrame
 from overstrata.analyses.features import RiskLimits
 from overstrata.cohorts import Cohort
 from overstrata.functions.numeric import Guard, ratio, total
+from overstrata.functions.sql import quoted
 from overstrata.operators.aggregation import aggregate
-from overstrata.operators.ranking import numbered, numeric_label_order
+from overstrata.operators.ranking import (
+    label_number,
+    numbered,
+    numbered_across_tasks,
+    numeric_label_order,
+)
+from overstrata.operators.stratify import SMALL_INPUT_BYTES
 from overstrata.operators.summaries import append_total
 from overstrata.schema import PER_CLIENT
+from overstrata.session import source_bytes
 
 
 def product_summary(
@@ -34,8 +42,17 @@ def product_summary(
     }
     members = accounts.where(cohort.with_known("product_code").condition)
     products = aggregate(members, [*scope, "product_code"], sums)
-    with_total = append_total(products, "product_code", list(sums), scope)
-    order = f"is_total, {numeric_label_order('product_code')}"
-    in_order = numbered(with_total, scope, order, "row_no")
+    in_order = _numbered_by_code(append_total(products, "product_code", list(sums), scope), scope)
     pay_ratio = ratio("paid", "items", Guard.NULL_UNLESS_POSITIVE)
-    return in_order.selectExpr("* EXCEPT (is_total)", f"{pay_ratio} AS pay_ratio")
+    return in_order.selectExpr(
+        *map(quoted, scope), "row_no", "product_code", *sums, f"{pay_ratio} AS pay_ratio"
+    )
+
+
+def _numbered_by_code(table: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Codes are free text, so the tables of a large input are sorted by many tasks."""
+    if source_bytes(table) <= SMALL_INPUT_BYTES:
+        return numbered(table, scope, f"is_total, {numeric_label_order('product_code')}", "row_no")
+    keyed = table.selectExpr("*", "0 AS _table", f"{label_number('product_code')} AS _number")
+    order = ["is_total", "_number", "product_code"]
+    return numbered_across_tasks(keyed, [*scope, "_table"], order, {})

@@ -90,9 +90,14 @@ def top_k(
     return numbered(rows, scope, order, name).where(f"{quoted(name)} <= {int(k)}")
 
 
+def label_number(column: str) -> str:
+    """The number that a text label spells, or null."""
+    return f"try_cast({quoted(column)} AS DOUBLE)"
+
+
 def numeric_label_order(column: str) -> str:
     """An ordering of text labels by their number (500 before 1000), with other text last."""
-    return f"try_cast({quoted(column)} AS DOUBLE) NULLS LAST, {quoted(column)} NULLS LAST"
+    return f"{label_number(column)} NULLS LAST, {quoted(column)} NULLS LAST"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

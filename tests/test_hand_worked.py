@@ -10,7 +10,7 @@ import pytest
 
 from overstrata.cli import named_queries
 from tests.odd_tables import write_tables
-from tests.support import account_rows, assert_same_rows, refresh, rows_of
+from tests.support import account_rows, assert_same_rows, plan_of, refresh, rows_of
 
 APRIL, JUNE = date(2026, 4, 30), date(2026, 6, 30)
 A, B, C = "0001", "0002", "0003"
@@ -139,6 +139,13 @@ def test_query_gives_the_hand_worked_rows(spark, tables, name):
     assert_same_rows(rows_of(named_queries()[name](spark, tables)), EXPECTED[name])
 
 
+def test_products_keep_their_order_when_numbered_across_tasks(spark, tables, monkeypatch):
+    monkeypatch.setattr("overstrata.analyses.products.SMALL_INPUT_BYTES", 0)
+    summary = named_queries()["product_summary"](spark, tables)
+    assert "Window" not in plan_of(summary)
+    assert_same_rows(rows_of(summary), EXPECTED["product_summary"])
+
+
 def test_findings_are_put_into_sentences(spark, tables):
     findings = named_queries()["key_findings"](spark, tables).orderBy("client_id", "line_no")
     assert [(row.client_id, row.finding) for row in findings.collect()] == [
