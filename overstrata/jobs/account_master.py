@@ -36,7 +36,7 @@ class AccountMaster:
     def load_extract(self, accounts: DataFrame) -> None:
         """Add the numbered accounts of a first extract."""
         require_columns(accounts, ["row_id", *ACCOUNT])
-        self._accounts.upsert(accounts.where("acct_no IS NOT NULL"))
+        self._accounts.upsert(accounts.where("acct_no IS NOT NULL"), few_repeats=True)
 
     def merge(self, refreshes: DataFrame) -> None:
         """Upsert one batch of refreshes. Rows without an account number or month are set aside."""

@@ -5,9 +5,9 @@
 
 A key always lies in the same partition. An upsert writes only its own rows, looking up keys opens
 only their partitions, and compaction rewrites only the partitions that have gathered batches. A
-read takes each partition's newest snapshot as it is, and resolves just the keys of later batches.
-Every write goes to a new folder, which counts only once Spark has marked it as successful, so a
-stop at any point leaves the table as it was.
+read takes each partition's newest snapshot as it is, and resolves just the keys that later batches
+may have. Every write goes to a new folder, which counts only once Spark has marked it as
+successful, so a stop at any point leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from overstrata.functions.sql import column_list, quoted
 from overstrata.operators.aggregation import aggregate
 from overstrata.operators.lookup import join_lookup
 from overstrata.operators.ranking import latest_per_key
+from overstrata.operators.sieve import split_repeated, split_shared
 from overstrata.sinks.folders import MARK_SUCCESS, completed_folders, entries, locate
 
 _BATCHES, _SNAPSHOTS = "batches", "snapshots"
@@ -70,13 +71,24 @@ class UpsertTable:
         """The version of the last batch, or -1."""
         return max((version for version, _ in self._writes(_BATCHES)), default=-1)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add a batch as the next version, or as the given one unless the table has reached it."""
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, *, few_repeats: bool = False
+    ) -> None:
+        """Add a batch as the next version, or as the given one unless the table has reached it.
+
+        ``few_repeats`` suits a large stored batch in which most keys come once. The batch is then
+        read three times, but the rows of those keys are shuffled once instead of twice.
+        """
         latest = self.version
         version = latest + 1 if version is None else version
         if version > latest:
             batch = rows.to(self.schema).selectExpr("*", f"{version}L AS _version")
-            self._write(_BATCHES, version, self._gathered(self._winners(batch)))
+            if few_repeats:
+                single, repeated = split_repeated(batch, self.keys)
+                winners = single.unionByName(self._winners(repeated))
+            else:
+                winners = self._winners(batch)
+            self._write(_BATCHES, version, self._gathered(winners))
 
     def read(self, through: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table now or as of a version, whole or just for the keys that ``matching`` has."""
@@ -135,21 +147,15 @@ class UpsertTable:
         return latest_per_key(rows, self.keys, self._order)
 
     def _resolve(self, partitions: Collection[list[str]]) -> tuple[DataFrame, DataFrame | None]:
-        """The rows whose key no later batch has, and the winners of the other keys, if any."""
+        """The rows whose key surely no later batch has, and the other keys' winners, if any."""
         settled = self._scan(first for first, *later in partitions if not later)
         deltas = [folder for _, *later in partitions for folder in later]
         if not deltas:
             return settled, None
         newer = self._scan(deltas)
-        bases = join_lookup(
-            self._scan(first for first, *later in partitions if later),
-            aggregate(newer, self.keys, {"_contested": "true"}),
-            self.keys,
-            "left",
-        )
-        untouched = bases.where("_contested IS NULL").drop("_contested")
-        contested = newer.unionByName(bases.where("_contested").drop("_contested"))
-        return settled.unionByName(untouched), self._winners(contested)
+        bases = self._scan(first for first, *later in partitions if later)
+        untouched, contested = split_shared(bases, newer, self.keys)
+        return settled.unionByName(untouched), self._winners(newer.unionByName(contested))
 
     def _history(self, keys: DataFrame, partitions: Iterable[str], through: float) -> DataFrame:
         """All live rows of some distinct keys, which lie in these partitions."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
+from overstrata.operators.lookup import BROADCAST_BYTES
 from overstrata.schema import ColumnError
 from overstrata.sinks.books import Book, revise
 from overstrata.sinks.store import FORMATS, ReportStore
@@ -144,6 +145,37 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_partition(spark, tmp_path
     assert table.read().selectExpr("count(*)", "sum(value)").first()[:] == (4000, 1)
 
 
+def test_compaction_leaves_other_rows_in_place_however_large_the_batch_keys(spark, tmp_path):
+    # Made-up keys, of which the first 700 are together too long to broadcast.
+    padding = f"repeat('x', IF(id < 700, {BROADCAST_BYTES // 700}, 0))"
+    rows = spark.range(30_000).selectExpr(f"id || {padding} AS key", "id AS value")
+    table = UpsertTable(spark, str(tmp_path), rows.schema, ["key"], buckets=4)
+    table.upsert(rows)
+    table.upsert(rows.where("value < 700").selectExpr("key", "-1 - value AS value"))
+
+    with stage_metrics(spark, "shuffleWriteRecords") as shuffled:
+        table.compact()
+    assert sum(shuffled) < 5 * 700
+    expected = [(value,) for value in (*range(-700, 0), *range(700, 30_000))]
+    assert rows_of(table.read(), "value", order="value") == expected
+
+
+@pytest.mark.parametrize("words", [1, 16])
+def test_keys_that_collide_in_the_sieve_keep_their_own_rows(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr("overstrata.operators.sieve._WORDS", words)
+    months = [range(1000), range(300), range(700, 1100)]
+    first, second, third = ([(key, month) for key in keys] for month, keys in enumerate(months))
+    schema = "key int, month int"
+    table = UpsertTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], ["month"])
+    table.upsert(frame(spark, first + second + second, schema), few_repeats=True)
+    assert rows_of(table.read(), order="key") == second + first[300:]
+
+    table.upsert(frame(spark, third, schema))
+    assert rows_of(table.read(), order="key") == second + first[300:700] + third
+    table.compact()
+    assert rows_of(table.read(), order="key") == second + first[300:700] + third
+
+
 class TestUpsertTable:
     SCHEMA = "key string, month int, value int"
 

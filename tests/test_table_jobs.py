@@ -27,6 +27,7 @@ from tests.support import (
     plan_of,
     refresh,
     rows_of,
+    stage_metrics,
 )
 
 STATUS, REG_E = "account_status_summary", "reg_e_distribution"
@@ -161,6 +162,23 @@ def test_the_master_does_not_depend_on_the_order_or_repetition_of_batches(spark,
     assert rows_of(restarted.set_aside()) == rows_of(unusable)
 
 
+def test_a_first_extract_is_shuffled_only_once(spark, tmp_path):
+    # Made-up segment names that are long and do not compress.
+    extract = spark.range(5000).selectExpr(
+        "id AS row_id",
+        "'0001' AS client_id",
+        "string(id % 4900) AS acct_no",
+        "sha2(string(id), 512) || sha2(string(-id), 512) AS segment",
+    )
+    master = AccountMaster(spark, str(tmp_path))
+    with stage_metrics(spark, "shuffleWriteBytes") as shuffled:
+        master.load_extract(extract)
+
+    assert sum(shuffled) < 1.6 * 5000 * 256
+    last_rows = rows_of(extract.where("row_id >= 100"), "acct_no", "segment")
+    assert rows_of(master.read(), "acct_no", "segment") == last_rows
+
+
 def test_a_named_query_runs_from_the_command_line(spark, odd_dir, tmp_path):
     cli.main(["query", odd_dir, str(tmp_path), "--name", "key_metrics"])
     stored = spark.read.parquet(str(tmp_path / "key_metrics"))
